@@ -89,16 +89,10 @@ def crossovers(gold: DataFrame) -> DataFrame:
 def rolling_risk(gold: DataFrame, returns: int = 20) -> DataFrame:
     """The annualised volatility of the last ``returns`` returns, and the highest and lowest close of 52 weeks."""
     recent = by_date().rowsBetween(1 - returns, 0)
-    past_year = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-52 * 7, 0)
     volatility = F.stddev_samp("simple_return").over(recent) * math.sqrt(TRADING_DAYS_PER_YEAR)
-    return with_returns(current_bars(gold)).select(
-        "ticker",
-        "date",
-        "close",
-        F.when(F.row_number().over(by_date()) > returns, volatility).alias("volatility"),
-        F.max("close").over(past_year).alias("high_52w"),
-        F.min("close").over(past_year).alias("low_52w"),
-    )
+    enough = F.row_number().over(by_date()) > returns
+    bars = with_returns(current_bars(gold)).withColumn("volatility", F.when(enough, volatility))
+    return _with_extremes(bars.drop("simple_return"), 52 * 7 + 1, "high_52w", "low_52w")
 
 
 def drawdowns(gold: DataFrame) -> DataFrame:
@@ -118,3 +112,23 @@ def drawdowns(gold: DataFrame) -> DataFrame:
             F.min(F.when(at_peak & (F.col("date") > F.col("trough.date")), F.col("date"))).alias("recovery_date"),
         )
     )
+
+
+def _with_extremes(bars: DataFrame, days: int, high: str, low: str) -> DataFrame:
+    """Add the highest and lowest close of the last ``days`` calendar days, at a cost that does not grow with them.
+
+    Cut the calendar into blocks of ``days``, and every such span is the tail of one block and the head of the
+    next. So each bar is also put into the block after its own, and two running extremes cover the span.
+    """
+    day, own = F.unix_date("date"), F.col("carried") == 0
+    placed = bars.withColumn("carried", F.explode(F.lit([0, 1]))).withColumns(
+        {"block": F.floor(day / days) + F.col("carried"), "day_in_block": F.pmod(day, days)}
+    )
+    block = Window.partitionBy("ticker", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head, tail = block.orderBy("day_in_block"), block.orderBy(F.desc("day_in_block"), "carried")
+    in_head, in_tail = F.when(own, F.col("close")), F.when(~own, F.col("close"))
+    extremes = {
+        high: F.greatest(F.max(in_head).over(head), F.max(in_tail).over(tail)),
+        low: F.least(F.min(in_head).over(head), F.min(in_tail).over(tail)),
+    }
+    return placed.withColumns(extremes).where(own).select(*bars.columns, high, low)

@@ -27,23 +27,8 @@ def risk_segments(gold: DataFrame, segments: int = 5) -> DataFrame:
     improve on that. MLlib's k-means takes no starting point from Python, so it could not promise as much.
     """
     points = _standardized(materialize(_features(gold)))
-    centres = _best_cut(points, segments)
-    chosen = centres
-    for _ in range(_MAX_PASSES):
-        groups = (
-            points.groupBy(_nearest(centres).alias("segment"))
-            .agg(_mean_point(), F.count("*").alias("size"), F.count_if(_nearest(chosen) != _nearest(centres)).alias("moved"))
-            .collect()
-        )
-        moved, size = (sum(group[name] for group in groups) for name in ("moved", "size"))
-        if chosen is not centres and moved <= _SETTLED_SHARE * size:
-            break
-        chosen, centres = centres, centres.copy()
-        for group in groups:
-            centres[group.segment] = group.mean
-    else:
-        log.warning("The segments had not settled after %d passes", _MAX_PASSES)
-    return points.select("ticker", *FEATURES, _nearest(chosen).alias("segment"))
+    centres = _refined(points, _best_cut(points, segments))
+    return points.select("ticker", *FEATURES, _nearest(centres).alias("segment"))
 
 
 def _features(gold: DataFrame) -> DataFrame:
@@ -85,16 +70,29 @@ def _best_cut(points: DataFrame, segments: int) -> np.ndarray:
     return np.array([row.mean for row in best])
 
 
+def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its segment, until that would change the segment of hardly any symbol."""
+    moved = F.count_if(F.col("segment") != F.col("before")).alias("moved")
+    totals = (_mean_point(), F.count("*").alias("size"), moved)
+    before = centres
+    for done in range(_MAX_PASSES):
+        assigned = points.withColumns({"segment": _nearest(centres), "before": _nearest(before)})
+        groups = assigned.groupBy("segment").agg(*totals).collect()
+        if done and sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.size for group in groups):
+            return before
+        before, centres = centres, centres.copy()
+        for group in groups:
+            centres[group.segment] = group.mean
+    log.warning("The segments had not settled after %d passes", _MAX_PASSES)
+    return centres
+
+
 def _mean_point() -> Column:
     return F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES)))).alias("mean")
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to ``point``. As one array constant, new centres need no new generated code."""
-
-    def offer(centre: Column, number: Column) -> Column:
-        distance = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES)))
-        return F.struct(distance, number.alias("number"))
-
-    listed = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
-    return F.array_min(F.transform(listed, offer))["number"]
+    """The number of the centre nearest to ``point``. As one constant, other centres need no new generated code."""
+    distance = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))
+    listed = f"from_json('{centres.tolist()}', 'array<array<double>>')"
+    return F.expr(f"array_min(transform({listed}, (centre, n) -> struct({distance} AS distance, n AS n))).n")

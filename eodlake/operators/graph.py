@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eodlake.workspace import materialize
+from eodlake.sources.folders import stored
+from eodlake.workspace import new_folder
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -13,12 +14,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Every pass doubles the distance that a node sees ahead. Both sides of its join are read from storage,
     which lets adaptive execution split a target that many chains share.
     """
-    chains = materialize(links.select("node", "target", F.lit(1).cast("bigint").alias("hops")))
-    chains = chains.withColumn("ended", F.lit(False))
+    chains = links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
     still_open = None
     while True:
         progress = Observation()
-        chains = materialize(_jump(chains).observe(progress, F.count_if(~F.col("ended")).alias("open")))
+        chains = _as_table(_jump(chains).observe(progress, F.count_if(~F.col("ended")).alias("open")))
         # Were any open chain finite, its node nearest to the end would have got there in this pass.
         if progress.get["open"] in (0, still_open):
             break
@@ -49,13 +49,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves are left out. In each pass every node merges into its least lesser
     neighbour, and only the edges between different merged groups go on to the next pass.
     """
-    edges = materialize(_downward(edges))
+    edges = _as_table(_downward(edges))
     roots = edges.toDF("node", "root").limit(0)
     while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("other").alias("target"))
         merged = follow_chains(hooks).select("node", F.col("target").alias("root"))
         roots = _renamed(roots, "root", merged).unionByName(merged)
-        edges = materialize(_downward(_renamed(_renamed(edges, "node", merged), "other", merged)))
+        edges = _as_table(_downward(_renamed(_renamed(edges, "node", merged), "other", merged)))
     return roots
 
 
@@ -67,3 +67,8 @@ def _downward(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     joined = rows.join(merged.toDF(column, "_root"), column, "left")
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+
+
+def _as_table(rows: DataFrame) -> DataFrame:
+    """A checkpoint would inherit the size estimate of its join, which every pass squares. A table has its true size."""
+    return stored(rows, new_folder(rows.sparkSession, "graph"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from eodlake.functions.binding import let
 from eodlake.functions.json_values import json_string, parse_document
 from eodlake.operators.joins import lookup
-from eodlake.operators.ordering import with_position
 from eodlake.operators.requests import IngestRun
 from eodlake.operators.selection import greatest_rows
 
@@ -26,24 +25,27 @@ def request_manifests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
     return _with_lists(listed).withColumn("kept", F.col("request_id") == F.col("last_id")).drop("last_id")
 
 
-def paged_manifest(coverage: DataFrame, run: IngestRun, page_symbols: int = PAGE_SYMBOLS) -> DataFrame:
-    """The manifest of one run over a symbol table of any size.
+def paged_manifest(coverage: DataFrame, symbols: int, run: IngestRun, page_symbols: int = PAGE_SYMBOLS) -> DataFrame:
+    """The manifest of one run over any number of ``symbols``, listed by their ``pos`` or else by name.
 
-    It is a single row up to ``page_symbols`` symbols. The rest continue in rows numbered by ``page``.
+    It is a single row up to ``page_symbols`` symbols, and beyond that several rows numbered by ``page``.
     """
-    first_page = coverage.sparkSession.range(1, numPartitions=1).toDF("page")
-    pages = coverage.groupBy(_page(page_symbols)).agg(_entries()).join(first_page, "page", "full")
+    if "pos" in coverage.columns:
+        paged = coverage.withColumn("page", F.floor((F.col("pos") - 1) / page_symbols))
+    else:
+        paged = _paged_by_name(coverage, F.lit(symbols), page_symbols)
+    pages = paged.groupBy("page").agg(_entries()) if symbols else paged.agg(F.lit(0).alias("page"), _entries())
     return _with_lists(pages).withColumns(run.columns())
 
 
 def rebuilt_manifests(bars: DataFrame) -> DataFrame:
     """The manifest of each load date's last run, as far as its bars tell: the request's range is not known."""
     landed = bars.groupBy("load_date", "load_ts", "ticker").agg(F.count("*").alias("bars"))
-    last_runs = bars.groupBy("load_date").agg(F.max("load_ts").alias("load_ts"))
-    uploads = lookup(landed, last_runs, ["load_date", "load_ts"], spread="ticker", how="left_semi")
-    listed = with_position(uploads, ["load_date"], ["ticker"]).withColumnRenamed("position", "pos")
-    pages = listed.groupBy("load_date", "load_ts", _page(PAGE_SYMBOLS)).agg(_entries())
-    return _with_lists(pages).withColumns(dict.fromkeys(("start_date", "end_date", "bar_interval"), F.lit(None)))
+    last_runs = greatest_rows(landed.groupBy("load_date", "load_ts").count(), ["load_date"], ["load_ts"])
+    uploads = lookup(landed, last_runs, ["load_date", "load_ts"], spread="ticker")
+    pages = _paged_by_name(uploads, F.col("count"), PAGE_SYMBOLS).groupBy("load_date", "load_ts", "page")
+    unknown = dict.fromkeys(("start_date", "end_date", "bar_interval"), F.lit(None))
+    return _with_lists(pages.agg(_entries())).withColumns(unknown)
 
 
 def parsed_manifests(objects: DataFrame) -> DataFrame:
@@ -75,8 +77,9 @@ def upload_claims(manifests: DataFrame) -> DataFrame:
     return manifests.where(has_claims()).select("load_ts", F.explode("uploaded").alias("ticker")).dropna()
 
 
-def _page(page_symbols: int) -> Column:
-    return F.floor((F.col("pos") - 1) / page_symbols).alias("page")
+def _paged_by_name(coverage: DataFrame, symbols: Column, page_symbols: int) -> DataFrame:
+    pages = F.greatest(F.ceil(symbols / page_symbols), F.lit(1))
+    return coverage.withColumns({"pos": F.col("ticker"), "page": F.pmod(F.xxhash64("ticker"), pages)})
 
 
 def _entries() -> Column:

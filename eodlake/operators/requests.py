@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from eodlake.errors import LakeError
 from eodlake.functions.dates import iso_date, load_stamp, utc_day
 from eodlake.functions.text import symbol_list
-from eodlake.operators.ordering import with_position
 
 DEFAULT_START = date(2010, 10, 8)
 DEFAULT_END = date(2015, 10, 9)
@@ -93,13 +92,8 @@ def symbols_from_text(spark: SparkSession, tickers: str | None, default_text: st
 
 
 def symbols_from_table(rows: DataFrame) -> DataFrame:
-    """The symbols (pos, ticker) of a table of any size, spelled as they are there and in sorted order."""
-    return numbered_symbols(rows.select("ticker").dropna().distinct())
-
-
-def numbered_symbols(symbols: DataFrame) -> DataFrame:
-    """Add ``pos``, the place in sorted order, to rows with distinct tickers."""
-    return with_position(symbols, [], ["ticker"]).select(F.col("position").alias("pos"), *symbols.columns)
+    """The distinct tickers of a table of any size, spelled as they are there."""
+    return rows.select("ticker").dropna().distinct()
 
 
 def merged_ranges(wanted: DataFrame) -> DataFrame:

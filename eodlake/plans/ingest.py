@@ -45,7 +45,10 @@ class IngestResult:
 
 
 def ingest(bronze: Bronze, feed: DataFrame, symbols: DataFrame, run: IngestRun) -> IngestResult:
-    """Land the bars of ``symbols`` (pos, ticker). A rerun on the same day replaces only the symbols it writes."""
+    """Land the bars of ``symbols``: distinct tickers, with a ``pos`` from 1 if their order matters.
+
+    A rerun on the same day replaces only the symbols that it writes.
+    """
     bars = bars_of_run(feed, symbols, run)
     bronze.write(as_bronze(stamped(bars, run)))
     return _finish(bronze, materialize(symbol_coverage(symbols, bars)), run)
@@ -123,7 +126,7 @@ def _record_queue(bronze: Bronze, runs: DataFrame, coverage: DataFrame) -> DataF
 
 def _finish(bronze: Bronze, coverage: DataFrame, run: IngestRun) -> IngestResult:
     requested, uploaded = _count_uploads(coverage)
-    bronze.write_manifests(paged_manifest(coverage, run))
+    bronze.write_manifests(paged_manifest(coverage, requested, run))
     return IngestResult(run.load_ts, run.load_date, requested, uploaded, coverage)
 
 

@@ -2,3 +2,25 @@
 
 The tables are only read. A job that writes does so in a new lake in the shared working storage.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SUPPORT_MODULES = ("context", "sql")
+
+
+def find_queries() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name not in _SUPPORT_MODULES)
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.analytics import indicators, market, peers, series, summaries, twins
-from eodlake.sources.folders import read_table
+from eodlake.sources.tables import read_documents, read_table
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted index per constituents list, free of survivorship bias."""
-    pages, gold = read_table(spark, data_dir, "constituent_pages"), read_table(spark, data_dir, "gold_prices")
+    pages, gold = read_documents(spark, data_dir, "constituent_pages"), read_table(spark, data_dir, "gold_prices")
     return market.equal_weighted_indexes(pages, gold)
 
 

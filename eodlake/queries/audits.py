@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eodlake.audits import coverage, loads, prices, reconciliation, storage
 from eodlake.plans.ingest import restore_bronze
 from eodlake.queries.context import new_bronze
-from eodlake.sources.folders import read_table, set_aside
+from eodlake.sources.folders import set_aside
+from eodlake.sources.tables import read_table
 from eodlake.workspace import new_folder
 
 

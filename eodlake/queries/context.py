@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eodlake.operators.requests import IngestRun, default_symbol_text, runnable_requests, with_default_symbols
 from eodlake.sources.bronze import Bronze
 from eodlake.sources.catalog import CatalogTable
-from eodlake.sources.folders import read_table
+from eodlake.sources.tables import read_table
 from eodlake.sources.silver import Silver
 from eodlake.sources.warehouse import Warehouse
 from eodlake.workspace import new_folder

@@ -11,7 +11,7 @@ from eodlake.errors import NoDataError
 from eodlake.plans.curate import curate_by_exchange, curate_load, curate_missing_loads
 from eodlake.plans.validate import validate_load, validate_loads
 from eodlake.queries.context import copy_of_silver, new_silver
-from eodlake.sources.folders import read_table
+from eodlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.history import actions, renames, revisions
-from eodlake.sources.folders import read_table, stored
+from eodlake.sources.folders import stored
+from eodlake.sources.tables import read_table
 from eodlake.workspace import new_folder
 
 

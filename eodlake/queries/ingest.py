@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from eodlake.history.membership import current_members
 from eodlake.operators.curation import latest_load_date, rows_of_load
-from eodlake.operators.requests import IngestRun, numbered_symbols, symbols_from_table
+from eodlake.operators.requests import IngestRun, symbols_from_table
 from eodlake.plans.ingest import ingest, ingest_new_bars, ingest_queue, resume_ingest, write_queue_manifests
 from eodlake.queries.context import MORNING_RUN, default_text, new_bronze
-from eodlake.sources.folders import read_table
+from eodlake.sources.tables import read_documents, read_table
+from eodlake.workspace import materialize
 
 
 def ingest_bronze_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,6 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_scraped_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the members of every index's newest readable page, and count the bars of each."""
-    members = current_members(read_table(spark, data_dir, "constituent_pages"))
-    landed = ingest(new_bronze(spark), read_table(spark, data_dir, "price_feed"), numbered_symbols(members), MORNING_RUN)
+    members = materialize(current_members(read_documents(spark, data_dir, "constituent_pages")))
+    landed = ingest(new_bronze(spark), read_table(spark, data_dir, "price_feed"), members, MORNING_RUN)
     return landed.coverage.select("ticker", "lists", "bars", "first_date", "last_date")

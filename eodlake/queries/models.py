@@ -9,7 +9,8 @@ from eodlake.models.factors import risk_factors
 from eodlake.models.forecasts import forecast_direction, forecast_volatility
 from eodlake.models.garch import fit_garch, with_value_at_risk
 from eodlake.models.segments import risk_segments
-from eodlake.sources.folders import read_table, stored
+from eodlake.sources.folders import stored
+from eodlake.sources.tables import read_table
 from eodlake.workspace import new_folder
 
 HELD_OUT_FROM = date(2015, 9, 1)

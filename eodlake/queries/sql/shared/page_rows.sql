@@ -25,7 +25,10 @@ page_rows AS (
     WHERE place > 1
 ),
 members AS (
-    SELECT page_id, upper(ticker) AS ticker, min(pos) AS pos FROM page_rows WHERE ticker IS NOT NULL GROUP BY ALL
+    SELECT page_id, upper(replace(ticker, 'ß', 'ss')) AS ticker, min(pos) AS pos
+    FROM page_rows
+    WHERE ticker IS NOT NULL
+    GROUP BY ALL
 ),
 readable_pages AS (
     SELECT page_id, url, fetched_at FROM constituent_pages WHERE page_id IN (SELECT page_id FROM members)

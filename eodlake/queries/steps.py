@@ -16,7 +16,8 @@ from eodlake.plans.ingest import ingest, write_queue_manifests
 from eodlake.plans.validate import validate_loads
 from eodlake.queries.context import MORNING_RUN, copy_of_silver, default_text, new_bronze, new_table
 from eodlake.schemas import BAR_KEY, GOLD, RECORD, REQUIRED_COLUMNS, SILVER
-from eodlake.sources.folders import no_rows, read_table
+from eodlake.sources.folders import no_rows
+from eodlake.sources.tables import read_documents, read_table
 from eodlake.sources.warehouse import Warehouse, warehouse_columns
 
 
@@ -40,17 +41,17 @@ def dedupe_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Symbol column of each page's first table, in row order."""
-    return pages.constituents(read_table(spark, data_dir, "constituent_pages")).select("page_id", "pos", "symbol")
+    return pages.constituents(read_documents(spark, data_dir, "constituent_pages")).select("page_id", "pos", "symbol")
 
 
 def normalize_share_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol printed on any page, with the provider's spelling of it."""
-    return pages.constituents(read_table(spark, data_dir, "constituent_pages")).select("symbol", "ticker").dropna().distinct()
+    return pages.constituents(read_documents(spark, data_dir, "constituent_pages")).select("symbol", "ticker").dropna().distinct()
 
 
 def symbols_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct members of each readable page, joined with commas in row order."""
-    lists = pages.member_lists(read_table(spark, data_dir, "constituent_pages"))
+    lists = pages.member_lists(read_documents(spark, data_dir, "constituent_pages"))
     return lists.select("page_id", F.array_join("members", ",").alias("tickers"))
 
 
@@ -172,7 +173,7 @@ def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_records_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the hand-offs that the warehouse would accept."""
-    opened = records.opened_payloads(read_table(spark, data_dir, "handoff_payloads"))
+    opened = records.opened_payloads(read_documents(spark, data_dir, "handoff_payloads"))
     return records.payload_bars(opened.where(F.col("status") == records.LOADED)).select(*GOLD.names)
 
 

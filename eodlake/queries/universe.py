@@ -9,7 +9,7 @@ from eodlake.operators.pages import constituents
 from eodlake.operators.requests import merged_ranges, requested_symbols, with_default_symbols
 from eodlake.plans.scrape import scrape_pages
 from eodlake.queries.context import default_text, queued_runs
-from eodlake.sources.folders import read_table
+from eodlake.sources.tables import read_documents, read_table
 
 
 def parse_symbol_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +32,17 @@ def merge_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_symbol_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored index page as a symbol list that an ingest request can take; null for a bad page."""
-    return scrape_pages(read_table(spark, data_dir, "constituent_pages"))
+    return scrape_pages(read_documents(spark, data_dir, "constituent_pages"))
 
 
 def extract_page_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each page's constituents table."""
-    return constituents(read_table(spark, data_dir, "constituent_pages"))
+    return constituents(read_documents(spark, data_dir, "constituent_pages"))
 
 
 def index_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each symbol joined and left each index."""
-    return membership_spells(read_table(spark, data_dir, "constituent_pages"))
+    return membership_spells(read_documents(spark, data_dir, "constituent_pages"))
 
 
 def resolve_symbol_renames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.plans.maintenance import backfill, compact, retain, roll_back
 from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_table
-from eodlake.sources.folders import read_table
+from eodlake.sources.tables import read_table
 from eodlake.sources.warehouse import Warehouse
 
 

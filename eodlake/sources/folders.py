@@ -1,4 +1,4 @@
-"""Plain Parquet folders: input tables, reports and partitioned outputs."""
+"""Plain Parquet folders: reports and partitioned outputs."""
 
 import logging
 
@@ -9,16 +9,6 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies in a folder of Parquet tables."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
