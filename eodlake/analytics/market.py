@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from eodlake.functions.numbers import traded_volume
 from eodlake.history.membership import known_members
 from eodlake.operators.bars import MIN_RETURNS, current_bars, previous, returns_of
-from eodlake.operators.joins import lookup
 from eodlake.operators.ordering import with_position
 from eodlake.workspace import materialize
 
@@ -125,20 +124,17 @@ def momentum_groups(gold: DataFrame, months: int = 6) -> DataFrame:
 def equal_weighted_indexes(pages: DataFrame, gold: DataFrame, base_level: float = 100.0) -> DataFrame:
     """An index per constituents list, from the members that were known on each day.
 
-    Memberships meet returns by ticker and month, which leaves few pairs for the date range to discard.
+    Memberships meet returns by ticker and month. That spreads a symbol which is on many lists, and leaves
+    few pairs for the date range to discard.
     """
     last_day = F.least("last_day", gold.agg(F.max("date")).scalar())
     months = F.when(F.col("first_day") <= last_day, F.sequence(_month_no(F.col("first_day")), _month_no(last_day)))
     members = known_members(pages).withColumn("month", F.explode(months)).withColumn("ticker", F.explode("members"))
-    returns = (
-        returns_of(gold)
-        .groupBy("ticker", _month_no(F.col("date")).alias("month"))
-        .agg(F.collect_list(F.struct("date", "simple_return")).alias("days"))
-    )
+    returns = returns_of(gold).withColumn("month", _month_no(F.col("date")))
     growth = F.product(1 + F.col("index_return")).over(Window.partitionBy("url").orderBy("date"))
+    # Spark's size estimates ignore how many rows an explode makes, so it might broadcast the members.
     return (
-        lookup(members.drop("members"), returns, ["ticker", "month"], spread="url")
-        .select("url", "first_day", "last_day", F.inline("days"))
+        returns.join(members.hint("merge"), ["ticker", "month"])
         .where(F.col("date").between(F.col("first_day"), F.coalesce("last_day", "date")))
         .groupBy("url", "date")
         .agg(F.count("*").alias("priced_members"), F.avg("simple_return").alias("index_return"))

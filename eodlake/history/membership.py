@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.dates import utc_day
-from eodlake.operators.ordering import with_position
+from eodlake.operators.ordering import with_neighbour
 from eodlake.operators.pages import member_lists
 from eodlake.operators.selection import greatest_rows
 
@@ -23,21 +23,22 @@ def membership_spells(pages: DataFrame, stretch_pages: int = STRETCH_PAGES) -> D
     """One row per unbroken run of a url's readable pages that name a ticker; ``valid_to`` is null while it lasts.
 
     One url may have most of the pages. Runs are therefore found within stretches of ``stretch_pages`` pages
-    first, and only these runs are joined up across a ticker's whole history.
+    first, and only those that touch the edge of a stretch meet again to be joined up.
     """
     lists = greatest_rows(member_lists(pages), ["url", "fetched_at"], ["page_id"])
-    numbered = with_position(lists, ["url"], ["fetched_at"])
-    following = numbered.select("url", (F.col("position") - 1).alias("position"), F.col("fetched_at").alias("valid_to"))
-    mentions = numbered.join(following, ["url", "position"], "left").select(
+    mentions = with_neighbour(lists, ["url"], "fetched_at", F.col("fetched_at"), 1).select(
         "url",
         F.explode("members").alias("ticker"),
         F.floor(F.col("position") / stretch_pages).alias("stretch"),
         F.col("position").alias("last_page"),
         F.col("fetched_at").alias("valid_from"),
-        "valid_to",
+        F.col("neighbour").alias("valid_to"),
         F.lit(1).alias("page_count"),
     )
-    return _joined_runs(_joined_runs(mentions, "url", "ticker", "stretch"), "url", "ticker").drop("last_page")
+    end = F.col("last_page") + 1
+    inside = (end % stretch_pages != 0) & ((end - F.col("page_count")) % stretch_pages != 0)
+    runs = _joined_runs(mentions, "url", "ticker", "stretch").withColumn("alone", F.when(inside, end))
+    return _joined_runs(runs, "url", "ticker", "alone").drop("alone", "last_page")
 
 
 def known_members(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The versions that a bar goes through as later loads correct and readjust it."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -8,8 +9,13 @@ from pyspark.sql import functions as F
 from eodlake.functions.numbers import is_missing
 from eodlake.operators.checks import LOAD_KEY
 from eodlake.operators.curation import as_silver
+from eodlake.operators.joins import lookup
+from eodlake.operators.ordering import with_neighbour, with_neighbour_by_window
 from eodlake.operators.selection import greatest_rows
 from eodlake.schemas import BAR_KEY, VERSION_ORDER
+from eodlake.workspace import materialize
+
+WINDOW_ROWS = 500_000
 
 
 def as_of_snapshot(bronze: DataFrame, as_of: date) -> DataFrame:
@@ -18,32 +24,18 @@ def as_of_snapshot(bronze: DataFrame, as_of: date) -> DataFrame:
     return greatest_rows(known, BAR_KEY, ["load_date", *VERSION_ORDER])
 
 
-def revision_history(gold: DataFrame) -> DataFrame:
+def revision_history(gold: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Number the versions of each published bar, each valid from the run that brought it until the next.
 
-    Repeated publishes are folded before the shuffle, so a bar's window has one row per run that saw it.
+    A bar has a sighting for every run that published it, and nothing bounds their number. The symbols with
+    more than ``window_rows`` rows are therefore numbered in sorted slices, and only the others in a window.
     """
-    stamped = gold.where(F.isnotnull("load_ts")).select(*BAR_KEY, "load_ts", "close", "volume")
-    sightings = greatest_rows(stamped, [*BAR_KEY, "load_ts"], ["close", "volume"])
-    of_bar = Window.partitionBy(*BAR_KEY)
-    in_turn = of_bar.orderBy("load_ts")
-    values = F.struct("close", "volume")
-    changes = sightings.withColumns(
-        {
-            "changed": ~values.eqNullSafe(F.lag(values).over(in_turn)),
-            "sighting_no": F.row_number().over(in_turn),
-            "end_no": F.count("*").over(of_bar) + 1,
-        }
-    ).where("changed")
-    return changes.select(
-        *BAR_KEY,
-        F.row_number().over(in_turn).alias("version_no"),
-        "close",
-        "volume",
-        F.col("load_ts").alias("valid_from"),
-        F.lead("load_ts").over(in_turn).alias("valid_to"),
-        (F.coalesce(F.lead("sighting_no").over(in_turn), "end_no") - F.col("sighting_no")).alias("sightings"),
-    )
+    rows = gold.where(F.isnotnull("load_ts")).select(*BAR_KEY, "load_ts", "close", "volume")
+    busy = materialize(rows.groupBy("ticker").count().where(F.col("count") > window_rows))
+    if busy.isEmpty():
+        return _versions(rows, with_neighbour_by_window)
+    of_busy, of_others = (lookup(rows, busy, ["ticker"], spread="load_ts", how=how) for how in ("left_semi", "left_anti"))
+    return _versions(of_busy, with_neighbour).union(_versions(of_others, with_neighbour_by_window))
 
 
 def change_feed(bronze: DataFrame) -> DataFrame:
@@ -71,5 +63,24 @@ def change_feed(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _versions(rows: DataFrame, sequence: Callable[..., DataFrame]) -> DataFrame:
+    values = F.struct("close", "volume")
+    sightings = greatest_rows(rows, [*BAR_KEY, "load_ts"], ["close", "volume"])
+    changes = (
+        sequence(sightings, BAR_KEY, "load_ts", values, -1)
+        .where(~values.eqNullSafe(F.col("neighbour")))
+        .select(*rows.columns, F.col("position").alias("sighting_no"), (F.col("group_size") + 1).alias("end_no"))
+    )
+    return sequence(changes, BAR_KEY, "load_ts", F.struct("load_ts", "sighting_no"), 1).select(
+        *BAR_KEY,
+        F.col("position").cast("int").alias("version_no"),
+        "close",
+        "volume",
+        F.col("load_ts").alias("valid_from"),
+        F.col("neighbour.load_ts").alias("valid_to"),
+        (F.coalesce("neighbour.sighting_no", "end_no") - F.col("sighting_no")).alias("sightings"),
+    )
+
+
 def _priced_bars(bronze: DataFrame) -> DataFrame:
     return as_silver(bronze.where(F.isnotnull("date") & ~is_missing("close")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.audits.loads import range_rules
+from eodlake.functions.binding import let
 from eodlake.functions.numbers import is_positive
 from eodlake.operators.bars import current_bars, previous
 from eodlake.operators.checks import LOAD_KEY, with_defect
@@ -38,14 +39,11 @@ class AnomalyModel:
     def fit(cls, gold: DataFrame, alarm_rate: float = 0.005) -> "AnomalyModel":
         """Learn from the warehouse, with the threshold that ``alarm_rate`` of its own bars exceed."""
         bars = current_bars(gold, "volume", "open", "high", "low").withColumn("before", previous(_quote()))
-        history = materialize(bars.select("ticker", "date", "close", _features()))
-        profiles = materialize(
-            history.groupBy("ticker").agg(
-                F.max(_quote()).alias("last_bar"), F.struct(*map(_own_profile, FEATURES)).alias("own")
-            )
-        )
+        histories = bars.groupBy("ticker").agg(F.max(_quote()).alias("last_bar"), F.collect_list(_features()).alias("past"))
+        histories = materialize(histories.withColumn("own", F.struct(*map(_own_profile, FEATURES))))
+        profiles = histories.drop("past")
         market = materialize(profiles.agg(F.struct(*map(_market_profile, FEATURES)).alias("usual")))
-        scores = _with_worst_feature(lookup(history, profiles, ["ticker"], spread="date"), market)
+        scores = _with_worst_feature(histories.select("own", F.explode("past").alias("features")), market)
         threshold = scores.agg(F.percentile_approx("worst.score", 1 - alarm_rate)).first()[0]
         return cls(profiles, market.withColumn("threshold", F.lit(threshold).cast("double")))
 
@@ -100,10 +98,12 @@ def _features() -> Column:
 
 
 def _own_profile(feature: str) -> Column:
-    quartiles = F.percentile_approx(f"features.{feature}", [0.25, 0.5, 0.75], 1000)
-    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
-    bars = F.count(f"features.{feature}")
-    return F.struct(quartiles[1].alias("median"), spread.alias("spread"), bars.alias("bars")).alias(feature)
+    def profile(values: Column) -> Column:
+        bars = F.array_size(values)
+        low, median, high = (F.get(values, (bars * share).cast("int")) for share in (0.25, 0.5, 0.75))
+        return F.struct(median.alias("median"), ((high - low) / _QUARTILE_SPAN).alias("spread"), bars.alias("bars"))
+
+    return let(F.sort_array(F.array_compact(f"past.{feature}")), profile).alias(feature)
 
 
 def _market_profile(feature: str) -> Column:

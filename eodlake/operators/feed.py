@@ -7,6 +7,7 @@ from eodlake.functions.dates import cut_to_millis, utc_day, utc_midnight
 from eodlake.operators.joins import lookup
 from eodlake.operators.requests import DAILY, SERIES_KEY, IngestRun
 from eodlake.schemas import BRONZE
+from eodlake.workspace import materialize
 
 # The provider's column names, and the names under which they are stored.
 PROVIDER_NAMES = {
@@ -79,7 +80,7 @@ def range_coverage(wanted: DataFrame, feed: DataFrame) -> DataFrame:
     A popular symbol has both many requests and many bars, so the two are never paired. A range's count is
     the difference between the series' running totals at its two ends.
     """
-    totals = _running_totals(wanted, standardized(feed))
+    totals = materialize(_running_totals(wanted, standardized(feed)))
     joined = wanted
     for end in ("start", "end"):
         at_end = totals.withColumnsRenamed({"day": f"{end}_date", "totals": end})
@@ -90,7 +91,7 @@ def range_coverage(wanted: DataFrame, feed: DataFrame) -> DataFrame:
         bars.alias("bars"),
         F.when(bars > 0, F.col("start.next_traded")).alias("first_date"),
         F.when(bars > 0, F.col("end.last_traded")).alias("last_date"),
-        F.col("start.served").alias("served"),
+        ((F.col("start.bars_before") > 0) | F.isnotnull("start.next_traded")).alias("served"),
     )
 
 
@@ -108,7 +109,10 @@ def with_skip_reason(coverage: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _running_totals(wanted: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each series' totals on the days at which a range starts or ends. Its window has one row per day."""
+    """Each series' totals on the days at which a range starts or ends. Its window has one row per day.
+
+    Undated rows come first, so they count toward both ends of every range and cancel out.
+    """
     served = feed.select(*SERIES_KEY, utc_day("date").alias("day"), F.lit(False).alias("asked"))
     asked = wanted.select(*SERIES_KEY, F.explode(F.array("start_date", "end_date")), F.lit(True))
     days = (
@@ -116,14 +120,13 @@ def _running_totals(wanted: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy(*SERIES_KEY, "day")
         .agg(F.count_if(~F.col("asked")).alias("bars"), F.max("asked").alias("asked"))
     )
-    series = Window.partitionBy(*SERIES_KEY)
-    before = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy(F.asc_nulls_first("day"))
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     traded = F.when(F.col("bars") > 0, F.col("day"))
     totals = F.struct(
         F.coalesce(F.sum("bars").over(before), F.lit(0)).alias("bars_before"),
         F.max(traded).over(before).alias("last_traded"),
-        F.min(traded).over(series.orderBy(F.desc("day"))).alias("next_traded"),
-        (F.sum("bars").over(series) > 0).alias("served"),
+        F.coalesce(traded, F.expr("lead(if(bars > 0, day, NULL)) IGNORE NULLS").over(by_day)).alias("next_traded"),
     )
     return days.withColumn("totals", totals).where("asked").select(*SERIES_KEY, "day", "totals")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.workspace import materialize
@@ -24,9 +24,10 @@ def in_key_order(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataF
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``. ``order`` must have no ties.
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
     The rows are cut into sorted slices, and a window sees only the count of each group in each slice.
+    ``group`` must have no nulls, and ``order`` no ties.
     """
     sliced = materialize(
         rows.repartitionByRange(*group, *order)
@@ -43,3 +44,22 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
     )
     position = (F.col("_row") + F.col("_offset")).alias("position")
     return sliced.join(offsets, [*group, "_slice"]).select(*rows.columns, position, "group_size")
+
+
+def with_neighbour(rows: DataFrame, group: Sequence[str], order: str, value: Column, step: int) -> DataFrame:
+    """Like ``with_position``, and add as ``neighbour`` the ``value`` of the row that is ``step`` places on."""
+    numbered = with_position(rows, group, [order])
+    shifted = numbered.select(*group, (F.col("position") - step).alias("position"), value.alias("neighbour"))
+    return numbered.join(shifted, [*group, "position"], "left")
+
+
+def with_neighbour_by_window(rows: DataFrame, group: Sequence[str], order: str, value: Column, step: int) -> DataFrame:
+    """The same as ``with_neighbour`` in a single shuffle, for groups that are known to fit in a task."""
+    in_turn = Window.partitionBy(*group).orderBy(order)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(in_turn),
+            "group_size": F.count("*").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "neighbour": F.lead(value, step).over(in_turn),
+        }
+    )

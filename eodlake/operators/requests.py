@@ -86,9 +86,9 @@ def requested_symbols(requests: DataFrame) -> DataFrame:
     return listed.withColumn("pos", F.col("pos") + 1).drop("tickers")
 
 
-def symbols_from_text(spark: SparkSession, tickers: str | None, default_text: str = "") -> DataFrame:
+def symbols_from_text(spark: SparkSession, tickers: str) -> DataFrame:
     """The symbols (pos, ticker) of one typed list."""
-    return requested_symbols(spark.range(1, numPartitions=1).select(F.lit(tickers or default_text).alias("tickers")))
+    return requested_symbols(spark.range(1, numPartitions=1).select(F.lit(tickers).alias("tickers")))
 
 
 def symbols_from_table(rows: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql.types import StructType
 
 from eodlake.queries.context import new_silver, new_table
 from eodlake.schemas import BRONZE, GOLD, MANIFEST_OBJECT, PAYLOAD, SILVER
+from eodlake.sources.folders import arrivals
 from eodlake.sources.tables import table_path
 from eodlake.sources.warehouse import KeyedBars, Warehouse
 from eodlake.streaming.curation import curate_arrivals, release_committed
 from eodlake.streaming.monitoring import HourlyRuns, LoadVerdicts, judge_arrivals, tally_manifests
 from eodlake.streaming.publishing import Quotes, follow_quotes, publish_payloads, upsert_arrivals
-from eodlake.streaming.runner import StreamSettings, arrivals
+from eodlake.streaming.runner import StreamSettings
 from eodlake.workspace import new_folder
 
 

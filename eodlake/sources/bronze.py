@@ -10,10 +10,11 @@ from pyspark.sql.types import DoubleType, StructType
 
 from eodlake.operators.ordering import full_width, in_key_order
 from eodlake.schemas import BRONZE, MANIFEST, schema_of
-from eodlake.sources.folders import no_rows, partition_writer
+from eodlake.sources.folders import arrivals, no_rows, partition_writer
 
 # Files that were landed straight from the provider have this name for stock_splits.
 _PROVIDER_SPLITS = "Stock Splits"
+_STORED = schema_of(BRONZE, **{_PROVIDER_SPLITS: DoubleType()})
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,11 @@ class Bronze:
         The schema is declared because inference would turn the folder name 0050 into the number 50.
         """
         path = self.root if load_date is None else f"{self.root}/ticker=*/load_date={load_date}"
-        rows = self._scan("parquet", schema_of(BRONZE, **{_PROVIDER_SPLITS: DoubleType()}), self.root, path)
-        # A folder name cannot tell the empty ticker from null, and bronze has no null tickers.
-        restored = {"ticker": F.coalesce("ticker", F.lit("")), "stock_splits": F.coalesce("stock_splits", _PROVIDER_SPLITS)}
-        return rows.withColumns(restored).select(*BRONZE.names)
+        return _restored(self._scan("parquet", _STORED, self.root, path))
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The bars as they land, in batches of up to ``max_files`` files. A rerun's files arrive as new ones."""
+        return _restored(arrivals(self.spark, self.root, _STORED, max_files))
 
     def write_manifests(self, manifests: DataFrame) -> None:
         """Store each load date's manifest as JSON, in place of any earlier one. Its first page has no number."""
@@ -76,3 +78,9 @@ class Bronze:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return no_rows(self.spark, schema)
+
+
+def _restored(stored: DataFrame) -> DataFrame:
+    """A folder name cannot tell the empty ticker from null, and bronze has no null tickers."""
+    values = {"ticker": F.coalesce("ticker", F.lit("")), "stock_splits": F.coalesce("stock_splits", _PROVIDER_SPLITS)}
+    return stored.withColumns(values).select(*BRONZE.names)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eodlake.errors import LakeError
+from eodlake.operators.ordering import in_key_order
 from eodlake.sources import files
 
 
@@ -16,10 +17,12 @@ from eodlake.sources import files
 class CatalogTable:
     """A table with upper-case column names, created on first use, at ``location`` if that is given.
 
-    Subclasses set the ``schema`` and say how rows are partitioned. There must be few enough partitions to
-    list them, such as one per day. A rewrite goes to a new folder under ``_rewrites``, and the catalog is
-    pointed there once that is complete. Old files are never changed or removed, so a running query keeps
-    its view. A table takes one writer at a time.
+    Subclasses set the ``schema``, the partitioning and the ``order`` of the rows in a file. There must be few
+    enough partitions to list them, such as one per day.
+
+    A rewrite goes to a new folder under ``_rewrites``, and the catalog is pointed there once that is
+    complete. Old files are never changed or removed, so a running query keeps its view. A table takes one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -28,6 +31,7 @@ class CatalogTable:
 
     schema: ClassVar[StructType]
     partition_name: ClassVar[str]
+    order: ClassVar[tuple[str, ...]] = ()
 
     def partition_value(self) -> Column:
         """The partition of a row. Override this if ``partition_name`` is no column of the schema."""
@@ -35,14 +39,15 @@ class CatalogTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with lower-case column names."""
-        rows = self._table()
-        if partitions is not None:
-            rows = rows.where(F.col(self._column).cast("string").isin(*partitions))
+        if partitions is None:
+            rows = self._table()
+        else:
+            rows = self._partitioned_table().where(F.col(self._column).cast("string").isin(*partitions))
         return rows.select(*(F.col(name.upper()).alias(name) for name in self.schema.names))
 
     def partitions(self) -> list[str]:
         """The table's partitions, emptied ones too, from the catalog alone."""
-        self._table()
+        self._partitioned_table()
         return sorted(row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -62,8 +67,7 @@ class CatalogTable:
 
         Returns the rows as read from the new files, which also keep any columns beyond the schema.
         """
-        if self._column not in map(str.upper, self._table().columns):
-            raise LakeError(f"{self.name} cannot be rewritten, as it is not partitioned by {self._column}")
+        self._partitioned_table()
         rewrites = f"{self._folder()}/_rewrites"
         earlier = [int(name) for name in files.child_names(self.spark, rewrites) if name.isdecimal()]
         folder = f"{rewrites}/{max(earlier, default=0) + 1:08d}"
@@ -86,15 +90,21 @@ class CatalogTable:
         return self.partition_name.upper()
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers small partitions into few files, and splits large ones among tasks."""
+        """Sorted slices give a small partition one file, and share a large one among many tasks."""
         placed = rows.withColumn(self.partition_name, self.partition_value())
-        return placed.toDF(*map(str.upper, placed.columns)).hint("rebalance", self._column)
+        return in_key_order(placed.toDF(*map(str.upper, placed.columns)), self._column, *map(str.upper, self.order))
 
     def _table(self) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name):
             self._create()
         return self.spark.table(self.name)
 
+    def _partitioned_table(self) -> DataFrame:
+        rows = self._table()
+        if self._column not in map(str.upper, rows.columns):
+            raise LakeError(f"{self.name} only takes appends, as it is not partitioned by {self._column}")
+        return rows
+
     def _create(self) -> None:
         """Create the table. What is stored at its location, as after a session without a metastore, is taken up."""
         types = {field.name.upper(): field.dataType.simpleString() for field in self.schema}

@@ -1,4 +1,4 @@
-"""Plain Parquet folders: reports and partitioned outputs."""
+"""Plain Parquet folders: arriving files, reports and partitioned outputs."""
 
 import logging
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eodlake.sources import files
+
 log = logging.getLogger(__name__)
 
 
@@ -14,6 +16,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def arrivals(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files under ``path``, or that single file, as a stream of up to ``max_files`` per batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if files.is_file(spark, path):
+        # A stream takes a folder or a pattern, so one file is given as a pattern with one match.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return reader.parquet(path).select(*schema.names)
+
+
 def stored(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return them as read from there."""
     rows.write.parquet(folder)

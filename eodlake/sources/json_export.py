@@ -4,10 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
 from eodlake.operators.records import as_records
-from eodlake.schemas import RECORD
-from eodlake.sources.folders import partition_writer
+from eodlake.schemas import RECORD, schema_of
+from eodlake.sources import files
+from eodlake.sources.folders import no_rows, partition_writer
+
+_LINE = schema_of(record=StringType(), load_date=DateType())
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,8 @@ class JsonExport:
 
     def read(self) -> DataFrame:
         """Each line as ``record``, with its load date and the values that it parses to."""
-        lines = self.spark.read.schema("record string, load_date string").text(self.root)
-        typed = lines.withColumns({"load_date": F.col("load_date").cast("date"), "parsed": F.from_json("record", RECORD)})
-        return typed.select("load_date", "parsed.*", "record")
+        if files.partition_values(self.spark, self.root, "load_date"):
+            lines = self.spark.read.schema(_LINE).text(self.root)
+        else:
+            lines = no_rows(self.spark, _LINE)
+        return lines.withColumn("parsed", F.from_json("record", RECORD)).select("load_date", "parsed.*", "record")

@@ -1,5 +1,6 @@
 """The silver tier: one Parquet partition of daily bars per load date."""
 
+import logging
 import re
 from collections.abc import Collection
 from contextlib import suppress
@@ -7,15 +8,19 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eodlake.errors import NoDataError
+from eodlake.operators.checks import column_error
 from eodlake.operators.curation import load_dates, rows_of_load
 from eodlake.operators.ordering import in_key_order
 from eodlake.schemas import BAR_KEY, SILVER
 from eodlake.sources import files
 from eodlake.sources.folders import no_rows, partition_writer
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Silver:
@@ -56,6 +61,16 @@ class Silver:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.root).select(*schema.names)
 
+    def read_finished(self) -> DataFrame:
+        """The bars of all finished loads. A load whose files lack a required column is reported and left out."""
+        complete = []
+        for load_date in self.finished_loads():
+            if error := column_error(self._as_stored(load_date)):
+                log.warning("Rejected the load of %s: %s", load_date, error)
+            else:
+                complete.append(load_date)
+        return self.read().where(F.col("load_date").isin(complete))
+
     def read_as_stored(self, load_date: date | None = None) -> DataFrame:
         """One finished load, by default the latest, with the columns that its files really have.
 
@@ -65,10 +80,7 @@ class Silver:
         load_date = load_date or max(finished, default=None)
         if load_date not in finished:
             raise NoDataError(f"No curated partitions found under {self.root} for {load_date or 'any load date'}")
-        if files.exists(self.spark, f"{self.root}/_spark_metadata"):
-            # Only a scan from the root consults the stream's log of committed files.
-            return rows_of_load(self.spark.read.parquet(self.root), load_date)
-        return self.spark.read.option("basePath", self.root).parquet(self._folder(load_date))
+        return self._as_stored(load_date)
 
     def finished_loads(self) -> list[date]:
         """The load dates whose partitions are whole, oldest first, from the listing alone."""
@@ -79,6 +91,12 @@ class Silver:
             if load_date not in started or files.exists(self.spark, f"{self._folder(load_date)}/_SUCCESS")
         ]
 
+    def _as_stored(self, load_date: date) -> DataFrame:
+        if files.exists(self.spark, f"{self.root}/_spark_metadata"):
+            # Only a scan from the root consults the stream's log of committed files.
+            return rows_of_load(self.spark.read.parquet(self.root), load_date)
+        return self.spark.read.option("basePath", self.root).parquet(self._folder(load_date))
+
     def _folder(self, load_date: date) -> str:
         return f"{self.root}/load_date={load_date}"
 

@@ -6,10 +6,10 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
 from eodlake.functions.dates import load_day_partition
-from eodlake.schemas import GOLD, SILVER, schema_of
+from eodlake.schemas import BAR_KEY, GOLD, SILVER, schema_of
 from eodlake.sources.catalog import CatalogTable
 
 
@@ -32,6 +32,7 @@ class Warehouse(CatalogTable):
 
     schema = GOLD
     partition_name = "load_day"
+    order = BAR_KEY
 
     def partition_value(self) -> Column:
         return load_day_partition()
@@ -42,6 +43,7 @@ class KeyedBars(CatalogTable):
 
     schema = SILVER
     partition_name = "bar_month"
+    order = BAR_KEY
 
     def partition_value(self) -> Column:
         return F.trunc("date", "month").cast("string")
@@ -56,8 +58,9 @@ class CurrentBars(KeyedBars):
 class LoadedBars(CatalogTable):
     """Published bars with the date of their load."""
 
-    schema = schema_of(GOLD, load_date=SILVER["load_date"].dataType)
+    schema = schema_of(GOLD, load_date=DateType())
     partition_name = "load_date"
+    order = BAR_KEY
 
 
 class Quarantine(CatalogTable):
@@ -65,6 +68,7 @@ class Quarantine(CatalogTable):
 
     schema = schema_of(SILVER, reason=StringType())
     partition_name = "load_date"
+    order = BAR_KEY
 
 
 @dataclass(frozen=True)

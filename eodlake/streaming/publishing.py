@@ -33,6 +33,7 @@ class Quotes(CatalogTable):
         previous_load_ts=StringType(),
     )
     partition_name = "shard"
+    order = ("ticker",)
     shards = 8
 
     def partition_value(self) -> Column:

@@ -13,18 +13,6 @@ from eodlake.sources import files
 from eodlake.sources.folders import no_rows, partition_writer
 
 
-def arrivals(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files under ``path``, or that single file, as a stream of up to ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if files.is_file(spark, path):
-        # A stream takes a folder or a pattern, so one file is given as a pattern with one match.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return reader.parquet(path).select(*schema.names)
-
-
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream keeps its progress, and its trigger interval, such as ``"1 minute"``.
@@ -64,9 +52,9 @@ class BatchFolder:
     partition: str | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch, in place of what an earlier attempt at that batch stored."""
+        """Store the rows of a batch, without a shuffle, in place of what an earlier attempt at it stored."""
         outer = [self.partition] if self.partition else []
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).hint("rebalance", *outer)
+        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
         partition_writer(numbered, *outer, "batch").parquet(self.root)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
