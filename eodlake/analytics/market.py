@@ -54,7 +54,8 @@ def turnover_rollup(gold: DataFrame, listings: DataFrame) -> DataFrame:
         .fillna("unknown", ["sector", "industry"])
     )
     levels = ["month_start", "sector", "industry"]
-    grain = F.when(F.grouping("sector") == 1, "market").when(F.grouping("industry") == 1, "sector").otherwise("industry")
+    totalled = F.grouping("sector") + F.grouping("industry")
+    grain = F.lit(["industry", "sector", "market"])[totalled]
     totals = materialize(
         groups.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
             grain.alias("grain"),
@@ -110,14 +111,19 @@ def momentum_groups(gold: DataFrame, months: int = 6) -> DataFrame:
         .repartition("ticker")
         .groupBy("ticker", F.trunc("date", "month").alias("month_start"))
         .agg(F.max_by("close", "date").alias("close"))
-        .withColumns({"momentum": F.col("close") / close_after(-months) - 1, "next": close_after(1) / F.col("close") - 1})
+        .withColumn("momentum", F.col("close") / close_after(-months) - 1)
+        .withColumn("next_return", close_after(1) / F.col("close") - 1)
         .where(F.isnotnull("momentum"))
     )
     quintile = F.floor(5 * (F.col("position") - 1) / F.col("group_size")).cast("int") + 1
     return (
         with_position(signals, ["month_start"], ["momentum", "ticker"])
         .groupBy("month_start", quintile.alias("quintile"))
-        .agg(F.count("*").alias("symbols"), F.avg("momentum").alias("mean_momentum"), F.avg("next").alias("next_return"))
+        .agg(
+            F.count("*").alias("symbols"),
+            F.avg("momentum").alias("mean_momentum"),
+            F.avg("next_return").alias("next_return"),
+        )
     )
 
 

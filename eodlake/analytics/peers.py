@@ -46,7 +46,9 @@ def closest_peers(gold: DataFrame, listings: DataFrame, places: int = 5, block:
     )
 
 
-def peer_clusters(gold: DataFrame, listings: DataFrame, threshold: float = 0.6, block: int = BLOCK_SYMBOLS) -> DataFrame:
+def peer_clusters(
+    gold: DataFrame, listings: DataFrame, threshold: float = 0.6, block: int = BLOCK_SYMBOLS
+) -> DataFrame:
     """Group the symbols that chains of correlated peers connect, under the least ticker of each group."""
 
     def links_of_tile(tile: pa.Table) -> pa.Table:

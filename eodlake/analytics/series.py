@@ -5,15 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eodlake.functions.dates import period_starts
 from eodlake.functions.numbers import finite_or_null
 from eodlake.operators.bars import by_date, current_bars, previous, so_far, with_returns
 from eodlake.operators.trading_calendar import open_days
 
 TRADING_DAYS_PER_YEAR = 252
 
-# The provider's names for coarser bars, and the calendar unit of each.
-PERIODS = {"1wk": "week", "1mo": "month"}
-
 
 def return_history(gold: DataFrame) -> DataFrame:
     """Each bar's simple and log return over the bar before, and its growth since the symbol's first bar."""
@@ -43,14 +41,10 @@ def filled_closes(gold: DataFrame, calendar: DataFrame) -> DataFrame:
 def resampled(gold: DataFrame) -> DataFrame:
     """Weekly and monthly bars. The daily bars are shuffled by symbol once, before they are doubled."""
     finite = gold.withColumns({name: finite_or_null(name) for name in ("open", "high", "low")})
-    periods = (
-        F.struct(F.lit(name).alias("bar_interval"), F.trunc("date", unit).alias("period_start"))
-        for name, unit in PERIODS.items()
-    )
     return (
         current_bars(finite, "volume", "open", "high", "low")
         .repartition("ticker")
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", F.explode(period_starts()).alias("bar_interval", "period_start"))
         .groupBy("ticker", "bar_interval", "period_start")
         .agg(
             F.min_by("open", F.when(F.isnotnull("open"), F.col("date"))).alias("open"),

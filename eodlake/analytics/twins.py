@@ -26,7 +26,9 @@ _BITS = 64 * len(_WORDS)
 _SEED = 2016
 
 
-def twin_pairs(gold: DataFrame, threshold: float = 0.95, miss_rate: float = 0.001, block: int = BLOCK_SYMBOLS) -> DataFrame:
+def twin_pairs(
+    gold: DataFrame, threshold: float = 0.95, miss_rate: float = 0.001, block: int = BLOCK_SYMBOLS
+) -> DataFrame:
     """The pairs whose returns have a cosine of at least ``threshold``, with that exact ``similarity``.
 
     About ``miss_rate`` of the pairs right at the threshold are missed, and far fewer of closer ones.

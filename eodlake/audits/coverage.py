@@ -7,7 +7,7 @@ from eodlake.functions.dates import stamp_day, utc_day
 from eodlake.functions.numbers import is_missing
 from eodlake.operators.curation import load_dates
 from eodlake.operators.manifests import has_claims, parsed_manifests
-from eodlake.operators.trading_calendar import missing_days, numbered, open_days
+from eodlake.operators.trading_calendar import calendar_bounds, missing_days, numbered, open_days
 from eodlake.workspace import materialize
 
 
@@ -72,3 +72,28 @@ def miss_streaks(objects: DataFrame) -> DataFrame:
             F.count_if(in_vain).alias("miss_streak"),
         )
     )
+
+
+def calendar_misfits(gold: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The symbols that have bars on days when the exchanges were closed.
+
+    ``dated_early`` says that all their bars would fit a day later, as when an eastern midnight is read in UTC.
+    Bars before the calendar's first day or from its last on cannot be judged, and are not counted.
+    """
+    bounds = calendar_bounds(calendar)
+    judged = gold.where((F.col("date") >= bounds["first"]) & (F.col("date") < bounds["last"]))
+    open_today = calendar.select("date", F.lit(True).alias("open_today"))
+    open_tomorrow = calendar.select(F.date_sub("date", 1).alias("date"), F.lit(True).alias("open_tomorrow"))
+    return (
+        judged.select("ticker", "date")
+        .distinct()
+        .join(open_today, "date", "left")
+        .join(open_tomorrow, "date", "left")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(F.isnull("open_today")).alias("closed_days"),
+            F.bool_and(F.isnotnull("open_tomorrow")).alias("dated_early"),
+        )
+        .where(F.col("closed_days") > 0)
+    )

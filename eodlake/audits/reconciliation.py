@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.functions.dates import stamp_day, utc_day
+from eodlake.functions.dates import period_starts, stamp_day, utc_day
 from eodlake.functions.numbers import is_positive
 from eodlake.operators.bars import current_bars
-from eodlake.operators.feed import daily_rows
+from eodlake.operators.curation import with_exchange_dates
+from eodlake.operators.feed import daily_rows, standardized
 from eodlake.operators.joins import lookup
 from eodlake.operators.manifests import has_claims, parsed_manifests, upload_claims
+from eodlake.operators.requests import DAILY
 from eodlake.operators.selection import greatest_rows
 from eodlake.schemas import BAR_KEY
 
@@ -55,7 +57,8 @@ def reconcile_tiers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Da
         .toDF("load_day", "ticker", "date", "tier")
     )
     tiers = ("bronze", "silver", "gold")
-    bars = sightings.groupBy("load_day", *BAR_KEY).agg(*(F.count_if(F.col("tier") == tier).alias(tier) for tier in tiers))
+    rows_per_tier = (F.count_if(F.col("tier") == tier).alias(tier) for tier in tiers)
+    bars = sightings.groupBy("load_day", *BAR_KEY).agg(*rows_per_tier)
 
     def bar_in(tier: str) -> Column:
         return F.isnotnull("ticker") & F.isnotnull("date") & (F.col(tier) > 0)
@@ -88,3 +91,31 @@ def feed_drift(gold: DataFrame, feed: DataFrame, lowest: float = 0.999, highest:
             F.max(drift_day).alias("last_drift"),
         )
     )
+
+
+def coarse_bar_agreement(feed: DataFrame, listings: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Check the provider's weekly and monthly closes against the last of its own daily closes in each period.
+
+    Per symbol and interval, count the ``periods`` served, those ``without_daily`` bars, and those ``mismatched``
+    by more than ``tolerance`` of the daily close. Periods follow the exchange's days.
+    """
+    served = standardized(feed).where(F.isnotnull("date") & is_positive("close"))
+    quotes = with_exchange_dates(served.withColumn("earliness", -F.unix_micros("date")), listings)
+    is_daily, quote = F.col("bar_interval") == DAILY, F.struct("date", "earliness", "close")
+    periods = (
+        quotes.select("*", F.explode(period_starts()).alias("interval", "period_start"))
+        .where(is_daily | (F.col("bar_interval") == F.col("interval")))
+        .groupBy("ticker", "interval", "period_start")
+        .agg(
+            F.max(F.when(is_daily, quote))["close"].alias("daily"),
+            F.max(F.when(~is_daily, quote.dropFields("date")))["close"].alias("coarse"),
+        )
+        .where(F.isnotnull("coarse"))
+    )
+    mismatch = F.when(F.abs(F.col("coarse") / F.col("daily") - 1) > tolerance, F.col("period_start"))
+    return periods.groupBy("ticker", F.col("interval").alias("bar_interval")).agg(
+        F.count("*").alias("periods"),
+        F.count_if(F.isnull("daily")).alias("without_daily"),
+        F.count(mismatch).alias("mismatched"),
+        F.min(mismatch).alias("first_mismatch"),
+    )

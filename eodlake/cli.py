@@ -44,8 +44,9 @@ def _ingest(spark: SparkSession, options: Options) -> str:
 
 def _fetch(spark: SparkSession, options: Options) -> str:
     """Land bars from a remote provider in bronze, and write the manifest."""
-    bronze, provider, policy = _bronze(spark, options), CsvProvider(options.url), FetchPolicy(options.tasks, options.pause)
-    return _landed(ingest.ingest_from_provider(bronze, provider, _symbols(spark, options), _run(options), policy))
+    bronze, symbols = _bronze(spark, options), _symbols(spark, options)
+    provider, policy = CsvProvider(options.url), FetchPolicy(options.tasks, options.pause)
+    return _landed(ingest.ingest_from_provider(bronze, provider, symbols, _run(options), policy))
 
 
 def _resume(spark: SparkSession, options: Options) -> str:
@@ -82,7 +83,8 @@ def _publish(spark: SparkSession, options: Options) -> str:
 def _publish_pending(spark: SparkSession, options: Options) -> str:
     """Append what the warehouse table lacks of every passing silver load. Safe to repeat."""
     loads = publish.publish_pending(_silver(spark, options).read_finished(), _warehouse(spark, options)).collect()
-    return f"Published {sum(load.appended for load in loads)} rows, rejected {sum(not load.passed for load in loads)} loads"
+    rows, rejected = sum(load.appended for load in loads), sum(not load.passed for load in loads)
+    return f"Published {rows} rows, rejected {rejected} loads"
 
 
 def _run_all(spark: SparkSession, options: Options) -> str:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 UNDATED = "undated"
 
+# The provider's names for coarser bars, and the calendar unit of each.
+PERIODS = {"1wk": "week", "1mo": "month"}
+
 _DAY_SECONDS = 86_400
 _DAY_MILLIS = 1000 * _DAY_SECONDS
 _EPOCH = date(1970, 1, 1)
@@ -33,6 +36,11 @@ def utc_hour(instant: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
 
 
+def period_starts(day: Column | str = "date") -> Column:
+    """A map from each of the ``PERIODS`` to the first day of the one that holds ``day``. Weeks start on Monday."""
+    return F.map_from_arrays(F.lit(list(PERIODS)), F.array(*(F.trunc(day, unit) for unit in PERIODS.values())))
+
+
 def cut_to_millis(instant: Column | str) -> Column:
     """An instant without its fraction of a millisecond."""
     return F.timestamp_millis(F.unix_millis(instant))

@@ -14,8 +14,8 @@ from eodlake.functions.text import strip_space
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ANY_TAG = r"</?[A-Za-z]" + _TAG_END
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?</\1\s*>)"
-_ENTITY = r"\A&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z0-9]+);"
-_NAMED_ENTITIES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+_ENTITY = r"\A&((?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z0-9]+);?)"
+_NAMED_ENTITIES = json.dumps(html5)
 _REPLACEMENT_CHARACTER = 0xFFFD
 
 
@@ -59,8 +59,9 @@ def decode_entities(text: Column) -> Column:
 def _decode_leading_entity(piece: Column) -> Column:
     def decoded(name: Column) -> Column:
         named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), name)
-        character = F.when(name.startswith("#"), let(_code_point(name), _character)).otherwise(named)
-        return F.when(name != "", F.concat(character, F.substr(piece, F.length(name) + 3)))
+        numbered = let(_code_point(F.substring_index(name, ";", 1)), _character)
+        character = F.when(name.startswith("#"), numbered).otherwise(named)
+        return F.when(name != "", F.concat(character, F.substr(piece, F.length(name) + 2)))
 
     return F.coalesce(let(F.regexp_extract(piece, _ENTITY, 1), decoded), piece)
 

@@ -34,7 +34,8 @@ def revision_history(gold: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFra
     busy = materialize(rows.groupBy("ticker").count().where(F.col("count") > window_rows))
     if busy.isEmpty():
         return _versions(rows, with_neighbour_by_window)
-    of_busy, of_others = (lookup(rows, busy, ["ticker"], spread="load_ts", how=how) for how in ("left_semi", "left_anti"))
+    of_busy = lookup(rows, busy, ["ticker"], spread="load_ts", how="left_semi")
+    of_others = lookup(rows, busy, ["ticker"], spread="load_ts", how="left_anti")
     return _versions(of_busy, with_neighbour).union(_versions(of_others, with_neighbour_by_window))
 
 

@@ -39,7 +39,8 @@ class AnomalyModel:
     def fit(cls, gold: DataFrame, alarm_rate: float = 0.005) -> "AnomalyModel":
         """Learn from the warehouse, with the threshold that ``alarm_rate`` of its own bars exceed."""
         bars = current_bars(gold, "volume", "open", "high", "low").withColumn("before", previous(_quote()))
-        histories = bars.groupBy("ticker").agg(F.max(_quote()).alias("last_bar"), F.collect_list(_features()).alias("past"))
+        past = F.collect_list(_features()).alias("past")
+        histories = bars.groupBy("ticker").agg(F.max(_quote()).alias("last_bar"), past)
         histories = materialize(histories.withColumn("own", F.struct(*map(_own_profile, FEATURES))))
         profiles = histories.drop("past")
         market = materialize(profiles.agg(F.struct(*map(_market_profile, FEATURES)).alias("usual")))
@@ -124,4 +125,5 @@ def _with_worst_feature(bars: DataFrame, market: DataFrame) -> DataFrame:
         score = F.abs(F.col(f"features.{feature}") - F.coalesce(own["median"], usual["median"])) / spread
         return F.struct(score.alias("score"), F.lit(f"unusual_{feature}").alias("reason"))
 
-    return bars.withColumn("usual", market.select("usual").scalar()).withColumn("worst", F.greatest(*map(distance, FEATURES)))
+    with_market = bars.withColumn("usual", market.select("usual").scalar())
+    return with_market.withColumn("worst", F.greatest(*map(distance, FEATURES)))

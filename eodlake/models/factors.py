@@ -38,7 +38,9 @@ def risk_factors(gold: DataFrame, factors: int = 3, tolerance: float = 1e-4) ->
     return gold.sparkSession.createDataFrame(pa.table(table))
 
 
-def _leading_directions(series: DataFrame, days: np.ndarray, count: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _leading_directions(
+    series: DataFrame, days: np.ndarray, count: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     image = np.random.default_rng(_SEED).standard_normal((len(days), count + _SPARE_DIRECTIONS))
     before = np.full(count, -np.inf)
     for _ in range(_MAX_PASSES):

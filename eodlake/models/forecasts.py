@@ -69,7 +69,7 @@ def forecast_volatility(gold: DataFrame, held_out_from: date) -> Forecast:
     means = {f"mean_{bars}": F.avg("actual").over(by_date().rowsBetween(-bars, -1)) for bars in HORIZONS}
     bars = (
         current_bars(gold)
-        .withColumn("actual", F.abs(F.log("close") - F.log(previous("close"))))
+        .withColumn("actual", F.abs(F.log(F.col("close") / previous("close"))))
         .withColumns({**means, "oldest": previous("actual", max(HORIZONS))})
         .where(F.isnotnull("oldest"))
         .withColumn("held_out", F.col("date") >= held_out_from)

@@ -79,7 +79,9 @@ def with_warehouse_values(bars: DataFrame) -> DataFrame:
 def with_defect(silver: DataFrame) -> DataFrame:
     """Add the ``reason`` for which a row cannot be published even on its own; null for a sound row."""
     reason = (
-        F.when(F.isnull("ticker"), "null_ticker").when(F.isnull("date"), "null_date").when(is_missing("close"), "null_close")
+        F.when(F.isnull("ticker"), "null_ticker")
+        .when(F.isnull("date"), "null_date")
+        .when(is_missing("close"), "null_close")
     )
     return silver.withColumn("reason", reason)
 

@@ -38,12 +38,12 @@ def as_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("date", trading_date(bronze)).select(*SILVER.names)
 
 
-def as_exchange_silver(bronze: DataFrame, listings: DataFrame) -> DataFrame:
-    """Date bronze rows in their exchange's time zone, and keep the UTC day as ``utc_date``.
+def with_exchange_dates(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Date raw bars in their exchange's time zone, and keep the UTC day as ``utc_date``.
 
     Midnight in a zone ahead of UTC falls on the previous UTC day. Tickers without a valid zone stay on UTC.
     """
     zones = listings.where(is_zone_name(F.col("exchange_zone"))).select("ticker", "exchange_zone")
-    zoned = lookup(bronze, zones, ["ticker"], spread="date", how="left")
+    zoned = lookup(bars, zones, ["ticker"], spread="date", how="left")
     days = {"date": local_day("date", F.coalesce("exchange_zone", F.lit("UTC"))), "utc_date": utc_day("date")}
-    return zoned.withColumns(days).select(*SILVER.names, "utc_date")
+    return zoned.withColumns(days).drop("exchange_zone")

@@ -68,7 +68,9 @@ def as_bronze(bars: DataFrame) -> DataFrame:
 def symbol_coverage(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     """Add to each symbol the count of its ``bars``, and their ``first_date`` and ``last_date``."""
     held = bars.groupBy("ticker").agg(
-        F.count("*").alias("bars"), utc_day(F.min("date")).alias("first_date"), utc_day(F.max("date")).alias("last_date")
+        F.count("*").alias("bars"),
+        utc_day(F.min("date")).alias("first_date"),
+        utc_day(F.max("date")).alias("last_date"),
     )
     return symbols.join(held, "ticker", "left").fillna(0, "bars")
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 SALTS = 8
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, spread: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, spread: str, how: str = "inner"
+) -> DataFrame:
     """Join many ``facts`` per key to the few ``dimension`` rows of that key (inner or any left join).
 
     The facts of a key are salted by their ``spread`` column. The salt also gives both sides a shuffle of

@@ -17,10 +17,9 @@ def request_manifests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
 
     A request's lists are no longer than the text that they came from.
     """
-    last_runs = greatest_rows(
-        requests.select("load_date", "run_ts", F.col("request_id").alias("last_id")), ["load_date"], ["run_ts", "last_id"]
-    )
-    runs = lookup(requests.drop("tickers"), last_runs.drop("run_ts"), ["load_date"], spread="request_id")
+    last_id = F.max_by("request_id", F.struct("run_ts", "request_id")).alias("last_id")
+    last_runs = requests.groupBy("load_date").agg(last_id)
+    runs = lookup(requests.drop("tickers"), last_runs, ["load_date"], spread="request_id")
     listed = runs.join(coverage.groupBy("request_id").agg(_entries()), "request_id", "left")
     return _with_lists(listed).withColumn("kept", F.col("request_id") == F.col("last_id")).drop("last_id")
 

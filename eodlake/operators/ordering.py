@@ -9,8 +9,11 @@ from eodlake.workspace import materialize
 
 
 def full_width(spark: SparkSession) -> int:
-    """A task count for stages whose cost lies in files or arithmetic, which adaptive execution cannot see."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """A task count for stages whose cost lies in files or arithmetic, which adaptive execution cannot see.
+
+    It is the number of cores, or of shuffle partitions if that has been set higher.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def in_key_order(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:

@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def calendar_bounds(calendar: DataFrame) -> Column:
+    """The calendar's ``first`` and ``last`` day, as a struct that any query can use like a constant."""
+    return calendar.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+
+
 def open_days(spans: DataFrame, calendar: DataFrame, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every calendar ``day`` from ``first`` to ``last``, with the calendar's other columns.
 
     Listing the days of a span turns a range join into a join on equal dates.
     """
-    bounds = calendar.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+    bounds = calendar_bounds(calendar)
     spans = spans.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
     start, stop = F.unix_date(F.greatest("_first", bounds["first"])), F.unix_date(F.least("_last", bounds["last"]))
     listed = spans.withColumn("day", F.explode(F.when(start <= stop, F.sequence(start, stop)))).drop("_first", "_last")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.errors import NoDataError
-from eodlake.operators.curation import as_exchange_silver, as_silver, latest_load_date, load_dates, rows_of_load
+from eodlake.operators.curation import as_silver, latest_load_date, load_dates, rows_of_load, with_exchange_dates
+from eodlake.schemas import SILVER
 from eodlake.sources.silver import Silver
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,6 @@ def curate_missing_loads(bronze: DataFrame, silver: Silver) -> list[date]:
 
 def curate_by_exchange(bronze: DataFrame, listings: DataFrame, silver: Silver) -> DataFrame:
     """Curate all given loads with their bars dated in the exchange's time zone, and return the stored silver."""
-    bars = as_exchange_silver(bronze, listings)
+    bars = with_exchange_dates(bronze, listings).select(*SILVER.names, "utc_date")
     silver.write(bars, load_dates(bronze))
     return silver.read(bars.schema)

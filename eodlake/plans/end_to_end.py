@@ -12,7 +12,9 @@ from eodlake.sources.silver import Silver
 from eodlake.sources.warehouse import BarSink
 
 
-def run_load(feed: DataFrame, symbols: DataFrame, run: IngestRun, bronze: Bronze, silver: Silver, table: BarSink) -> int:
+def run_load(
+    feed: DataFrame, symbols: DataFrame, run: IngestRun, bronze: Bronze, silver: Silver, table: BarSink
+) -> int:
     """Ingest, curate, validate and publish the newest load, that of ``run``, and return the rows published.
 
     Each stage reads what the one before it stored, so after a failure the rest can be run on their own.

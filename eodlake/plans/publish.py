@@ -80,9 +80,9 @@ def publish_sound_rows(silver: DataFrame, table: LoadedBars, quarantine: Quarant
 
 
 def start_current_bars(gold: DataFrame, table: CurrentBars) -> None:
-    """Fill a new ``table`` with the latest version of each warehouse bar. One that has rows is left alone."""
-    if not table.partitions():
-        table.replace_partitions(greatest_rows(gold, BAR_KEY, VERSION_ORDER).withColumn("action", F.lit("kept")))
+    """Fill the months that ``table`` lacks with the latest version of each warehouse bar."""
+    lacking = gold.where(~table.partition_value().isin(table.partitions()))
+    table.replace_partitions(greatest_rows(lacking, BAR_KEY, VERSION_ORDER).withColumn("action", F.lit("kept")))
 
 
 def upsert_loads(silver: DataFrame, table: CurrentBars) -> None:

@@ -7,7 +7,7 @@ from eodlake.plans.ingest import restore_bronze
 from eodlake.queries.context import new_bronze
 from eodlake.sources.folders import set_aside
 from eodlake.sources.tables import read_table
-from eodlake.workspace import new_folder
+from eodlake.workspace import materialize, new_folder
 
 
 def bronze_load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,18 @@ def gold_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.feed_drift(gold, feed)
 
 
+def coarse_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the provider's weekly and monthly closes disagree with its own daily ones."""
+    feed, listings = read_table(spark, data_dir, "price_feed"), read_table(spark, data_dir, "listings")
+    return reconciliation.coarse_bar_agreement(feed, listings)
+
+
+def off_calendar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols with warehouse bars on closed days, and whether they are simply dated a day early."""
+    gold, calendar = read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "trading_days")
+    return coverage.calendar_misfits(gold, calendar)
+
+
 def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each symbol's warehouse history, as ranges to request again."""
     gold, calendar = read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "trading_days")
@@ -78,8 +90,10 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_silver_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bucket's newest silver partition; a bucket without any is listed with a count of 0."""
-    return storage.latest_partitions(read_table(spark, data_dir, "lake_objects"))
+    """Each bucket's newest silver partition. Buckets without any have a count of 0, and are reported."""
+    buckets = materialize(storage.latest_partitions(read_table(spark, data_dir, "lake_objects")))
+    set_aside(buckets.where("partition_count = 0"), new_folder(spark, "buckets"), "buckets without a silver partition")
+    return buckets
 
 
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:

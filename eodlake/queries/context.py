@@ -1,7 +1,7 @@
 """The starting state of the queries: their clock, their inputs, and new places to write to."""
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eodlake.operators.requests import IngestRun, default_symbol_text, runnable_requests, with_default_symbols
 from eodlake.sources.bronze import Bronze
 from eodlake.sources.catalog import CatalogTable
-from eodlake.sources.tables import read_table
 from eodlake.sources.silver import Silver
+from eodlake.sources.tables import read_table
 from eodlake.sources.warehouse import Warehouse
 from eodlake.workspace import new_folder
 
@@ -18,17 +18,21 @@ Table = TypeVar("Table", bound=CatalogTable)
 
 # The queries run on a fixed clock, the morning of the first trading day of 2016, so that they repeat exactly.
 MORNING_RUN = IngestRun(datetime(2016, 1, 4, 6, tzinfo=UTC))
+MORNING_RUN_OF_ALL_DATES = IngestRun(MORNING_RUN.instant, date.min, date.max)
 
 
 def new_bronze(spark: SparkSession) -> Bronze:
+    """An empty bronze tier."""
     return Bronze(spark, new_folder(spark, "lake"))
 
 
 def new_silver(spark: SparkSession) -> Silver:
+    """An empty silver tier."""
     return Silver(spark, new_folder(spark, "lake"))
 
 
 def new_table(spark: SparkSession, kind: type[Table]) -> Table:
+    """An empty catalog table under a name of its own."""
     label = kind.__name__.lower()
     return kind(spark, f"default.{label}_{uuid.uuid4().hex}", new_folder(spark, label))
 

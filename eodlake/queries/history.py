@@ -17,7 +17,8 @@ def bronze_as_of_snapshot(spark: SparkSession, data_dir: str, as_of: date = date
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of every published bar's versions, and return it."""
-    return stored(revisions.revision_history(read_table(spark, data_dir, "gold_prices")), new_folder(spark, "revisions"))
+    versions = revisions.revision_history(read_table(spark, data_dir, "gold_prices"))
+    return stored(versions, new_folder(spark, "revisions"))
 
 
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rebased_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's bars on one basis across stock splits."""
-    return actions.rebased_history(read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "price_feed"))
+    gold, feed = read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "price_feed")
+    return actions.rebased_history(gold, feed)
 
 
 def stitched_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that land bars in bronze."""
 
-from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from eodlake.history.membership import current_members
 from eodlake.operators.curation import latest_load_date, rows_of_load
 from eodlake.operators.requests import IngestRun, symbols_from_table
 from eodlake.plans.ingest import ingest, ingest_new_bars, ingest_queue, resume_ingest, write_queue_manifests
-from eodlake.queries.context import MORNING_RUN, default_text, new_bronze
+from eodlake.queries.context import MORNING_RUN, MORNING_RUN_OF_ALL_DATES, default_text, new_bronze
 from eodlake.sources.tables import read_documents, read_table
 from eodlake.workspace import materialize
 
@@ -41,8 +40,8 @@ def ingest_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_new_bars_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land only the daily bars that are newer than each symbol's last one in the warehouse."""
     bronze = new_bronze(spark)
-    run = replace(MORNING_RUN, start=date.min, end=date.max)
-    ingest_new_bars(bronze, read_table(spark, data_dir, "price_feed"), read_table(spark, data_dir, "gold_prices"), run)
+    feed, gold = read_table(spark, data_dir, "price_feed"), read_table(spark, data_dir, "gold_prices")
+    ingest_new_bars(bronze, feed, gold, MORNING_RUN_OF_ALL_DATES)
     return bronze.read()
 
 

@@ -12,8 +12,8 @@ from eodlake.plans.end_to_end import run_load
 from eodlake.plans.handoff import export_loads, import_payloads, load_payloads
 from eodlake.plans.publish import publish_load, publish_pending, publish_sound_rows, start_current_bars, upsert_loads
 from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_silver, new_table
-from eodlake.sources.tables import read_documents, read_table
 from eodlake.sources.json_export import JsonExport
+from eodlake.sources.tables import read_documents, read_table
 from eodlake.sources.warehouse import CurrentBars, LoadedBars, Quarantine, Warehouse
 from eodlake.workspace import new_folder
 
@@ -72,7 +72,7 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable hand-offs as typed bars."""
-    return import_payloads(read_documents(spark, data_dir, "handoff_payloads"), new_folder(spark, "unreadable-payloads"))
+    return import_payloads(read_documents(spark, data_dir, "handoff_payloads"), new_folder(spark, "payloads"))
 
 
 def load_handoff_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """What the queries return, stated in plain DuckDB SQL over the same tables. The tests compare the two.
 
-A statement is named after its query. ``$name`` stands for the common table expressions in ``shared/name.sql``.
-The connection's time zone has to be UTC.
+A statement is named after its query. In it, ``$name`` stands for the common table expressions in
+``shared/name.sql``, or else for the statement of that name. The connection's time zone has to be UTC.
 """
 
+import re
 from importlib.resources import files
-from string import Template
 
 
 def names() -> list[str]:
@@ -15,13 +15,14 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement of the query ``name``."""
-    return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    return expand(f"${name}")
 
 
 def expand(text: str) -> str:
-    """Put the shared expressions in place of their names."""
-    shared = {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8").strip()
-        for path in files(__name__).joinpath("shared").iterdir()
-    }
-    return Template(text).substitute(shared)
+    """Put shared expressions and other statements in place of their names."""
+    return re.sub(r"\$(\w+)", lambda mention: expand(_source(mention.group(1))), text)
+
+
+def _source(name: str) -> str:
+    shared = files(__name__) / "shared" / f"{name}.sql"
+    return (shared if shared.is_file() else files(__name__) / f"{name}.sql").read_text(encoding="utf-8").strip()

@@ -5,7 +5,8 @@ gaps AS (
     SELECT ticker, date FROM gold_prices
 ),
 offers AS (
-    SELECT g.ticker, g.date, if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high, if(isnan(low), NULL, low) AS low,
+    SELECT g.ticker, g.date, if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+           if(isnan(low), NULL, low) AS low,
            close, coalesce(volume, 0) AS volume, f.date AS instant
     FROM gaps g JOIN price_feed f ON f.ticker = g.ticker AND f.date::DATE = g.date
     WHERE bar_interval = '1d' AND NOT isnan(close)

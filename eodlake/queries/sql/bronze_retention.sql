@@ -2,7 +2,8 @@ WITH $curated,
 judged AS (
     SELECT *, load_date < max(load_date) OVER (PARTITION BY ticker) AS superseded, EXISTS (
         SELECT 1 FROM curated later
-        WHERE later.ticker = c.ticker AND later.date = c.date AND later.load_date > c.load_date AND NOT isnan(later.close)
+        WHERE later.ticker = c.ticker AND later.date = c.date AND later.load_date > c.load_date
+            AND NOT isnan(later.close)
     ) AS covered
     FROM curated c
 )

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, if(isnan(open), NULL, open) AS o, if(isnan(high), NULL, high) AS h, if(isnan(low), NULL, low) AS l, if(isnan(close), NULL, close) AS c
+    SELECT *, if(isnan(open), NULL, open) AS o, if(isnan(high), NULL, high) AS h, if(isnan(low), NULL, low) AS l,
+           if(isnan(close), NULL, close) AS c
     FROM silver_bars
 )
 SELECT * EXCLUDE (o, h, l, c), unnest(list_distinct([

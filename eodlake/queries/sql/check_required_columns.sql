@@ -3,5 +3,6 @@ WITH lacking AS (
     EXCEPT
     SELECT column_name FROM (DESCRIBE silver_bars)
 )
-SELECT DISTINCT load_date, (SELECT coalesce(string_agg(name), '') FROM lacking) AS missing, NOT EXISTS (FROM lacking) AS passed
+SELECT DISTINCT load_date, (SELECT coalesce(string_agg(name), '') FROM lacking) AS missing,
+       NOT EXISTS (FROM lacking) AS passed
 FROM silver_bars

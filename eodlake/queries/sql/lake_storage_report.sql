@@ -4,5 +4,6 @@ SELECT split_part(object_path, '/', 1) AS bucket,
        count(*) AS file_count, sum(coalesce(size_bytes, 0))::BIGINT AS total_bytes,
        count(*) FILTER (coalesce(size_bytes, 0) < 1048576) AS small_files, max(modified_at) AS last_modified
 FROM lake_objects
-WHERE tier IS NOT NULL AND split_part(object_path, '/', 3) = 'eod' AND load_day <> '' AND ends_with(object_path, '.parquet')
+WHERE tier IS NOT NULL AND split_part(object_path, '/', 3) = 'eod'
+    AND load_day <> '' AND ends_with(object_path, '.parquet')
 GROUP BY ALL

@@ -12,7 +12,8 @@ loads AS (
     GROUP BY ticker, load_date
 ),
 newer AS (
-    SELECT ticker, load_no, date, close AS new_close, volume AS new_volume FROM priced JOIN loads USING (ticker, load_date)
+    SELECT ticker, load_no, date, close AS new_close, volume AS new_volume
+    FROM priced JOIN loads USING (ticker, load_date)
 ),
 older AS (SELECT ticker, load_no + 1 AS load_no, date, new_close AS old_close, new_volume AS old_volume FROM newer)
 SELECT ticker, load_date, date, CASE

@@ -1,5 +1,6 @@
 WITH $bars,
-months AS (SELECT ticker, date_trunc('month', date)::DATE AS month_start, arg_max(close, date) AS close FROM bars GROUP BY ALL),
+months AS (SELECT ticker, date_trunc('month', date)::DATE AS month_start, arg_max(close, date) AS close
+    FROM bars GROUP BY ALL),
 ranked AS (
     SELECT m.month_start, m.close / past.close - 1 AS momentum, ahead.close / m.close - 1 AS following_return,
            row_number() OVER (PARTITION BY m.month_start ORDER BY m.close / past.close - 1, m.ticker) - 1 AS place,

@@ -1,8 +1,10 @@
 WITH $bars,
 means AS (
     SELECT ticker, date, close,
-           CASE WHEN bar_no >= 50 THEN avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) END AS sma_50,
-           CASE WHEN bar_no >= 200 THEN avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) END AS sma_200,
+           CASE WHEN bar_no >= 50 THEN avg(close) OVER (PARTITION BY ticker
+               ORDER BY date ROWS 49 PRECEDING) END AS sma_50,
+           CASE WHEN bar_no >= 200 THEN avg(close) OVER (PARTITION BY ticker
+               ORDER BY date ROWS 199 PRECEDING) END AS sma_200,
            sma_50 > sma_200 * (1 + 1e-9) AS above
     FROM bars
 )

@@ -14,6 +14,7 @@ WITH judged AS (
 SELECT * FROM judged WHERE outcome <> 'published'
 UNION ALL
 SELECT * REPLACE (
-    if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high, if(isnan(low), NULL, low) AS low, coalesce(volume, 0) AS volume
+    if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high, if(isnan(low), NULL, low) AS low,
+    coalesce(volume, 0) AS volume
 )
 FROM judged WHERE outcome = 'published'

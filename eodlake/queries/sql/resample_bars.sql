@@ -17,7 +17,8 @@ periods AS (
     UNION ALL
     SELECT *, '1mo', date_trunc('month', date)::DATE FROM days
 )
-SELECT ticker, bar_interval, period_start, first(open ORDER BY date) FILTER (open IS NOT NULL) AS open, max(high) AS high,
+SELECT ticker, bar_interval, period_start, first(open ORDER BY date) FILTER (open IS NOT NULL) AS open,
+       max(high) AS high,
        min(low) AS low, last(close ORDER BY date) AS close, sum(volume)::BIGINT AS volume, count(*) AS bars
 FROM periods
 GROUP BY ticker, bar_interval, period_start

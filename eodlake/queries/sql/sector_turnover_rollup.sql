@@ -6,7 +6,8 @@ valued AS (
            unnest([coalesce(l.industry, 'unknown'), 'all', 'all']) AS industry
     FROM bars LEFT JOIN listings l USING (ticker)
 )
-SELECT month_start, grain, sector, industry, count(DISTINCT ticker) AS symbols, count(*) AS bars, sum(value) AS turnover,
+SELECT month_start, grain, sector, industry, count(DISTINCT ticker) AS symbols, count(*) AS bars,
+       sum(value) AS turnover,
        turnover / nullif(sum(turnover) OVER (PARTITION BY month_start, grain), 0) AS market_share
 FROM valued
 GROUP BY month_start, grain, sector, industry

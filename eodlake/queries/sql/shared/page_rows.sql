@@ -1,13 +1,15 @@
 first_tables AS (
     SELECT page_id, regexp_extract_all(
-        regexp_extract(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?</table>'), '(?is)<tr\b.*?</tr>'
+        regexp_extract(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?</table>'),
+        '(?is)<tr\b.*?</tr>'
     ) AS table_rows
     FROM constituent_pages
 ),
 table_cells AS (
     SELECT page_id, place, [
         nullif(regexp_replace(
-            replace(replace(replace(regexp_replace(cell, '<[^>]*>', '', 'g'), '&nbsp;', chr(160)), '&#46;', '.'), '&amp;', '&'),
+            replace(replace(replace(regexp_replace(cell, '<[^>]*>', '', 'g'), '&nbsp;', chr(160)), '&#46;', '.'),
+                '&amp;', '&'),
             '\A[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+\z', '', 'g'
         ), '')
         FOR cell IN regexp_extract_all(markup, '(?is)<t[dh]\b.*?</t[dh]>')

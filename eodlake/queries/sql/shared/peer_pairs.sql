@@ -6,5 +6,6 @@ peer_pairs AS (
     FROM listed_returns a JOIN listed_returns b USING (industry, date)
     WHERE a.ticker <> b.ticker
     GROUP BY a.ticker, b.ticker
-    HAVING count(*) >= 60 AND min(a.simple_return) < max(a.simple_return) AND min(b.simple_return) < max(b.simple_return)
+    HAVING count(*) >= 60 AND min(a.simple_return) < max(a.simple_return)
+        AND min(b.simple_return) < max(b.simple_return)
 )

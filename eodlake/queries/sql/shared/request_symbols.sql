@@ -7,7 +7,8 @@ request_text AS (
 -- DuckDB upper-cases one letter at a time, whereas Unicode turns ß into SS.
 tokens AS (
     SELECT request_id, from_default, place,
-           upper(regexp_replace(replace(token, 'ß', 'ss'), '\A[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+\z', '', 'g')) AS ticker
+           upper(regexp_replace(replace(token, 'ß', 'ss'), '\A[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+\z', '',
+               'g')) AS ticker
     FROM (
         SELECT request_id, from_default, unnest(string_split(tickers, ',')) AS token,
                generate_subscripts(string_split(tickers, ','), 1) AS place

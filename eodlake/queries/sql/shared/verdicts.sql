@@ -9,7 +9,8 @@ verdicts AS (
     GROUP BY load_date
 ),
 publishable AS (
-    SELECT ticker, date, if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high, if(isnan(low), NULL, low) AS low,
+    SELECT ticker, date, if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+           if(isnan(low), NULL, low) AS low,
            close, coalesce(volume, 0) AS volume, load_ts, load_date
     FROM silver_bars
     WHERE load_date IN (SELECT load_date FROM verdicts WHERE passed)

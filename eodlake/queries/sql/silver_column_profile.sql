@@ -4,7 +4,8 @@ WITH cells AS (
     FROM silver_bars
 )
 SELECT load_date, column_name, count(*) AS row_count, count(*) FILTER (value IS NULL) AS nulls,
-       count(*) FILTER (NOT isfinite(value)) AS not_finite, count(*) FILTER (isfinite(value) AND value <= 0) AS not_positive,
+       count(*) FILTER (NOT isfinite(value)) AS not_finite,
+       count(*) FILTER (isfinite(value) AND value <= 0) AS not_positive,
        min(value) FILTER (isfinite(value)) AS min_value, max(value) FILTER (isfinite(value)) AS max_value,
        avg(value) FILTER (isfinite(value)) AS mean_value
 FROM cells

@@ -1,6 +1,7 @@
 WITH $manifests,
 counted AS (
-    SELECT DISTINCT body, try_cast(load_ts AS TIMESTAMPTZ) AS instant, len(requested_items) AS asked, len(uploaded_items) AS sent
+    SELECT DISTINCT body, try_cast(load_ts AS TIMESTAMPTZ) AS instant, len(requested_items) AS asked,
+           len(uploaded_items) AS sent
     FROM manifests
     WHERE regexp_full_match(load_ts, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-]\d\d:\d\d)')
 )

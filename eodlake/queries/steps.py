@@ -14,7 +14,14 @@ from eodlake.operators.ordering import in_key_order
 from eodlake.operators.requests import symbols_from_table, with_default_symbols
 from eodlake.plans.ingest import ingest, write_queue_manifests
 from eodlake.plans.validate import validate_loads
-from eodlake.queries.context import MORNING_RUN, copy_of_silver, default_text, new_bronze, new_table
+from eodlake.queries.context import (
+    MORNING_RUN,
+    MORNING_RUN_OF_ALL_DATES,
+    copy_of_silver,
+    default_text,
+    new_bronze,
+    new_table,
+)
 from eodlake.schemas import BAR_KEY, GOLD, RECORD, REQUIRED_COLUMNS, SILVER
 from eodlake.sources.folders import no_rows
 from eodlake.sources.tables import read_documents, read_table
@@ -30,7 +37,8 @@ def default_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned symbols that each request names itself, repeats included."""
     tokens = F.posexplode(symbol_tokens(F.col("tickers"))).alias("pos", "ticker")
-    return read_table(spark, data_dir, "ingest_requests").select("request_id", tokens).withColumn("pos", F.col("pos") + 1)
+    requests = read_table(spark, data_dir, "ingest_requests")
+    return requests.select("request_id", tokens).withColumn("pos", F.col("pos") + 1)
 
 
 def dedupe_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +54,8 @@ def html_table_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_share_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol printed on any page, with the provider's spelling of it."""
-    return pages.constituents(read_documents(spark, data_dir, "constituent_pages")).select("symbol", "ticker").dropna().distinct()
+    rows = pages.constituents(read_documents(spark, data_dir, "constituent_pages"))
+    return rows.select("symbol", "ticker").dropna().distinct()
 
 
 def symbols_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +66,15 @@ def symbols_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily bars of all listed symbols in the default date range."""
-    return feed.bars_of_run(read_table(spark, data_dir, "price_feed"), read_table(spark, data_dir, "listings"), MORNING_RUN)
+    symbols = read_table(spark, data_dir, "listings")
+    return feed.bars_of_run(read_table(spark, data_dir, "price_feed"), symbols, MORNING_RUN)
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the default symbols a run over the default range would upload, and which it would skip."""
     symbols = read_table(spark, data_dir, "default_symbols")
-    coverage = feed.symbol_coverage(symbols, feed.bars_of_run(read_table(spark, data_dir, "price_feed"), symbols, MORNING_RUN))
-    return coverage.select("pos", "ticker", "bars", (F.col("bars") > 0).alias("uploaded"))
+    bars = feed.bars_of_run(read_table(spark, data_dir, "price_feed"), symbols, MORNING_RUN)
+    return feed.symbol_coverage(symbols, bars).select("pos", "ticker", "bars", (F.col("bars") > 0).alias("uploaded"))
 
 
 def stamp_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +98,7 @@ def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole history of all listed symbols, and read the tree back past its manifest."""
     bronze, symbols = new_bronze(spark), symbols_from_table(read_table(spark, data_dir, "listings"))
-    ingest(bronze, read_table(spark, data_dir, "price_feed"), symbols, replace(MORNING_RUN, start=date.min, end=date.max))
+    ingest(bronze, read_table(spark, data_dir, "price_feed"), symbols, MORNING_RUN_OF_ALL_DATES)
     return bronze.read()
 
 
@@ -114,7 +124,8 @@ def select_load(spark: SparkSession, data_dir: str, load_date: date | None = Non
 def trading_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's instant beside the day under which curation files it."""
     bronze = read_table(spark, data_dir, "bronze_bars")
-    return bronze.select("load_date", "ticker", F.col("date").alias("instant"), curation.trading_date(bronze).alias("date"))
+    day = curation.trading_date(bronze)
+    return bronze.select("load_date", "ticker", F.col("date").alias("instant"), day.alias("date"))
 
 
 def curated_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +157,8 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required columns that each silver load lacks."""
     silver = read_table(spark, data_dir, "silver_bars")
     missing = checks.missing_columns(silver)
-    return silver.select("load_date", F.lit(",".join(missing)).alias("missing"), F.lit(not missing).alias("passed")).distinct()
+    verdict = {"missing": F.lit(",".join(missing)), "passed": F.lit(not missing)}
+    return silver.select("load_date").distinct().withColumns(verdict)
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +203,7 @@ def gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_rows_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all passing silver loads, and set the count of rows written against those now stored."""
-    table = new_table(spark, Warehouse)
-    written = table.append(checks.with_warehouse_values(validate_loads(read_table(spark, data_dir, "silver_bars")).bars))
-    stored = F.count("*")
+    table, passing = new_table(spark, Warehouse), validate_loads(read_table(spark, data_dir, "silver_bars")).bars
+    written, stored = F.lit(table.append(checks.with_warehouse_values(passing))).cast("bigint"), F.count("*")
     passed = (stored == written) & (stored > 0)
-    return table.read().agg(F.lit(written).cast("bigint").alias("written"), stored.alias("stored"), passed.alias("passed"))
+    return table.read().agg(written.alias("written"), stored.alias("stored"), passed.alias("passed"))

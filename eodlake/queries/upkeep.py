@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.plans.maintenance import backfill, compact, retain, roll_back
+from eodlake.plans.repair import repair_requests
 from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_table
 from eodlake.sources.tables import read_table
 from eodlake.sources.warehouse import Warehouse
@@ -28,6 +29,12 @@ def backfill_gold_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(copy_of_gold(spark, data_dir), calendar, feed, MORNING_RUN).appended
 
 
+def plan_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest requests that would reload drifted symbols and fill the gaps of the others."""
+    gold, calendar = read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "trading_days")
+    return repair_requests(gold, calendar, read_table(spark, data_dir, "price_feed"))
+
+
 def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire the bronze files whose bars were all fetched again later, and return the verdict on each file."""
     return retain(read_table(spark, data_dir, "bronze_bars"), new_bronze(spark))

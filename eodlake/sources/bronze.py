@@ -1,5 +1,6 @@
 """The bronze tier: raw bars under ``ticker=T/load_date=D``, and one manifest per load date."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +11,10 @@ from pyspark.sql.types import DoubleType, StructType
 
 from eodlake.operators.ordering import full_width, in_key_order
 from eodlake.schemas import BRONZE, MANIFEST, schema_of
-from eodlake.sources.folders import arrivals, no_rows, partition_writer
+from eodlake.sources import files
+from eodlake.sources.folders import arrivals, batched_listing, no_rows, partition_writer
+
+_FOLDERS = ("ticker", "load_date")
 
 # Files that were landed straight from the provider have this name for stock_splits.
 _PROVIDER_SPLITS = "Stock Splits"
@@ -39,8 +43,14 @@ class Bronze:
 
         Sorted slices give most folders a single file, and share an outsized symbol among several tasks.
         """
-        rows = in_key_order(bars.select(*BRONZE.names), "ticker", "load_date", "date", tasks=full_width(self.spark))
-        partition_writer(rows, "ticker", "load_date").parquet(self.root)
+        rows = in_key_order(bars.select(*BRONZE.names), *_FOLDERS, "date", tasks=full_width(self.spark))
+        if files.exists(self.spark, self.root):
+            partition_writer(rows, *_FOLDERS).parquet(self.root)
+        else:
+            # With nothing to keep, the tree moves into place in one step instead of one per symbol.
+            staging = f"{self.root}.staging-{uuid.uuid4().hex}"
+            rows.write.partitionBy(*_FOLDERS).parquet(staging)
+            files.move(self.spark, staging, self.root)
 
     def read(self, load_date: date | None = None) -> DataFrame:
         """All bars, or those of one load without listing the files of the others.
@@ -73,7 +83,8 @@ class Bronze:
 
     def _scan(self, file_format: str, schema: StructType, base: str, path: str) -> DataFrame:
         try:
-            return self.spark.read.load(path, format=file_format, schema=schema, basePath=base)
+            with batched_listing(self.spark):
+                return self.spark.read.load(path, format=file_format, schema=schema, basePath=base)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

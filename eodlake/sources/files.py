@@ -33,6 +33,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(handle)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the folder ``source`` the name ``target``, which must not be taken."""
+    system, handle = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(handle, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str):
     handle = spark._jvm.org.apache.hadoop.fs.Path(path)
     return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle

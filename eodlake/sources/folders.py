@@ -1,6 +1,8 @@
 """Plain Parquet folders: arriving files, reports and partitioned outputs."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List a wide tree in two tasks per core, unless the session says otherwise. Spark would start one per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def arrivals(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files under ``path``, or that single file, as a stream of up to ``max_files`` per batch."""
     reader = spark.readStream.schema(schema)

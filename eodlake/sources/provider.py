@@ -58,7 +58,9 @@ class CsvProvider:
             if error.code == HTTPStatus.NOT_FOUND:
                 return None
             raise
-        return pd.read_csv(io.BytesIO(body), dtype={"Volume": str}, float_precision="round_trip") if body.strip() else None
+        if not body.strip():
+            return None
+        return pd.read_csv(io.BytesIO(body), dtype={"Volume": str}, float_precision="round_trip")
 
 
 def fetch_history(ranges: DataFrame, provider: Provider, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
@@ -76,7 +78,8 @@ def fetch_history(ranges: DataFrame, provider: Provider, policy: FetchPolicy = F
                     yield _as_batch(answer, ticker, start, end, interval)
 
     calls = ranges.select("ticker", "start_date", "end_date", "bar_interval")
-    answers = calls.repartition(policy.tasks or full_width(ranges.sparkSession), *calls.columns).mapInArrow(fetch, _ANSWER)
+    tasks = policy.tasks or full_width(ranges.sparkSession)
+    answers = calls.repartition(tasks, *calls.columns).mapInArrow(fetch, _ANSWER)
     volume = F.when(F.col("volume").isNotNull(), whole_volume(F.col("volume")))
     return answers.withColumn("volume", volume).select(*FEED.names)
 

@@ -21,7 +21,9 @@ def curate_arrivals(bronze: DataFrame, silver: Silver, settings: StreamSettings)
     return settings.writer(as_silver(bronze)).partitionBy("load_date").start(silver.root, format="parquet")
 
 
-def release_committed(bronze: DataFrame, manifests: DataFrame, silver: Silver, settings: StreamSettings) -> StreamingQuery:
+def release_committed(
+    bronze: DataFrame, manifests: DataFrame, silver: Silver, settings: StreamSettings
+) -> StreamingQuery:
     """Append a bronze row to silver once a manifest lists its run and symbol, whichever of the two comes first.
 
     A row that comes after its manifest is released at once. One that comes before is held, and released in

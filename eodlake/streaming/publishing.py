@@ -57,7 +57,9 @@ def upsert_arrivals(silver: DataFrame, table: KeyedBars, quarantine: str, settin
     return settings.for_each_batch(with_defect(silver), upsert)
 
 
-def publish_payloads(payloads: DataFrame, table: Warehouse, quarantine: str, settings: StreamSettings) -> StreamingQuery:
+def publish_payloads(
+    payloads: DataFrame, table: Warehouse, quarantine: str, settings: StreamSettings
+) -> StreamingQuery:
     """Append the records of arriving hand-offs that the table lacks, and set broken payloads and records aside.
 
     A record that was sent before lies in the partition of its own load day, so only these are searched.

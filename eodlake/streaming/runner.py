@@ -57,9 +57,9 @@ class BatchFolder:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
         partition_writer(numbered, *outer, "batch").parquet(self.root)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows with their ``batch``: all of them, or those of some partitions without listing the others."""
-        wanted = [self.root] if partitions is None else [f"{self.root}/{self.partition}={value}" for value in partitions]
+    def read(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions with their ``batch``, without listing the files of the others."""
+        wanted = [f"{self.root}/{self.partition}={value}" for value in partitions]
         schema = schema_of(self.schema, batch=LongType())
         if found := [path for path in wanted if files.exists(self.spark, path)]:
             return self.spark.read.schema(schema).option("basePath", self.root).parquet(*found).select(*schema.names)

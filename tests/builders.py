@@ -27,7 +27,9 @@ def stamp(number: int, hour: int = 6) -> str:
 
 def bar(ticker: str | None, number: int | None, load: int = 20, **values) -> dict:
     """A sound bar on day ``number``, loaded on day ``load``, with the columns of all tiers."""
-    quote = {"open": 10.0, "high": 12.0, "low": 9.0, "close": 11.0, "volume": 100, "dividends": 0.0, "stock_splits": 0.0}
+    quote = {
+        "open": 10.0, "high": 12.0, "low": 9.0, "close": 11.0, "volume": 100, "dividends": 0.0, "stock_splits": 0.0
+    }
     origin = {"bar_interval": "1d", "load_ts": stamp(load), "load_date": day(load)}
     return {"ticker": ticker, "date": None if number is None else instant(number), **quote, **origin, **values}
 

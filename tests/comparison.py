@@ -24,12 +24,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same names, types and rows in any order. Null is not NaN, and doubles may differ by 1e-9."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
         differing = np.flatnonzero(~_same_values(actual[name], expected[name]))[:3]
-        assert not len(differing), f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+        assert not len(
+            differing
+        ), f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
 
 
 def _same_values(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:

@@ -12,7 +12,9 @@ from tests.comparison import run_sql
 def market_of(spark: SparkSession, returns: dict[str, np.ndarray]) -> DataFrame:
     """A warehouse in which every symbol starts at 64 on day 0, and then has the given daily returns."""
     closes = {ticker: 64 * np.cumprod([1, *(1 + moves)]) for ticker, moves in returns.items()}
-    rows = [bar(ticker, number, close=close) for ticker, series in closes.items() for number, close in enumerate(series)]
+    rows = [
+        bar(ticker, number, close=close) for ticker, series in closes.items() for number, close in enumerate(series)
+    ]
     return table(spark, "gold_prices", rows)
 
 

@@ -32,7 +32,9 @@ SCHEMAS = {
     "lake_objects": pa.schema(
         {"object_path": TEXT, "size_bytes": pa.int64(), "modified_at": INSTANT, "column_names": pa.list_(TEXT)}
     ),
-    "listings": pa.schema(dict.fromkeys(("ticker", "company", "exchange_zone", "sector", "industry", "renamed_to"), TEXT)),
+    "listings": pa.schema(
+        dict.fromkeys(("ticker", "company", "exchange_zone", "sector", "industry", "renamed_to"), TEXT)
+    ),
     "trading_days": pa.schema({"date": pa.date32()}),
 }
 
@@ -80,14 +82,18 @@ class _RowMaker(random.Random):
         edges = [date(2010, 10, 7), date(2010, 10, 8), date(2015, 10, 8), date(2015, 10, 9)]
         for ticker in TICKERS[:-2] + ["HOT", "UNLISTED"]:
             for day in edges:
-                yield (ticker, "1d", datetime.combine(day, time(), UTC), math.nan, None, 1.0, 2.0, None, *self.actions())
+                yield (
+                    ticker, "1d", datetime.combine(day, time(), UTC), math.nan, None, 1.0, 2.0, None, *self.actions()
+                )
             for day in self.choices(_days(date(2015, 10, 12), date(2015, 12, 28)), k=300 if ticker == "HOT" else 40):
                 instant = self.one_of(None, *[self.instant(day)] * 9)
-                yield from self.copies((ticker, self.one_of("1d", "1d", "1d", "1wk"), instant, *self.quote(), *self.actions()))
+                yield from self.copies(
+                    (ticker, self.one_of("1d", "1d", "1d", "1wk"), instant, *self.quote(), *self.actions())
+                )
         yield ("SS", "1mo", None, *self.quote(), *self.actions())
 
     def ingest_requests(self):
-        words = ["aaa", "\tAAA\n", "\xa0bb-b　", "bb.b", "0050", "", " ", "ß", "hot", "HOT", "no such", "^idx"]
+        words = ["aaa", "\tAAA\n", "\xa0bb-b\u3000", "bb.b", "0050", "", " ", "ß", "hot", "HOT", "no such", "^idx"]
         dates = [None, None, "2015-10-09", "2015-10-20", "2015-11-01", "2015-11-15", "2015-12-01", "2016-01-01"]
         malformed = ["", "2015-02-30", "2015-1-5", "2015-11-01\n", "2015-11-01T00:00"]
         for request_id in range(120):
@@ -104,10 +110,14 @@ class _RowMaker(random.Random):
             for ticker in self.sample(TICKERS, 9):
                 for day in self.choices(_days(date(2015, 12, 1), date(2015, 12, 8)), k=self.one_of(1, 2, 12, 30)):
                     instant = self.one_of(None, *[self.instant(day).replace(microsecond=0)] * 9)
-                    yield from self.copies((ticker, instant, *self.quote(), *self.actions(), self.stamp(load_date), load_date))
+                    yield from self.copies(
+                        (ticker, instant, *self.quote(), *self.actions(), self.stamp(load_date), load_date)
+                    )
 
     def load_manifests(self):
-        bodies = [None, "", "[]", "null", '{"tickers": ["AAA"], "uploa', '{"load_ts": 5, "tickers": [], "uploaded": []}']
+        bodies = [
+            None, "", "[]", "null", '{"tickers": ["AAA"], "uploa', '{"load_ts": 5, "tickers": [], "uploaded": []}'
+        ]
         for _ in range(40):
             stamp = self.stamp(date(2015, 12, self.one_of(11, 14, 18, 22)))
             manifest = {
@@ -149,16 +159,36 @@ class _RowMaker(random.Random):
                     load_ts = self.one_of(None, "2015-13-45T00", "soon", *[stamp] * 12)
                     seen = self.one_of(math.nan, math.inf, 0.0, close * 2, *[close] * 60)
                     volume = self.one_of(-5, 0, 7, 900)
-                    yield from self.copies((ticker, day, self.price(), self.price(), self.price(), seen, volume, load_ts))
+                    yield from self.copies(
+                        (ticker, day, self.price(), self.price(), self.price(), seen, volume, load_ts)
+                    )
         yield "NEVER", days[0], None, None, None, -1.0, 0, None
 
     def handoff_payloads(self):
-        texts = [None, "", " ", "[]", "{}", "[{}]", "[1]", "[{}, null]", "[[{}]]", "[{}] x", "[{}][{}]", "[{'a': 1}]", '[{"da']
-        volumes = [None, 5, 12.7, "-12.7", " 1e3 ", "n/a", "1,200", "Infinity", 2**63 - 1, str(2**53 + 1), 2**63, 1e30, True]
+        texts = [
+            None,
+            "",
+            " ",
+            "[]",
+            "{}",
+            "[{}]",
+            "[1]",
+            "[{}, null]",
+            "[[{}]]",
+            "[{}] x",
+            "[{}][{}]",
+            "[{'a': 1}]",
+            '[{"da',
+        ]
+        volumes = [
+            None, 5, 12.7, "-12.7", " 1e3 ", "n/a", "1,200", "Infinity", 2**63 - 1, str(2**53 + 1), 2**63, 1e30, True
+        ]
         for _ in range(40):
             records = [
                 {
-                    "date": self.one_of(None, "2015-11-02", 1.5, -1, *[1446422400000 + self.one_of(0, 86399999, 86400000)] * 6),
+                    "date": self.one_of(
+                        None, "2015-11-02", 1.5, -1, *[1446422400000 + self.one_of(0, 86399999, 86400000)] * 6
+                    ),
                     "ticker": self.one_of(None, 50, *TICKERS[:4]),
                     **{name: self.one_of(None, "1.5", False, 2, 2.0, 0.1 + 0.2, 1e-7) for name in schemas.PRICES},
                     "volume": self.choice(volumes),
@@ -168,11 +198,15 @@ class _RowMaker(random.Random):
                 for _ in range(self.one_of(1, 2, 9))
             ]
             text = json.dumps(records)
-            texts += self.copies(self.one_of(text.replace('"close"', '"Close"'), text.replace('"low"', '"x"', 1), text, text))
+            texts += self.copies(
+                self.one_of(text.replace('"close"', '"Close"'), text.replace('"low"', '"x"', 1), text, text)
+            )
         return [(number, self.one_of(None, "2015-11-04"), text) for number, text in enumerate(texts)]
 
     def constituent_pages(self):
-        symbols = ["AAA", "aaa", "<a href='/q'>BB.B</a>\n", "BB&#46;B", "&nbsp;0050", "HOT", "ß", "NULL", "A&amp;B", " "]
+        symbols = [
+            "AAA", "aaa", "<a href='/q'>BB.B</a>\n", "BB&#46;B", "&nbsp;0050", "HOT", "ß", "NULL", "A&amp;B", " "
+        ]
         for page_id in range(90):
             headers = self.sample(["Symbol", "Security", "Sector", "symbol", "Symbol&nbsp;"], self.one_of(2, 4, 5))
             cells = [self.choices(symbols, k=self.one_of(1, *[5] * 9)) for _ in range(self.one_of(0, 2, 4, 9))]
@@ -191,17 +225,23 @@ class _RowMaker(random.Random):
             for tier in ("curated/eod", "raw/eod/ticker=A", "Curated/eod"):
                 for folder in self.sample(folders, 3):
                     for rest in ("", "/", "/_SUCCESS", "/a.parquet", "/load_date=2001-01-01/b.parquet", "/c.PARQUET"):
-                        size, modified = self.one_of(None, 0, 2**20 - 1, 2**20), self.one_of(None, self.instant(date(2015, 12, 1)))
+                        size, modified = self.one_of(None, 0, 2**20 - 1, 2**20), self.one_of(
+                            None, self.instant(date(2015, 12, 1))
+                        )
                         yield f"{bucket}/{tier}/load_date={folder}{rest}", size, modified, self.choice(columns)
         yield "bare/curated/eod/", None, None, None
 
     def listings(self):
         zones = [None, "Asia/Tokyo", "America/New_York", "Australia/Lord_Howe", "asia/tokyo", "+09:00", "Mars/Base", ""]
-        renames = {"AAA": "N0", "aaa": "N0", "BB.B": "BB-B", "50": "50", "SS": "L1", "L1": "L2", "L2": "L1", "NULL": "GONE"}
+        renames = {
+            "AAA": "N0", "aaa": "N0", "BB.B": "BB-B", "50": "50", "SS": "L1", "L1": "L2", "L2": "L1", "NULL": "GONE"
+        }
         renames |= {f"N{step}": f"N{step + 1}" for step in range(20)} | {"N20": "0050"}
         for ticker in sorted({*TICKERS[:-1], "É", "Ａ", "\U0001f600", "FROZEN", *renames}):
             sector, industry = self.one_of(None, "all", "Food"), self.one_of(None, "unknown", *["Bread"] * 8)
             yield ticker, None, self.choice(zones), sector, industry, renames.get(ticker)
 
     def trading_days(self):
-        return [(day,) for day in _days(date(2014, 10, 1), date(2015, 12, 31)) if day.weekday() < 5 and self.random() < 0.97]
+        return [
+            (day,) for day in _days(date(2014, 10, 1), date(2015, 12, 31)) if day.weekday() < 5 and self.random() < 0.97
+        ]

@@ -35,8 +35,12 @@ def test_a_peer_that_is_constant_on_the_shared_days_has_no_correlation(spark):
     noise = np.random.default_rng(1).normal(0, 0.01, 200)
     doubling = np.where(np.arange(200) < 70, 1.0, noise)
     gold = market_of(spark, {"LONG": doubling, "SHORT": noise[:70], "TWIN": noise[:70]})
-    listings = table(spark, "listings", [{"ticker": ticker, "industry": "Bread"} for ticker in ("LONG", "SHORT", "TWIN")])
-    assert {(row.ticker, row.peer) for row in closest_peers(gold, listings).collect()} == {("SHORT", "TWIN"), ("TWIN", "SHORT")}
+    listings = table(
+        spark, "listings", [{"ticker": ticker, "industry": "Bread"} for ticker in ("LONG", "SHORT", "TWIN")]
+    )
+    assert {(row.ticker, row.peer) for row in closest_peers(gold, listings).collect()} == {
+        ("SHORT", "TWIN"), ("TWIN", "SHORT")
+    }
 
 
 def test_indicators_follow_their_recursions(spark, lake):
@@ -52,7 +56,9 @@ def test_indicators_follow_their_recursions(spark, lake):
             strength = 100 * gain / (gain + loss) if gain + loss else 50.0
             expected.append((ticker, date, fast, slow, fast - slow, signal, strength if number >= 14 else None))
     found = analytics.smoothed_indicators(spark, lake).toArrow()
-    assert_same_rows(found, pa.Table.from_pylist([dict(zip(found.column_names, row)) for row in expected], found.schema))
+    assert_same_rows(
+        found, pa.Table.from_pylist([dict(zip(found.column_names, row)) for row in expected], found.schema)
+    )
 
 
 def test_cardinalities_are_within_five_percent(spark, lake):
@@ -107,4 +113,6 @@ def test_twins_at_the_threshold_and_in_a_crowd_of_copies(spark):
 
     assert assert_finds_twins(found, tickers, vectors) > 11_000
     apart = tickers[:300]
-    assert assert_finds_twins(found.where(found.ticker_a.isin(apart) & found.ticker_b.isin(apart)), apart, vectors[:300]) > 80
+    assert assert_finds_twins(
+        found.where(found.ticker_a.isin(apart) & found.ticker_b.isin(apart)), apart, vectors[:300]
+    ) > 80

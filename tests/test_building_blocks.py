@@ -32,7 +32,9 @@ def largest_partition(rows):
 def test_lookup_is_a_join(spark, skewed, how):
     names = spark.createDataFrame([(0, "hot"), (0, "again"), (3, "three"), (None, "none")], "key long, name string")
     expected = skewed.join(names, "key", how)
-    assert values(lookup(skewed, names, ["key"], spread="id", how=how), *expected.columns) == values(expected, *expected.columns)
+    assert values(lookup(skewed, names, ["key"], spread="id", how=how), *expected.columns) == values(
+        expected, *expected.columns
+    )
 
 
 def test_lookup_spreads_a_hot_key(skewed):
@@ -95,7 +97,9 @@ def test_components_of_a_long_path_a_star_and_stray_edges(spark):
         groups |= dict.fromkeys(merged, merged)
 
     found = connected_components(spark.createDataFrame(edges, "node int, other int"))
-    assert values(found, "node", "root") == Counter((node, min(group)) for node, group in groups.items() if node > min(group))
+    assert values(found, "node", "root") == Counter(
+        (node, min(group)) for node, group in groups.items() if node > min(group)
+    )
 
 
 def test_working_folders_lie_in_the_configured_storage(spark):

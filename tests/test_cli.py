@@ -17,7 +17,9 @@ def command(spark, capsys):
 
 
 def test_the_life_of_a_lake(command, new_table, tmp_path):
-    write_file(tmp_path / "feed", "price_feed", [bar(ticker, number) for ticker in ("AAA", "BBB") for number in (1, 2, 3)])
+    write_file(
+        tmp_path / "feed", "price_feed", [bar(ticker, number) for ticker in ("AAA", "BBB") for number in (1, 2, 3)]
+    )
     write_file(tmp_path / "defaults", "default_symbols", [{"pos": 1, "ticker": "AAA"}, {"pos": 2, "ticker": "BBB"}])
     write_file(tmp_path / "calendar", "trading_days", [{"date": day(number)} for number in (1, 2, 3)])
     warehouse = new_table(Warehouse)

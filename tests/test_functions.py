@@ -38,7 +38,7 @@ def check(apply):
 def test_symbol_lists(check):
     cases = {
         " bbb, aaa ,,BBB": ["BBB", "AAA"],
-        "\taaa\n,\xa0ccc　": ["AAA", "CCC"],
+        "\taaa\n,\xa0ccc\u3000": ["AAA", "CCC"],
         "aa.b,AA-B,a b,straße": ["AA.B", "AA-B", "A B", "STRASSE"],
         " , ,": [],
         None: None,
@@ -58,9 +58,20 @@ def test_symbol_lists_follow_the_rule_and_are_stable(apply, texts):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_whole_volume(check, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    cut = {"12": 12, "12.7": 12, "-12.7": -12, " +1e3 ": 1000, "1.29E1": 12, "5.": 5, ".5e1": 5, "0.99999999999999999999": 0}
+    cut = {
+        "12": 12,
+        "12.7": 12,
+        "-12.7": -12,
+        " +1e3 ": 1000,
+        "1.29E1": 12,
+        "5.": 5,
+        ".5e1": 5,
+        "0.99999999999999999999": 0,
+    }
     exact = {str(value): value for value in (2**53 + 1, 2**63 - 1, -(2**63))} | {"9007199254740993.9": 2**53 + 1}
-    junk = [None, "", "n/a", "1,200", "12d", "0x10", "NaN", "Infinity", str(2**63), "1e19", "1e999999999", "1e-999999999"]
+    junk = [
+        None, "", "n/a", "1,200", "12d", "0x10", "NaN", "Infinity", str(2**63), "1e19", "1e999999999", "1e-999999999"
+    ]
     check(whole_volume, cut | exact | dict.fromkeys(junk, 0))
 
 
@@ -73,7 +84,11 @@ def test_load_stamps_and_days_ignore_the_session_zone(apply, instants):
 
 
 def test_instants_are_cut_down_to_milliseconds(check):
-    check(lambda micros: F.unix_micros(dates.cut_to_millis(F.timestamp_micros(micros))), {123_999: 123_000, -1: -1000}, "long")
+    check(
+        lambda micros: F.unix_micros(dates.cut_to_millis(F.timestamp_micros(micros))),
+        {123_999: 123_000, -1: -1000},
+        "long",
+    )
 
 
 def test_days_from_epoch_milliseconds(check):
@@ -87,8 +102,12 @@ def test_only_full_valid_dates_are_dates(check):
 
 
 def test_instants_need_an_offset(check):
-    valid = ["2015-12-14T06:01:02.123456+00:00", "2015-12-14T06:01:02Z", "2015-12-14T06:01-05:30", "20151214T060102,5+09"]
-    invalid = ["2015-12-14T06:01:02", "2015-12-14", "2015-02-30T06:01:02Z", "2015-12-14T25:01:02Z", "2015-12-14T06:01:02 UTC"]
+    valid = [
+        "2015-12-14T06:01:02.123456+00:00", "2015-12-14T06:01:02Z", "2015-12-14T06:01-05:30", "20151214T060102,5+09"
+    ]
+    invalid = [
+        "2015-12-14T06:01:02", "2015-12-14", "2015-02-30T06:01:02Z", "2015-12-14T25:01:02Z", "2015-12-14T06:01:02 UTC"
+    ]
     cases = {text: datetime.fromisoformat(text).astimezone(UTC).isoformat() for text in valid} | dict.fromkeys(invalid)
     check(lambda text: dates.load_stamp(dates.iso_instant(text)), cases)
 
@@ -99,8 +118,19 @@ def test_zone_names_must_be_exact(check):
 
 
 def test_entities_are_decoded_once(check):
-    texts = ["A&amp;B", "&amp;amp;", "&#46;&#x2E;&#X002e;&period;", "&lt;b&gt;", "&Ccaron;&apos;&#128512;", "AT&T; &", "&#0;&#xD800;"]
-    check(decode_entities, {text: html.unescape(text) for text in [*texts, "&#99999999999;", "&nosuchname;", "plain"]})
+    texts = [
+        "A&amp;B",
+        "&amp;amp;",
+        "&#46;&#x2E;&#X002e;&period;",
+        "&lt;b&gt;",
+        "&Ccaron;&apos;&#128512;",
+        "AT&T; &",
+        "&#0;&#xD800;",
+    ]
+    check(
+        decode_entities,
+        {text: html.unescape(text) for text in [*texts, "&#99999999999;", "&nosuchname;", "&nbsp &#46B", "plain"]},
+    )
 
 
 def test_first_table_columns(check):
@@ -110,7 +140,9 @@ def test_first_table_columns(check):
     cases = {
         table: rows,
         f"<!-- <table><tr><th>Symbol</th></tr></table> --><script>'<table>'</script><tablet>{table}": rows,
-        f"<TABLE><thead>{head}</thead><TR><!-- <td>Y</td> --><TD>1 < 2</TD><TD\n>&lt;i&gt;</TD></TR></TABLE>": [["<i>", "1 < 2"]],
+        f"<TABLE><thead>{head}</thead><TR><!-- <td>Y</td> --><TD>1 < 2</TD><TD\n>&lt;i&gt;</TD></TR></TABLE>": [
+            ["<i>", "1 < 2"]
+        ],
         f"<table>{head}</table>": [],
         f"<table><tr><th>symbol</th></tr></table>{table}": None,
         "<p>Try later</p>": None,
@@ -122,6 +154,8 @@ def test_first_table_columns(check):
 def test_json_is_read_strictly(check):
     valid = {'[{"a": 1}]': 1, " [ ]\n": 0, '[{"a": 1, "a": 2}, {"b": {"a": []}}]': 2}
     trailing = ['[{"a": 1}] x', '[{"a": 1}]]', '[{"a": 1}]]}', "[],[]", "[][]"]
-    broken = ["", '{"a": 1}', "[1]", '[""]', '[{"a": NaN}]', "[{'a': 1}]", '[{"a": 01}]', '[{"a": 1},]', '[{"a": 1}, {"a"']
+    broken = [
+        "", '{"a": 1}', "[1]", '[""]', '[{"a": NaN}]', "[{'a': 1}]", '[{"a": 01}]', '[{"a": 1},]', '[{"a": 1}, {"a"'
+    ]
     cases = valid | dict.fromkeys(trailing + broken)
     check(lambda text: F.array_size(parse_document(text, "array<struct<a:variant>>")), cases)

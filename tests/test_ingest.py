@@ -33,7 +33,11 @@ def feed(spark):
 
 
 def stored_manifests(bronze):
-    return [json.loads(line) for path in Path(bronze.manifest_root).rglob("*.json") for line in path.read_text().splitlines()]
+    return [
+        json.loads(line)
+        for path in Path(bronze.manifest_root).rglob("*.json")
+        for line in path.read_text().splitlines()
+    ]
 
 
 def request(request_id, hour, tickers, start, end):
@@ -71,7 +75,9 @@ def test_a_rerun_replaces_its_own_symbols_and_the_manifest_of_its_day(spark, bro
 
     assert values(bronze.read(day(20)), "ticker", "load_ts") == {("AAA", stamp(20, 9)): 1, ("BBB", stamp(20)): 3}
     assert bronze.read(day(19)).count() == 3
-    assert {row.load_ts: row.tickers for row in bronze.read_manifests().collect()} == {stamp(19): ["AAA"], stamp(20, 9): ["AAA"]}
+    assert {row.load_ts: row.tickers for row in bronze.read_manifests().collect()} == {
+        stamp(19): ["AAA"], stamp(20, 9): ["AAA"]
+    }
 
 
 @pytest.mark.parametrize(("tickers", "requested"), [("ZZZ", ["ZZZ"]), (" , ", [])])
@@ -122,8 +128,12 @@ def test_bronze_reads_files_in_the_provider_spelling(bronze):
 
 @pytest.mark.parametrize("ordered", [True, False])
 def test_a_long_manifest_is_paged_and_complete(spark, ordered):
-    coverage = spark.range(1, 101).select(F.col("id").alias("pos"), F.hex("id").alias("ticker"), (F.col("id") % 2).alias("bars"))
-    pages = paged_manifest(coverage if ordered else coverage.drop("pos"), 100, RUN, page_symbols=30).orderBy("page").collect()
+    coverage = spark.range(1, 101).select(
+        F.col("id").alias("pos"), F.hex("id").alias("ticker"), (F.col("id") % 2).alias("bars")
+    )
+    pages = paged_manifest(
+        coverage if ordered else coverage.drop("pos"), 100, RUN, page_symbols=30
+    ).orderBy("page").collect()
     arrange = list if ordered else sorted
     assert len(pages) == 4
     assert arrange(ticker for page in pages for ticker in page.tickers) == arrange(f"{n:X}" for n in range(1, 101))
@@ -157,8 +167,12 @@ def test_a_provider_is_asked_once_per_merged_range_and_again_after_an_error(spar
     queue = table(spark, "ingest_requests", [request(1, 6, "AAA,BBB,ZZZ", 2, 5), request(2, 9, "AAA", 4, 8)])
     jobs.ingest_queue_from_provider(bronze, flaky, queue, "", AT_ONCE)
 
-    assert {path.name: path.read_text() for path in calls.iterdir()} == {"AAA 2-8": ".", "BBB 2-5": "..", "ZZZ 2-5": "."}
-    assert values(bronze.read(), "ticker", "open", "volume") == {("AAA", None, 2**53 + 1): 4, ("BBB", None, 2**53 + 1): 3}
+    assert {path.name: path.read_text() for path in calls.iterdir()} == {
+        "AAA 2-8": ".", "BBB 2-5": "..", "ZZZ 2-5": "."
+    }
+    assert values(bronze.read(), "ticker", "open", "volume") == {
+        ("AAA", None, 2**53 + 1): 4, ("BBB", None, 2**53 + 1): 3
+    }
 
 
 def test_csv_is_fetched_from_a_url_and_an_outage_fails_the_run(spark, bronze, tmp_path):

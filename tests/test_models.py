@@ -30,7 +30,9 @@ def split(bars, features):
 
 def test_direction_weights_minimise_the_penalised_log_loss(spark, lake):
     bars = current_bars(lake).assign(sign=lambda rows: np.sign(rows.close - rows.previous_close))
-    bars, design, later = split(bars, pd.concat([bars.groupby("ticker").sign.shift(back) for back in range(1, 6)], axis=1))
+    bars, design, later = split(
+        bars, pd.concat([bars.groupby("ticker").sign.shift(back) for back in range(1, 6)], axis=1)
+    )
     model = forecast_direction(read_table(spark, lake, "gold_prices"), models.HELD_OUT_FROM)
     scored, went_up = in_bar_order(model.scored), (bars.sign == 1).to_numpy()
     assert list(scored.went_up) == list(went_up[later])
@@ -39,7 +41,9 @@ def test_direction_weights_minimise_the_penalised_log_loss(spark, lake):
         gradient = design[~later].T @ (probability - went_up)[~later] + [0, *model.weights[1:]]
         assert gradient == pytest.approx(np.zeros(6), abs=1e-7)
         assert list(scored.probability_up) == pytest.approx(probability[later])
-        assert model.held_out_loss == pytest.approx(-np.log(np.where(went_up, probability, 1 - probability))[later].mean())
+        assert model.held_out_loss == pytest.approx(
+            -np.log(np.where(went_up, probability, 1 - probability))[later].mean()
+        )
 
 
 def test_direction_needs_both_outcomes_and_copes_with_a_perfect_pattern(spark):
@@ -63,7 +67,9 @@ def test_volatility_forecast_is_the_least_squares_fit(spark, lake):
 def test_a_close_never_affects_its_own_or_an_earlier_forecast(spark):
     returns = np.random.default_rng(1).normal(0, 0.01, 120)
     jolted = np.where(np.arange(120) == 109, 0.5, returns)
-    before, after = (in_bar_order(forecast_volatility(market_of(spark, {"A": r}), day(100)).scored) for r in (returns, jolted))
+    before, after = (
+        in_bar_order(forecast_volatility(market_of(spark, {"A": r}), day(100)).scored) for r in (returns, jolted)
+    )
     assert list(before.forecast[before.date <= day(110)]) == list(after.forecast[after.date <= day(110)])
     assert forecast_volatility(market_of(spark, {"A": returns}), day(20)).scored.isEmpty()
 
@@ -78,7 +84,9 @@ def test_segments_are_settled_and_beat_every_cut_along_one_feature(spark, lake):
     if len(found):
         assert features.to_numpy() == pytest.approx(expected.to_numpy())
         points = (features - features.mean()) / features.std(ddof=0)
-        distances = pd.DataFrame({n: ((points - rows.mean()) ** 2).sum(axis=1) for n, rows in points.groupby(found.segment)})
+        distances = pd.DataFrame(
+            {n: ((points - rows.mean()) ** 2).sum(axis=1) for n, rows in points.groupby(found.segment)}
+        )
         assert (distances.idxmin(axis=1) == found.segment).mean() >= 0.99
         cost = sum(distances.at[ticker, segment] for ticker, segment in found.segment.items())
         for name in FEATURES:
@@ -122,7 +130,9 @@ def test_garch_recovers_known_parameters_and_forecasts_held_out_days(spark):
     assert np.abs(np.log(fitted.next_variance / variance)).mean() < 0.3 * np.abs(np.log(constant / variance)).mean()
     losses = -np.expm1(draw.normal(0, np.sqrt(variance), (2000, 40)))
     assert (losses > fitted.value_at_risk.to_numpy()).mean() == pytest.approx(0.01, abs=0.003)
-    assert found[~found.fitted].next_variance.to_dict() == pytest.approx({"FLAT": 0, "NEW": np.var(np.log1p(odd["NEW"]))})
+    assert found[~found.fitted].next_variance.to_dict() == pytest.approx(
+        {"FLAT": 0, "NEW": np.var(np.log1p(odd["NEW"]))}
+    )
 
 
 def test_garch_gives_every_symbol_with_a_return_a_stationary_model(spark, lake):

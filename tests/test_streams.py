@@ -45,7 +45,9 @@ def deliver(spark, odd_lake, tmp_path, settings):
         for part in range(DELIVERIES):
             for name, rows in tables.items():
                 write_file(tmp_path / name, name, rows[part::DELIVERIES])
-            start(*(arrivals(spark, str(tmp_path / name), schema) for name, schema in schemas.items())).awaitTermination()
+            start(
+                *(arrivals(spark, str(tmp_path / name), schema) for name, schema in schemas.items())
+            ).awaitTermination()
             if part == 1:
                 for name in ("1", ".1.crc"):
                     Path(settings.checkpoint, "commits", name).unlink()
@@ -66,11 +68,17 @@ def test_a_bronze_tree_streams_into_a_silver_that_can_be_validated(spark, bronze
     for load in (20, 21):
         bronze.write(table(spark, "bronze_bars", [bar("0050", 1, load), bar("", 1, load)]))
         curate_arrivals(bronze.stream(max_files=1), silver, settings).awaitTermination()
-    assert values(validate_load(silver.read_as_stored()).bars, "ticker", "load_date") == {("0050", day(21)): 1, ("", day(21)): 1}
+    assert values(validate_load(silver.read_as_stored()).bars, "ticker", "load_date") == {
+        ("0050", day(21)): 1, ("", day(21)): 1
+    }
 
 
 def test_bars_wait_for_their_manifest(deliver, silver, settings, odd_lake):
-    deliver(lambda *streams: release_committed(*streams, silver, settings), bronze_bars=BRONZE, load_manifests=MANIFEST_OBJECT)
+    deliver(
+        lambda *streams: release_committed(*streams, silver, settings),
+        bronze_bars=BRONZE,
+        load_manifests=MANIFEST_OBJECT,
+    )
     assert_matches_sql(silver.read(), odd_lake, sql.statement("stream_committed_bars"))
 
 
@@ -113,4 +121,6 @@ def test_payloads(spark, deliver, new_table, quarantine, settings, odd_lake):
 def test_quotes(deliver, new_table, settings, odd_lake):
     quotes = new_table(Quotes)
     deliver(lambda rows: follow_quotes(rows, quotes, settings), gold_prices=GOLD)
-    assert_matches_sql(quotes.read().drop("last_load_ts", "previous_load_ts"), odd_lake, sql.statement("stream_symbol_quotes"))
+    assert_matches_sql(
+        quotes.read().drop("last_load_ts", "previous_load_ts"), odd_lake, sql.statement("stream_symbol_quotes")
+    )

@@ -51,7 +51,9 @@ def test_a_failing_or_empty_load_leaves_the_table_alone(spark, warehouse):
 
 def test_a_short_write_is_a_failure(spark):
     with pytest.raises(PublishError, match="Wrote 0 rows to lossy instead of 1"):
-        publish.publish_load(table(spark, "silver_bars", [bar("C", 1)]), SimpleNamespace(name="lossy", append=lambda _: 0))
+        publish.publish_load(
+            table(spark, "silver_bars", [bar("C", 1)]), SimpleNamespace(name="lossy", append=lambda _: 0)
+        )
 
 
 def test_an_existing_plain_table_takes_appends_by_column_name(spark, new_table):
@@ -71,14 +73,20 @@ def test_an_external_database_gets_an_append_with_warehouse_columns(spark, tmp_p
         writer.parquet(str(tmp_path / "received"))
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", to_folder)
-    assert publish.publish_load(table(spark, "silver_bars", [bar("C", 1)]), JdbcWarehouse("jdbc:none", "a.b.prices")) == 1
+    assert publish.publish_load(
+        table(spark, "silver_bars", [bar("C", 1)]), JdbcWarehouse("jdbc:none", "a.b.prices")
+    ) == 1
     assert calls == [("jdbc:none", "a.b.prices", "append")]
     assert spark.read.parquet(str(tmp_path / "received")).columns == WAREHOUSE_COLUMNS
 
 
 def test_a_half_published_load_is_completed_once(spark, warehouse):
-    loads = table(spark, "silver_bars", [bar("A", 4, 12), bar("A", 5, 12), bar(None, 1, 13), bar("B", 1, 14, load_ts=None)])
-    reports = [values(publish.publish_pending(loads, warehouse), "load_date", "appended", "already_there") for _ in range(2)]
+    loads = table(
+        spark, "silver_bars", [bar("A", 4, 12), bar("A", 5, 12), bar(None, 1, 13), bar("B", 1, 14, load_ts=None)]
+    )
+    reports = [
+        values(publish.publish_pending(loads, warehouse), "load_date", "appended", "already_there") for _ in range(2)
+    ]
     assert set(reports[0]) == {(day(12), 1, 1), (day(13), 0, 0), (day(14), 0, 1)}
     assert set(reports[1]) == {(day(12), 0, 2), (day(13), 0, 0), (day(14), 0, 1)}
     assert warehouse.read().count() == 6
@@ -109,7 +117,9 @@ def test_an_upsert_survives_a_stop_and_rewrites_only_its_months(spark, new_table
     for _ in range(2):
         publish.start_current_bars(gold, current)
         publish.upsert_loads(loads, current)
-        assert values(current.read(), "close", "action") == {(11.0, "kept"): 2, (7.0, "updated"): 1, (7.0, "inserted"): 1}
+        assert values(current.read(), "close", "action") == {
+            (11.0, "kept"): 2, (7.0, "updated"): 1, (7.0, "inserted"): 1
+        }
     assert current.read(["2023-12-01"]).select(F.input_file_name()).collect() == december
 
 
@@ -144,7 +154,9 @@ def test_a_table_is_taken_up_from_its_location_with_all_changes(spark, warehouse
 
 def test_backfill_reports_open_gaps_and_appends_nothing_twice(spark, warehouse, caplog):
     calendar = table(spark, "trading_days", [{"date": day(number)} for number in range(9)])
-    feed = table(spark, "price_feed", [bar("A", 2), bar("A", 2, date=instant(2, 15), close=99.0), bar("A", 3, close=None)])
+    feed = table(
+        spark, "price_feed", [bar("A", 2), bar("A", 2, date=instant(2, 15), close=99.0), bar("A", 3, close=None)]
+    )
     first, second = (maintenance.backfill(warehouse, calendar, feed, IngestRun(instant(30))) for _ in range(2))
     assert values(first.appended, "date", "close") == {(day(2), 11.0): 1}
     assert values(first.still_open, "ticker", "date") == {("A", day(3)): 1}
@@ -153,7 +165,9 @@ def test_backfill_reports_open_gaps_and_appends_nothing_twice(spark, warehouse,
 
 
 def test_retention_keeps_every_day_and_expires_nothing_the_second_time(spark, bronze):
-    kept = [bar("A", 1, 21), bar("A", 2, 21), bar("A", 2, 21), bar("A", 1, 22), bar("A", 2, 22, close=None), bar("B", None)]
+    kept = [
+        bar("A", 1, 21), bar("A", 2, 21), bar("A", 2, 21), bar("A", 1, 22), bar("A", 2, 22, close=None), bar("B", None)
+    ]
     verdicts = maintenance.retain(table(spark, "bronze_bars", [bar("A", 1, 20), bar("A", None, 20), *kept]), bronze)
     assert values(verdicts.where("expired"), "ticker", "load_date") == {("A", day(20)): 1}
     stored = bronze.read()
@@ -170,13 +184,17 @@ def test_exported_lines_are_strict_json_with_the_values_of_passing_loads(spark,
 
 
 def test_import_inverts_export(spark, tmp_path):
-    rows = [bar('"\\\né', -20_000, close=0.1 + 0.2, volume=2**63 - 1), bar("0050", 2, open=None, low=1e-300, load_ts=None)]
+    rows = [
+        bar('"\\\né', -20_000, close=0.1 + 0.2, volume=2**63 - 1), bar("0050", 2, open=None, low=1e-300, load_ts=None)
+    ]
     silver, export = table(spark, "silver_bars", rows), JsonExport(spark, str(tmp_path / "export"))
     for _ in range(2):
         handoff.export_loads(silver, export)
     # The second payload is cut off on purpose.
     text = "[" + ",".join(values(export.read(), "record").elements()) + "]"
-    payloads = table(spark, "handoff_payloads", [{"payload_id": 1, "payload": text}, {"payload_id": 2, "payload": text[:-1]}])
+    payloads = table(
+        spark, "handoff_payloads", [{"payload_id": 1, "payload": text}, {"payload_id": 2, "payload": text[:-1]}]
+    )
 
     imported = handoff.import_payloads(payloads, str(tmp_path / "rejects"))
     assert values(imported, *REQUIRED_COLUMNS) == values(silver, *REQUIRED_COLUMNS)
