@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.errors import LakeError
+from eodlake.errors import LakeError, NoDataError
 from eodlake.operators import requests
 from eodlake.plans import curate, end_to_end, handoff, ingest, maintenance, publish, validate
 from eodlake.queries import find_queries
@@ -17,6 +17,8 @@ from eodlake.sources.json_export import JsonExport
 from eodlake.sources.provider import CsvProvider, FetchPolicy
 from eodlake.sources.silver import Silver
 from eodlake.sources.warehouse import BarSink, JdbcWarehouse, Warehouse
+from eodlake.streaming.curation import curate_arrivals
+from eodlake.streaming.runner import StreamSettings
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,13 @@ def _curate_missing(spark: SparkSession, options: Options) -> str:
     return f"Curated {len(added)} loads"
 
 
+def _curate_stream(spark: SparkSession, options: Options) -> str:
+    """Append bronze files to silver as they land."""
+    silver, settings = _silver(spark, options), StreamSettings(options.checkpoint, options.every)
+    curate_arrivals(_bronze(spark, options).stream(options.max_files), silver, settings).awaitTermination()
+    return f"Curated all arrived files into {silver.root}"
+
+
 def _validate(spark: SparkSession, options: Options) -> str:
     """Run the publishing checks on one silver partition."""
     checked = validate.validate_load(_silver(spark, options).read_as_stored(options.load_date), options.load_date)
@@ -102,23 +111,28 @@ def _export(spark: SparkSession, options: Options) -> str:
 
 def _compact(spark: SparkSession, options: Options) -> str:
     """Rewrite the warehouse table with only the latest version of each bar."""
-    table = _warehouse(spark, options)
+    table = _filled_warehouse(spark, options)
     return f"Kept {maintenance.compact(table.read(), table).count()} bars"
 
 
 def _rollback(spark: SparkSession, options: Options) -> str:
     """Take one load out of the warehouse table."""
-    load_day = maintenance.roll_back(_warehouse(spark, options), options.load_date)
+    load_day = maintenance.roll_back(_filled_warehouse(spark, options), options.load_date)
     return f"Rolled back the load of {load_day}" if load_day else "Nothing to roll back"
 
 
 def _backfill(spark: SparkSession, options: Options) -> str:
     """Fill the warehouse table's missing trading days from a feed table."""
     calendar, feed = spark.read.parquet(options.calendar), spark.read.parquet(options.feed)
-    done = maintenance.backfill(_warehouse(spark, options), calendar, feed, requests.IngestRun())
+    done = maintenance.backfill(_filled_warehouse(spark, options), calendar, feed, requests.IngestRun())
     return f"Filled {done.appended.count()} gaps, {done.still_open.count()} stay open"
 
 
+def _retired(spark: SparkSession, options: Options) -> str:
+    """List the folders that the warehouse table no longer uses."""
+    return "\n".join(_filled_warehouse(spark, options).retired_folders())
+
+
 def _query(spark: SparkSession, options: Options) -> str:
     """Run a named query on a folder of Parquet tables, and write its result as Parquet."""
     find_queries()[options.name](spark, options.data).write.parquet(options.out)
@@ -137,6 +151,14 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.table, options.location)
 
 
+def _filled_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    """A mistyped name must not make upkeep succeed on a new, empty table."""
+    table = _warehouse(spark, options)
+    if not (options.location or spark.catalog.tableExists(table.name)) or not table.partitions():
+        raise NoDataError(f"No published loads found in {table.name}")
+    return table
+
+
 def _sink(spark: SparkSession, options: Options) -> BarSink:
     return JdbcWarehouse(options.jdbc_url, options.table) if options.jdbc_url else _warehouse(spark, options)
 
@@ -185,6 +207,11 @@ _OPTIONS = {
         "--table": {"required": True, "help": "qualified name of the warehouse table"},
         "--location": {"help": "where the table is stored if the catalog does not know it yet"},
     },
+    "stream": {
+        "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
+        "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
+        "--max-files": {"type": int, "help": "the most files per batch"},
+    },
     "jdbc": {"--jdbc-url": {"help": "append to this database instead of the catalog"}},
     "calendar": {"--calendar": {"required": True, "help": "Parquet table of the trading days"}},
     "out": {"--out": {"required": True, "help": "folder to write to"}},
@@ -209,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     add("resume", _resume, "lake", "feed", "run")
     add("curate", _curate, "lake", "load")
     add("curate-missing", _curate_missing, "lake")
+    add("curate-stream", _curate_stream, "lake", "stream")
     add("validate", _validate, "lake", "load")
     add("publish", _publish, "lake", "load", "table", "jdbc")
     add("publish-pending", _publish_pending, "lake", "table")
@@ -216,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "table")
     add("rollback", _rollback, "table", "load")
     add("backfill", _backfill, "table", "feed", "calendar")
+    add("retired", _retired, "table")
     query = add("query", _query, "out")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")

@@ -56,6 +56,7 @@ def _leading_directions(
 
 def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The sum over all symbols of v vᵀ ``basis``, where v is a symbol's unit vector."""
+    directions = [f"direction_{number}" for number in range(basis.shape[1])]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape)
@@ -63,10 +64,8 @@ def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.nd
             own_days, vectors = unit_vectors(block)
             rows = np.searchsorted(days, own_days)
             total[rows] += vectors.T @ (vectors @ basis[rows])
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+        yield pa.record_batch([days, *total.T], names=["day", *directions])
 
-    sums = series.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    image = np.zeros(basis.size)
-    image[sums[0].to_numpy()] = sums[1].to_numpy()
-    return image.reshape(basis.shape)
+    schema = ", ".join(["day int", *(f"{name} double" for name in directions)])
+    sums = series.mapInArrow(partial_sums, schema).groupBy("day").sum(*directions).toArrow()
+    return np.column_stack(sums.sort_by("day").columns[1:])

@@ -68,15 +68,14 @@ class CatalogTable:
         Returns the rows as read from the new files, which also keep any columns beyond the schema.
         """
         self._partitioned_table()
-        rewrites = f"{self._folder()}/_rewrites"
-        earlier = [int(name) for name in files.child_names(self.spark, rewrites) if name.isdecimal()]
-        folder = f"{rewrites}/{max(earlier, default=0) + 1:08d}"
+        last = max((int(earlier.rpartition("/")[2]) for earlier in self._rewrites()), default=0)
+        folder = f"{self._folder()}/_rewrites/{last + 1:08d}"
         new_rows = self._as_stored(rows)
         new_rows.write.partitionBy(self._column).parquet(folder)
         for value in set(also).difference(files.partition_values(self.spark, folder, self._column)):
             files.touch(self.spark, f"{folder}/{self._column}={value}/_EMPTY")
         self._point_at(folder)
-        files.touch(self.spark, f"{folder}/_IN_USE")
+        files.touch(self.spark, f"{folder}/_APPLIED")
         written = self.spark.read.schema(new_rows.schema).parquet(folder)
         return written.select(*(F.col(name.upper()).alias(name) for name in rows.columns))
 
@@ -85,6 +84,17 @@ class CatalogTable:
         if touched := self.partitions_of(changes):
             self.replace_partitions(combine(self.read(touched), changes), also=touched)
 
+    def retired_folders(self) -> list[str]:
+        """The partition folders that the table no longer uses. They can go once no query or writer is running."""
+        in_use = {self._folder(self._partition(value)) for value in self.partitions()}
+        parents = [self._folder(), *self._rewrites()]
+        found = [
+            f"{parent}/{self._column}={value}"
+            for parent in parents
+            for value in files.partition_values(self.spark, parent, self._column)
+        ]
+        return [folder for folder in found if folder not in in_use]
+
     @property
     def _column(self) -> str:
         return self.partition_name.upper()
@@ -110,21 +120,21 @@ class CatalogTable:
         types = {field.name.upper(): field.dataType.simpleString() for field in self.schema}
         types.setdefault(self._column, "string")
         columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        place = f"LOCATION {_quoted(self.location)}" if self.location else ""
+        # The catalog would take a relative location to start at the database's folder, unlike all other paths.
+        place = f"LOCATION {_quoted(files.qualified(self.spark, self.location))}" if self.location else ""
         had_files = self.location and files.exists(self.spark, self.location)
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({self._column}) {place}")
         if had_files:
             self._point_at(self._folder())
-            rewrites = f"{self._folder()}/_rewrites"
-            for name in files.child_names(self.spark, rewrites):
-                if files.exists(self.spark, f"{rewrites}/{name}/_IN_USE"):
-                    self._point_at(f"{rewrites}/{name}")
+            for folder in self._rewrites():
+                if files.exists(self.spark, f"{folder}/_APPLIED"):
+                    self._point_at(folder)
 
     def _point_at(self, folder: str) -> None:
         known = set(self.partitions())
         added = []
         for value in files.partition_values(self.spark, folder, self._column):
-            partition = f"PARTITION ({self._column} = {_quoted(value)})"
+            partition = self._partition(value)
             place = f"LOCATION {_quoted(f'{folder}/{self._column}={value}')}"
             if value in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {place}")
@@ -134,9 +144,18 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _folder(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
+    def _partition(self, value: str) -> str:
+        return f"PARTITION ({self._column} = {_quoted(value)})"
+
+    def _folder(self, partition: str = "") -> str:
+        """Where the catalog has the table, or one partition of it."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
+        return files.qualified(self.spark, next(row.data_type for row in details if row.col_name == "Location"))
+
+    def _rewrites(self) -> list[str]:
+        """The folders of all rewrites so far, oldest first."""
+        parent = f"{self._folder()}/_rewrites"
+        return [f"{parent}/{name}" for name in files.child_names(self.spark, parent) if name.isdecimal()]
 
 
 def _quoted(text: str) -> str:

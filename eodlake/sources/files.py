@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, and from the root of its file system."""
+    system, handle = _resolve(spark, path)
+    return system.makeQualified(handle).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, handle = _resolve(spark, path)

@@ -56,7 +56,7 @@ def values(rows: DataFrame, *columns: str) -> Counter:
 
 def data_files(folder: str) -> dict[str, bytes]:
     """The content of every Parquet file under ``folder``."""
-    return {str(path): path.read_bytes() for path in sorted(Path(folder).rglob("*.parquet"))}
+    return {str(path): path.read_bytes() for path in sorted(Path(folder.removeprefix("file:")).rglob("*.parquet"))}
 
 
 def failing_at(rows: DataFrame, ticker: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The commands, run one after the other on one lake as a scheduler would."""
 
+import shlex
+
 import pytest
 
 from eodlake.cli import main
@@ -10,7 +12,7 @@ from tests.builders import bar, day, stamp, values, write_file
 @pytest.fixture
 def command(spark, capsys):
     def run(line, code=0):
-        assert main(line.split(), spark) == code
+        assert main(shlex.split(line), spark) == code
         return capsys.readouterr().out.strip()
 
     return run
@@ -24,7 +26,7 @@ def test_the_life_of_a_lake(command, new_table, tmp_path):
     write_file(tmp_path / "calendar", "trading_days", [{"date": day(number)} for number in (1, 2, 3)])
     warehouse = new_table(Warehouse)
     lake, feed = f"--bucket {tmp_path}/lake", f"--feed {tmp_path}/feed"
-    table = f"--table {warehouse.name} --location {warehouse.location}"
+    table = f"--table {warehouse.name} --location {shlex.quote(warehouse.location)}"
     first = f"{lake} {feed} --start {day(1)} --end {day(2)} --at {stamp(20)}"
     second = f"{lake} {feed} --start {day(3)} --end {day(4)} --at {stamp(21)}"
 
@@ -40,6 +42,9 @@ def test_the_life_of_a_lake(command, new_table, tmp_path):
     assert command(f"backfill {table} {feed} --calendar {tmp_path}/calendar") == "Filled 2 gaps, 0 stay open"
     assert command(f"compact {table}") == "Kept 6 bars"
     assert values(warehouse.read(), "ticker") == {"AAA": 3, "BBB": 3}
+    command(f"curate-stream {lake} --curated-prefix live --checkpoint {tmp_path}/progress")
+    assert command(f"validate {lake} --curated-prefix live") == "The 2 rows of the load of 2024-01-21 passed"
+    assert "LOAD_DAY=2024-01-20" in command(f"retired {table}")
     command(f"export {lake} --out {tmp_path}/export")
     assert len(list((tmp_path / "export").glob("load_date=*"))) == 2
 
@@ -47,6 +52,8 @@ def test_the_life_of_a_lake(command, new_table, tmp_path):
 def test_a_job_that_refuses_its_data_exits_with_1(command, tmp_path, caplog):
     command(f"validate --bucket {tmp_path}", code=1)
     assert "No curated partitions found" in caplog.text
+    command("compact --table default.mistyped", code=1)
+    assert "No published loads found" in caplog.text
 
 
 def test_a_named_query_writes_its_result(spark, command, odd_lake, tmp_path):

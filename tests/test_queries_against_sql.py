@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns the same rows: on the sample lake, an odd one and an empty one."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eodlake.queries import find_queries, sql
@@ -8,6 +10,23 @@ from tests.comparison import assert_matches_sql
 QUERIES = find_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected comparison. Small queries mostly wait, so several run at once."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.statement(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_lake", "odd_lake", "empty_lake"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, lake, name):
-    assert_matches_sql(QUERIES[name](spark, lake), lake, sql.statement(name))
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

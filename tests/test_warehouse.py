@@ -2,9 +2,11 @@
 
 import json
 import math
+import os
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -132,7 +134,9 @@ def test_compaction_in_place_keeps_the_old_table_until_the_new_one_is_whole(ware
 
     assert values(maintenance.compact(warehouse.read(), warehouse), "versions") == {2: 2, 1: 1}
     assert values(warehouse.read(), "load_ts") == {stamp(11): 1, stamp(12): 1, None: 1}
-    assert before.items() <= data_files(warehouse.location).items()
+    retired = {path: content for folder in warehouse.retired_folders() for path, content in data_files(folder).items()}
+    assert before.items() <= retired.items()
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(warehouse.location).keys() - retired) == 3
 
 
 def test_a_repeated_rollback_takes_no_second_load(spark, warehouse):
@@ -148,7 +152,7 @@ def test_a_table_is_taken_up_from_its_location_with_all_changes(spark, warehouse
     maintenance.roll_back(warehouse)
     publish.publish_load(table(spark, "silver_bars", [bar("C", 4, 12)]), warehouse)
     publish.publish_load(table(spark, "silver_bars", [bar("D", 4, 13)]), warehouse)
-    found = replace(warehouse, name=f"{warehouse.name}_again")
+    found = replace(warehouse, name=f"{warehouse.name}_again", location=os.path.relpath(warehouse.location))
     assert values(found.read(), *GOLD.names) == values(warehouse.read(), *GOLD.names)
 
 
