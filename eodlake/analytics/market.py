@@ -25,7 +25,10 @@ def movers(gold: DataFrame, places: int = 10) -> DataFrame:
 
 
 def breadth(gold: DataFrame) -> DataFrame:
-    """Each day's advancing and declining symbols with their volume, and the running advance-decline line."""
+    """Each day's advancing and declining symbols with their volume, and the running advance-decline line.
+
+    A total volume beyond 64 bits is null, so that one absurd bar fails no job.
+    """
     rose, fell = F.col("close") > F.col("before"), F.col("close") < F.col("before")
     days = (
         current_bars(gold, "volume")
@@ -36,8 +39,8 @@ def breadth(gold: DataFrame) -> DataFrame:
             F.count_if(rose).alias("advancers"),
             F.count_if(fell).alias("decliners"),
             F.count_if(~rose & ~fell).alias("unchanged"),
-            F.sum(F.when(rose, traded_volume()).otherwise(0)).alias("up_volume"),
-            F.sum(F.when(fell, traded_volume()).otherwise(0)).alias("down_volume"),
+            F.try_sum(F.when(rose, traded_volume()).otherwise(0)).alias("up_volume"),
+            F.try_sum(F.when(fell, traded_volume()).otherwise(0)).alias("down_volume"),
         )
     )
     # The running total sees one row per day, whatever the size of the warehouse.

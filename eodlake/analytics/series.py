@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.dates import period_starts
 from eodlake.functions.numbers import finite_or_null
-from eodlake.operators.bars import by_date, current_bars, previous, so_far, with_returns
+from eodlake.operators.bars import by_date, current_bars, log_return, previous, so_far, with_returns
 from eodlake.operators.trading_calendar import open_days
 
 TRADING_DAYS_PER_YEAR = 252
@@ -15,12 +15,11 @@ TRADING_DAYS_PER_YEAR = 252
 
 def return_history(gold: DataFrame) -> DataFrame:
     """Each bar's simple and log return over the bar before, and its growth since the symbol's first bar."""
-    ratio = F.col("close") / previous("close")
     return current_bars(gold).withColumns(
         {
             "previous_date": previous("date"),
-            "simple_return": ratio - 1,
-            "log_return": F.log(ratio),
+            "simple_return": F.col("close") / previous("close") - 1,
+            "log_return": log_return(),
             "growth": F.col("close") / F.first("close").over(so_far()),
         }
     )
@@ -39,7 +38,10 @@ def filled_closes(gold: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def resampled(gold: DataFrame) -> DataFrame:
-    """Weekly and monthly bars. The daily bars are shuffled by symbol once, before they are doubled."""
+    """Weekly and monthly bars. A total volume beyond 64 bits is null, so that one absurd bar fails no job.
+
+    The daily bars are shuffled by symbol once, before they are doubled for the two kinds of period.
+    """
     finite = gold.withColumns({name: finite_or_null(name) for name in ("open", "high", "low")})
     return (
         current_bars(finite, "volume", "open", "high", "low")
@@ -51,7 +53,7 @@ def resampled(gold: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "date").alias("close"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
             F.count("*").alias("bars"),
         )
     )

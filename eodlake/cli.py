@@ -59,8 +59,8 @@ def _resume(spark: SparkSession, options: Options) -> str:
 
 def _curate(spark: SparkSession, options: Options) -> str:
     """Turn one bronze load into a silver partition."""
-    bars = _bronze(spark, options).read(options.load_date)
-    return f"Curated the load of {curate.curate_load(bars, _silver(spark, options), options.load_date)}"
+    load_date = curate.curate_stored_load(_bronze(spark, options), _silver(spark, options), options.load_date)
+    return f"Curated the load of {load_date}"
 
 
 def _curate_missing(spark: SparkSession, options: Options) -> str:

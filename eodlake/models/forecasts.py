@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.operators.bars import by_date, current_bars, previous
+from eodlake.operators.bars import by_date, current_bars, log_return, previous
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def forecast_volatility(gold: DataFrame, held_out_from: date) -> Forecast:
     means = {f"mean_{bars}": F.avg("actual").over(by_date().rowsBetween(-bars, -1)) for bars in HORIZONS}
     bars = (
         current_bars(gold)
-        .withColumn("actual", F.abs(F.log(F.col("close") / previous("close"))))
+        .withColumn("actual", F.abs(log_return()))
         .withColumns({**means, "oldest": previous("actual", max(HORIZONS))})
         .where(F.isnotnull("oldest"))
         .withColumn("held_out", F.col("date") >= held_out_from)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.analytics.arrays import blocks, flat, lengths
-from eodlake.operators.bars import MIN_RETURNS, current_bars, packed, previous
+from eodlake.operators.bars import MIN_RETURNS, current_bars, log_return, packed
 from eodlake.operators.ordering import full_width
 
 # Unadjusted splits and bad ticks would dominate the likelihood, so no shock counts for more than this
@@ -35,8 +35,7 @@ def fit_garch(gold: DataFrame) -> DataFrame:
 
     A symbol with too few or constant returns is not ``fitted``, and keeps a constant variance.
     """
-    log_return = F.log("close") - F.log(previous("close"))
-    returns = current_bars(gold).repartition(full_width(gold.sparkSession), "ticker").withColumn("move", log_return)
+    returns = current_bars(gold).repartition(full_width(gold.sparkSession), "ticker").withColumn("move", log_return())
     return packed(returns.where(F.isnotnull("move")), "move").mapInArrow(
         _fit_blocks,
         "ticker string, last_date date, return_count bigint, fitted boolean, mean_return double,"

@@ -38,6 +38,12 @@ def previous(column: Column | str, bars: int = 1) -> Column:
     return F.lag(column, bars).over(by_date())
 
 
+def log_return() -> Column:
+    """The logarithm of a bar's close over the one before, finite even where that quotient is beyond a double."""
+    ratio = F.col("close") / previous("close")
+    return F.when(ratio.between(1e-300, 1e300), F.log(ratio)).otherwise(F.log("close") - F.log(previous("close")))
+
+
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add each bar's ``simple_return`` over the bar before; null for a symbol's first."""
     return bars.withColumn("simple_return", F.col("close") / previous("close") - 1)

@@ -22,7 +22,10 @@ def as_records(bars: DataFrame) -> DataFrame:
 
 
 def opened_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each payload's ``status`` and its typed ``bars``, which are null unless it is an array of objects."""
+    """Add each payload's ``status`` and its typed ``bars``, which are null unless it is an array of objects.
+
+    The ``payload`` text is kept only where it could not be read.
+    """
 
     def opened(records: Column) -> Column:
         readable = records.isNotNull() & F.forall(records, lambda record: record.isNotNull())
@@ -37,7 +40,8 @@ def opened_payloads(payloads: DataFrame) -> DataFrame:
         return F.struct(status.alias("status"), F.when(readable, F.transform(records, _typed_bar)).alias("bars"))
 
     # Filters are not pushed below a generator, so each payload is parsed once whatever is asked of it.
-    return payloads.select("*", F.inline(F.array(let(parse_document(F.col("payload"), _RAW_RECORDS), opened))))
+    parsed = payloads.select("*", F.inline(F.array(let(parse_document(F.col("payload"), _RAW_RECORDS), opened))))
+    return parsed.withColumn("payload", F.when(F.isnull("bars"), F.col("payload")))
 
 
 def payload_bars(opened: DataFrame) -> DataFrame:

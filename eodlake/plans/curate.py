@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from eodlake.errors import NoDataError
 from eodlake.operators.curation import as_silver, latest_load_date, load_dates, rows_of_load, with_exchange_dates
 from eodlake.schemas import SILVER
+from eodlake.sources.bronze import Bronze
 from eodlake.sources.silver import Silver
+from eodlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,12 @@ def curate_load(bronze: DataFrame, silver: Silver, load_date: date | None = None
     return load_date
 
 
+def curate_stored_load(bronze: Bronze, silver: Silver, load_date: date | None = None) -> date:
+    """Like ``curate_load``, from a bronze tree. A sort reads twice, so the small files are gathered first."""
+    load_date = load_date or bronze.latest_load()
+    return curate_load(materialize(bronze.read(load_date)), silver, load_date)
+
+
 def curate_missing_loads(bronze: DataFrame, silver: Silver) -> list[date]:
     """Curate, in one pass, the bronze loads whose partition is absent, empty or half-written; return their dates."""
     done = set(silver.finished_loads()).intersection(load_dates(silver.read()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from eodlake.errors import NoDataError
 from eodlake.operators.requests import IngestRun
-from eodlake.plans.curate import curate_load
+from eodlake.plans.curate import curate_stored_load
 from eodlake.plans.ingest import ingest
 from eodlake.plans.publish import publish_load
 from eodlake.sources.bronze import Bronze
@@ -22,5 +22,5 @@ def run_load(
     landed = ingest(bronze, feed, symbols, run)
     if not landed.uploaded:
         raise NoDataError(f"No raw data found for any of the {landed.requested} requested symbols")
-    curate_load(bronze.read(run.load_date), silver, run.load_date)
+    curate_stored_load(bronze, silver, run.load_date)
     return publish_load(silver.read_as_stored(run.load_date), table, run.load_date)

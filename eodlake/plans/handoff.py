@@ -23,8 +23,7 @@ def export_loads(silver: DataFrame, export: JsonExport) -> None:
 
 def import_payloads(payloads: DataFrame, rejects_folder: str) -> DataFrame:
     """Return the typed bars of all readable payloads, and set the others aside in a new folder."""
-    text_if_unreadable = F.when(F.isnull("bars"), F.col("payload"))
-    opened = materialize(opened_payloads(payloads).withColumn("payload", text_if_unreadable))
+    opened = materialize(opened_payloads(payloads))
     set_aside(opened.where(F.isnull("bars")).drop("bars"), rejects_folder, "unreadable payloads")
     return payload_bars(opened)
 

@@ -49,6 +49,7 @@ def roll_back(table: Warehouse, load_day: date | None = None) -> date | None:
     This is one change in the catalog and reads no rows. The emptied partition stays the latest, so running
     again never takes a second load; to go further back, name the day.
     """
+    table.recover_appends()
     days = [date.fromisoformat(value) for value in table.partitions() if value != UNDATED]
     load_day = load_day or max(days, default=None)
     if load_day not in days:
@@ -64,6 +65,7 @@ def backfill(table: Warehouse, calendar: DataFrame, feed: DataFrame, run: Ingest
 
     The gaps are found from the table itself, so a restart appends only what is still missing.
     """
+    table.recover_appends()
     gaps = materialize(missing_days(table.read(), calendar).withColumnRenamed("day", "date"))
     served = with_warehouse_values(daily_rows(feed).where(~is_missing("close"))).join(gaps, list(BAR_KEY), "left_semi")
     # A day's bar is stamped at midnight; later instants of that day are quotes from the running session.

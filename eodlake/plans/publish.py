@@ -47,6 +47,7 @@ def publish_pending(silver: DataFrame, table: Warehouse) -> DataFrame:
     Only the partitions of these runs are read.
     """
     checked = validate_loads(silver)
+    table.recover_appends()
     identity = [*BAR_KEY, "load_ts"]
     offered = greatest_rows(_with_seniority(checked.bars), identity, ["seniority"])
     partitions = table.partitions_of(checked.bars)

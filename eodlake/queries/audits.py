@@ -6,7 +6,7 @@ from eodlake.audits import coverage, loads, prices, reconciliation, storage
 from eodlake.plans.ingest import restore_bronze
 from eodlake.queries.context import new_bronze
 from eodlake.sources.folders import set_aside
-from eodlake.sources.tables import read_table
+from eodlake.sources.tables import read_documents, read_table
 from eodlake.workspace import materialize, new_folder
 
 
@@ -34,7 +34,7 @@ def check_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the manifests say was uploaded against what bronze holds. Unreadable manifests are reported."""
-    manifests = read_table(spark, data_dir, "load_manifests")
+    manifests = read_documents(spark, data_dir, "load_manifests")
     set_aside(reconciliation.unreadable_manifests(manifests), new_folder(spark, "manifests"), "unreadable manifests")
     return reconciliation.reconcile_manifests(manifests, read_table(spark, data_dir, "bronze_bars"))
 
@@ -76,7 +76,7 @@ def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_symbol_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols keep being requested without returning data."""
-    return coverage.miss_streaks(read_table(spark, data_dir, "load_manifests"))
+    return coverage.miss_streaks(read_documents(spark, data_dir, "load_manifests"))
 
 
 def price_spike_audit(spark: SparkSession, data_dir: str) -> DataFrame:

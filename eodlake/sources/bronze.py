@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from eodlake.operators.curation import latest_load_date
 from eodlake.operators.ordering import full_width, in_key_order
 from eodlake.schemas import BRONZE, MANIFEST, schema_of
 from eodlake.sources import files
@@ -42,8 +43,9 @@ class Bronze:
         """Store ``bars``, replacing each (ticker, load_date) among them as a whole and no other.
 
         Sorted slices give most folders a single file, and share an outsized symbol among several tasks.
+        Slices with equal rows differ in their number of files, so there are more of them than cores.
         """
-        rows = in_key_order(bars.select(*BRONZE.names), *_FOLDERS, "date", tasks=full_width(self.spark))
+        rows = in_key_order(bars.select(*BRONZE.names), *_FOLDERS, "date", tasks=2 * full_width(self.spark))
         if files.exists(self.spark, self.root):
             partition_writer(rows, *_FOLDERS).parquet(self.root)
         else:
@@ -60,6 +62,11 @@ class Bronze:
         path = self.root if load_date is None else f"{self.root}/ticker=*/load_date={load_date}"
         return _restored(self._scan("parquet", _STORED, self.root, path))
 
+    def latest_load(self) -> date | None:
+        """The greatest load date of any symbol, from the listing alone; None if there are no files."""
+        listing = "path string, modificationTime timestamp, length long, content binary, ticker string, load_date date"
+        return latest_load_date(self._scan("binaryFile", StructType.fromDDL(listing), self.root, self.root))
+
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The bars as they land, in batches of up to ``max_files`` files. A rerun's files arrive as new ones."""
         return _restored(arrivals(self.spark, self.root, _STORED, max_files))

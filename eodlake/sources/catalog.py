@@ -62,6 +62,16 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
+    def recover_appends(self) -> None:
+        """Show the files of an append that stopped after storing them but before it told the catalog.
+
+        A job that decides by what the table holds must see them, as the next append would bring them to light.
+        """
+        known = self.partitions()
+        if unknown := set(files.partition_values(self.spark, self._folder(), self._column)).difference(known):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(map(self._partition, unknown))}")
+            self.spark.catalog.refreshTable(self.name)
+
     def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> DataFrame:
         """Replace the partitions among ``rows``, each in one step, and empty the rest of those in ``also``.
 
@@ -125,7 +135,7 @@ class CatalogTable:
         had_files = self.location and files.exists(self.spark, self.location)
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({self._column}) {place}")
         if had_files:
-            self._point_at(self._folder())
+            self.recover_appends()
             for folder in self._rewrites():
                 if files.exists(self.spark, f"{folder}/_APPLIED"):
                     self._point_at(folder)

@@ -7,13 +7,14 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eodlake.errors import NoDataError
+from eodlake.errors import LakeError, NoDataError
 from eodlake.operators.checks import column_error
-from eodlake.operators.curation import load_dates, rows_of_load
+from eodlake.operators.curation import load_dates
 from eodlake.operators.ordering import in_key_order
 from eodlake.schemas import BAR_KEY, SILVER
 from eodlake.sources import files
@@ -44,65 +45,77 @@ class Silver:
 
         ``loads`` defaults to those among ``bars``, and must include them. A load without bars ends up empty.
         """
+        if self._has_stream_log():
+            raise LakeError(f"{self.root} is fed by a stream, and its readers would not see a batch write")
         loads = load_dates(bars) if loads is None else loads
         for load_date in loads:
             files.touch(self.spark, f"{self.root}/_started/load_date={load_date}")
-            files.touch(self.spark, f"{self._folder(load_date)}/_STALE")
-        partition_writer(in_key_order(bars, "load_date", *BAR_KEY), "load_date").parquet(self.root)
-        for folder in map(self._folder, loads):
-            # The marker survives only in a partition for which there were no bars to move in.
-            if files.exists(self.spark, f"{folder}/_STALE"):
-                bars.drop("load_date").limit(0).write.mode("overwrite").parquet(folder)
-            files.touch(self.spark, f"{folder}/_SUCCESS")
+        written = Observation()
+        ordered = in_key_order(bars, "load_date", *BAR_KEY).observe(written, F.collect_set("load_date").alias("loads"))
+        partition_writer(ordered, "load_date").parquet(self.root)
+        for load_date in set(loads).difference(written.get["loads"]):
+            log.warning("The load of %s has no bars, so its partition is now empty", load_date)
+            bars.drop("load_date").limit(0).write.mode("overwrite").parquet(self._folder(load_date))
+        for load_date in loads:
+            files.touch(self.spark, f"{self._folder(load_date)}/_SUCCESS")
 
     def read(self, schema: StructType = SILVER) -> DataFrame:
         """The bars of all loads."""
-        if not files.exists(self.spark, self.root):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.root).select(*schema.names)
+        return self._scan(self._listed(), schema).select(*schema.names)
 
     def read_finished(self) -> DataFrame:
         """The bars of all finished loads. A load whose files lack a required column is reported and left out."""
         complete = []
         for load_date in self.finished_loads():
-            if error := column_error(self._as_stored(load_date)):
+            if error := column_error(self._scan([load_date])):
                 log.warning("Rejected the load of %s: %s", load_date, error)
             else:
                 complete.append(load_date)
-        return self.read().where(F.col("load_date").isin(complete))
+        return self._scan(complete, SILVER).select(*SILVER.names)
 
     def read_as_stored(self, load_date: date | None = None) -> DataFrame:
-        """One finished load, by default the latest, with the columns that its files really have.
+        """One load, by default the latest, with the columns that its files really have.
 
         Under a declared schema a missing column would read as nulls and slip past the column check.
         """
-        finished = self.finished_loads()
-        load_date = load_date or max(finished, default=None)
-        if load_date not in finished:
+        listed = self._listed()
+        load_date = load_date or max(listed, default=None)
+        if load_date not in listed:
             raise NoDataError(f"No curated partitions found under {self.root} for {load_date or 'any load date'}")
-        return self._as_stored(load_date)
+        if not self._is_finished(load_date):
+            raise LakeError(f"The load of {load_date} may be half-written; curate it again")
+        return self._scan([load_date])
 
     def finished_loads(self) -> list[date]:
         """The load dates whose partitions are whole, oldest first, from the listing alone."""
-        started = set(self._listed(f"{self.root}/_started"))
-        return [
-            load_date
-            for load_date in self._listed(self.root)
-            if load_date not in started or files.exists(self.spark, f"{self._folder(load_date)}/_SUCCESS")
-        ]
-
-    def _as_stored(self, load_date: date) -> DataFrame:
-        if files.exists(self.spark, f"{self.root}/_spark_metadata"):
-            # Only a scan from the root consults the stream's log of committed files.
-            return rows_of_load(self.spark.read.parquet(self.root), load_date)
-        return self.spark.read.option("basePath", self.root).parquet(self._folder(load_date))
+        return [load_date for load_date in self._listed() if self._is_finished(load_date)]
+
+    def _is_finished(self, load_date: date) -> bool:
+        started = files.exists(self.spark, f"{self.root}/_started/load_date={load_date}")
+        return not started or files.exists(self.spark, f"{self._folder(load_date)}/_SUCCESS")
+
+    def _has_stream_log(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/_spark_metadata")
+
+    def _scan(self, loads: list[date], schema: StructType | None = None) -> DataFrame:
+        """Only a scan from the root consults a stream's log of committed files. Any other avoids stray folders."""
+        if not loads:
+            return no_rows(self.spark, schema or SILVER)
+        paths = [self.root] if self._has_stream_log() else [self._folder(load_date) for load_date in loads]
+        try:
+            rows = self.spark.read.load(paths, format="parquet", schema=schema, basePath=self.root)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return no_rows(self.spark, SILVER)
+        return rows.where(F.col("load_date").isin(loads))
 
     def _folder(self, load_date: date) -> str:
         return f"{self.root}/load_date={load_date}"
 
-    def _listed(self, folder: str) -> list[date]:
+    def _listed(self) -> list[date]:
         found = []
-        for text in files.partition_values(self.spark, folder, "load_date"):
+        for text in files.partition_values(self.spark, self.root, "load_date"):
             if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
                 with suppress(ValueError):
                     found.append(date.fromisoformat(text))

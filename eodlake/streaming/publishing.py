@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from eodlake.functions.numbers import is_positive
 from eodlake.operators.checks import with_defect
 from eodlake.operators.joins import absent_from
+from eodlake.operators.ordering import full_width
 from eodlake.operators.records import opened_payloads, payload_bars
 from eodlake.operators.selection import greatest_rows
 from eodlake.schemas import BAR_KEY, GOLD, VERSION_ORDER, schema_of
@@ -65,6 +66,7 @@ def publish_payloads(
     A record that was sent before lies in the partition of its own load day, so only these are searched.
     """
     rejects = BatchFolder(table.spark, quarantine, REJECTED_RECORD)
+    table.recover_appends()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         records = with_defect(payload_bars(batch))
@@ -73,8 +75,9 @@ def publish_payloads(
         bars = records.where(F.isnull("reason")).select(*GOLD.names)
         table.append(absent_from(bars.distinct(), table.read(table.partitions_of(bars)), GOLD.names))
 
-    opened = opened_payloads(payloads).withColumn("payload", F.when(F.isnull("bars"), F.col("payload")))
-    return settings.for_each_batch(opened, publish)
+    # A batch is often a single small file that takes long to parse, so its payloads go to all cores first.
+    spread = payloads.repartition(full_width(table.spark), "payload_id")
+    return settings.for_each_batch(opened_payloads(spread), publish)
 
 
 def follow_quotes(gold: DataFrame, table: Quotes, settings: StreamSettings) -> StreamingQuery:

@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eodlake.analytics.market import breadth
 from eodlake.analytics.peers import closest_peers, peer_clusters
+from eodlake.analytics.series import resampled, return_history
 from eodlake.analytics.twins import twin_pairs
 from eodlake.history.membership import membership_spells
 from eodlake.history.revisions import revision_history
 from eodlake.queries import analytics, sql
 from eodlake.sources.tables import read_table
-from tests.builders import table
+from tests.builders import bar, table, values
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.markets import current_bars, market_of, unit_return_vectors
 
@@ -43,6 +45,16 @@ def test_a_peer_that_is_constant_on_the_shared_days_has_no_correlation(spark):
     }
 
 
+def test_absurd_values_fail_no_job(spark):
+    closes = (1e308, 5e-324, 1e308)
+    rows = [bar(ticker, 1 + n, close=close, volume=2**63 - 1) for ticker in "AB" for n, close in enumerate(closes)]
+    gold = table(spark, "gold_prices", rows)
+    moves = values(return_history(gold).dropna(subset="previous_date"), "log_return")
+    assert sorted(moves) == pytest.approx([-1453.636, 1453.636])
+    assert set(values(resampled(gold), "volume")) == {None}
+    assert set(values(breadth(gold), "up_volume", "down_volume")) == {(0, None), (None, 0)}
+
+
 def test_indicators_follow_their_recursions(spark, lake):
     expected = []
     for ticker, bars in current_bars(lake).groupby("ticker"):

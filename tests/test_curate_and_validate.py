@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eodlake.errors import NoDataError, ValidationError
-from eodlake.plans.curate import curate_load, curate_missing_loads
+from eodlake.errors import LakeError, NoDataError, ValidationError
+from eodlake.plans.curate import curate_load, curate_missing_loads, curate_stored_load
 from eodlake.plans.validate import validate_load, validate_loads
 from eodlake.schemas import REQUIRED_COLUMNS, SILVER
 from eodlake.sources import files
-from tests.builders import bar, data_files, day, failing_at, table, values
+from tests.builders import bar, data_files, day, failing_at, table, values, write_file
 
 
 @pytest.fixture
@@ -44,6 +44,12 @@ def test_curating_again_replaces_only_that_partition(raw, silver):
     assert data_files(partition(silver, 20)) == other
 
 
+def test_the_latest_stored_load_is_that_of_all_symbols(spark, bronze, silver):
+    bronze.write(table(spark, "bronze_bars", [bar("A", 1, 20), bar("0050", 1, 21), bar("0050", 2, 19)]))
+    assert curate_stored_load(bronze, silver) == day(21)
+    assert values(silver.read(), "ticker", "date") == {("0050", day(1)): 1}
+
+
 def test_a_named_load_that_bronze_lacks_ends_up_empty(raw, silver):
     curate_load(raw, silver)
     curate_load(raw.limit(0), silver, day(22))
@@ -54,7 +60,7 @@ def test_a_named_load_that_bronze_lacks_ends_up_empty(raw, silver):
 
 def test_empty_tiers_fail_clearly(bronze, silver):
     with pytest.raises(NoDataError, match="No raw data found"):
-        curate_load(bronze.read(), silver)
+        curate_stored_load(bronze, silver)
     with pytest.raises(NoDataError, match="No curated partitions found"):
         silver.read_as_stored()
     assert not Path(silver.root).exists()
@@ -72,6 +78,8 @@ def test_a_restart_skips_finished_partitions_and_redoes_half_written_ones(spark,
     partial.write.partitionBy("load_date").parquet(silver.root)
     files.touch(spark, f"{silver.root}/_started/load_date={day(21)}")
     assert values(silver.read_finished(), "load_date") == {day(20): 1}
+    with pytest.raises(LakeError, match="half-written"):
+        silver.read_as_stored()
 
     assert curate_missing_loads(raw, silver) == [day(21), day(22)]
     assert curate_missing_loads(raw, silver) == []
@@ -81,8 +89,9 @@ def test_a_restart_skips_finished_partitions_and_redoes_half_written_ones(spark,
 def test_the_latest_partition_is_found_among_stray_folders(raw, silver):
     curate_load(raw, silver)
     for stray in ("2024-3-9", "2025-01-01.tmp", "2025-13-45"):
-        Path(silver.root, f"load_date={stray}").mkdir()
-    assert values(silver.read_as_stored(), "load_date") == {day(22): 12}
+        write_file(Path(silver.root, f"load_date={stray}"), "silver_bars", [bar("A", 1)])
+    Path(partition(silver, 5)).mkdir()
+    assert values(silver.read_as_stored(), "load_date") == values(silver.read_finished(), "load_date") == {day(22): 12}
 
 
 @pytest.mark.parametrize(

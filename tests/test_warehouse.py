@@ -82,6 +82,15 @@ def test_an_external_database_gets_an_append_with_warehouse_columns(spark, tmp_p
     assert spark.read.parquet(str(tmp_path / "received")).columns == WAREHOUSE_COLUMNS
 
 
+@pytest.fixture(params=["after the catalog was told", "before the catalog was told"])
+def stopped_warehouse(request, spark, warehouse):
+    """The warehouse after the publish of its last load stopped."""
+    if request.param.startswith("before"):
+        spark.sql(f"ALTER TABLE {warehouse.name} DROP PARTITION (LOAD_DAY = '{day(12)}')")
+    return warehouse
+
+
+@pytest.mark.usefixtures("stopped_warehouse")
 def test_a_half_published_load_is_completed_once(spark, warehouse):
     loads = table(
         spark, "silver_bars", [bar("A", 4, 12), bar("A", 5, 12), bar(None, 1, 13), bar("B", 1, 14, load_ts=None)]
@@ -139,6 +148,7 @@ def test_compaction_in_place_keeps_the_old_table_until_the_new_one_is_whole(ware
     assert sum(pq.read_metadata(path).num_rows for path in data_files(warehouse.location).keys() - retired) == 3
 
 
+@pytest.mark.usefixtures("stopped_warehouse")
 def test_a_repeated_rollback_takes_no_second_load(spark, warehouse):
     assert [maintenance.roll_back(warehouse) for _ in range(2)] == [day(12), day(12)]
     assert values(warehouse.read(), "load_ts") == {stamp(10): 1, stamp(11): 1, None: 1}
