@@ -77,7 +77,7 @@ def miss_streaks(objects: DataFrame) -> DataFrame:
 def calendar_misfits(gold: DataFrame, calendar: DataFrame) -> DataFrame:
     """The symbols that have bars on days when the exchanges were closed.
 
-    ``dated_early`` says that all their bars would fit a day later, as when an eastern midnight is read in UTC.
+    ``dated_early`` says that each of these is the eve of an open day, as when an eastern midnight is read in UTC.
     Bars before the calendar's first day or from its last on cannot be judged, and are not counted.
     """
     bounds = calendar_bounds(calendar)
@@ -93,7 +93,7 @@ def calendar_misfits(gold: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("days"),
             F.count_if(F.isnull("open_today")).alias("closed_days"),
-            F.bool_and(F.isnotnull("open_tomorrow")).alias("dated_early"),
+            F.bool_and(F.isnotnull("open_today") | F.isnotnull("open_tomorrow")).alias("dated_early"),
         )
         .where(F.col("closed_days") > 0)
     )

@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError, NoDataError
 from eodlake.operators import requests
-from eodlake.plans import curate, end_to_end, handoff, ingest, maintenance, publish, validate
+from eodlake.plans import curate, end_to_end, handoff, ingest, maintenance, publish, scrape, validate
 from eodlake.queries import find_queries
 from eodlake.session import build_session
 from eodlake.sources.bronze import Bronze
@@ -17,6 +18,7 @@ from eodlake.sources.json_export import JsonExport
 from eodlake.sources.provider import CsvProvider, FetchPolicy
 from eodlake.sources.silver import Silver
 from eodlake.sources.warehouse import BarSink, JdbcWarehouse, Warehouse
+from eodlake.sources.web_pages import fetch_pages
 from eodlake.streaming.curation import curate_arrivals
 from eodlake.streaming.runner import StreamSettings
 
@@ -38,6 +40,21 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _scrape(spark: SparkSession, options: Options) -> str:
+    """Download one index page, and print its symbols as a list for --tickers."""
+    urls = spark.range(1).select(F.lit(options.page).alias("url"))
+    symbols = scrape.scrape_pages(fetch_pages(urls, datetime.now(UTC))).first().symbols
+    if symbols is None:
+        raise NoDataError(f"Failed to fetch a symbol list from {options.page}")
+    return symbols
+
+
+def _store_pages(spark: SparkSession, options: Options) -> str:
+    """Download many index pages, and append them to a table of stored copies."""
+    fetch_pages(spark.read.parquet(options.urls), datetime.now(UTC)).write.mode("append").parquet(options.out)
+    return f"Stored the pages in {options.out}"
+
+
 def _ingest(spark: SparkSession, options: Options) -> str:
     """Land bars from a feed table in bronze, and write the manifest."""
     feed = spark.read.parquet(options.feed)
@@ -51,6 +68,19 @@ def _fetch(spark: SparkSession, options: Options) -> str:
     return _landed(ingest.ingest_from_provider(bronze, provider, symbols, _run(options), policy))
 
 
+def _ingest_queue(spark: SparkSession, options: Options) -> str:
+    """Carry out a whole table of ingest requests at once."""
+    feed, queue = spark.read.parquet(options.feed), spark.read.parquet(options.requests)
+    default_text = requests.default_symbol_text(spark.read.parquet(options.default_symbols))
+    return f"Carried out {ingest.ingest_queue(_bronze(spark, options), feed, queue, default_text).count()} requests"
+
+
+def _ingest_new(spark: SparkSession, options: Options) -> str:
+    """Land only the daily bars that are newer than each symbol's last one in the warehouse table."""
+    feed, run = spark.read.parquet(options.feed), requests.IngestRun(start=date.min, end=date.max)
+    return _landed(ingest.ingest_new_bars(_bronze(spark, options), feed, _warehouse(spark, options).read(), run))
+
+
 def _resume(spark: SparkSession, options: Options) -> str:
     """Finish a stopped ingest: land only the symbols that its load lacks."""
     feed = spark.read.parquet(options.feed)
@@ -109,6 +139,13 @@ def _export(spark: SparkSession, options: Options) -> str:
     return f"Exported to {options.out}"
 
 
+def _load_payloads(spark: SparkSession, options: Options) -> str:
+    """Append JSON hand-offs to the warehouse table, and write a receipt for each."""
+    receipts = handoff.load_payloads(spark.read.parquet(options.payloads), _sink(spark, options))
+    receipts.write.mode("append").parquet(options.out)
+    return f"Wrote the receipts to {options.out}"
+
+
 def _compact(spark: SparkSession, options: Options) -> str:
     """Rewrite the warehouse table with only the latest version of each bar."""
     table = _filled_warehouse(spark, options)
@@ -197,6 +234,13 @@ _OPTIONS = {
         "--at": {"type": datetime.fromisoformat, "help": "the run's instant, with an offset; now by default"},
     },
     "feed": {"--feed": {"required": True, "help": "Parquet table of the provider's bars"}},
+    "page": {"--page": {"required": True, "help": "address of a page whose first table has a Symbol column"}},
+    "pages": {"--urls": {"required": True, "help": "Parquet table with a url column"}},
+    "queue": {
+        "--requests": {"required": True, "help": "Parquet table of ingest requests"},
+        "--default-symbols": {"required": True, "help": "Parquet table (pos, ticker) for requests that name none"},
+    },
+    "payloads": {"--payloads": {"required": True, "help": "Parquet table (payload_id, load_date, payload)"}},
     "provider": {
         "--url": {"required": True, "help": "CSV address with {ticker}, {start}, {end} and {interval}"},
         "--tasks": {"type": int, "help": "the most calls at once"},
@@ -231,8 +275,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("run", _run_all, "lake", "feed", "run", "table", "jdbc")
+    add("scrape", _scrape, "page")
+    add("store-pages", _store_pages, "pages", "out")
     add("ingest", _ingest, "lake", "feed", "run")
     add("fetch", _fetch, "lake", "provider", "run")
+    add("ingest-queue", _ingest_queue, "lake", "feed", "queue")
+    add("ingest-new", _ingest_new, "lake", "feed", "table")
     add("resume", _resume, "lake", "feed", "run")
     add("curate", _curate, "lake", "load")
     add("curate-missing", _curate_missing, "lake")
@@ -241,11 +289,15 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "lake", "load", "table", "jdbc")
     add("publish-pending", _publish_pending, "lake", "table")
     add("export", _export, "lake", "out")
+    add("load-payloads", _load_payloads, "payloads", "table", "jdbc", "out")
     add("compact", _compact, "table")
     add("rollback", _rollback, "table", "load")
     add("backfill", _backfill, "table", "feed", "calendar")
     add("retired", _retired, "table")
     query = add("query", _query, "out")
-    query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of %(choices)s")
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in sorted(find_queries().items())}
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:30} {purpose}" for name, purpose in purposes.items())
+    query.add_argument("name", choices=purposes, metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of the input tables")
     return parser

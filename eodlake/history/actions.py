@@ -1,11 +1,11 @@
-"""Dividends and splits, and the steps that splits leave in a history made of many loads."""
+"""Dividends and splits, and the steps that they leave in a history made of many loads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.dates import stamp_day, utc_day
 from eodlake.functions.numbers import is_positive
-from eodlake.operators.bars import current_bars
+from eodlake.operators.bars import by_date, current_bars
 from eodlake.operators.feed import daily_rows
 from eodlake.schemas import BAR_KEY
 
@@ -28,27 +28,45 @@ def reported_actions(bronze: DataFrame) -> DataFrame:
 
 def rebased_history(gold: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply to each bar the splits that took place after it and were not yet known when it was loaded."""
-    splits = (
-        daily_rows(feed)
-        .where(is_positive("stock_splits"))
-        .groupBy(*BAR_KEY)
-        .agg(F.max("stock_splits").alias("ratio"))
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "ratio"))).alias("splits"))
+    reports = daily_rows(feed).where(is_positive("stock_splits"))
+    splits = reports.groupBy(*BAR_KEY).agg(F.max("stock_splits").alias("ratio"))
+    return _with_pending_factor(gold, splits).select(
+        *BAR_KEY,
+        "factor",
+        F.try_divide("close", "factor").alias("adjusted_close"),
+        (F.col("volume") * F.col("factor")).alias("adjusted_volume"),
     )
 
-    def apply_split(factor: Column, split: Column) -> Column:
-        pending = (split["date"] > F.col("date")) & (split["date"].cast("string") >= F.col("load_day"))
-        return F.when(pending, factor * split["ratio"]).otherwise(factor)
 
+def readjusted_history(gold: DataFrame, feed: DataFrame) -> DataFrame:
+    """Like ``rebased_history`` for dividends too, which gives the provider's closes of today without a reload.
+
+    A dividend lowers all earlier prices by its share of the last close before it. One without such a close,
+    or as large as it, is ignored.
+    """
+    quote = F.when(is_positive("close"), F.struct(-F.unix_micros("instant"), "close"))
+    amounts = (F.max(F.when(is_positive(name), F.col(name))).alias(name) for name in ("dividends", "stock_splits"))
+    days = daily_rows(feed).groupBy(*BAR_KEY).agg(F.max(quote)["close"].alias("close"), *amounts)
+    before = F.last("close", ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, -1))
+    payout = F.when(F.col("dividends") < before, before / (before - F.col("dividends"))).otherwise(1.0)
+    events = days.withColumn("ratio", F.coalesce("stock_splits", F.lit(1.0)) * payout).where(F.col("ratio") != 1)
+    adjusted = F.try_divide("close", "factor").alias("adjusted_close")
+    return _with_pending_factor(gold, events).select(*BAR_KEY, "close", "factor", adjusted)
+
+
+def _with_pending_factor(gold: DataFrame, events: DataFrame) -> DataFrame:
+    """The current bars with their ``factor``: the product of the ``ratio`` of all events that they do not reflect.
+
+    There is at most one event per ticker and day.
+    """
+
+    def apply_event(factor: Column, event: Column) -> Column:
+        pending = (event["date"] > F.col("date")) & (event["date"].cast("string") >= F.col("load_day"))
+        return F.when(pending, factor * event["ratio"]).otherwise(factor)
+
+    in_order = F.sort_array(F.collect_list(F.struct("date", "ratio"))).alias("events")
     return (
         current_bars(gold.withColumn("load_day", stamp_day()), "volume", "load_day")
-        .join(splits, "ticker", "left")
-        .withColumn("factor", F.coalesce(F.aggregate("splits", F.lit(1.0), apply_split), F.lit(1.0)))
-        .select(
-            *BAR_KEY,
-            "factor",
-            F.try_divide("close", "factor").alias("adjusted_close"),
-            (F.col("volume") * F.col("factor")).alias("adjusted_volume"),
-        )
+        .join(events.groupBy("ticker").agg(in_order), "ticker", "left")
+        .withColumn("factor", F.coalesce(F.aggregate("events", F.lit(1.0), apply_event), F.lit(1.0)))
     )

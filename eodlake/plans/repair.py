@@ -17,7 +17,7 @@ def repair_requests(
 ) -> DataFrame:
     """Request the whole history of every symbol that has drifted, and the gaps of all others.
 
-    The gaps of a symbol that is only dated a day early are no lost bars, and are not requested. Symbols with
+    A symbol that is dated a day early seems to lack every Friday, so its gaps are not requested. Symbols with
     the same ``reason`` and range share requests, numbered by ``part``.
     """
     spans = gold.groupBy("ticker").agg(

@@ -37,6 +37,12 @@ def split_rebased_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.rebased_history(gold, feed)
 
 
+def dividend_rebased_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's closes on the provider's basis of today, across both dividends and splits."""
+    gold, feed = read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "price_feed")
+    return actions.readjusted_history(gold, feed)
+
+
 def stitched_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histories of a company's successive tickers as one series."""
     return renames.stitched_history(read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "listings"))

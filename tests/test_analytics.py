@@ -10,6 +10,8 @@ from eodlake.analytics.market import breadth
 from eodlake.analytics.peers import closest_peers, peer_clusters
 from eodlake.analytics.series import resampled, return_history
 from eodlake.analytics.twins import twin_pairs
+from eodlake.audits.reconciliation import feed_drift
+from eodlake.history.actions import readjusted_history
 from eodlake.history.membership import membership_spells
 from eodlake.history.revisions import revision_history
 from eodlake.queries import analytics, sql
@@ -45,6 +47,14 @@ def test_a_peer_that_is_constant_on_the_shared_days_has_no_correlation(spark):
     }
 
 
+def test_readjusted_closes_agree_with_the_provider_where_the_stored_ones_do_not(spark, sample_lake):
+    gold, feed = read_table(spark, sample_lake, "gold_prices"), read_table(spark, sample_lake, "price_feed")
+    readjusted = readjusted_history(gold, feed).selectExpr("ticker", "date", "adjusted_close AS close", "'' AS load_ts")
+    drifted_share = "sum(drifted) / sum(compared)"
+    assert feed_drift(gold, feed).selectExpr(drifted_share).first()[0] > 0.3
+    assert feed_drift(readjusted, feed).selectExpr(drifted_share).first()[0] < 0.05
+
+
 def test_absurd_values_fail_no_job(spark):
     closes = (1e308, 5e-324, 1e308)
     rows = [bar(ticker, 1 + n, close=close, volume=2**63 - 1) for ticker in "AB" for n, close in enumerate(closes)]

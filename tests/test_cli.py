@@ -1,12 +1,14 @@
 """The commands, run one after the other on one lake as a scheduler would."""
 
+import json
 import shlex
 
 import pytest
 
 from eodlake.cli import main
+from eodlake.schemas import RECORD
 from eodlake.sources.warehouse import Warehouse
-from tests.builders import bar, day, stamp, values, write_file
+from tests.builders import bar, day, instant, stamp, values, write_file
 
 
 @pytest.fixture
@@ -59,3 +61,36 @@ def test_a_job_that_refuses_its_data_exits_with_1(command, tmp_path, caplog):
 def test_a_named_query_writes_its_result(spark, command, odd_lake, tmp_path):
     command(f"query validate_every_load --data {odd_lake} --out {tmp_path}/verdicts")
     assert values(spark.read.parquet(f"{tmp_path}/verdicts"), "passed") == {True: 3, False: 3}
+
+
+def test_pages_are_downloaded_and_a_missing_one_stops_no_others(spark, command, tmp_path):
+    # A made-up index page.
+    page, missing = tmp_path / "index.html", tmp_path / "missing.html"
+    page.write_text("<table><tr><th>Symbol</th></tr><tr><td>AAA</td></tr><tr><td>BB.B</td></tr></table>")
+    assert command(f"scrape --page {page.as_uri()}") == "AAA,BB-B"
+    command(f"scrape --page {missing.as_uri()}", code=1)
+
+    write_file(tmp_path / "urls", "constituent_pages", [{"url": path.as_uri()} for path in (page, page, missing)])
+    command(f"store-pages --urls {tmp_path}/urls --out {tmp_path}/pages")
+    assert values(spark.read.parquet(f"{tmp_path}/pages"), "html") == {page.read_text(): 1, None: 1}
+
+
+def test_hand_offs_a_queue_and_an_incremental_ingest(spark, command, bronze, new_table, tmp_path):
+    # A made-up hand-off with the bar of 2 January.
+    record = dict.fromkeys(RECORD.names) | {"ticker": "AAA", "date": 1704153600000, "close": 1.0}
+    write_file(tmp_path / "payloads", "handoff_payloads", [{"payload_id": 1, "payload": json.dumps([record])}])
+    write_file(tmp_path / "feed", "price_feed", [bar("AAA", number) for number in (1, 2, 3)])
+    write_file(tmp_path / "defaults", "default_symbols", [{"pos": 1, "ticker": "AAA"}])
+    write_file(
+        tmp_path / "queue", "ingest_requests", [{"request_id": 1, "run_ts": instant(9), "end_date": "2024-02-01"}]
+    )
+    warehouse = new_table(Warehouse)
+    lake = f"--bucket {bronze.bucket} --feed {tmp_path}/feed"
+    table = f"--table {warehouse.name} --location {shlex.quote(warehouse.location)}"
+
+    command(f"load-payloads {table} --payloads {tmp_path}/payloads --out {tmp_path}/receipts")
+    assert values(spark.read.parquet(f"{tmp_path}/receipts"), "status") == {"loaded": 1}
+    command(f"ingest-new {lake} {table}")
+    assert bronze.read().count() == 1
+    command(f"ingest-queue {lake} --requests {tmp_path}/queue --default-symbols {tmp_path}/defaults")
+    assert bronze.read(day(9)).count() == 3
