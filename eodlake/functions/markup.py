@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from eodlake.functions.binding import let
 from eodlake.functions.text import strip_space
 
-# What follows a tag's name. A quoted attribute value may contain ">".
-_TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+# What follows a tag's name. A quoted attribute value may contain ">". In all these patterns, what is never
+# closed runs to the end of the text; failing instead would take quadratic time on a broken page.
+_TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
 _ANY_TAG = r"</?[A-Za-z]" + _TAG_END
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?</\1\s*>)"
+_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 _ENTITY = r"\A&((?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z0-9]+);?)"
 _NAMED_ENTITIES = json.dumps(html5)
 _REPLACEMENT_CHARACTER = 0xFFFD

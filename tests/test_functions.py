@@ -1,6 +1,7 @@
 """The column functions, on texts that are made up for the tests and partly broken on purpose."""
 
 import html
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -151,6 +152,16 @@ def test_first_table_columns(check):
     check(lambda page: first_table_columns(page, ["Symbol", "Sector"]), cases)
 
 
+def test_many_unclosed_tags_take_linear_time(check):
+    head = "<table><tr><th>Symbol</th></tr>"
+    cases = {
+        "<script " * 100_000 + head: None, head + "<tr><td>A" + "<a " * 100_000: [["A"]], "<table " * 100_000: None
+    }
+    started = time.monotonic()
+    check(lambda page: first_table_columns(page, ["Symbol"]), cases)
+    assert time.monotonic() - started < 60
+
+
 def test_json_is_read_strictly(check):
     valid = {'[{"a": 1}]': 1, " [ ]\n": 0, '[{"a": 1, "a": 2}, {"b": {"a": []}}]': 2}
     trailing = ['[{"a": 1}] x', '[{"a": 1}]]', '[{"a": 1}]]}', "[],[]", "[][]"]
