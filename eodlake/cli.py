@@ -159,10 +159,10 @@ def _rollback(spark: SparkSession, options: Options) -> str:
 
 
 def _backfill(spark: SparkSession, options: Options) -> str:
-    """Fill the warehouse table's missing trading days from a feed table."""
+    """Fill the warehouse table's missing trading days from a feed table, and write out those that stay open."""
     calendar, feed = spark.read.parquet(options.calendar), spark.read.parquet(options.feed)
-    done = maintenance.backfill(_filled_warehouse(spark, options), calendar, feed, requests.IngestRun())
-    return f"Filled {done.appended.count()} gaps, {done.still_open.count()} stay open"
+    bars = maintenance.backfill(_filled_warehouse(spark, options), calendar, feed, requests.IngestRun(), options.out)
+    return f"Filled {bars.count()} gaps"
 
 
 def _retired(spark: SparkSession, options: Options) -> str:
@@ -292,7 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-payloads", _load_payloads, "payloads", "table", "jdbc", "out")
     add("compact", _compact, "table")
     add("rollback", _rollback, "table", "load")
-    add("backfill", _backfill, "table", "feed", "calendar")
+    add("backfill", _backfill, "table", "feed", "calendar", "out")
     add("retired", _retired, "table")
     query = add("query", _query, "out")
     purposes = {name: function.__doc__.splitlines()[0] for name, function in sorted(find_queries().items())}

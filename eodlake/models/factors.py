@@ -13,14 +13,14 @@ from eodlake.workspace import materialize
 
 # Carrying spare directions makes the wanted ones converge in a few passes.
 _SPARE_DIRECTIONS = 45
-_MAX_PASSES = 50
+_MAX_PASSES = 25
 _SEED = 2016
 
 
 def risk_factors(gold: DataFrame, factors: int = 3, tolerance: float = 1e-4) -> DataFrame:
     """The leading principal directions of the symbols' unit return vectors, as a ``weight`` per factor and date.
 
-    This is subspace iteration (Halko, Martinsson and Tropp, 2011). The symbols stay on the executors. What
+    This is block Krylov iteration (Musco and Musco, 2015). The symbols stay on the executors. What
     passes to and from them has a row per day and a fixed width, whatever the size of the market.
     """
     series = materialize(return_series(gold))
@@ -41,14 +41,17 @@ def risk_factors(gold: DataFrame, factors: int = 3, tolerance: float = 1e-4) ->
 def _leading_directions(
     series: DataFrame, days: np.ndarray, count: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    image = np.random.default_rng(_SEED).standard_normal((len(days), count + _SPARE_DIRECTIONS))
+    """Each pass adds the image of the last block to the basis, until the best directions in it stop improving."""
+    newest = np.random.default_rng(_SEED).standard_normal((len(days), count + _SPARE_DIRECTIONS))
+    basis = image = np.empty((len(days), 0))
     before = np.full(count, -np.inf)
     for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image = _gram_times(series, days, basis)
+        block = np.linalg.qr(np.hstack([basis, newest])).Q[:, basis.shape[1] :]
+        newest = _gram_times(series, days, block)
+        basis, image = np.hstack([basis, block]), np.hstack([image, newest])
         values, vectors = np.linalg.eigh(basis.T @ image)
         strengths = values[::-1][:count].clip(min=0)
-        if (strengths - before).max() <= tolerance * strengths[0]:
+        if basis.shape[1] == len(days) or (strengths - before).max() <= tolerance * strengths[0]:
             break
         before = strengths
     return basis @ vectors[:, ::-1][:, :count], strengths

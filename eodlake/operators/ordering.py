@@ -16,13 +16,12 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
-def in_key_order(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort by ``keys`` across and within partitions.
 
     Unlike ``orderBy``, this can split the rows of one key, by the partition that they came from.
     """
-    width = [] if tasks is None else [tasks]
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*width, *keys, "_source")
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source")
     return ranged.drop("_source").sortWithinPartitions(*keys)
 
 

@@ -1,7 +1,6 @@
 """Upkeep of the warehouse and of bronze: compaction, rollback, backfill and retention."""
 
 import logging
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,21 +17,13 @@ from eodlake.operators.trading_calendar import missing_days
 from eodlake.plans.publish import append_confirmed
 from eodlake.schemas import BAR_KEY, GOLD, VERSION_ORDER
 from eodlake.sources.bronze import Bronze
-from eodlake.sources.folders import no_rows
+from eodlake.sources.folders import no_rows, set_aside
 from eodlake.sources.warehouse import Warehouse
 from eodlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Backfill:
-    """The bars that a backfill ``appended``, and the (ticker, date) of the gaps that are ``still_open``."""
-
-    appended: DataFrame
-    still_open: DataFrame
-
-
 def compact(gold: DataFrame, table: Warehouse) -> DataFrame:
     """Make ``table`` hold only the latest version of each bar of ``gold``; return these with their ``versions``.
 
@@ -60,10 +51,11 @@ def roll_back(table: Warehouse, load_day: date | None = None) -> date | None:
     return load_day
 
 
-def backfill(table: Warehouse, calendar: DataFrame, feed: DataFrame, run: IngestRun) -> Backfill:
-    """Append the feed's bar for each trading day that a symbol's history lacks.
+def backfill(table: Warehouse, calendar: DataFrame, feed: DataFrame, run: IngestRun, report: str) -> DataFrame:
+    """Append the feed's bar for each trading day that a symbol's history lacks, and return these bars.
 
-    The gaps are found from the table itself, so a restart appends only what is still missing.
+    The gaps are found from the table itself, so a restart appends only what is still missing. Those for which
+    the feed has no bar are written to the new folder ``report``.
     """
     table.recover_appends()
     gaps = materialize(missing_days(table.read(), calendar).withColumnRenamed("day", "date"))
@@ -73,11 +65,9 @@ def backfill(table: Warehouse, calendar: DataFrame, feed: DataFrame, run: Ingest
     best = greatest_rows(offers.select(*GOLD.names, "earliness"), BAR_KEY, ["earliness", *VERSION_ORDER])
     fills = materialize(best.drop("earliness"))
 
-    filled = fills.count()
-    append_confirmed(table, fills, filled)
-    if unfilled := gaps.count() - filled:
-        log.warning("%d gaps in %s stay open, as the feed has no bar for them", unfilled, table.name)
-    return Backfill(fills, gaps.join(fills, list(BAR_KEY), "left_anti"))
+    append_confirmed(table, fills, fills.count())
+    set_aside(gaps.join(fills, list(BAR_KEY), "left_anti"), report, "gaps that stay open")
+    return fills
 
 
 def retention_verdicts(bronze: DataFrame) -> DataFrame:

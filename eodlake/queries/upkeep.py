@@ -9,6 +9,7 @@ from eodlake.plans.repair import repair_requests
 from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_table
 from eodlake.sources.tables import read_table
 from eodlake.sources.warehouse import Warehouse
+from eodlake.workspace import new_folder
 
 
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def rollback_published_load(spark: SparkSession, data_dir: str, load_day: date |
 def backfill_gold_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the warehouse's missing trading days from the feed, and return the appended bars."""
     calendar, feed = read_table(spark, data_dir, "trading_days"), read_table(spark, data_dir, "price_feed")
-    return backfill(copy_of_gold(spark, data_dir), calendar, feed, MORNING_RUN).appended
+    return backfill(copy_of_gold(spark, data_dir), calendar, feed, MORNING_RUN, new_folder(spark, "open-gaps"))
 
 
 def plan_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:

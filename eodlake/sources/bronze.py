@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from eodlake.operators.curation import latest_load_date
-from eodlake.operators.ordering import full_width, in_key_order
+from eodlake.operators.joins import lookup
+from eodlake.operators.ordering import full_width
 from eodlake.schemas import BRONZE, MANIFEST, schema_of
 from eodlake.sources import files
 from eodlake.sources.folders import arrivals, batched_listing, no_rows, partition_writer
 
+# Twice a century of daily bars.
+SINGLE_FILE_ROWS = 50_000
+
 _FOLDERS = ("ticker", "load_date")
 
 # Files that were landed straight from the provider have this name for stock_splits.
@@ -40,12 +44,8 @@ class Bronze:
         return f"{self.root}/_manifests"
 
     def write(self, bars: DataFrame) -> None:
-        """Store ``bars``, replacing each (ticker, load_date) among them as a whole and no other.
-
-        Sorted slices give most folders a single file, and share an outsized symbol among several tasks.
-        Slices with equal rows differ in their number of files, so there are more of them than cores.
-        """
-        rows = in_key_order(bars.select(*BRONZE.names), *_FOLDERS, "date", tasks=2 * full_width(self.spark))
+        """Store ``bars``, replacing each (ticker, load_date) among them as a whole and no other."""
+        rows = _by_folder(bars.select(*BRONZE.names))
         if files.exists(self.spark, self.root):
             partition_writer(rows, *_FOLDERS).parquet(self.root)
         else:
@@ -98,6 +98,14 @@ class Bronze:
             return no_rows(self.spark, schema)
 
 
+def _by_folder(bars: DataFrame) -> DataFrame:
+    """Bring each folder's rows to one task, so that it gets one file, but salt an outsized folder over many."""
+    sizes = bars.groupBy(*_FOLDERS).agg(F.ceil(F.count("*") / SINGLE_FILE_ROWS).alias("pieces"))
+    placed = lookup(bars, sizes.where(F.col("pieces") > 1), _FOLDERS, spread="date", how="left")
+    salted = placed.withColumn("piece", F.pmod(F.xxhash64("date", F.spark_partition_id()), "pieces"))
+    return salted.repartition(full_width(bars.sparkSession), *_FOLDERS, "piece").select(*bars.columns)
+
+
 def _restored(stored: DataFrame) -> DataFrame:
     """A folder name cannot tell the empty ticker from null, and bronze has no null tickers."""
     values = {"ticker": F.coalesce("ticker", F.lit("")), "stock_splits": F.coalesce("stock_splits", _PROVIDER_SPLITS)}

@@ -31,9 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
         differing = np.flatnonzero(~_same_values(actual[name], expected[name]))[:3]
-        assert not len(
-            differing
-        ), f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+        found, wanted = actual.take(differing).to_pylist(), expected.take(differing).to_pylist()
+        assert not found, f"{name} differs: {found} != {wanted}"
 
 
 def _same_values(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:

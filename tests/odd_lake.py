@@ -79,6 +79,7 @@ class _RowMaker(random.Random):
         return [row] * self.one_of(1, 1, 1, 2, 3)
 
     def price_feed(self):
+        """Sound bars at the edges of the default range, and dirty ones after it."""
         edges = [date(2010, 10, 7), date(2010, 10, 8), date(2015, 10, 8), date(2015, 10, 9)]
         for ticker in TICKERS[:-2] + ["HOT", "UNLISTED"]:
             for day in edges:
@@ -130,6 +131,7 @@ class _RowMaker(random.Random):
         return [(number, "raw/eod/_manifests/2015-12-11.json", body) for number, body in enumerate(bodies)]
 
     def silver_bars(self):
+        """Two loads with every defect, one with only copies, and three that pass the checks."""
         days = _days(date(2015, 11, 10), date(2015, 11, 15))
         for load_date in (date(2015, 11, 10), date(2015, 11, 18)):
             for _ in range(150):
@@ -144,6 +146,7 @@ class _RowMaker(random.Random):
                     yield day, ticker, *prices, self.one_of(math.inf, -1.0, 2.0, 1e-11), volume, load_ts, load_date
 
     def gold_prices(self):
+        """Later symbols follow the market less closely. The first three and the last five are published cleanly."""
         days = [day for day in _days(date(2014, 9, 1), date(2015, 11, 13)) if day.weekday() < 5 or self.random() < 0.05]
         market = {day: self.gauss(0, 0.01) for day in days}
         for number, ticker in enumerate([*TICKERS, "É", "Ａ", "\U0001f600", "FROZEN", "LATE"]):
@@ -225,9 +228,8 @@ class _RowMaker(random.Random):
             for tier in ("curated/eod", "raw/eod/ticker=A", "Curated/eod"):
                 for folder in self.sample(folders, 3):
                     for rest in ("", "/", "/_SUCCESS", "/a.parquet", "/load_date=2001-01-01/b.parquet", "/c.PARQUET"):
-                        size, modified = self.one_of(None, 0, 2**20 - 1, 2**20), self.one_of(
-                            None, self.instant(date(2015, 12, 1))
-                        )
+                        size = self.one_of(None, 0, 2**20 - 1, 2**20)
+                        modified = self.one_of(None, self.instant(date(2015, 12, 1)))
                         yield f"{bucket}/{tier}/load_date={folder}{rest}", size, modified, self.choice(columns)
         yield "bare/curated/eod/", None, None, None
 

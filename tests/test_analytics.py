@@ -108,7 +108,8 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, lake):
         assert np.abs(positions - row.pct / 100 * len(returns)).min() <= 0.001 * len(returns) + 1
 
 
-def assert_finds_twins(found, tickers, vectors):
+def checked_twin_count(found, tickers, vectors):
+    """Check ``found`` against all pairs, and return how many true pairs there are."""
     cosines = vectors @ vectors.T
     true = {(tickers[a], tickers[b]): cosines[a, b] for a, b in np.argwhere(cosines >= 0.95) if tickers[a] < tickers[b]}
     rows = found.collect()
@@ -119,7 +120,7 @@ def assert_finds_twins(found, tickers, vectors):
 
 def test_twins_are_true_and_nearly_all_found(spark, lake):
     vectors = unit_return_vectors(lake)
-    assert_finds_twins(analytics.approx_twin_series(spark, lake), list(vectors.index), vectors.to_numpy())
+    checked_twin_count(analytics.approx_twin_series(spark, lake), list(vectors.index), vectors.to_numpy())
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -133,8 +134,7 @@ def test_twins_at_the_threshold_and_in_a_crowd_of_copies(spark):
     found = twin_pairs(market_of(spark, dict(zip(tickers, returns, strict=True))), block=40).cache()
     vectors = returns / np.linalg.norm(returns, axis=1, keepdims=True)
 
-    assert assert_finds_twins(found, tickers, vectors) > 11_000
+    assert checked_twin_count(found, tickers, vectors) > 11_000
     apart = tickers[:300]
-    assert assert_finds_twins(
-        found.where(found.ticker_a.isin(apart) & found.ticker_b.isin(apart)), apart, vectors[:300]
-    ) > 80
+    found_apart = found.where(found.ticker_a.isin(apart) & found.ticker_b.isin(apart))
+    assert checked_twin_count(found_apart, apart, vectors[:300]) > 80

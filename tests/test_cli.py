@@ -41,7 +41,7 @@ def test_the_life_of_a_lake(command, new_table, tmp_path):
     assert command(f"rollback {table}") == "Rolled back the load of 2024-01-21"
     assert command(f"publish-pending {lake} {table}") == "Published 4 rows, rejected 0 loads"
     assert command(f"publish {lake} {table} --load-date {day(20)}") == "Published 2 rows"
-    assert command(f"backfill {table} {feed} --calendar {tmp_path}/calendar") == "Filled 2 gaps, 0 stay open"
+    assert command(f"backfill {table} {feed} --calendar {tmp_path}/calendar --out {tmp_path}/open") == "Filled 2 gaps"
     assert command(f"compact {table}") == "Kept 6 bars"
     assert values(warehouse.read(), "ticker") == {"AAA": 3, "BBB": 3}
     command(f"curate-stream {lake} --curated-prefix live --checkpoint {tmp_path}/progress")

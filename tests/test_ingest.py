@@ -10,7 +10,6 @@ from urllib.error import HTTPError
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError
 from eodlake.operators import requests
@@ -117,6 +116,16 @@ def test_a_queue_stores_only_the_last_manifest_of_a_day(spark, bronze, feed):
     assert [(found["load_ts"], found["uploaded"]) for found in stored_manifests(bronze)] == [(stamp(20, 9), [])]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_only_an_outsized_symbol_is_written_by_several_tasks(spark, bronze, monkeypatch):
+    monkeypatch.setattr("eodlake.sources.bronze.SINGLE_FILE_ROWS", 50)
+    rows = [bar(ticker, number) for number in range(50) for ticker in ["AAA", "BBB", *["HOT"] * 20]]
+    bronze.write(table(spark, "bronze_bars", rows))
+    files = Counter(Path(path).parts[-3] for path in data_files(bronze.root))
+    assert files["ticker=AAA"] == files["ticker=BBB"] == 1 and files["ticker=HOT"] > 3
+    assert values(bronze.read(), "ticker") == {"AAA": 50, "BBB": 50, "HOT": 1000}
+
+
 def test_bronze_reads_files_in_the_provider_spelling(bronze):
     landed = arrow_table("bronze_bars", [bar("0050", 2, dividends=0.5, stock_splits=2.0)]).drop_columns("load_date")
     folder = Path(bronze.root, "ticker=0050", "load_date=2024-01-20")
@@ -128,12 +137,9 @@ def test_bronze_reads_files_in_the_provider_spelling(bronze):
 
 @pytest.mark.parametrize("ordered", [True, False])
 def test_a_long_manifest_is_paged_and_complete(spark, ordered):
-    coverage = spark.range(1, 101).select(
-        F.col("id").alias("pos"), F.hex("id").alias("ticker"), (F.col("id") % 2).alias("bars")
-    )
-    pages = paged_manifest(
-        coverage if ordered else coverage.drop("pos"), 100, RUN, page_symbols=30
-    ).orderBy("page").collect()
+    coverage = spark.range(1, 101).selectExpr("id AS pos", "hex(id) AS ticker", "id % 2 AS bars")
+    manifest = paged_manifest(coverage if ordered else coverage.drop("pos"), 100, RUN, page_symbols=30)
+    pages = manifest.orderBy("page").collect()
     arrange = list if ordered else sorted
     assert len(pages) == 4
     assert arrange(ticker for page in pages for ticker in page.tickers) == arrange(f"{n:X}" for n in range(1, 101))

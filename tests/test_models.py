@@ -115,6 +115,13 @@ def test_factors_explain_as_much_as_a_full_decomposition(spark, lake):
         assert (explained.cumsum() >= 0.999 * best.cumsum()).all()
 
 
+def test_factors_converge_even_where_none_stands_out(spark):
+    returns = np.random.default_rng(2).normal(0, 0.01, (300, 400))
+    found = values(risk_factors(market_of(spark, {f"S{n}": own for n, own in enumerate(returns)})), "explained")
+    best = np.linalg.svd(returns / np.linalg.norm(returns, axis=1, keepdims=True), compute_uv=False)[:3] ** 2 / 300
+    assert sorted(found, reverse=True) == pytest.approx(best, rel=1e-3)
+
+
 def test_garch_recovers_known_parameters_and_forecasts_held_out_days(spark):
     draw, variance, moves = np.random.default_rng(3), np.full(40, 1e-4), []
     for _ in range(1500):

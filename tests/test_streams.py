@@ -45,9 +45,8 @@ def deliver(spark, odd_lake, tmp_path, settings):
         for part in range(DELIVERIES):
             for name, rows in tables.items():
                 write_file(tmp_path / name, name, rows[part::DELIVERIES])
-            start(
-                *(arrivals(spark, str(tmp_path / name), schema) for name, schema in schemas.items())
-            ).awaitTermination()
+            streams = [arrivals(spark, str(tmp_path / name), schema) for name, schema in schemas.items()]
+            start(*streams).awaitTermination()
             if part == 1:
                 for name in ("1", ".1.crc"):
                     Path(settings.checkpoint, "commits", name).unlink()

@@ -75,9 +75,8 @@ def test_an_external_database_gets_an_append_with_warehouse_columns(spark, tmp_p
         writer.parquet(str(tmp_path / "received"))
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", to_folder)
-    assert publish.publish_load(
-        table(spark, "silver_bars", [bar("C", 1)]), JdbcWarehouse("jdbc:none", "a.b.prices")
-    ) == 1
+    database = JdbcWarehouse("jdbc:none", "a.b.prices")
+    assert publish.publish_load(table(spark, "silver_bars", [bar("C", 1)]), database) == 1
     assert calls == [("jdbc:none", "a.b.prices", "append")]
     assert spark.read.parquet(str(tmp_path / "received")).columns == WAREHOUSE_COLUMNS
 
@@ -166,16 +165,16 @@ def test_a_table_is_taken_up_from_its_location_with_all_changes(spark, warehouse
     assert values(found.read(), *GOLD.names) == values(warehouse.read(), *GOLD.names)
 
 
-def test_backfill_reports_open_gaps_and_appends_nothing_twice(spark, warehouse, caplog):
+@pytest.mark.usefixtures("stopped_warehouse")
+def test_backfill_reports_open_gaps_and_appends_nothing_twice(spark, warehouse, tmp_path, caplog):
     calendar = table(spark, "trading_days", [{"date": day(number)} for number in range(9)])
-    feed = table(
-        spark, "price_feed", [bar("A", 2), bar("A", 2, date=instant(2, 15), close=99.0), bar("A", 3, close=None)]
-    )
-    first, second = (maintenance.backfill(warehouse, calendar, feed, IngestRun(instant(30))) for _ in range(2))
-    assert values(first.appended, "date", "close") == {(day(2), 11.0): 1}
-    assert values(first.still_open, "ticker", "date") == {("A", day(3)): 1}
+    served = [bar("A", 2), bar("A", 2, date=instant(2, 15), close=99.0), bar("A", 3, close=None)]
+    feed, run = table(spark, "price_feed", served), IngestRun(instant(30))
+    first, second = (maintenance.backfill(warehouse, calendar, feed, run, f"{tmp_path}/open-{n}") for n in (1, 2))
+    assert values(first, "date", "close") == {(day(2), 11.0): 1}
+    assert values(spark.read.parquet(f"{tmp_path}/open-1"), "ticker", "date") == {("A", day(3)): 1}
     assert "1 gaps" in caplog.text
-    assert (second.appended.count(), warehouse.read().count()) == (0, 6)
+    assert (second.count(), warehouse.read().count()) == (0, 6)
 
 
 def test_retention_keeps_every_day_and_expires_nothing_the_second_time(spark, bronze):
