@@ -1,24 +1,26 @@
-"""Chains and connected components, in a number of passes that is logarithmic in their size."""
+"""Chains and connected components, in a number of passes that is logarithmic in their size.
+
+Each pass is stored as a table. A checkpoint would inherit the size estimate of its join, which every pass squares.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eodlake.sources.folders import stored
-from eodlake.workspace import new_folder
+from eodlake.operators.joins import lookup
+from eodlake.workspace import as_table
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``links`` (node, target), at most one per node, to the first name that has no link.
 
     Returns (node, target, hops) for every node, with null target and hops if its chain never ends.
-    Every pass doubles the distance that a node sees ahead. Both sides of its join are read from storage,
-    which lets adaptive execution split a target that many chains share.
+    Every pass doubles the distance that a node sees ahead. A target that many chains share is salted.
     """
     chains = links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
     still_open = None
     while True:
         progress = Observation()
-        chains = _as_table(_jump(chains).observe(progress, F.count_if(~F.col("ended")).alias("open")))
+        chains = as_table(_jump(chains).observe(progress, F.count_if(~F.col("ended")).alias("open")), "graph")
         # Were any open chain finite, its node nearest to the end would have got there in this pass.
         if progress.get["open"] in (0, still_open):
             break
@@ -31,15 +33,11 @@ def _jump(chains: DataFrame) -> DataFrame:
     # An ended chain looks up its own node, so that the chains with a common end do not pile up on one key.
     via = F.when(F.col("ended"), F.col("node")).otherwise(F.col("target"))
     moves = ~F.col("ended") & F.col("next").isNotNull()
-    return (
-        chains.withColumn("via", via)
-        .join(ahead, "via", "left")
-        .select(
-            "node",
-            F.when(moves, F.col("next.target")).otherwise(F.col("target")).alias("target"),
-            (F.col("hops") + F.when(moves, F.col("next.hops")).otherwise(0)).alias("hops"),
-            (~moves | F.col("next.ended")).alias("ended"),
-        )
+    return lookup(chains.withColumn("via", via), ahead, ["via"], spread="node", how="left").select(
+        "node",
+        F.when(moves, F.col("next.target")).otherwise(F.col("target")).alias("target"),
+        (F.col("hops") + F.when(moves, F.col("next.hops")).otherwise(0)).alias("hops"),
+        (~moves | F.col("next.ended")).alias("ended"),
     )
 
 
@@ -49,14 +47,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves are left out. In each pass every node merges into its least lesser
     neighbour, and only the edges between different merged groups go on to the next pass.
     """
-    edges = _as_table(_downward(edges))
-    roots = edges.toDF("node", "root").limit(0)
+    edges = as_table(_downward(edges), "graph")
+    roots = None
     while not edges.isEmpty():
-        hooks = edges.groupBy("node").agg(F.min("other").alias("target"))
+        hooks = as_table(edges.groupBy("node").agg(F.min("other").alias("target")), "graph")
         merged = follow_chains(hooks).select("node", F.col("target").alias("root"))
-        roots = _renamed(roots, "root", merged).unionByName(merged)
-        edges = _as_table(_downward(_renamed(_renamed(edges, "node", merged), "other", merged)))
-    return roots
+        roots = merged if roots is None else as_table(_renamed(roots, "root", merged).unionByName(merged), "graph")
+        edges = as_table(_downward(_renamed(_renamed(edges, "node", merged), "other", merged)), "graph")
+    return edges.toDF("node", "root") if roots is None else roots
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -64,11 +62,7 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    joined = rows.join(merged.toDF(column, "_root"), column, "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
-
-
-def _as_table(rows: DataFrame) -> DataFrame:
-    """A checkpoint would inherit the size estimate of its join, which every pass squares. A table has its true size."""
-    return stored(rows, new_folder(rows.sparkSession, "graph"))
+def _renamed(pairs: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    (partner,) = (name for name in pairs.columns if name != column)
+    joined = lookup(pairs, merged.toDF(column, "_root"), [column], spread=partner, how="left")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*pairs.columns)

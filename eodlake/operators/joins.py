@@ -1,24 +1,36 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
-
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, spread: str, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread: str,
+    how: str = "inner",
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
     """Join many ``facts`` per key to the few ``dimension`` rows of that key (inner or any left join).
 
-    The facts of a key are salted by their ``spread`` column. The salt also gives both sides a shuffle of
-    their own, without which adaptive execution could not split a partition that is still too large.
-    There is no broadcast hint: Spark broadcasts the dimension only if it finds it small.
+    A dimension within the session's broadcast threshold, or within ``broadcast_bytes``, is broadcast.
+    Otherwise one pass over the facts' keys finds those that would overfill a shuffle partition. Only
+    these are salted, by the ``spread`` column, each into as many parts as its share of the rows asks for.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if _fits_broadcast(dimension, broadcast_bytes):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
+    hot = _salts_of_hot_keys(facts, key)
+    if not hot:
+        return facts.join(dimension, list(keys), how)
+    salts = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), key), F.lit(1))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -30,3 +42,18 @@ def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     identity = F.struct(*keys).alias("_identity")
     unmatched = rows.select("*", identity).join(known.select(identity).distinct(), "_identity", "left_anti")
     return unmatched.drop("_identity")
+
+
+def _fits_broadcast(rows: DataFrame, allowance: int) -> bool:
+    """Spark's estimate starts from the sizes of the files read. A negative threshold forbids broadcasts."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return threshold >= 0 and estimate <= max(threshold, allowance)
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The values of ``key`` that fill more than one partition, and so are fewer than there are partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    commonest = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(max(4 * partitions, 1000)))
+    total, counts = rows.agg(F.count("*"), commonest).first()
+    return {value: math.ceil(2 * count * partitions / total) for value, count in counts if count * partitions > total}

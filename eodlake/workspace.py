@@ -41,6 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: smaller, readable by the column, and with a size that the planner knows."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _temporary_folder() -> str:
     made = tempfile.mkdtemp(prefix="eodlake-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)
