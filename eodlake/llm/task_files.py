@@ -1,0 +1,47 @@
+"""Binary files that tasks write and read themselves, in storage that all of them share."""
+
+import io
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from eodlake.errors import LakeError
+from eodlake.sources import files
+
+_READ_AHEAD_BYTES = 1 << 20
+
+
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """The full address of ``folder``, which must be new or empty, as nothing is ever overwritten."""
+    if files.child_names(spark, folder):
+        raise LakeError(f"{folder} is not empty")
+    return files.qualified(spark, folder)
+
+
+@contextmanager
+def whole_file(address: str) -> Iterator[BinaryIO]:
+    """Write under a hidden name, and take the real one when done. A task that is lost leaves nothing visible."""
+    system, path = _resolve(address)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None, buffer_size=_READ_AHEAD_BYTES) as stream:
+        yield stream
+    system.move(draft, path)
+
+
+def open_file(address: str) -> BinaryIO:
+    """A buffered stream that can seek."""
+    system, path = _resolve(address)
+    return io.BufferedReader(system.open_input_file(path), _READ_AHEAD_BYTES)
+
+
+def _resolve(address: str) -> tuple[FileSystem, str]:
+    """Hadoop leaves addresses unescaped, and has its own schemes for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
