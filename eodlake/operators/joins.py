@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A table of up to this size is worth broadcasting where the other way is to shuffle far more than it selects.
+SIDE_TABLE_BYTES = 16 << 20
+
 
 def lookup(
     facts: DataFrame,
@@ -44,6 +47,17 @@ def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     return unmatched.drop("_identity")
 
 
+def among(stored: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys are among those of ``few``, where null equals null.
+
+    As long as ``few`` is small, no stored row is shuffled.
+    """
+    identity = F.struct(*keys).alias("_identity")
+    rows, wanted = stored.select("*", identity), few.select(identity).distinct()
+    wanted = F.broadcast(wanted) if _fits_broadcast(wanted, SIDE_TABLE_BYTES) else wanted
+    return rows.join(wanted, "_identity", "left_semi").drop("_identity")
+
+
 def _fits_broadcast(rows: DataFrame, allowance: int) -> bool:
     """Spark's estimate starts from the sizes of the files read. A negative threshold forbids broadcasts."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
