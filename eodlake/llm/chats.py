@@ -117,7 +117,6 @@ def _rendered(messages: Column, template: ChatTemplate) -> tuple[Column, Column]
         return F.struct(end.alias("length"), spans.alias("spans"))
 
     nothing_yet = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
-    return (
-        F.array_join(F.transform(messages, lambda message: F.concat(opening(message), body(message))), "").alias("text"),
-        F.aggregate(messages, nothing_yet, advance, lambda state: state.spans).alias("trained_spans"),
-    )
+    text = F.array_join(F.transform(messages, lambda message: F.concat(opening(message), body(message))), "")
+    trained_spans = F.aggregate(messages, nothing_yet, advance, lambda state: state.spans)
+    return text.alias("text"), trained_spans.alias("trained_spans")

@@ -4,10 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm.texts import or_empty
-from eodlake.operators.joins import lookup
-
-# A stored table of up to this size is broadcast where the other way would be to shuffle the texts.
-SIDE_TABLE_BYTES = 16 << 20
+from eodlake.operators.joins import SIDE_TABLE_BYTES, lookup
 
 
 def in_fold(folds: int, remainder: int) -> Column:

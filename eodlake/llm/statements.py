@@ -1,4 +1,4 @@
-"""What three of the queries return, stated by brute force in DuckDB SQL over the same tables. The tests compare them."""
+"""What three of the queries return, stated by brute force in DuckDB SQL. The tests compare the two."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eodlake.llm.rans import CorruptDataError, RansCoder, quantized
-from eodlake.llm.task_files import claim_folder, open_file, whole_file
 from eodlake.llm.texts import bounds_of, bytes_and_bounds, id_and_text, small_batches
 from eodlake.llm.tokens import TextEncoder
 from eodlake.operators.ordering import full_width, in_key_order
 from eodlake.sources import files
+from eodlake.sources.task_files import claim_folder, open_file, resolve, whole_file
 from eodlake.workspace import as_table
 
 BLOCK_TOKENS = 1 << 20
@@ -51,7 +51,7 @@ def write_token_store(docs: DataFrame, encoder: TextEncoder, folder: str, *, blo
     narrow = np.min_scalar_type(encoder.vocabulary_size - 1)
     encoded = as_table(_encoded(docs, encoder, narrow), "token-ids")
     table = quantized(_id_counts(encoded, encoder.vocabulary_size, narrow))
-    with whole_file(f"{folder}/frequencies.bin") as stream:
+    with whole_file(*resolve(f"{folder}/frequencies.bin")) as stream:
         stream.write(table.tobytes())
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +60,7 @@ def write_token_store(docs: DataFrame, encoder: TextEncoder, folder: str, *, blo
         if (first := next(blocks, None)) is None:
             return
         checkpoints, offset, tokens_before = [], 0, 0
-        with whole_file(_shard_file(folder, shard)) as stream:
+        with whole_file(*resolve(_shard_file(folder, shard))) as stream:
             for documents in chain([first], blocks):
                 data, bounds = bytes_and_bounds(documents["ids"])
                 ids, id_range = data.view(narrow), pc.min_max(documents["doc_id"]).as_py()
@@ -84,11 +84,11 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
     folder = files.qualified(spark, folder)
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open_file(f"{folder}/frequencies.bin") as stream:
+        with open_file(*resolve(f"{folder}/frequencies.bin")) as stream:
             table = np.frombuffer(stream.read(), "<u4")
         coder, table_crc = RansCoder(table), zlib.crc32(table)
         for checkpoint in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(_shard_file(folder, checkpoint["shard"])) as stream:
+            with open_file(*resolve(_shard_file(folder, checkpoint["shard"]))) as stream:
                 stream.seek(checkpoint["offset"])
                 block = stream.read(checkpoint["n_bytes"])
             yield _documents(coder, table_crc, block, checkpoint["first_token"])

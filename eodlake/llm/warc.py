@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eodlake.llm.rows import hash_sample, side_lookup
-from eodlake.llm.task_files import claim_folder, open_file, whole_file
 from eodlake.llm.texts import SLICE_BYTES, or_empty
 from eodlake.llm.warc_format import Frame, WarcError, dictionary_frame, digest, frames, parse_record, record_bytes
 from eodlake.operators.joins import lookup
 from eodlake.sources import files
+from eodlake.sources.task_files import claim_folder, open_file, resolve, whole_file
 from eodlake.workspace import as_table
 
 DICTIONARY_BYTES = 64 << 10
@@ -52,7 +52,7 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with open_file(archive) as stream:
+            with open_file(*resolve(archive)) as stream:
                 for frame in frames(stream):
                     rows.append(_record_row(archive, frame, strict))
                     held += len(frame.content or frame.error or "")
@@ -95,7 +95,7 @@ def write_archives(
         if (first := next(rows, None)) is None:
             return
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-        with whole_file(archive) as stream:
+        with whole_file(*resolve(archive)) as stream:
             stream.write(dictionary_frame(dictionary))
             for row in chain([first], rows):
                 stream.write(compressor.compress(_page_record(date, **row)))
@@ -111,13 +111,13 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
     A revisit gets the size of the response that it names, and null if that is not among the ``records``.
     """
-    fields = F.col("fields")
+    fields, is_revisit = F.col("fields"), F.col("record_type") == "revisit"
     summaries = records.where(F.col("record_type").isin("response", "revisit")).select(
         fields["page-id"].try_cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.substring_index(fields["warc-payload-digest"], ":", -1).alias("payload_digest"),
         "record_type",
-        F.when(F.col("record_type") == "revisit", fields["warc-refers-to"]).otherwise(F.col("record_id")).alias("source"),
+        F.when(is_revisit, fields["warc-refers-to"]).otherwise(F.col("record_id")).alias("source"),
     )
     summaries = as_table(summaries, "warc-records")
     responses, revisits = (summaries.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
