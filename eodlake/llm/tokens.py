@@ -1,20 +1,28 @@
 """Turning texts into token ids inside tasks, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
+import unicodedata
 from array import array
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from eodlake.llm.texts import bounds_of, bytes_and_bounds, word_lists
+from eodlake.llm.texts import bytes_and_bounds, word_lists
 
 CACHED_WORDS = 800_000
 
 _LONGEST_CACHED_WORD = 40
-_TEXTS_AT_ONCE = 2048
-_PROBE = " It's  one\ttest,\r\n\nof 12 ÉTÉ wörds \u0301 (and\x0bmore)...\x0c"
+_TEXTS_AT_ONCE, _STEMS_AT_ONCE = 256, 64
+# The small letters of the Latin, Greek and Cyrillic scripts.
+_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) == "Ll")
+_MARKS = string.punctuation.replace("'", "")
+_PROBE = f" It's  One\ttest,\r\n\nof 12 ÉTÉ wörds ́ (and\x0bmore)...\x0c{_LETTERS}{_MARKS}"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,42 +33,74 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    The file is read where the job starts and broadcast, so executors need no copy. If the tokenizer drops white
-    space, a text's ids are those of its words in turn. A worker then encodes each word once and remembers up to
-    ``CACHED_WORDS`` of them beside the tokenizer, for as long as it holds the broadcast.
+    The file is read where the job starts and broadcast, so executors need no copy.
+
+    If the tokenizer lower-cases, drops white space and marks word ends, which a probe confirms, the same ids come far
+    cheaper. A text's ids are then those of its words in turn, and a run of plain letters needs only the tokenizer's
+    merges. A worker encodes each word once, and remembers up to ``CACHED_WORDS`` for as long as it holds the broadcast.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
         self.end_id = end_id
-        self.vocabulary_size = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self._word_by_word = _packed_ids(tokenizer, [_PROBE]) == [b"".join(_packed_ids(tokenizer, _PROBE.split()))]
-        self._tokenizer_and_cache = spark.sparkContext.broadcast((tokenizer, {}))
+        self.vocabulary_size = max(end_id, *vocabulary.values()) + 1
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._tools = spark.sparkContext.broadcast({"whole": tokenizer, "merges": _merges_only(tokenizer), "cache": {}})
+        probe = pa.array([_PROBE])
+        self.word_by_word = bool(suffix) and np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of ``texts``, end to end, and the offsets between which those of each text lie."""
-        if self._word_by_word:
-            lists = word_lists(texts)
-            coded = lists.flatten().dictionary_encode()
-            data, bounds = bytes_and_bounds(self._ids_of_words(coded.dictionary).take(coded.indices))
-            bounds = bounds[lists.offsets.to_numpy()]
-        else:
-            packed = _packed_ids(self._tokenizer_and_cache.value[0], texts.to_pylist())
-            data, bounds = bytes_and_bounds(pa.array(packed, pa.large_binary()))
+        data, bounds = self._by_word(texts) if self.word_by_word else self._by_text(texts)
         return np.insert(data.view(np.uint32), bounds[1:] // 4, self.end_id), bounds // 4 + np.arange(len(bounds))
 
-    def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
-        tokenizer, cache = self._tokenizer_and_cache.value
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(cache.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, _packed_ids(tokenizer, [words[place] for place in unknown])):
+    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return bytes_and_bounds(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()))
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters and then marks is looked up as these two parts, and any other word whole."""
+        lists = word_lists(texts)
+        coded = lists.flatten().dictionary_encode()
+        lowered = pc.ascii_lower(coded.dictionary)
+        stems, marks = pc.ascii_rtrim(lowered, _MARKS), pc.utf8_ltrim(lowered, _LETTERS)
+        plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(marks)), pc.binary_length(lowered))
+        of_stems = self._cached(pc.if_else(plain, stems, ""), self._merged)
+        of_rest = self._cached(pc.if_else(plain, marks, coded.dictionary), self._encoded)
+        of_words = pc.binary_join_element_wise(of_stems, of_rest, pa.scalar(b"", pa.large_binary()))
+        data, bounds = bytes_and_bounds(of_words.take(coded.indices))
+        return data, bounds[lists.offsets.to_numpy()]
+
+    def _cached(self, parts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        cache, coded = self._tools.value["cache"], parts.dictionary_encode()
+        cache[""] = b""
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(cache.get, distinct))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        unknown = [distinct[place] for place in places]
+        for place, part, ids in zip(places, unknown, encode(unknown)):
             packed[place] = ids
-            if len(cache) < CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                cache[words[place]] = ids
-        return pa.array(packed, pa.large_binary())
+            if len(cache) < CACHED_WORDS and len(part) <= _LONGEST_CACHED_WORD:
+                cache[part] = ids
+        return pa.array(packed, pa.large_binary()).take(coded.indices)
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return _packed_ids(self._tools.value["whole"], texts)
+
+    def _merged(self, stems: list[str]) -> list[bytes]:
+        lines = [" ".join(stems[first : first + _STEMS_AT_ONCE]) for first in range(0, len(stems), _STEMS_AT_ONCE)]
+        packed = b"".join(_packed_ids(self._tools.value["merges"], lines))
+        ends = 4 * np.flatnonzero(self._ends_word[np.frombuffer(packed, np.uint32)]) + 4
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _merges_only(tokenizer: Tokenizer) -> Tokenizer:
+    bare, as_bytes = Tokenizer(tokenizer.model), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+    return bare
 
 
 def _packed_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
