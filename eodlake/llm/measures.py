@@ -1,6 +1,6 @@
 """Measures of a single text, as built-in column expressions that need no shuffle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,45 +20,57 @@ def with_measures(texts: DataFrame) -> DataFrame:
     one) and ``n_repeat_words`` (words in a three-word window that the text has more than once).
     """
     text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != "")
     counts = {
         "n_words": F.size("words"),
         "n_lines": F.size("lines"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_windows(F.col("words")),
+        "n_repeat_words": _words_in_repeated_windows(F.col("words"), F.col("_windows")),
     }
     split = texts.withColumns({"words": words(text), "lines": lines})
-    return split.withColumns({name: count.cast("bigint") for name, count in counts.items()})
+    hashed = split.withColumn("_windows", _sorted_window_hashes(F.col("words")))
+    return hashed.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop("_windows")
 
 
-def _words_in_repeated_windows(tokens: Column) -> Column:
-    """Sorting numbers finds the few windows that share a hash, and only those are then compared by their words."""
+def with_results(measured: DataFrame, kept: str, results: Mapping[str, Column]) -> DataFrame:
+    """The column ``kept`` and the ``results``, as the output of a generator.
 
-    def hash_and_start(start: Column) -> Column:
-        hashed = F.hash(*(F.get(tokens, start + step) for step in range(REPEAT_WINDOW_WORDS)))
-        return F.shiftleft(hashed.cast("bigint"), 32) + start
+    A later filter cannot be pushed below that, where it would split the text anew for every use of its words.
+    """
+    return measured.select(kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in results.items())))))
 
-    def words_and_start(tagged: Column) -> Column:
-        start = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(tokens, start + 1, REPEAT_WINDOW_WORDS)).alias("words"), start.alias("start"))
 
-    last_start = F.size(tokens) - REPEAT_WINDOW_WORDS
-    hashes = F.transform(F.sequence(F.lit(0), last_start), hash_and_start)
-    suspects = _sharing_a_key(hashes, lambda tagged: F.shiftright(tagged, 32))
-    repeated = _sharing_a_key(F.transform(suspects, words_and_start), lambda window: window.words)
-    covered = F.transform(repeated, lambda window: F.sequence(window.start, window.start + (REPEAT_WINDOW_WORDS - 1)))
-    return F.when(last_start > 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+def _sorted_window_hashes(tokens: Column) -> Column:
+    """One number per window: a hash of its words in the upper half, and its start in the lower."""
 
+    def hash_and_start(word: Column, start: Column) -> Column:
+        hashed = F.hash(word, *(F.get(tokens, start + step) for step in range(1, REPEAT_WINDOW_WORDS)))
+        return F.shiftleft(hashed.cast("bigint"), 32).bitwiseOR(start)
 
-def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The ``entries`` whose ``key``, which must lead their sort order, is also that of another."""
+    first_words = F.slice(tokens, 1, F.greatest(F.size(tokens) - (REPEAT_WINDOW_WORDS - 1), F.lit(0)))
+    return F.sort_array(F.transform(first_words, hash_and_start))
 
-    def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, at: (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1))),
-        )
 
-    return let(F.sort_array(entries), beside_an_equal)
+def _words_in_repeated_windows(tokens: Column, hashes: Column) -> Column:
+    """Only the few windows that share a hash are compared by their words."""
+
+    def words_and_start(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(F.get(tokens, start + step) for step in range(REPEAT_WINDOW_WORDS)))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    suspects = F.sort_array(F.transform(_beside_an_equal(hashes, lambda at: F.shiftright(at, 32)), words_and_start))
+    starts = let(suspects, lambda ordered: _beside_an_equal(ordered, lambda window: window.words)).start
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose ``key`` is also that of a neighbour."""
+    seconds = F.filter(
+        F.sequence(F.lit(0), F.size(ordered)), lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at - 1))
+    )
+    places = F.array_distinct(F.flatten(F.transform(seconds, lambda at: F.array(at - 1, at))))
+    return F.transform(places, lambda at: F.get(ordered, at))

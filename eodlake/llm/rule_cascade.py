@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.llm.measures import with_measures
+from eodlake.llm.measures import with_measures, with_results
 from eodlake.llm.rows import hash_sample
 from eodlake.llm.texts import id_and_text
 
@@ -79,8 +79,9 @@ def screen(docs: DataFrame, estimates: list[RuleEstimate]) -> DataFrame:
 
     A null or empty text has no words and fails the base rule. Rows with a repeated or null id are judged one by one.
     """
-    judged = with_measures(id_and_text(docs)).withColumn("rejected_by", first_failed_rule(estimates))
-    verdict = F.expr(BASE_RULE).alias("base_failed"), F.col("rejected_by").isNull().alias("kept")
+    results = {name: F.col(name) for name in REPORTED_MEASURES} | {"rejected_by": first_failed_rule(estimates)}
+    judged, failed = with_results(with_measures(id_and_text(docs)), "doc_id", results), F.col("rejected_by")
+    verdict = failed.eqNullSafe("base").alias("base_failed"), failed.isNull().alias("kept")
     return judged.select("doc_id", *REPORTED_MEASURES, *verdict, "rejected_by")
 
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.llm.measures import with_measures
+from eodlake.llm.measures import with_measures, with_results
 from eodlake.llm.rows import hash_sample
 from eodlake.llm.rule_fitting import Rule, holds, lasso_logistic, log_odds, tree_rules
 from eodlake.llm.texts import id_and_text, or_empty
@@ -42,14 +42,13 @@ class RuleEnsemble:
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score) for every row, repeated ones and null ids included. A null text scores as an empty one."""
-        return _with_statistics(id_and_text(docs)).select("doc_id", self._compiled().alias("score"))
+        return with_results(_with_statistics(id_and_text(docs)), "doc_id", {"score": self._compiled()})
 
     def accepted_rows(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows of ``docs`` that score at least ``min_score``, with all their columns."""
         measured = _with_statistics(docs.select(F.struct("*").alias("row"), or_empty("text").alias("text")))
-        # A plain filter would be pushed below the statistics, and then compute them anew for every rule.
-        once_if_accepted = F.explode(F.when(self._compiled() >= min_score, F.array(F.lit(True))))
-        return measured.select("row", once_if_accepted).select("row.*")
+        scored = with_results(measured, "row", {"score": self._compiled()})
+        return scored.where(F.col("score") >= min_score).select("row.*")
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+WHITE_SPACE = " \t\n\v\f\r"
 SLICE_BYTES = 3 << 20
 
 
