@@ -165,8 +165,10 @@ def _output_masses(counts: DataFrame, own_words: pa.Array, own_counts: np.ndarra
 
 
 def _mean_change(texts: DataFrame, head: Broadcast, prior: np.ndarray, common: Broadcast, rate: float) -> np.ndarray:
-    """Each task's change to a row of weights counts by how often the task used that row. Blocks of rows are summed
-    in parallel, and streamed, since there is a copy of each from every task."""
+    """Each task's change to a row of weights counts by how often the task used that row.
+
+    Blocks of rows are averaged in parallel, and streamed, since there is a copy of each from every task.
+    """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         softmax, visits = FactoredSoftmax(prior, common.value.copy()), np.zeros(len(common.value), np.int64)
@@ -194,7 +196,8 @@ def _mean_change(texts: DataFrame, head: Broadcast, prior: np.ndarray, common: B
 
     copies = texts.select("text").mapInArrow(descend, "block bigint, changes binary, visits binary")
     blocks = copies.groupBy("block").applyInArrow(average, "block bigint, changes binary").toArrow().sort_by("block")
-    return np.frombuffer(b"".join(blocks["changes"].to_pylist()), np.float16).reshape(-1, FANOUT)
+    changes = np.frombuffer(b"".join(blocks["changes"].to_pylist()), np.float16)
+    return changes.reshape(-1, FANOUT) if len(changes) else np.zeros(FANOUT, np.float16)
 
 
 def _tokenized(texts: pa.Array) -> _Tokens:
