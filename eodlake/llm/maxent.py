@@ -171,10 +171,10 @@ def _mean_change(texts: DataFrame, head: Broadcast, prior: np.ndarray, common: B
     """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax, visits = FactoredSoftmax(prior, common.value.copy()), np.zeros(len(common.value), np.int64)
+        softmax, visits = FactoredSoftmax(prior, common.value), np.zeros(len(common.value), np.uint32)
         for batch in small_batches(batches):
             tokens = _tokenized(batch["text"])
-            softmax.learn(_ranks_and_outputs(tokens, head.value[0])[1], tokens.lengths, visits, rate)
+            softmax.learn(_ranks_and_outputs(tokens, head.value[0][:OWN_OUTPUTS])[1], tokens.lengths, visits, rate)
         changes = (softmax.weights - common.value).astype(np.float16)
         yield pa.record_batch(
             {

@@ -7,7 +7,6 @@ closed form, the outputs' shares of the corpus, and enters as a fixed prior.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -20,23 +19,30 @@ OUTPUTS = FANOUT**LEVELS
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH_TOKENS = 2048
+# A row of weights as one value, which numpy stores faster than its sixteen numbers.
+_ROW = f"V{4 * FANOUT}"
 # 2^64 divided by the golden ratio, which spreads consecutive numbers over the upper bits.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
 class FactoredSoftmax:
-    """``prior`` has a row of digit probabilities for each node of the tree of outputs, level by level."""
+    """``prior`` has a row of digit probabilities for each node of the tree of outputs, level by level.
 
-    prior: np.ndarray
-    weights: np.ndarray
+    The ``weights`` are copied to where each row is exactly one cache line, as nearly every row read is a miss.
+    """
+
+    def __init__(self, prior: np.ndarray, weights: np.ndarray) -> None:
+        room = np.empty(weights.size + FANOUT, np.float32)
+        self.prior = prior
+        self.weights = room[-room.ctypes.data // room.itemsize % FANOUT :][: weights.size].reshape(weights.shape)
+        self.weights[:] = weights
 
     def gains(self, outputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Per token of texts of these ``lengths``: ln of its probability after its history over that without."""
         gains = np.empty(len(outputs))
         for tokens, rows, nodes, digits in self._batches(outputs, lengths):
             scores, _, totals = self._forward(rows, nodes)
-            by_level = scores[np.arange(len(digits)), digits] - np.log(totals)
+            by_level = scores.take(FANOUT * np.arange(len(digits)) + digits) - np.log(totals)
             gains[tokens] = by_level.reshape(LEVELS, -1).sum(axis=0)
         return gains
 
@@ -46,18 +52,18 @@ class FactoredSoftmax:
         A row's step shrinks with its visits so far. Its visits within the batch count in full, so that a text which
         repeats one word cannot throw it far.
         """
-        # Pairs of weights are added as complex numbers, which halves the cost of the scattered addition.
-        pairs, columns = self.weights.view(np.complex64).reshape(-1), np.arange(FANOUT // 2)
+        whole_rows = self.weights.view(_ROW).ravel()
         for _, rows, nodes, digits in self._batches(outputs, lengths):
             _, masses, totals = self._forward(rows, nodes)
-            errors = masses * (-1 / totals)[:, None]
-            errors[np.arange(len(digits)), digits] += 1
-            for active in rows:
-                before = visits[active]
-                np.add.at(visits, active, 1)
-                steps = 1 / (1 / rate + np.sqrt(before) + (visits[active] - before))
-                changes = errors * steps.astype(np.float32)[:, None]
-                np.add.at(pairs, (active[:, None] * len(columns) + columns).ravel(), changes.view(np.complex64).ravel())
+            errors = np.einsum("ij,i->ij", masses, -1 / totals)
+            errors.ravel()[FANOUT * np.arange(len(digits)) + digits] += 1
+            active, uses, gradients = _summed_by_row(rows, errors)
+            before = visits.take(active)
+            visits[active] = before + uses
+            steps = 1 / (np.sqrt(before, dtype=np.float32) + uses.astype(np.float32) + 1 / rate)
+            moved = np.einsum("ij,i->ij", gradients, steps)
+            moved += self.weights.take(active, axis=0)
+            whole_rows.put(active, moved.view(_ROW))
 
     def _forward(self, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scores = self.weights.take(rows[0], axis=0)
@@ -65,15 +71,13 @@ class FactoredSoftmax:
             scores += self.weights.take(active, axis=0)
         masses = np.exp(np.clip(scores, -30, 30, out=scores))
         masses *= self.prior.take(nodes, axis=0)
-        return scores, masses, np.einsum("ij->i", masses)
+        return scores, masses, masses @ np.ones(FANOUT, np.float32)
 
     def _batches(
         self, outputs: np.ndarray, lengths: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """Per batch: its tokens, and for each of their digits the rows of all features, the node and the digit."""
-        places = places_in_runs(lengths)
-        distances = {distance for feature in FEATURES for distance in feature}
-        history = {back: np.where(places >= back, np.roll(outputs, back), OUTPUTS) for back in distances}
+        contexts = _contexts(outputs, lengths)
         shifts = DIGIT_BITS * np.arange(LEVELS - 1, -1, -1)[:, None]
         first_nodes = (FANOUT ** np.arange(LEVELS)[:, None] - 1) // (FANOUT - 1)
         unused_bits = np.uint64(65 - len(self.weights).bit_length())
@@ -81,17 +85,37 @@ class FactoredSoftmax:
             tokens = slice(first, first + _BATCH_TOKENS)
             paths = outputs[tokens] >> shifts
             nodes = first_nodes + (paths >> DIGIT_BITS)
-            rows = np.empty((len(FEATURES), nodes.size), np.int64)
-            for number, feature in enumerate(FEATURES):
-                context = 0
-                for back in feature:
-                    context = context * (OUTPUTS + 1) + history[back][tokens].astype(np.int64)
-                named = (context * len(self.prior) + nodes) * len(FEATURES) + number
-                rows[number] = (named.ravel().view(np.uint64) * _SCRAMBLE) >> unused_bits
-            yield tokens, rows, nodes.ravel(), (paths & (FANOUT - 1)).ravel()
+            of_history = contexts[:, None, tokens].astype(np.uint64) * len(self.prior) * _SCRAMBLE
+            rows = (of_history + nodes.view(np.uint64) * _SCRAMBLE) >> unused_bits
+            yield tokens, rows.view(np.int64).reshape(len(FEATURES), -1), nodes.ravel(), (paths & (FANOUT - 1)).ravel()
 
 
 def tree_prior(masses: np.ndarray) -> np.ndarray:
     """The digit probabilities under which each output is as likely as its share of the ``masses``."""
     children = np.concatenate([masses.reshape(FANOUT**level, FANOUT, -1).sum(axis=2) for level in range(LEVELS)])
     return (children / np.maximum(children.sum(axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def _contexts(outputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each feature and token, a number that names the feature and the earlier outputs that it looks at."""
+    places, contexts = places_in_runs(lengths), np.zeros((len(FEATURES), len(outputs)), np.int32)
+    for number, (feature, context) in enumerate(zip(FEATURES, contexts)):
+        for back in feature:
+            context *= OUTPUTS + 1
+            context += np.where(places >= back, np.roll(outputs, back), OUTPUTS)
+        context *= len(FEATURES)
+        context += number
+    return contexts
+
+
+def _summed_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``rows``, their uses, and the sum of the errors of each. Only repeats need a scattered addition."""
+    tagged = np.sort((rows << 32 | np.arange(len(errors))).ravel())
+    ordered, sources = tagged >> 32, tagged & 0xFFFFFFFF
+    is_first = np.diff(ordered, prepend=-1) != 0
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    sums, owners = errors.take(sources[firsts], axis=0), repeats - np.arange(1, len(repeats) + 1)
+    # As complex numbers, two columns are added at a time.
+    for column, more in zip(sums.view(np.complex64).T, errors.take(sources[repeats], axis=0).view(np.complex64).T):
+        np.add.at(column, owners, more)
+    return ordered[firsts], np.diff(firsts, append=len(ordered)), sums
