@@ -124,7 +124,7 @@ def fit_maxent(
     """
     texts, context = id_and_text(docs), docs.sparkSession.sparkContext
     counts = as_table(_token_counts(texts), "token-counts")
-    commonest = counts.orderBy(F.desc("count"), "word").limit(max(head_words, OWN_OUTPUTS)).toArrow()
+    commonest = _commonest(counts, max(head_words, OWN_OUTPUTS))
     words, head_counts = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
     train_tokens, distinct_tokens, masses = _output_masses(counts, words[:OWN_OUTPUTS], head_counts[:OWN_OUTPUTS])
     head, prior = context.broadcast((words, head_counts)), tree_prior(masses)
@@ -151,6 +151,14 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The count that a word needs is found first, so that not every task sends its own ``size`` best to one place."""
+    greatest = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(size).toArrow()
+    enough = greatest["count"].to_numpy()[np.cumsum(greatest["words"].to_numpy()) >= size]
+    contenders = counts.where(F.col("count") >= int(enough.max(initial=0)))
+    return contenders.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _output_masses(counts: DataFrame, own_words: pa.Array, own_counts: np.ndarray) -> tuple[int, int, np.ndarray]:
     """The number of all tokens and of distinct ones, and the smoothed count of each output."""
     ending = F.crc32(F.right("word", F.lit(_ENDING_CHARS)).cast("binary")) % SHARED_OUTPUTS
