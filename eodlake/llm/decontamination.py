@@ -126,12 +126,13 @@ def index_benchmark(
 
 
 def _item_shingles(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The generator is an outer one, or Spark would infer a filter that splits the text anew for every shingle."""
     each = F.transform(_shingle_starts(), lambda start: F.struct(*_text_and_hash(_shingle_words(start, shingle_words))))
     return (
         items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
         .withColumn("shingles", F.array_distinct(each))
         .withColumn("item_shingles", F.size("shingles").cast("bigint"))
-        .select("item", "width", "item_shingles", F.inline("shingles"))
+        .select("item", "width", "item_shingles", F.inline_outer("shingles"))
         .withColumn("needed", _least_shared(F.col("item_shingles"), threshold))
     )
 
