@@ -2,8 +2,10 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from eodlake.streaming.runner import StreamSettings
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
+# A command returns what it did, or a listing line by line.
+Command = Callable[[SparkSession, Options], str | Iterator[str]]
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -33,7 +37,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eodlake").setLevel(logging.INFO)
     try:
-        print(options.command(spark or build_session(), options))
+        output = options.command(spark or build_session(), options)
+        for line in [output] if isinstance(output, str) else output:
+            print(line)
     except LakeError as error:
         log.error("%s", error)
         return 1
@@ -57,7 +63,7 @@ def _store_pages(spark: SparkSession, options: Options) -> str:
 
 def _ingest(spark: SparkSession, options: Options) -> str:
     """Land bars from a feed table in bronze, and write the manifest."""
-    feed = spark.read.parquet(options.feed)
+    feed = _feed(spark, options)
     return _landed(ingest.ingest(_bronze(spark, options), feed, _symbols(spark, options), _run(options)))
 
 
@@ -70,20 +76,27 @@ def _fetch(spark: SparkSession, options: Options) -> str:
 
 def _ingest_queue(spark: SparkSession, options: Options) -> str:
     """Carry out a whole table of ingest requests at once."""
-    feed, queue = spark.read.parquet(options.feed), spark.read.parquet(options.requests)
-    default_text = requests.default_symbol_text(spark.read.parquet(options.default_symbols))
-    return f"Carried out {ingest.ingest_queue(_bronze(spark, options), feed, queue, default_text).count()} requests"
+    feed, queue = _feed(spark, options), spark.read.parquet(options.requests)
+    manifests = ingest.ingest_queue(_bronze(spark, options), feed, queue, _defaults(spark, options))
+    return f"Carried out {manifests.count()} requests"
+
+
+def _store_defaults(spark: SparkSession, options: Options) -> str:
+    """Store the list that runs take if they name no symbols."""
+    bronze = _bronze(spark, options)
+    bronze.write_default_symbols(spark.read.parquet(options.symbols))
+    return f"Stored {bronze.default_symbols().count()} default symbols"
 
 
 def _ingest_new(spark: SparkSession, options: Options) -> str:
     """Land only the daily bars that are newer than each symbol's last one in the warehouse table."""
-    feed, run = spark.read.parquet(options.feed), requests.IngestRun(start=date.min, end=date.max)
+    feed, run = _feed(spark, options), requests.IngestRun(start=date.min, end=date.max)
     return _landed(ingest.ingest_new_bars(_bronze(spark, options), feed, _warehouse(spark, options).read(), run))
 
 
 def _resume(spark: SparkSession, options: Options) -> str:
     """Finish a stopped ingest: land only the symbols that its load lacks."""
-    feed = spark.read.parquet(options.feed)
+    feed = _feed(spark, options)
     return _landed(ingest.resume_ingest(_bronze(spark, options), feed, _symbols(spark, options), _run(options)))
 
 
@@ -129,7 +142,7 @@ def _publish_pending(spark: SparkSession, options: Options) -> str:
 def _run_all(spark: SparkSession, options: Options) -> str:
     """Ingest, curate, check and publish one load."""
     tiers = _bronze(spark, options), _silver(spark, options), _sink(spark, options)
-    rows = end_to_end.run_load(spark.read.parquet(options.feed), _symbols(spark, options), _run(options), *tiers)
+    rows = end_to_end.run_load(_feed(spark, options), _symbols(spark, options), _run(options), *tiers)
     return f"Published {rows} rows"
 
 
@@ -140,9 +153,11 @@ def _export(spark: SparkSession, options: Options) -> str:
 
 
 def _load_payloads(spark: SparkSession, options: Options) -> str:
-    """Append JSON hand-offs to the warehouse table, and write a receipt for each."""
+    """Append JSON hand-offs to the warehouse table, and write a receipt for each. Loading no rows is a failure."""
     receipts = handoff.load_payloads(spark.read.parquet(options.payloads), _sink(spark, options))
     receipts.write.mode("append").parquet(options.out)
+    if receipts.where(F.col("rows_loaded") > 0).isEmpty():
+        raise NoDataError(f"No rows were loaded; see the receipts in {options.out}")
     return f"Wrote the receipts to {options.out}"
 
 
@@ -152,6 +167,23 @@ def _compact(spark: SparkSession, options: Options) -> str:
     return f"Kept {maintenance.compact(table.read(), table).count()} bars"
 
 
+def _compact_silver(spark: SparkSession, options: Options) -> str:
+    """Rewrite the silver partitions in which small files have piled up."""
+    counts = maintenance.compact_silver(_silver(spark, options), options.file_bytes)
+    return f"Rewrote {counts.where(F.col('files_after') < F.col('files_before')).count()} partitions"
+
+
+def _expire(spark: SparkSession, options: Options) -> str:
+    """Take the files out of bronze whose bars were all fetched again later."""
+    return f"Expired {maintenance.retain(_bronze(spark, options)).where('expired').count()} files"
+
+
+def _reload_drifted(spark: SparkSession, options: Options) -> str:
+    """Replace the warehouse history of the symbols that the provider has readjusted."""
+    table, feed = _filled_warehouse(spark, options), _feed(spark, options)
+    return f"Reloaded {maintenance.reload_drifted(table, feed, requests.IngestRun())} symbols"
+
+
 def _rollback(spark: SparkSession, options: Options) -> str:
     """Take one load out of the warehouse table."""
     load_day = maintenance.roll_back(_filled_warehouse(spark, options), options.load_date)
@@ -160,14 +192,20 @@ def _rollback(spark: SparkSession, options: Options) -> str:
 
 def _backfill(spark: SparkSession, options: Options) -> str:
     """Fill the warehouse table's missing trading days from a feed table, and write out those that stay open."""
-    calendar, feed = spark.read.parquet(options.calendar), spark.read.parquet(options.feed)
+    calendar, feed = spark.read.parquet(options.calendar), _feed(spark, options)
     bars = maintenance.backfill(_filled_warehouse(spark, options), calendar, feed, requests.IngestRun(), options.out)
     return f"Filled {bars.count()} gaps"
 
 
-def _retired(spark: SparkSession, options: Options) -> str:
-    """List the folders that the warehouse table no longer uses."""
-    return "\n".join(_filled_warehouse(spark, options).retired_folders())
+def _retired(spark: SparkSession, options: Options) -> Iterator[str]:
+    """List the folders and files that a warehouse table, bronze and silver no longer use."""
+    if not (options.table or options.bucket):
+        raise LakeError("Name a --table, a --bucket or both")
+    if options.table:
+        yield from _filled_warehouse(spark, options).retired_folders()
+    if options.bucket:
+        yield from _silver(spark, options).retired_folders()
+        yield from (unquote(row.path) for row in _bronze(spark, options).retired_files().toLocalIterator())
 
 
 def _query(spark: SparkSession, options: Options) -> str:
@@ -176,6 +214,10 @@ def _query(spark: SparkSession, options: Options) -> str:
     return f"Wrote {options.name} to {options.out}"
 
 
+def _feed(spark: SparkSession, options: Options) -> DataFrame:
+    return spark.read.parquet(options.feed, mergeSchema=True)
+
+
 def _bronze(spark: SparkSession, options: Options) -> Bronze:
     return Bronze(spark, options.bucket, options.raw_prefix)
 
@@ -197,7 +239,12 @@ def _filled_warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _sink(spark: SparkSession, options: Options) -> BarSink:
-    return JdbcWarehouse(options.jdbc_url, options.table) if options.jdbc_url else _warehouse(spark, options)
+    if not options.jdbc_url:
+        return _warehouse(spark, options)
+    lines = options.jdbc_properties.read_text(encoding="utf-8").splitlines() if options.jdbc_properties else []
+    pairs = (line.partition("=") for line in map(str.strip, lines) if line and not line.startswith("#"))
+    properties = {name.strip(): value.strip() for name, _, value in pairs}
+    return JdbcWarehouse(options.jdbc_url, options.table, properties, lower_case=options.jdbc_lower_case)
 
 
 def _run(options: Options) -> requests.IngestRun:
@@ -207,10 +254,15 @@ def _run(options: Options) -> requests.IngestRun:
 def _symbols(spark: SparkSession, options: Options) -> DataFrame:
     if options.symbol_table:
         return requests.symbols_from_table(spark.read.parquet(options.symbol_table))
-    if not options.tickers and not options.default_symbols:
-        raise LakeError("Name the symbols with --tickers, --symbol-table or --default-symbols")
-    text = options.tickers or requests.default_symbol_text(spark.read.parquet(options.default_symbols))
-    return requests.symbols_from_text(spark, text)
+    if options.tickers:
+        return requests.symbols_from_text(spark, options.tickers)
+    return requests.default_list(_defaults(spark, options))
+
+
+def _defaults(spark: SparkSession, options: Options) -> DataFrame:
+    if options.default_symbols:
+        return spark.read.parquet(options.default_symbols)
+    return _bronze(spark, options).default_symbols()
 
 
 def _landed(result: ingest.IngestResult) -> str:
@@ -226,7 +278,7 @@ _OPTIONS = {
     },
     "run": {
         "--tickers": {"help": "comma-separated symbols"},
-        "--default-symbols": {"help": "Parquet table (pos, ticker), used if --tickers is absent or empty"},
+        "--default-symbols": {"help": "Parquet table (pos, ticker) to use without --tickers, if not the lake's list"},
         "--symbol-table": {"help": "Parquet table with a ticker column, in place of a list"},
         "--start": {"type": date.fromisoformat, "default": requests.DEFAULT_START},
         "--end": {"type": date.fromisoformat, "default": requests.DEFAULT_END, "help": "exclusive"},
@@ -238,8 +290,9 @@ _OPTIONS = {
     "pages": {"--urls": {"required": True, "help": "Parquet table with a url column"}},
     "queue": {
         "--requests": {"required": True, "help": "Parquet table of ingest requests"},
-        "--default-symbols": {"required": True, "help": "Parquet table (pos, ticker) for requests that name none"},
+        "--default-symbols": {"help": "Parquet table (pos, ticker) for requests that name none, if not the lake's"},
     },
+    "defaults": {"--symbols": {"required": True, "help": "Parquet table (pos, ticker)"}},
     "payloads": {"--payloads": {"required": True, "help": "Parquet table (payload_id, load_date, payload)"}},
     "provider": {
         "--url": {"required": True, "help": "CSV address with {ticker}, {start}, {end} and {interval}"},
@@ -256,7 +309,19 @@ _OPTIONS = {
         "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
         "--max-files": {"type": int, "help": "the most files per batch"},
     },
-    "jdbc": {"--jdbc-url": {"help": "append to this database instead of the catalog"}},
+    "jdbc": {
+        "--jdbc-url": {"help": "append to this database instead of the catalog"},
+        "--jdbc-properties": {"type": Path, "help": "file of name=value lines, such as user, password and role"},
+        "--jdbc-lower-case": {"action": "store_true", "help": "the database keeps unquoted names in lower case"},
+    },
+    "files": {"--file-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES, "help": "the size to aim for"}},
+    "places": {
+        "--bucket": {"help": "list the files of this lake's bronze and silver"},
+        "--raw-prefix": {"default": Bronze.prefix},
+        "--curated-prefix": {"default": Silver.prefix},
+        "--table": {"help": "list the folders of this warehouse table"},
+        "--location": {"help": "where the table is stored if the catalog does not know it yet"},
+    },
     "calendar": {"--calendar": {"required": True, "help": "Parquet table of the trading days"}},
     "out": {"--out": {"required": True, "help": "folder to write to"}},
 }
@@ -266,7 +331,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eodlake", description="An end-of-day price lake on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[SparkSession, Options], str], *groups: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, *groups: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         for group in groups:
@@ -277,6 +342,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run_all, "lake", "feed", "run", "table", "jdbc")
     add("scrape", _scrape, "page")
     add("store-pages", _store_pages, "pages", "out")
+    add("store-defaults", _store_defaults, "lake", "defaults")
     add("ingest", _ingest, "lake", "feed", "run")
     add("fetch", _fetch, "lake", "provider", "run")
     add("ingest-queue", _ingest_queue, "lake", "feed", "queue")
@@ -291,9 +357,12 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "lake", "out")
     add("load-payloads", _load_payloads, "payloads", "table", "jdbc", "out")
     add("compact", _compact, "table")
+    add("compact-silver", _compact_silver, "lake", "files")
+    add("expire", _expire, "lake")
+    add("reload-drifted", _reload_drifted, "table", "feed")
     add("rollback", _rollback, "table", "load")
     add("backfill", _backfill, "table", "feed", "calendar", "out")
-    add("retired", _retired, "table")
+    add("retired", _retired, "places")
     query = add("query", _query, "out")
     purposes = {name: function.__doc__.splitlines()[0] for name, function in sorted(find_queries().items())}
     query.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -1,6 +1,6 @@
 """Strict reading of JSON documents whose values may be of any kind."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.functions.binding import let
@@ -8,20 +8,21 @@ from eodlake.functions.binding import let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a variant hold an object that has a key twice, which is valid JSON. Spark has no option per call for this."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column, shape: str) -> Column:
     """``text`` as a value of the type ``shape``; null unless all of it is one valid JSON value of that shape.
 
     On its own, ``from_json`` stops after the first value, takes an object for an array of one, and keeps
     the readable part of a broken text. Inside an envelope each of these shows as an error.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{shape}>, closed boolean, broken string", _STRICT)
-
-    def only_value(found: Column) -> Column:
-        whole = found["closed"] & found["broken"].isNull() & (F.array_size(found["values"]) == 1)
-        return F.when(whole, F.get(found["values"], 0))
-
-    return let(parsed, only_value)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit("]}"))
+    parsed = F.from_json(envelope, f"values array<{shape}>, broken string", _STRICT)
+    only_value = let(parsed, lambda found: F.when(found["broken"].isNull(), F.get(found["values"], 0)))
+    return F.when(_is_one_value(text), only_value)
 
 
 def json_string(value: Column) -> Column:
@@ -37,3 +38,9 @@ def json_integer(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """The value of a variant that holds a JSON number, as a double, else null."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def _is_one_value(text: Column) -> Column:
+    """A text that closes the array around it gives that array the same length, whatever is put after it."""
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    return (alone == 1) & (followed == 2)

@@ -16,8 +16,14 @@ _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
 _ANY_TAG = r"</?[A-Za-z]" + _TAG_END
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 _ENTITY = r"\A&((?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z0-9]+);?)"
+# The older entities need no semicolon, even if more letters follow. The longest that fits counts.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_BARE_ENTITY = rf"\A&({'|'.join(_BARE_NAMES)})"
 _NAMED_ENTITIES = json.dumps(html5)
 _REPLACEMENT_CHARACTER = 0xFFFD
+# HTML reads the numbers of these control characters as Windows-1252, where that has a character for them.
+_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+_AS_WINDOWS = "".join(control.encode("latin-1").decode("cp1252", "ignore") or control for control in _CONTROLS)
 
 
 def first_table_columns(html: Column, headers: Sequence[str]) -> Column:
@@ -64,7 +70,8 @@ def _decode_leading_entity(piece: Column) -> Column:
         character = F.when(name.startswith("#"), numbered).otherwise(named)
         return F.when(name != "", F.concat(character, F.substr(piece, F.length(name) + 2)))
 
-    return F.coalesce(let(F.regexp_extract(piece, _ENTITY, 1), decoded), piece)
+    names = F.array(*(F.regexp_extract(piece, pattern, 1) for pattern in (_ENTITY, _BARE_ENTITY)))
+    return F.coalesce(F.get(F.array_compact(F.transform(names, decoded)), 0), piece)
 
 
 def _code_point(name: Column) -> Column:
@@ -74,7 +81,8 @@ def _code_point(name: Column) -> Column:
 
 def _character(code: Column) -> Column:
     valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(_REPLACEMENT_CHARACTER)), 8, "0")), "UTF-32")
+    encoded = F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(_REPLACEMENT_CHARACTER)), 8, "0"))
+    return F.translate(F.decode(encoded, "UTF-32"), _CONTROLS, _AS_WINDOWS)
 
 
 def _element(name: str) -> str:

@@ -31,19 +31,22 @@ def column_error(rows: DataFrame) -> str | None:
     return f"Missing columns: {missing}" if missing else None
 
 
+def null_counts(silver: DataFrame) -> DataFrame:
+    """Count the missing tickers, dates and closes of each load."""
+    missing = {"null_tickers": F.isnull("ticker"), "null_dates": F.isnull("date"), "null_closes": is_missing("close")}
+    return _as_checked(silver).groupBy("load_date").agg(*(F.count_if(missing[name]).alias(name) for name in missing))
+
+
 def key_counts(silver: DataFrame) -> DataFrame:
-    """Count the rows and the missing closes of each key in each load. Such counts can be added up."""
-    return (
-        silver.withColumn("close", F.col("close").try_cast("double"))
-        .groupBy(*LOAD_KEY)
-        .agg(F.count("*").alias("row_count"), F.count_if(is_missing("close")).alias("null_closes"))
-    )
+    """Count the rows and the missing closes of each key in each load."""
+    counts = F.count("*").alias("row_count"), F.count_if(is_missing("close")).alias("null_closes")
+    return _as_checked(silver).groupBy(*LOAD_KEY).agg(*counts)
 
 
-def verdicts_from_counts(counts: DataFrame) -> DataFrame:
-    """Total ``key_counts`` per load, with ``passed`` and the first ``error``."""
+def load_verdicts(silver: DataFrame) -> DataFrame:
+    """Check every load for missing values and duplicate keys in one scan, with ``passed`` and the first ``error``."""
     rows = F.col("row_count")
-    totals = counts.groupBy("load_date").agg(
+    totals = key_counts(silver).groupBy("load_date").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(F.isnull("ticker"), rows).otherwise(0)).alias("null_tickers"),
         F.sum(F.when(F.isnull("date"), rows).otherwise(0)).alias("null_dates"),
@@ -56,11 +59,6 @@ def verdicts_from_counts(counts: DataFrame) -> DataFrame:
     return totals.withColumns({"passed": error.isNull(), "error": error})
 
 
-def load_verdicts(silver: DataFrame) -> DataFrame:
-    """Check every load for missing values and duplicate keys, in one scan of four columns."""
-    return verdicts_from_counts(key_counts(silver))
-
-
 def with_final_types(silver: DataFrame) -> DataFrame:
     """Keep the silver columns, with a calendar date, double prices and a whole volume that is 0 if missing."""
     if isinstance(silver.schema["volume"].dataType, IntegralType):
@@ -90,3 +88,8 @@ def with_rejection(silver: DataFrame) -> DataFrame:
     """Like ``with_defect``, but all sound rows of a load's key except the greatest are a ``duplicate``."""
     ranked = flag_greatest(with_defect(silver), [*LOAD_KEY, "reason"], VERSION_ORDER, "_chosen")
     return ranked.withColumn("reason", F.coalesce("reason", F.when(~F.col("_chosen"), "duplicate"))).drop("_chosen")
+
+
+def _as_checked(silver: DataFrame) -> DataFrame:
+    """The checks see the values that would be handed on, so a date or close that cannot be read counts as missing."""
+    return silver.withColumns({"date": trading_date(silver), "close": F.col("close").try_cast("double")})

@@ -1,12 +1,16 @@
 """The provider's feed as a table: picking the requested bars and shaping them for bronze."""
 
+import re
+from collections.abc import Container
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.dates import cut_to_millis, utc_day, utc_midnight
 from eodlake.operators.joins import lookup
 from eodlake.operators.requests import DAILY, SERIES_KEY, IngestRun
-from eodlake.schemas import BRONZE
+from eodlake.schemas import BRONZE, FEED
 from eodlake.workspace import materialize
 
 # The provider's column names, and the names under which they are stored.
@@ -28,6 +32,25 @@ def standardized(feed: DataFrame) -> DataFrame:
     return feed.toDF(*(PROVIDER_NAMES.get(name, name) for name in feed.columns))
 
 
+def stored_name(name: str) -> str:
+    """The name under which any column of the provider is stored: ``Capital Gains`` becomes ``capital_gains``."""
+    return PROVIDER_NAMES.get(name) or re.sub(r"[\W_]+", "_", name.lower()).strip("_") or "column"
+
+
+def unused_name(name: str, taken: Container[str]) -> str:
+    """``name``, or else the first of ``name_2``, ``name_3``, ... that is not ``taken``."""
+    return next(free for free in chain([name], (f"{name}_{number}" for number in count(2))) if free not in taken)
+
+
+def with_further_columns_packed(feed: DataFrame) -> DataFrame:
+    """The usual columns of a feed, and any others in the struct ``further``, where no working name can meet them."""
+    names = dict.fromkeys(range(len(feed.columns)))
+    for place in sorted(names, key=lambda place: feed.columns[place] not in (*FEED.names, *PROVIDER_NAMES)):
+        names[place] = unused_name(stored_name(feed.columns[place]), {*names.values(), "load_ts", "load_date"})
+    further = [name for name in names.values() if name not in FEED.names]
+    return feed.toDF(*names.values()).select(*FEED.names, *([F.struct(*further).alias("further")] if further else []))
+
+
 def daily_rows(feed: DataFrame) -> DataFrame:
     """The dated daily rows of a feed, with the ``instant`` as served and its UTC day as ``date``."""
     dated = standardized(feed).where((F.col("bar_interval") == DAILY) & F.col("date").isNotNull())
@@ -50,9 +73,9 @@ def bars_of_requests(feed: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def newer_than_stored(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The feed rows dated after their ticker's last ``stored`` bar, and all dated rows of other tickers."""
-    marks = stored.groupBy("ticker").agg(F.max("date").alias("mark"))
+    marks = stored.groupBy("ticker").agg(F.max("date").alias("_mark"))
     marked = lookup(standardized(feed).where(F.col("date").isNotNull()), marks, ["ticker"], spread="date", how="left")
-    return marked.where(F.col("mark").isNull() | (utc_day("date") > F.col("mark"))).drop("mark")
+    return marked.where(F.col("_mark").isNull() | (utc_day("date") > F.col("_mark"))).drop("_mark")
 
 
 def stamped(bars: DataFrame, run: IngestRun) -> DataFrame:
@@ -61,8 +84,9 @@ def stamped(bars: DataFrame, run: IngestRun) -> DataFrame:
 
 
 def as_bronze(bars: DataFrame) -> DataFrame:
-    """Shape stamped feed rows as bronze stores them, with instants cut to milliseconds."""
-    return bars.withColumn("date", cut_to_millis("date")).select(*BRONZE.names)
+    """Shape stamped feed rows as bronze stores them: instants cut to milliseconds, and ``further`` columns unpacked."""
+    further = ["further.*"] if "further" in bars.columns else []
+    return bars.withColumn("date", cut_to_millis("date")).select(*BRONZE.names, *further)
 
 
 def symbol_coverage(symbols: DataFrame, bars: DataFrame) -> DataFrame:

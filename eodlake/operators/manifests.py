@@ -1,22 +1,21 @@
-"""Manifests: the record of which symbols a run asked for and which of them it uploaded."""
+"""Manifests: the record of which symbols a run asked for and which of them it uploaded.
+
+The kind of input decides the form, never its size. A request has one document with two lists. A run over a table
+of symbols has a header, and one row per symbol.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.functions.binding import let
-from eodlake.functions.json_values import json_string, parse_document
+from eodlake.functions.json_values import allow_repeated_keys, json_string, parse_document
 from eodlake.operators.joins import lookup
+from eodlake.operators.ordering import with_position
 from eodlake.operators.requests import IngestRun
-from eodlake.operators.selection import greatest_rows
-
-PAGE_SYMBOLS = 100_000
 
 
 def request_manifests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
-    """One manifest per request, with ``kept`` true for the last run of each load date.
-
-    A request's lists are no longer than the text that they came from.
-    """
+    """One manifest per request, with ``kept`` true for the last run of each load date."""
     last_id = F.max_by("request_id", F.struct("run_ts", "request_id")).alias("last_id")
     last_runs = requests.groupBy("load_date").agg(last_id)
     runs = lookup(requests.drop("tickers"), last_runs, ["load_date"], spread="request_id")
@@ -24,27 +23,22 @@ def request_manifests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
     return _with_lists(listed).withColumn("kept", F.col("request_id") == F.col("last_id")).drop("last_id")
 
 
-def paged_manifest(coverage: DataFrame, symbols: int, run: IngestRun, page_symbols: int = PAGE_SYMBOLS) -> DataFrame:
-    """The manifest of one run over any number of ``symbols``, listed by their ``pos`` or else by name.
-
-    It is a single row up to ``page_symbols`` symbols, and beyond that several rows numbered by ``page``.
-    """
-    if "pos" in coverage.columns:
-        paged = coverage.withColumn("page", F.floor((F.col("pos") - 1) / page_symbols))
-    else:
-        paged = _paged_by_name(coverage, F.lit(symbols), page_symbols)
-    pages = paged.groupBy("page").agg(_entries()) if symbols else paged.agg(F.lit(0).alias("page"), _entries())
-    return _with_lists(pages).withColumns(run.columns())
+def run_manifest(coverage: DataFrame, run: IngestRun) -> tuple[DataFrame, DataFrame | None]:
+    """The manifest of one run, and its rows of symbols unless they were typed. Symbols without a ``pos`` go by name."""
+    if "typed" in coverage.columns:
+        return _with_lists(coverage.agg(_entries())).withColumns(run.columns()), None
+    header = coverage.sparkSession.range(1, numPartitions=1).withColumns(run.columns())
+    return header, _symbol_rows(coverage.withColumn("load_date", F.lit(run.load_date)))
 
 
-def rebuilt_manifests(bars: DataFrame) -> DataFrame:
-    """The manifest of each load date's last run, as far as its bars tell: the request's range is not known."""
+def rebuilt_manifests(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The header and the symbols of each load date's last run, as far as its bars tell: its range is not known."""
+    last_runs = bars.groupBy("load_date").agg(F.max("load_ts").alias("load_ts"))
     landed = bars.groupBy("load_date", "load_ts", "ticker").agg(F.count("*").alias("bars"))
-    last_runs = greatest_rows(landed.groupBy("load_date", "load_ts").count(), ["load_date"], ["load_ts"])
-    uploads = lookup(landed, last_runs, ["load_date", "load_ts"], spread="ticker")
-    pages = _paged_by_name(uploads, F.col("count"), PAGE_SYMBOLS).groupBy("load_date", "load_ts", "page")
+    # One row per day.
+    uploads = landed.join(F.broadcast(last_runs), ["load_date", "load_ts"])
     unknown = dict.fromkeys(("start_date", "end_date", "bar_interval"), F.lit(None))
-    return _with_lists(pages.agg(_entries())).withColumns(unknown)
+    return last_runs.withColumns(unknown), _symbol_rows(uploads)
 
 
 def parsed_manifests(objects: DataFrame) -> DataFrame:
@@ -61,6 +55,7 @@ def parsed_manifests(objects: DataFrame) -> DataFrame:
         lists = (strings(body[name]).alias(name) for name in ("tickers", "uploaded"))
         return F.struct(json_string(body["load_ts"]).alias("load_ts"), *lists)
 
+    allow_repeated_keys(objects.sparkSession)
     document = parse_document(F.col("body"), "struct<load_ts:variant,tickers:variant,uploaded:variant>")
     # Filters are not pushed below a generator, so each body is parsed once whatever is asked of it.
     return objects.select("*", F.inline(F.array(let(document, fields))))
@@ -76,9 +71,11 @@ def upload_claims(manifests: DataFrame) -> DataFrame:
     return manifests.where(has_claims()).select("load_ts", F.explode("uploaded").alias("ticker")).dropna()
 
 
-def _paged_by_name(coverage: DataFrame, symbols: Column, page_symbols: int) -> DataFrame:
-    pages = F.greatest(F.ceil(symbols / page_symbols), F.lit(1))
-    return coverage.withColumns({"pos": F.col("ticker"), "page": F.pmod(F.xxhash64("ticker"), pages)})
+def _symbol_rows(coverage: DataFrame) -> DataFrame:
+    if "pos" not in coverage.columns:
+        by_name = with_position(coverage.select("load_date", "ticker", "bars"), ["load_date"], ["ticker"])
+        coverage = by_name.withColumnRenamed("position", "pos")
+    return coverage.select("load_date", F.col("pos").cast("bigint"), "ticker", (F.col("bars") > 0).alias("uploaded"))
 
 
 def _entries() -> Column:

@@ -16,12 +16,13 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
-def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort by ``keys`` across and within partitions.
+def in_key_order(rows: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Sort by ``keys`` across and within partitions, of which there are at most ``partitions`` if that is given.
 
     Unlike ``orderBy``, this can split the rows of one key, by the partition that they came from.
     """
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source")
+    count = [partitions] if partitions else []
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*count, *keys, "_source")
     return ranged.drop("_source").sortWithinPartitions(*keys)
 
 

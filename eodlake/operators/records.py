@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.binding import let
 from eodlake.functions.dates import day_from_millis, day_to_millis
-from eodlake.functions.json_values import json_integer, json_number, json_string, parse_document
+from eodlake.functions.json_values import allow_repeated_keys, json_integer, json_number, json_string, parse_document
 from eodlake.functions.numbers import finite_or_null, whole_volume
 from eodlake.schemas import PRICES, RECORD
 
@@ -21,6 +21,11 @@ def as_records(bars: DataFrame) -> DataFrame:
     return bars.withColumns({"date": day_to_millis("date"), **{name: finite_or_null(name) for name in PRICES}})
 
 
+def record_text() -> Column:
+    """The JSON of a row of ``as_records``, with all keys, null ones too."""
+    return F.to_json(F.struct(*RECORD.names), {"ignoreNullFields": "false"})
+
+
 def opened_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``status`` and its typed ``bars``, which are null unless it is an array of objects.
 
@@ -39,6 +44,7 @@ def opened_payloads(payloads: DataFrame) -> DataFrame:
         )
         return F.struct(status.alias("status"), F.when(readable, F.transform(records, _typed_bar)).alias("bars"))
 
+    allow_repeated_keys(payloads.sparkSession)
     # Filters are not pushed below a generator, so each payload is parsed once whatever is asked of it.
     parsed = payloads.select("*", F.inline(F.array(let(parse_document(F.col("payload"), _RAW_RECORDS), opened))))
     return parsed.withColumn("payload", F.when(F.isnull("bars"), F.col("payload")))

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError
 from eodlake.functions.dates import iso_date, load_stamp, utc_day
-from eodlake.functions.text import symbol_list
+from eodlake.functions.text import symbol_list, symbol_tokens
+from eodlake.operators.joins import lookup
+from eodlake.operators.ordering import with_position
+from eodlake.workspace import as_table
 
 DEFAULT_START = date(2010, 10, 8)
 DEFAULT_END = date(2015, 10, 9)
 DAILY = "1d"
 
-# The default list stands in for the text of one request, so it has to fit in one value.
-MAX_DEFAULT_SYMBOLS = 100_000
-
 SERIES_KEY = ("ticker", "bar_interval")
 
+# A request meets the default list in stretches of this many symbols, so that a long list is shared among tasks.
+_STRETCH_SYMBOLS = 1024
+
 
 @dataclass(frozen=True)
 class IngestRun:
@@ -52,19 +55,17 @@ class IngestRun:
         }
 
 
-def default_symbol_text(defaults: DataFrame) -> str:
-    """Join the default list (pos, ticker) into the text of a request."""
-    rows = defaults.select("pos", "ticker").orderBy("pos").take(MAX_DEFAULT_SYMBOLS + 1)
-    if len(rows) > MAX_DEFAULT_SYMBOLS:
-        raise LakeError(f"The default list has over {MAX_DEFAULT_SYMBOLS} symbols; ingest it as a symbol table")
-    return ",".join(row.ticker for row in rows)
+def default_list(defaults: DataFrame) -> DataFrame:
+    """Clean a stored list (pos, ticker) of any length as if it had been typed, and number it from 1 without gaps."""
+    tokens = defaults.select("pos", F.posexplode(symbol_tokens(F.col("ticker"))).alias("place", "ticker"))
+    first_seen = tokens.groupBy("ticker").agg(F.min(F.struct("pos", "place")).alias("first"))
+    numbered = with_position(first_seen, [], ["first"]).select(F.col("position").cast("int").alias("pos"), "ticker")
+    return as_table(numbered, "default-symbols")
 
 
-def with_default_symbols(requests: DataFrame, default_text: str) -> DataFrame:
-    """Put ``default_text`` in place of a null or empty ``tickers``. Spaces and commas are not empty."""
-    names_none = F.coalesce("tickers", F.lit("")) == ""
-    tickers = F.when(names_none, default_text).otherwise(F.col("tickers"))
-    return requests.withColumns({"from_default": names_none, "tickers": tickers})
+def names_no_symbols() -> Column:
+    """Whether a request's ``tickers`` is null or empty. Spaces and commas are not empty."""
+    return F.coalesce("tickers", F.lit("")) == ""
 
 
 def runnable_requests(requests: DataFrame) -> DataFrame:
@@ -80,15 +81,30 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
     ).dropna(subset=["start_date", "end_date"])
 
 
-def requested_symbols(requests: DataFrame) -> DataFrame:
+def typed_symbols(requests: DataFrame) -> DataFrame:
     """Turn the ``tickers`` text into one row per distinct symbol, with its ``pos`` from 1 in first-seen order."""
     listed = requests.select("*", F.posexplode(symbol_list(F.col("tickers"))).alias("pos", "ticker"))
     return listed.withColumn("pos", F.col("pos") + 1).drop("tickers")
 
 
+def defaulted_symbols(requests: DataFrame, defaults: DataFrame) -> DataFrame:
+    """For each request that names no symbols, one row per (pos, ticker) of the stored list ``defaults``."""
+    listed = default_list(defaults).withColumn("_stretch", F.floor(F.col("pos") / _STRETCH_SYMBOLS))
+    stretches = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(listed.count() // _STRETCH_SYMBOLS)))
+    asking = requests.where(names_no_symbols()).drop("tickers").withColumn("_stretch", stretches)
+    return lookup(asking, listed, ["_stretch"], spread="request_id").drop("_stretch")
+
+
+def requested_symbols(requests: DataFrame, defaults: DataFrame) -> DataFrame:
+    """One row per request and symbol, with its ``pos`` and whether it came ``from_default``."""
+    marked = requests.withColumn("from_default", names_no_symbols())
+    return typed_symbols(marked).unionByName(defaulted_symbols(marked, defaults))
+
+
 def symbols_from_text(spark: SparkSession, tickers: str) -> DataFrame:
-    """The symbols (pos, ticker) of one typed list."""
-    return requested_symbols(spark.range(1, numPartitions=1).select(F.lit(tickers).alias("tickers")))
+    """The symbols (pos, ticker) of one text. The column ``typed`` marks them as a list that fits in one value."""
+    request = spark.range(1, numPartitions=1).select(F.lit(tickers).alias("tickers"))
+    return typed_symbols(request).withColumn("typed", F.lit(True))
 
 
 def symbols_from_table(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def curate_load(bronze: DataFrame, silver: Silver, load_date: date | None = None
 def curate_stored_load(bronze: Bronze, silver: Silver, load_date: date | None = None) -> date:
     """Like ``curate_load``, from a bronze tree. A sort reads twice, so the small files are gathered first."""
     load_date = load_date or bronze.latest_load()
-    return curate_load(materialize(bronze.read(load_date)), silver, load_date)
+    return curate_load(materialize(bronze.read(load_date, SILVER.names)), silver, load_date)
 
 
 def curate_missing_loads(bronze: DataFrame, silver: Silver) -> list[date]:

@@ -1,6 +1,7 @@
 """Ingest: from the provider into bronze, with the manifest written after the data."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,20 +16,23 @@ from eodlake.operators.feed import (
     range_coverage,
     stamped,
     symbol_coverage,
+    with_further_columns_packed,
 )
-from eodlake.operators.manifests import paged_manifest, rebuilt_manifests, request_manifests
+from eodlake.operators.manifests import rebuilt_manifests, request_manifests, run_manifest
 from eodlake.operators.requests import (
     IngestRun,
+    default_list,
     merged_ranges,
     requested_symbols,
     runnable_requests,
     symbols_from_table,
-    with_default_symbols,
 )
 from eodlake.operators.selection import greatest_rows
+from eodlake.schemas import BAR_KEY
 from eodlake.sources.bronze import Bronze
+from eodlake.sources.folders import set_aside
 from eodlake.sources.provider import FetchPolicy, Provider, fetch_history
-from eodlake.workspace import materialize
+from eodlake.workspace import as_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,22 +48,24 @@ class IngestResult:
     coverage: DataFrame
 
 
-def ingest(bronze: Bronze, feed: DataFrame, symbols: DataFrame, run: IngestRun) -> IngestResult:
+def ingest(
+    bronze: Bronze, feed: DataFrame, symbols: DataFrame | None = None, run: IngestRun | None = None
+) -> IngestResult:
     """Land the bars of ``symbols``: distinct tickers, with a ``pos`` from 1 if their order matters.
 
-    A rerun on the same day replaces only the symbols that it writes.
+    By default these are the lake's stored list, and the run is one over the default range, now. Every column of
+    the feed is kept. A rerun on the same day replaces only the symbols that it writes.
     """
-    bars = bars_of_run(feed, symbols, run)
-    bronze.write(as_bronze(stamped(bars, run)))
-    return _finish(bronze, materialize(symbol_coverage(symbols, bars)), run)
+    symbols = default_list(bronze.default_symbols()) if symbols is None else symbols
+    run = run or IngestRun()
+    return _finish(bronze, _land(bronze, feed, symbols, run), run)
 
 
 def ingest_from_provider(
     bronze: Bronze, provider: Provider, symbols: DataFrame, run: IngestRun, policy: FetchPolicy = FetchPolicy()
 ) -> IngestResult:
     """Like ``ingest``, asking a remote provider once for each symbol."""
-    fetched = materialize(fetch_history(symbols.withColumns(run.columns()), provider, policy))
-    return ingest(bronze, fetched, symbols, run)
+    return ingest(bronze, _fetch(bronze, symbols.withColumns(run.columns()), provider, policy), symbols, run)
 
 
 def ingest_new_bars(bronze: Bronze, feed: DataFrame, gold: DataFrame, run: IngestRun) -> IngestResult:
@@ -70,63 +76,74 @@ def ingest_new_bars(bronze: Bronze, feed: DataFrame, gold: DataFrame, run: Inges
 
 def resume_ingest(bronze: Bronze, feed: DataFrame, symbols: DataFrame, run: IngestRun) -> IngestResult:
     """Finish the load of ``run``: land the symbols that storage lacks, then write the manifest of all of them."""
-    before = materialize(symbol_coverage(symbols, bronze.read(run.load_date)))
+    before = materialize(symbol_coverage(symbols, bronze.read(run.load_date, BAR_KEY)))
     missing = before.where(F.col("bars") == 0).select(*symbols.columns)
-    bars = bars_of_run(feed, missing, run)
-    bronze.write(as_bronze(stamped(bars, run)))
-    coverage = before.where(F.col("bars") > 0).unionByName(symbol_coverage(missing, bars))
-    return _finish(bronze, materialize(coverage), run)
+    return _finish(bronze, before.where(F.col("bars") > 0).unionByName(_land(bronze, feed, missing, run)), run)
 
 
-def ingest_queue(bronze: Bronze, feed: DataFrame, requests: DataFrame, default_text: str) -> DataFrame:
+def ingest_queue(bronze: Bronze, feed: DataFrame, requests: DataFrame, defaults: DataFrame) -> DataFrame:
     """Leave bronze as if all ``requests`` had run in turn, and return the manifest of each.
 
-    A later run of the day would replace an earlier one's bars, so only the last run with bars for a symbol
-    and load date is written.
+    ``defaults`` (pos, ticker) serves those that name no symbols. A later run of the day would replace an earlier
+    one's bars, so only the last run with bars for a symbol and load date is written.
     """
-    runs, coverage = _plan_queue(feed, requests, default_text)
-    uploads = coverage.where(F.col("bars") > 0).drop("pos", "bars")
-    last_uploads = greatest_rows(uploads, ["ticker", "load_date"], ["run_ts", "request_id"])
-    bronze.write(as_bronze(bars_of_requests(feed, last_uploads)))
+    runs, coverage = _plan_queue(feed, requests, defaults)
+    uploads = coverage.where(F.col("bars") > 0).drop("pos")
+    last_uploads = as_table(greatest_rows(uploads, ["ticker", "load_date"], ["run_ts", "request_id"]), "uploads")
+    bronze.write(as_bronze(bars_of_requests(with_further_columns_packed(feed), last_uploads)), last_uploads)
     return _record_queue(bronze, runs, coverage)
 
 
 def ingest_queue_from_provider(
-    bronze: Bronze, provider: Provider, requests: DataFrame, default_text: str, policy: FetchPolicy = FetchPolicy()
+    bronze: Bronze, provider: Provider, requests: DataFrame, defaults: DataFrame, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Like ``ingest_queue``, asking a remote provider for each bar only once, however many requests want it."""
-    wanted = requested_symbols(runnable_requests(with_default_symbols(requests, default_text)))
-    fetched = materialize(fetch_history(merged_ranges(wanted), provider, policy))
-    return ingest_queue(bronze, fetched, requests, default_text)
+    """Like ``ingest_queue``, asking a remote provider for each range only once, however many requests want it."""
+    ranges = merged_ranges(requested_symbols(runnable_requests(requests), defaults))
+    return ingest_queue(bronze, _fetch(bronze, ranges, provider, policy), requests, defaults)
 
 
-def write_queue_manifests(bronze: Bronze, feed: DataFrame, requests: DataFrame, default_text: str) -> DataFrame:
+def write_queue_manifests(bronze: Bronze, feed: DataFrame, requests: DataFrame, defaults: DataFrame) -> DataFrame:
     """The last step of ``ingest_queue`` alone, for a queue whose bars have already landed."""
-    return _record_queue(bronze, *_plan_queue(feed, requests, default_text))
+    return _record_queue(bronze, *_plan_queue(feed, requests, defaults))
 
 
 def restore_bronze(bronze: Bronze, bars: DataFrame) -> None:
     """Lay out a flat table of raw bars as a bronze tree, with a manifest for the last run of each load date."""
     bronze.write(bars)
-    bronze.write_manifests(rebuilt_manifests(bars))
+    bronze.write_manifests(*rebuilt_manifests(bars))
+
+
+def _land(bronze: Bronze, feed: DataFrame, symbols: DataFrame, run: IngestRun) -> DataFrame:
+    """The coverage takes one narrow scan of the feed, and serves both the folder sizes and the manifest."""
+    bars = bars_of_run(with_further_columns_packed(feed), symbols, run)
+    coverage = materialize(symbol_coverage(symbols, bars))
+    bronze.write(as_bronze(stamped(bars, run)), stamped(coverage, run))
+    return coverage
+
+
+def _fetch(bronze: Bronze, ranges: DataFrame, provider: Provider, policy: FetchPolicy) -> DataFrame:
+    bars, skipped = fetch_history(ranges, provider, policy)
+    if not skipped.isEmpty():
+        set_aside(skipped, f"{bronze.root}/_skipped/{uuid.uuid4().hex}", "symbols that could not be fetched")
+    return bars
 
 
-def _plan_queue(feed: DataFrame, requests: DataFrame, default_text: str) -> tuple[DataFrame, DataFrame]:
-    runs = runnable_requests(with_default_symbols(requests, default_text)).drop("from_default")
-    coverage = range_coverage(requested_symbols(runs), feed).drop("first_date", "last_date", "served")
-    return runs, materialize(coverage)
+def _plan_queue(feed: DataFrame, requests: DataFrame, defaults: DataFrame) -> tuple[DataFrame, DataFrame]:
+    runs = runnable_requests(requests)
+    coverage = range_coverage(requested_symbols(runs, defaults).drop("from_default"), feed)
+    return runs, materialize(coverage.drop("first_date", "last_date", "served"))
 
 
 def _record_queue(bronze: Bronze, runs: DataFrame, coverage: DataFrame) -> DataFrame:
     _count_uploads(coverage)
     manifests = request_manifests(runs, coverage)
-    bronze.write_manifests(manifests.where("kept").withColumn("page", F.lit(0)))
+    bronze.write_manifests(manifests.where("kept"))
     return manifests
 
 
 def _finish(bronze: Bronze, coverage: DataFrame, run: IngestRun) -> IngestResult:
     requested, uploaded = _count_uploads(coverage)
-    bronze.write_manifests(paged_manifest(coverage, requested, run))
+    bronze.write_manifests(*run_manifest(coverage, run))
     return IngestResult(run.load_ts, run.load_date, requested, uploaded, coverage)
 
 

@@ -1,13 +1,17 @@
-"""Upkeep of the warehouse and of bronze: compaction, rollback, backfill and retention."""
+"""Upkeep of the tiers: compaction, rollback, backfill, reloading and retention."""
 
+import hashlib
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eodlake.audits.reconciliation import feed_drift
+from eodlake.errors import ValidationError
 from eodlake.functions.dates import UNDATED, utc_day
-from eodlake.functions.numbers import is_missing
+from eodlake.functions.numbers import is_missing, is_positive
 from eodlake.operators.checks import with_warehouse_values
 from eodlake.operators.feed import daily_rows
 from eodlake.operators.joins import lookup
@@ -16,10 +20,14 @@ from eodlake.operators.selection import greatest_rows
 from eodlake.operators.trading_calendar import missing_days
 from eodlake.plans.publish import append_confirmed
 from eodlake.schemas import BAR_KEY, GOLD, VERSION_ORDER
+from eodlake.sources import files
 from eodlake.sources.bronze import Bronze
 from eodlake.sources.folders import no_rows, set_aside
+from eodlake.sources.silver import Silver
 from eodlake.sources.warehouse import Warehouse
-from eodlake.workspace import materialize
+from eodlake.workspace import as_table, materialize
+
+TARGET_FILE_BYTES = 128 << 20
 
 log = logging.getLogger(__name__)
 
@@ -34,21 +42,43 @@ def compact(gold: DataFrame, table: Warehouse) -> DataFrame:
     return table.replace_partitions(latest, also=table.partitions())
 
 
+def compact_silver(silver: Silver, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite each partition that has over twice the files that its bytes need, into no more than it needs.
+
+    Returns (load_date, files_before, files_after). Each partition is finished before the next is begun, so a
+    restart takes up those that are left. One that lacks a required column is reported and left as it is.
+    """
+    before = materialize(silver.partition_sizes())
+    for load_date, file_count, size in sorted(before.collect()):
+        if file_count > 2 * (needed := math.ceil(size / target_file_bytes)):
+            try:
+                silver.rewrite(load_date, max_files=needed)
+            except ValidationError as error:
+                log.warning("Left a partition as it was: %s", error)
+    after = silver.partition_sizes().select("load_date", F.col("files").alias("files_after"))
+    return before.select("load_date", F.col("files").alias("files_before")).join(after, "load_date")
+
+
 def roll_back(table: Warehouse, load_day: date | None = None) -> date | None:
-    """Take all rows of one load day, by default the latest, out of the table, and return that day.
+    """Take all rows of one load day, by default the latest that has any, out of the table, and return that day.
 
-    This is one change in the catalog and reads no rows. The emptied partition stays the latest, so running
-    again never takes a second load; to go further back, name the day.
+    This is one change in the catalog. A note of the row counts that it leaves is stored first. While the table
+    still has these counts, a call without a day is a restart and takes no second load; to go further back, name one.
     """
     table.recover_appends()
-    days = [date.fromisoformat(value) for value in table.partitions() if value != UNDATED]
-    load_day = load_day or max(days, default=None)
-    if load_day not in days:
-        log.warning("%s has no load of %s to roll back", table.name, load_day or "any day")
+    counts = dict(table.spark.table(table.name).groupBy(table.partition_name.upper()).count().collect())
+    folder = f"{table.folder}/_rollbacks"
+    notes = [name.split("_") for name in files.child_names(table.spark, folder)]
+    if load_day is None and notes and notes[-1][2] == _digest(counts):
+        return date.fromisoformat(notes[-1][1])
+    day = load_day.isoformat() if load_day else max(counts.keys() - {UNDATED}, default=None)
+    if counts.pop(day, None) is None:
+        log.warning("%s has no load of %s to roll back", table.name, day or "any day")
         return None
-    table.replace_partitions(no_rows(table.spark, GOLD), also=[load_day.isoformat()])
-    log.info("Took the load of %s out of %s", load_day, table.name)
-    return load_day
+    files.touch(table.spark, f"{folder}/{len(notes):08d}_{day}_{_digest(counts)}")
+    table.replace_partitions(no_rows(table.spark, GOLD), also=[day])
+    log.info("Took the load of %s out of %s", day, table.name)
+    return date.fromisoformat(day)
 
 
 def backfill(table: Warehouse, calendar: DataFrame, feed: DataFrame, run: IngestRun, report: str) -> DataFrame:
@@ -59,17 +89,39 @@ def backfill(table: Warehouse, calendar: DataFrame, feed: DataFrame, run: Ingest
     """
     table.recover_appends()
     gaps = materialize(missing_days(table.read(), calendar).withColumnRenamed("day", "date"))
-    served = with_warehouse_values(daily_rows(feed).where(~is_missing("close"))).join(gaps, list(BAR_KEY), "left_semi")
-    # A day's bar is stamped at midnight; later instants of that day are quotes from the running session.
-    offers = served.withColumns({"load_ts": F.lit(run.load_ts), "earliness": -F.unix_micros("instant")})
-    best = greatest_rows(offers.select(*GOLD.names, "earliness"), BAR_KEY, ["earliness", *VERSION_ORDER])
-    fills = materialize(best.drop("earliness"))
+    served = daily_rows(feed).where(~is_missing("close")).join(gaps, list(BAR_KEY), "left_semi")
+    fills = materialize(_bar_of_each_day(served, run))
 
     append_confirmed(table, fills, fills.count())
     set_aside(gaps.join(fills, list(BAR_KEY), "left_anti"), report, "gaps that stay open")
     return fills
 
 
+def reload_drifted(table: Warehouse, feed: DataFrame, run: IngestRun) -> int:
+    """Replace the history of every symbol that has drifted from the feed by the feed's bars; return how many had.
+
+    A symbol keeps its span of dates. All symbols change together, and only the partitions that hold them are
+    rewritten. Afterwards none has drifted, so a second run changes nothing.
+    """
+    table.recover_appends()
+    gold = table.read()
+    drifted = feed_drift(gold, feed).where(F.col("drifted") > 0)
+    spans = gold.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    spans = as_table(spans.join(drifted, "ticker", "left_semi"), "drifted")
+    if not (symbols := spans.count()):
+        return 0
+    served = lookup(daily_rows(feed).where(is_positive("close")), spans, ["ticker"], spread="date")
+    in_span = F.col("date").between(F.col("first_date"), F.col("last_date"))
+    fresh = materialize(_bar_of_each_day(served.where(in_span), run))
+    stale = lookup(gold, spans, ["ticker"], spread="date", how="left_semi")
+    touched = {*table.partitions_of(stale), run.load_date.isoformat()}
+    kept = lookup(table.read(touched), spans, ["ticker"], spread="date", how="left_anti")
+    expected = table.read(touched).count() - stale.count() + fresh.count()
+    table.replace_together(kept.unionByName(fresh), touched, expected)
+    log.info("Reloaded %d symbols in %s", symbols, table.name)
+    return symbols
+
+
 def retention_verdicts(bronze: DataFrame) -> DataFrame:
     """Judge each file (ticker, load_date): it has ``expired`` once later loads hold a close for all its days."""
     days = bronze.groupBy("ticker", "load_date", utc_day("date").alias("day")).agg(
@@ -86,12 +138,22 @@ def retention_verdicts(bronze: DataFrame) -> DataFrame:
     return files.withColumn("expired", (F.col("uncovered_days") == 0) & superseded)
 
 
-def retain(bronze: DataFrame, working_copy: Bronze) -> DataFrame:
-    """Write a working copy of bronze without its expired files, and return the verdict on every file.
+def retain(bronze: Bronze) -> DataFrame:
+    """Expire the files that later loads have made needless, and return the verdict on every file.
 
-    The original is not touched, so it can be retired once readers have moved to the copy.
+    Kept files are not touched. Readers no longer see the others, and ``Bronze.retired_files`` lists them.
     """
-    verdicts = materialize(retention_verdicts(bronze))
-    expired = verdicts.where("expired").select("ticker", "load_date")
-    working_copy.write(lookup(bronze, expired, ["ticker", "load_date"], spread="date", how="left_anti"))
+    verdicts = materialize(retention_verdicts(bronze.read()))
+    bronze.expire(verdicts.where("expired"))
     return verdicts
+
+
+def _bar_of_each_day(served: DataFrame, run: IngestRun) -> DataFrame:
+    """A day's bar is stamped at midnight; later instants of that day are quotes from the running session."""
+    stamps = {"load_ts": F.lit(run.load_ts), "earliness": -F.unix_micros("instant")}
+    offers = with_warehouse_values(served).withColumns(stamps).select(*GOLD.names, "earliness")
+    return greatest_rows(offers, BAR_KEY, ["earliness", *VERSION_ORDER]).drop("earliness")
+
+
+def _digest(counts: dict[str, int]) -> str:
+    return hashlib.sha256(repr(sorted(counts.items())).encode()).hexdigest()

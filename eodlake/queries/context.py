@@ -5,10 +5,16 @@ from datetime import UTC, date, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eodlake.operators.requests import IngestRun, default_symbol_text, runnable_requests, with_default_symbols
+from eodlake.operators.curation import latest_load_date, rows_of_load
+from eodlake.operators.ordering import full_width, with_position
+from eodlake.operators.requests import IngestRun, requested_symbols, runnable_requests
+from eodlake.plans.maintenance import compact_silver
+from eodlake.schemas import SILVER_FILE
 from eodlake.sources.bronze import Bronze
 from eodlake.sources.catalog import CatalogTable
+from eodlake.sources.footers import with_common_columns
 from eodlake.sources.silver import Silver
 from eodlake.sources.tables import read_table
 from eodlake.sources.warehouse import Warehouse
@@ -37,6 +43,13 @@ def new_table(spark: SparkSession, kind: type[Table]) -> Table:
     return kind(spark, f"default.{label}_{uuid.uuid4().hex}", new_folder(spark, label))
 
 
+def copy_of_bronze(spark: SparkSession, data_dir: str) -> Bronze:
+    """A bronze tier that starts with the rows of ``bronze_bars``."""
+    bronze = new_bronze(spark)
+    bronze.write(read_table(spark, data_dir, "bronze_bars"))
+    return bronze
+
+
 def copy_of_silver(spark: SparkSession, data_dir: str) -> Silver:
     """A silver tier that starts with the rows of ``silver_bars``."""
     silver = new_silver(spark)
@@ -44,6 +57,18 @@ def copy_of_silver(spark: SparkSession, data_dir: str) -> Silver:
     return silver
 
 
+def scattered_copy_of_silver(spark: SparkSession, data_dir: str, files: int = 16) -> Silver:
+    """A copy of ``silver_bars`` as a stream would leave it: all loads but the first lie in ``files`` files or more."""
+    silver, rows = new_silver(spark), read_table(spark, data_dir, "silver_bars")
+    is_first = F.col("load_date") == F.lit(rows.agg(F.min("load_date")).first()[0])
+    rows.where(is_first).write.partitionBy("load_date").parquet(silver.root)
+    compact_silver(silver)
+    numbered = with_position(rows.where(~is_first), ["load_date"], SILVER_FILE.names)
+    dealt = numbered.repartitionById(max(files, full_width(spark)), (F.col("position") % 2**30).cast("int"))
+    dealt.select(*rows.columns).write.mode("append").partitionBy("load_date").parquet(silver.root)
+    return silver
+
+
 def copy_of_gold(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse table that starts with the rows of ``gold_prices``."""
     table = new_table(spark, Warehouse)
@@ -51,12 +76,19 @@ def copy_of_gold(spark: SparkSession, data_dir: str) -> Warehouse:
     return table
 
 
-def default_text(spark: SparkSession, data_dir: str) -> str:
-    """The list in ``default_symbols``, as the text of a request."""
-    return default_symbol_text(read_table(spark, data_dir, "default_symbols"))
+def queue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The waiting requests, and the list for those that name no symbols."""
+    return read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "default_symbols")
+
+
+def queued_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per symbol of the requests that can run, with all defaults filled in."""
+    requests, defaults = queue(spark, data_dir)
+    return requested_symbols(runnable_requests(requests), defaults)
 
 
-def queued_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests in ``ingest_requests`` that can run, with all defaults filled in."""
-    requests = read_table(spark, data_dir, "ingest_requests")
-    return runnable_requests(with_default_symbols(requests, default_text(spark, data_dir)))
+def silver_load(spark: SparkSession, data_dir: str, load_date: date | None) -> tuple[DataFrame, date | None]:
+    """One load of ``silver_bars``, by default the latest, with the columns that all its files have, and its date."""
+    silver = read_table(spark, data_dir, "silver_bars")
+    load_date = load_date or latest_load_date(silver)
+    return with_common_columns(rows_of_load(silver, load_date)), load_date

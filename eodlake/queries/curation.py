@@ -10,7 +10,7 @@ from eodlake.audits.loads import load_summary
 from eodlake.errors import NoDataError
 from eodlake.plans.curate import curate_by_exchange, curate_load, curate_missing_loads
 from eodlake.plans.validate import validate_load, validate_loads
-from eodlake.queries.context import copy_of_silver, new_silver
+from eodlake.queries.context import copy_of_silver, new_silver, silver_load
 from eodlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def curate_exchange_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_latest_load(spark: SparkSession, data_dir: str, load_date: date | None = None) -> DataFrame:
     """The newest silver load with its final types, or no rows if it fails a check."""
-    return validate_load(read_table(spark, data_dir, "silver_bars"), load_date).bars
+    return validate_load(*silver_load(spark, data_dir, load_date)).bars
 
 
 def validate_every_load(spark: SparkSession, data_dir: str) -> DataFrame:

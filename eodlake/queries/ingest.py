@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.history.membership import current_members
-from eodlake.operators.curation import latest_load_date, rows_of_load
+from eodlake.operators.feed import symbol_coverage
 from eodlake.operators.requests import IngestRun, symbols_from_table
 from eodlake.plans.ingest import ingest, ingest_new_bars, ingest_queue, resume_ingest, write_queue_manifests
-from eodlake.queries.context import MORNING_RUN, MORNING_RUN_OF_ALL_DATES, default_text, new_bronze
+from eodlake.queries.context import MORNING_RUN, MORNING_RUN_OF_ALL_DATES, copy_of_bronze, new_bronze, queue
+from eodlake.schemas import BAR_KEY
 from eodlake.sources.tables import read_documents, read_table
 from eodlake.workspace import materialize
 
@@ -17,16 +18,14 @@ from eodlake.workspace import materialize
 def ingest_bronze_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every queued request, and return the bronze that results."""
     bronze = new_bronze(spark)
-    requests = read_table(spark, data_dir, "ingest_requests")
-    ingest_queue(bronze, read_table(spark, data_dir, "price_feed"), requests, default_text(spark, data_dir))
+    ingest_queue(bronze, read_table(spark, data_dir, "price_feed"), *queue(spark, data_dir))
     return bronze.read()
 
 
 def ingest_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of every queued run, and whether it is the one that stays stored for its day."""
-    requests = read_table(spark, data_dir, "ingest_requests")
     served = read_table(spark, data_dir, "price_feed")
-    return write_queue_manifests(new_bronze(spark), served, requests, default_text(spark, data_dir)).select(
+    return write_queue_manifests(new_bronze(spark), served, *queue(spark, data_dir)).select(
         "request_id",
         "load_date",
         "load_ts",
@@ -46,14 +45,9 @@ def ingest_new_bars_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the latest bronze load with the listed symbols that it lacks, and return that load.
-
-    Resuming neither reads nor writes any other load, so only this one is copied to the working lake.
-    """
-    bronze = new_bronze(spark)
-    landed = read_table(spark, data_dir, "bronze_bars")
-    if load_date := latest_load_date(landed):
-        bronze.write(rows_of_load(landed, load_date))
+    """Complete the latest bronze load with the listed symbols that it lacks, and return that load."""
+    bronze = copy_of_bronze(spark, data_dir)
+    if load_date := bronze.latest_load():
         run = IngestRun(datetime.combine(load_date, time(23, 59, 59), UTC), end=load_date)
         symbols = symbols_from_table(read_table(spark, data_dir, "listings"))
         resume_ingest(bronze, read_table(spark, data_dir, "price_feed"), symbols, run)
@@ -61,7 +55,8 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_scraped_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the members of every index's newest readable page, and count the bars of each."""
+    """Ingest the members of every index's newest readable page, and count the bars that bronze then has of each."""
     members = materialize(current_members(read_documents(spark, data_dir, "constituent_pages")))
-    landed = ingest(new_bronze(spark), read_table(spark, data_dir, "price_feed"), members, MORNING_RUN)
-    return landed.coverage.select("ticker", "lists", "bars", "first_date", "last_date")
+    bronze = new_bronze(spark)
+    landed = ingest(bronze, read_table(spark, data_dir, "price_feed"), members, MORNING_RUN)
+    return symbol_coverage(members, bronze.read(landed.load_date, BAR_KEY))

@@ -11,7 +11,7 @@ from eodlake.operators.requests import symbols_from_table
 from eodlake.plans.end_to_end import run_load
 from eodlake.plans.handoff import export_loads, import_payloads, load_payloads
 from eodlake.plans.publish import publish_load, publish_pending, publish_sound_rows, start_current_bars, upsert_loads
-from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_silver, new_table
+from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_silver, new_table, silver_load
 from eodlake.sources.json_export import JsonExport
 from eodlake.sources.tables import read_documents, read_table
 from eodlake.sources.warehouse import CurrentBars, LoadedBars, Quarantine, Warehouse
@@ -35,8 +35,9 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_latest_load(spark: SparkSession, data_dir: str, load_date: date | None = None) -> DataFrame:
     """Append the newest silver load to the warehouse if it passes, and return the whole table."""
     table = copy_of_gold(spark, data_dir)
+    load, load_date = silver_load(spark, data_dir, load_date)
     try:
-        publish_load(read_table(spark, data_dir, "silver_bars"), table, load_date)
+        publish_load(load, table, load_date)
     except (NoDataError, ValidationError) as error:
         log.error("Nothing was published: %s", error)
     return table.read()

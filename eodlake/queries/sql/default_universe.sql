@@ -1,2 +1,2 @@
 WITH $request_symbols
-SELECT request_id, tickers, from_default FROM request_text
+SELECT request_id, pos, ticker FROM symbols WHERE from_default

@@ -1,2 +1 @@
-WITH $page_rows
-SELECT page_id, string_agg(ticker, ',' ORDER BY pos) AS tickers FROM members GROUP BY page_id
+SELECT page_id, symbols AS tickers FROM ($scrape_symbol_lists)

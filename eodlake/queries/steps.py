@@ -11,27 +11,21 @@ from eodlake.functions.dates import cut_to_millis
 from eodlake.functions.text import symbol_list, symbol_tokens
 from eodlake.operators import checks, curation, feed, pages, records
 from eodlake.operators.ordering import in_key_order
-from eodlake.operators.requests import symbols_from_table, with_default_symbols
+from eodlake.operators.requests import defaulted_symbols, symbols_from_table
 from eodlake.plans.ingest import ingest, write_queue_manifests
+from eodlake.plans.publish import append_confirmed
 from eodlake.plans.validate import validate_loads
-from eodlake.queries.context import (
-    MORNING_RUN,
-    MORNING_RUN_OF_ALL_DATES,
-    copy_of_silver,
-    default_text,
-    new_bronze,
-    new_table,
-)
-from eodlake.schemas import BAR_KEY, GOLD, RECORD, REQUIRED_COLUMNS, SILVER
+from eodlake.queries.context import MORNING_RUN, MORNING_RUN_OF_ALL_DATES, copy_of_silver, new_bronze, new_table, queue
+from eodlake.schemas import BAR_KEY, GOLD, REQUIRED_COLUMNS, SILVER
 from eodlake.sources.folders import no_rows
+from eodlake.sources.footers import lacking_columns
 from eodlake.sources.tables import read_documents, read_table
 from eodlake.sources.warehouse import Warehouse, warehouse_columns
 
 
 def default_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's symbol text, with the default list in place of a null or empty one."""
-    requests = with_default_symbols(read_table(spark, data_dir, "ingest_requests"), default_text(spark, data_dir))
-    return requests.select("request_id", "tickers", "from_default")
+    """The default symbols, in order, that each request with a null or empty list takes."""
+    return defaulted_symbols(*queue(spark, data_dir)).select("request_id", "pos", "ticker")
 
 
 def tokenize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +53,9 @@ def normalize_share_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbols_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct members of each readable page, joined with commas in row order."""
-    lists = pages.member_lists(read_documents(spark, data_dir, "constituent_pages"))
-    return lists.select("page_id", F.array_join("members", ",").alias("tickers"))
+    """The symbols of each page, joined with commas in row order. Case and repeats stay; null for a bad page."""
+    lists = pages.with_request_text(read_documents(spark, data_dir, "constituent_pages"))
+    return lists.select("page_id", F.col("symbols").alias("tickers"))
 
 
 def price_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +98,10 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest that stays stored for each day of the queued requests, as read back from its JSON."""
-    bronze, requests = new_bronze(spark), read_table(spark, data_dir, "ingest_requests")
-    write_queue_manifests(bronze, read_table(spark, data_dir, "price_feed"), requests, default_text(spark, data_dir))
+    bronze = new_bronze(spark)
+    write_queue_manifests(bronze, read_table(spark, data_dir, "price_feed"), *queue(spark, data_dir))
     lists = {name: F.array_join(name, ",") for name in ("tickers", "uploaded")}
-    return bronze.read_manifests().withColumns(lists).drop("bucket", "page")
+    return bronze.read_manifests().withColumns(lists).drop("bucket", "symbol_table")
 
 
 def latest_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,17 +148,14 @@ def silver_scan(spark: SparkSession, data_dir: str, load_date: date | None = Non
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The required columns that each silver load lacks."""
-    silver = read_table(spark, data_dir, "silver_bars")
-    missing = checks.missing_columns(silver)
-    verdict = {"missing": F.lit(",".join(missing)), "passed": F.lit(not missing)}
-    return silver.select("load_date").distinct().withColumns(verdict)
+    """The required columns that any file of each silver load lacks."""
+    loads = lacking_columns(read_table(spark, data_dir, "silver_bars"))
+    return loads.withColumns({"missing": F.array_join("missing", ","), "passed": F.array_size("missing") == 0})
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing tickers, dates and closes of each silver load."""
-    verdicts = checks.load_verdicts(read_table(spark, data_dir, "silver_bars"))
-    return verdicts.select("load_date", "null_tickers", "null_dates", "null_closes")
+    return checks.null_counts(read_table(spark, data_dir, "silver_bars"))
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +170,8 @@ def coerce_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silver row, checked or not, with the values that its JSON record would have."""
-    return records.as_records(coerce_volume(spark, data_dir)).select(*RECORD.names)
+    """Every silver row, checked or not, as the text of its JSON record."""
+    return records.as_records(coerce_volume(spark, data_dir)).select("load_date", records.record_text().alias("record"))
 
 
 def json_records_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +193,10 @@ def gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_rows_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all passing silver loads, and set the count of rows written against those now stored."""
+    """Append all passing silver loads, confirm the count of rows written, and set it against those now stored."""
     table, passing = new_table(spark, Warehouse), validate_loads(read_table(spark, data_dir, "silver_bars")).bars
-    written, stored = F.lit(table.append(checks.with_warehouse_values(passing))).cast("bigint"), F.count("*")
+    expected = passing.count()
+    append_confirmed(table, checks.with_warehouse_values(passing), expected)
+    written, stored = F.lit(expected).cast("bigint"), F.count("*")
     passed = (stored == written) & (stored > 0)
     return table.read().agg(written.alias("written"), stored.alias("stored"), passed.alias("passed"))

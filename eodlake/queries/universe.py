@@ -6,28 +6,27 @@ from eodlake.history.membership import membership_spells
 from eodlake.history.renames import resolved_listings
 from eodlake.operators.feed import range_coverage, with_skip_reason
 from eodlake.operators.pages import constituents
-from eodlake.operators.requests import merged_ranges, requested_symbols, with_default_symbols
+from eodlake.operators.requests import merged_ranges, requested_symbols
 from eodlake.plans.scrape import scrape_pages
-from eodlake.queries.context import default_text, queued_runs
+from eodlake.queries.context import queue, queued_symbols
 from eodlake.sources.tables import read_documents, read_table
 
 
 def parse_symbol_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's symbols in order and without repeats, or the default list if it names none."""
-    requests = with_default_symbols(read_table(spark, data_dir, "ingest_requests"), default_text(spark, data_dir))
-    return requested_symbols(requests).select("request_id", "pos", "ticker", "from_default")
+    return requested_symbols(*queue(spark, data_dir)).select("request_id", "pos", "ticker", "from_default")
 
 
 def request_symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars the provider has for each requested symbol, and why a symbol would be skipped."""
     feed = read_table(spark, data_dir, "price_feed")
-    coverage = with_skip_reason(range_coverage(requested_symbols(queued_runs(spark, data_dir)), feed), feed)
+    coverage = with_skip_reason(range_coverage(queued_symbols(spark, data_dir), feed), feed)
     return coverage.select("request_id", "ticker", "bars", "first_date", "last_date", "status")
 
 
 def merge_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest date ranges per symbol and interval that cover all queued requests."""
-    return merged_ranges(requested_symbols(queued_runs(spark, data_dir)))
+    return merged_ranges(queued_symbols(spark, data_dir))
 
 
 def scrape_symbol_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Queries that repair and slim down the warehouse and bronze."""
+"""Queries that repair and slim down the warehouse, silver and bronze."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eodlake.plans.maintenance import backfill, compact, retain, roll_back
+from eodlake.plans.maintenance import backfill, compact, compact_silver, reload_drifted, retain, roll_back
 from eodlake.plans.repair import repair_requests
-from eodlake.queries.context import MORNING_RUN, copy_of_gold, new_bronze, new_table
+from eodlake.queries.context import MORNING_RUN, copy_of_bronze, copy_of_gold, new_table, scattered_copy_of_silver
+from eodlake.schemas import SILVER
 from eodlake.sources.tables import read_table
 from eodlake.sources.warehouse import Warehouse
 from eodlake.workspace import new_folder
@@ -30,6 +32,21 @@ def backfill_gold_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(copy_of_gold(spark, data_dir), calendar, feed, MORNING_RUN, new_folder(spark, "open-gaps"))
 
 
+def reload_drifted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the history of every symbol that the provider has readjusted, and return the whole warehouse."""
+    table = copy_of_gold(spark, data_dir)
+    reload_drifted(table, read_table(spark, data_dir, "price_feed"), MORNING_RUN)
+    return table.read()
+
+
+def silver_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the silver partitions that have too many files, and return all rows with their partition's counts."""
+    silver = scattered_copy_of_silver(spark, data_dir)
+    # One row per day.
+    counts = F.broadcast(compact_silver(silver))
+    return silver.read().join(counts, "load_date").select(*SILVER.names, "files_before", "files_after")
+
+
 def plan_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest requests that would reload drifted symbols and fill the gaps of the others."""
     gold, calendar = read_table(spark, data_dir, "gold_prices"), read_table(spark, data_dir, "trading_days")
@@ -38,4 +55,4 @@ def plan_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire the bronze files whose bars were all fetched again later, and return the verdict on each file."""
-    return retain(read_table(spark, data_dir, "bronze_bars"), new_bronze(spark))
+    return retain(copy_of_bronze(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -46,7 +47,8 @@ MANIFEST = schema_of(
     tickers=ArrayType(StringType()),
     uploaded=ArrayType(StringType()),
     **dict.fromkeys(("start_date", "end_date", "interval", "bucket", "prefix", "load_ts"), StringType()),
-    page=LongType(),
+    symbol_table=StringType(),
     load_date=DateType(),
 )
+MANIFEST_SYMBOL = schema_of(load_date=DateType(), pos=LongType(), ticker=StringType(), uploaded=BooleanType())
 MANIFEST_OBJECT = schema_of(manifest_id=LongType(), object_key=StringType(), body=StringType())

@@ -1,34 +1,41 @@
 """The bronze tier: raw bars under ``ticker=T/load_date=D``, and one manifest per load date."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
-from eodlake.operators.curation import latest_load_date
-from eodlake.operators.joins import lookup
-from eodlake.operators.ordering import full_width
-from eodlake.schemas import BRONZE, MANIFEST, schema_of
-from eodlake.sources import files
-from eodlake.sources.folders import arrivals, batched_listing, no_rows, partition_writer
+from eodlake.errors import NoDataError
+from eodlake.operators.feed import unused_name
+from eodlake.operators.joins import SIDE_TABLE_BYTES, lookup
+from eodlake.schemas import BRONZE, MANIFEST, MANIFEST_SYMBOL, schema_of
+from eodlake.sources import files, symbol_folders
+from eodlake.sources.folders import batched_listing, no_rows, partition_writer
+from eodlake.workspace import as_table
 
 # Twice a century of daily bars.
 SINGLE_FILE_ROWS = 50_000
 
 _FOLDERS = ("ticker", "load_date")
+# A rerun that lands in an expired folder has another stamp, and so is not expired with it.
+_EXPIRY = (*_FOLDERS, "load_ts")
 
 # Files that were landed straight from the provider have this name for stock_splits.
 _PROVIDER_SPLITS = "Stock Splits"
-_STORED = schema_of(BRONZE, **{_PROVIDER_SPLITS: DoubleType()})
 
 
 @dataclass(frozen=True)
 class Bronze:
-    """The bronze tier under ``bucket/prefix``, where ``bucket`` is any path or URI that Spark can reach."""
+    """The bronze tier under ``bucket/prefix``, where ``bucket`` is a path or URI that Spark and pyarrow can reach.
+
+    Its records lie in folders whose names begin with an underscore, which hides them from scans of the bars.
+    """
 
     spark: SparkSession
     bucket: str
@@ -40,54 +47,134 @@ class Bronze:
 
     @property
     def manifest_root(self) -> str:
-        """The underscore hides the manifests from scans of the bars."""
         return f"{self.root}/_manifests"
 
-    def write(self, bars: DataFrame) -> None:
-        """Store ``bars``, replacing each (ticker, load_date) among them as a whole and no other."""
-        rows = _by_folder(bars.select(*BRONZE.names))
-        if files.exists(self.spark, self.root):
-            partition_writer(rows, *_FOLDERS).parquet(self.root)
-        else:
-            # With nothing to keep, the tree moves into place in one step instead of one per symbol.
-            staging = f"{self.root}.staging-{uuid.uuid4().hex}"
-            rows.write.partitionBy(*_FOLDERS).parquet(staging)
-            files.move(self.spark, staging, self.root)
+    def schema(self) -> StructType:
+        """The usual columns, and then all further ones that any load has brought."""
+        entries = (name.split("=") for name in files.child_names(self.spark, f"{self.root}/_columns"))
+        return schema_of(BRONZE, **{name: DataType.fromDDL(unquote(kind)) for name, kind in entries})
+
+    def write(self, bars: DataFrame, sizes: DataFrame | None = None) -> None:
+        """Store ``bars`` with all their columns, replacing each (ticker, load_date) among them as a whole.
+
+        ``sizes`` (ticker, load_date, bars) saves a pass for finding the folders that are too large for one task.
+        Executors put new folders in place themselves. Only those that must be replaced go through Spark's overwrite.
+        """
+        sizes = bars.groupBy(*_FOLDERS).agg(F.count("*").alias("bars")) if sizes is None else sizes
+        others = symbol_folders.land_new_folders(_in_pieces(self._registered(bars), sizes), self._address)
+        partition_writer(others, *_FOLDERS).parquet(self.root)
 
-    def read(self, load_date: date | None = None) -> DataFrame:
-        """All bars, or those of one load without listing the files of the others.
+    def read(self, load_date: date | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The bars that have not expired, of all loads or of one, whose files are then found by the executors.
 
         The schema is declared because inference would turn the folder name 0050 into the number 50.
         """
-        path = self.root if load_date is None else f"{self.root}/ticker=*/load_date={load_date}"
-        return _restored(self._scan("parquet", _STORED, self.root, path))
+        schema = StructType([field for field in self.schema() if columns is None or field.name in {*columns, *_EXPIRY}])
+        if load_date is None:
+            rows = _restored(self._scan("parquet", self._as_stored(), self.root, self.root))
+        else:
+            rows = symbol_folders.read_load(self.spark, self._address, load_date, schema)
+        if files.exists(self.spark, self._expiry_list):
+            rows = lookup(rows, self._expired(), _EXPIRY, spread="date", how="left_anti")
+        return rows.select(*(columns or schema.names))
 
     def latest_load(self) -> date | None:
-        """The greatest load date of any symbol, from the listing alone; None if there are no files."""
-        listing = "path string, modificationTime timestamp, length long, content binary, ticker string, load_date date"
-        return latest_load_date(self._scan("binaryFile", StructType.fromDDL(listing), self.root, self.root))
+        """The greatest load date of any symbol, from the executors' listings; None if there are no files."""
+        return symbol_folders.latest_load(self.spark, self._address)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The bars as they land, in batches of up to ``max_files`` files. A rerun's files arrive as new ones."""
-        return _restored(arrivals(self.spark, self.root, _STORED, max_files))
-
-    def write_manifests(self, manifests: DataFrame) -> None:
-        """Store each load date's manifest as JSON, in place of any earlier one. Its first page has no number."""
-        located = manifests.withColumns(
-            {
-                "interval": F.col("bar_interval"),
-                "bucket": F.lit(self.bucket),
-                "prefix": F.lit(self.prefix),
-                "page": F.when(F.col("page") > 0, F.col("page")),
-            }
-        )
-        documents = located.select(*(F.col(field.name).cast(field.dataType) for field in MANIFEST))
+        """The bars as they land, in batches of up to ``max_files`` files.
+
+        A rerun's files arrive as new ones. ``landing`` tells them apart: it is the same for the files of one write.
+        """
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+        reader = self.spark.readStream.schema(self._as_stored()).options(ignoreMissingFiles=True, **limit)
+        landing = F.regexp_replace("_metadata.file_name", r"\Apart-\d+-([0-9a-f-]{36}).*", "$1")
+        return _restored(reader.parquet(self.root).withColumn("landing", landing))
+
+    def expire(self, folders: DataFrame) -> None:
+        """Take the present rows of ``folders`` (ticker, load_date) out of the tier. No file is changed or removed."""
+        runs = self.read().select(*_EXPIRY).distinct().join(folders, list(_FOLDERS), "left_semi")
+        runs.write.mode("append").parquet(self._expiry_list)
+
+    def retired_files(self) -> DataFrame:
+        """The ``path`` of every file that has expired and is still there."""
+        stored = self._scan("parquet", self._as_stored(), self.root, self.root).withColumn("path", F.input_file_name())
+        runs = _restored(stored).select(*_EXPIRY, "path").distinct()
+        return runs.join(self._expired(), list(_EXPIRY), "left_semi").select("path").distinct()
+
+    def write_manifests(self, manifests: DataFrame, symbols: DataFrame | None = None) -> None:
+        """Store each load date's manifest as JSON, in place of any earlier one.
+
+        A manifest either has its two lists, or is the header of rows of ``symbols`` (load_date, pos, ticker,
+        uploaded). These are stored first, as a Parquet table in a new folder, which the header names.
+        """
+        located = {"interval": F.col("bar_interval"), "bucket": F.lit(self.bucket), "prefix": F.lit(self.prefix)}
+        if symbols is not None:
+            folder = f"_symbols/{uuid.uuid4().hex}"
+            ordered = symbols.select(*MANIFEST_SYMBOL.names).sortWithinPartitions("load_date", "pos")
+            ordered.write.parquet(f"{self.manifest_root}/{folder}")
+            located["symbol_table"] = F.lit(folder)
+        whole = manifests.withColumns(located)
+        values = (F.col(field.name) if field.name in whole.columns else F.lit(None) for field in MANIFEST)
+        documents = whole.select(*(value.cast(to.dataType).alias(to.name) for value, to in zip(values, MANIFEST)))
         partition_writer(documents, "load_date").option("ignoreNullFields", "true").json(self.manifest_root)
 
     def read_manifests(self) -> DataFrame:
         """The stored manifests of all load dates."""
         return self._scan("json", MANIFEST, self.manifest_root, f"{self.manifest_root}/load_date=*")
 
+    def manifest_symbols(self, load_date: date) -> DataFrame:
+        """The (pos, ticker, uploaded) of a load date's manifest, in whichever of the two forms it is stored."""
+        manifest = self.read_manifests().where(F.col("load_date") == load_date)
+        for (folder,) in manifest.select("symbol_table").dropna().collect():
+            symbols = self.spark.read.schema(MANIFEST_SYMBOL).parquet(f"{self.manifest_root}/{folder}")
+            return symbols.where(F.col("load_date") == load_date).drop("load_date")
+        requested = manifest.select(F.posexplode("tickers").alias("pos", "ticker"))
+        uploaded = manifest.select(F.explode("uploaded").alias("ticker"), F.lit(True).alias("uploaded"))
+        both = requested.join(uploaded, "ticker", "left").fillna(False, "uploaded")
+        return both.select((F.col("pos").cast("bigint") + 1).alias("pos"), "ticker", "uploaded")
+
+    def write_default_symbols(self, defaults: DataFrame) -> None:
+        """Store the list (pos, ticker) for runs that name no symbols. Earlier lists are kept beside it."""
+        number = max(self._default_lists(), default=0) + 1
+        defaults.select("pos", "ticker").write.parquet(f"{self.root}/_default_symbols/list={number}")
+
+    def default_symbols(self) -> DataFrame:
+        """The default list that was last stored whole."""
+        for number in sorted(self._default_lists(), reverse=True):
+            if files.exists(self.spark, f"{self.root}/_default_symbols/list={number}/_SUCCESS"):
+                return self.spark.read.parquet(f"{self.root}/_default_symbols/list={number}")
+        raise NoDataError(f"No symbols were named, and {self.root} has no default list")
+
+    @property
+    def _address(self) -> str:
+        return files.qualified(self.spark, self.root)
+
+    @property
+    def _expiry_list(self) -> str:
+        return f"{self.root}/_expired/runs"
+
+    def _expired(self) -> DataFrame:
+        schema = StructType([BRONZE[name] for name in _EXPIRY])
+        return self._scan("parquet", schema, self._expiry_list, self._expiry_list)
+
+    def _default_lists(self) -> list[int]:
+        return list(map(int, files.partition_values(self.spark, f"{self.root}/_default_symbols", "list")))
+
+    def _as_stored(self) -> StructType:
+        return schema_of(self.schema(), **{_PROVIDER_SPLITS: DoubleType()})
+
+    def _registered(self, bars: DataFrame) -> DataFrame:
+        """Note the further columns of ``bars``. One that is known with another type is stored under a numbered name."""
+        known, further = {field.name: field.dataType.simpleString() for field in self.schema()}, {}
+        for name, kind in bars.drop(*BRONZE.names).dtypes:
+            taken = {other for other in known if known[other] != kind}.union(bars.drop(name).columns, further)
+            stored_as = unused_name(name, taken)
+            files.touch(self.spark, f"{self.root}/_columns/{stored_as}={quote(kind, safe='')}")
+            further[stored_as] = F.col(name).alias(stored_as)
+        return bars.select(*(F.col(field.name).cast(field.dataType) for field in BRONZE), *further.values())
+
     def _scan(self, file_format: str, schema: StructType, base: str, path: str) -> DataFrame:
         try:
             with batched_listing(self.spark):
@@ -98,15 +185,18 @@ class Bronze:
             return no_rows(self.spark, schema)
 
 
-def _by_folder(bars: DataFrame) -> DataFrame:
-    """Bring each folder's rows to one task, so that it gets one file, but salt an outsized folder over many."""
-    sizes = bars.groupBy(*_FOLDERS).agg(F.ceil(F.count("*") / SINGLE_FILE_ROWS).alias("pieces"))
-    placed = lookup(bars, sizes.where(F.col("pieces") > 1), _FOLDERS, spread="date", how="left")
-    salted = placed.withColumn("piece", F.pmod(F.xxhash64("date", F.spark_partition_id()), "pieces"))
-    return salted.repartition(full_width(bars.sparkSession), *_FOLDERS, "piece").select(*bars.columns)
+def _in_pieces(bars: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``_piece``, which salts the rows of an outsized folder and is null for all others."""
+    pieces = F.ceil(F.col("bars") / SINGLE_FILE_ROWS).alias("_pieces")
+    outsized = sizes.select(*_FOLDERS, pieces).where(F.col("_pieces") > 1)
+    if outsized.isEmpty():
+        return bars.withColumn("_piece", F.lit(None).cast("bigint"))
+    outsized = as_table(outsized, "outsized-folders")
+    placed = lookup(bars, outsized, _FOLDERS, spread="date", how="left", broadcast_bytes=SIDE_TABLE_BYTES)
+    return placed.withColumn("_piece", F.pmod(F.xxhash64("date", F.spark_partition_id()), "_pieces")).drop("_pieces")
 
 
 def _restored(stored: DataFrame) -> DataFrame:
     """A folder name cannot tell the empty ticker from null, and bronze has no null tickers."""
     values = {"ticker": F.coalesce("ticker", F.lit("")), "stock_splits": F.coalesce("stock_splits", _PROVIDER_SPLITS)}
-    return stored.withColumns(values).select(*BRONZE.names)
+    return stored.withColumns(values).drop(_PROVIDER_SPLITS)

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eodlake.errors import LakeError
+from eodlake.errors import LakeError, PublishError
 from eodlake.operators.ordering import in_key_order
 from eodlake.sources import files
 
@@ -33,6 +34,11 @@ class CatalogTable:
     partition_name: ClassVar[str]
     order: ClassVar[tuple[str, ...]] = ()
 
+    @cached_property
+    def folder(self) -> str:
+        """Where the catalog has the table, once that exists."""
+        return self._location_of()
+
     def partition_value(self) -> Column:
         """The partition of a row. Override this if ``partition_name`` is no column of the schema."""
         return F.col(self.partition_name)
@@ -48,7 +54,7 @@ class CatalogTable:
     def partitions(self) -> list[str]:
         """The table's partitions, emptied ones too, from the catalog alone."""
         self._partitioned_table()
-        return sorted(row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        return self._known_partitions()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
@@ -58,7 +64,8 @@ class CatalogTable:
         """Add ``rows`` and return how many were written. An existing table need not be partitioned for this."""
         written = Observation()
         columns = [name.upper() for name in self._table().columns]
-        self._as_stored(rows).select(*columns).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
+        ordered = self._as_stored(rows).sortWithinPartitions(*self._sort_order).select(*columns)
+        ordered.observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
@@ -67,27 +74,28 @@ class CatalogTable:
 
         A job that decides by what the table holds must see them, as the next append would bring them to light.
         """
-        known = self.partitions()
-        if unknown := set(files.partition_values(self.spark, self._folder(), self._column)).difference(known):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(map(self._partition, unknown))}")
-            self.spark.catalog.refreshTable(self.name)
+        self._partitioned_table()
+        self._add_stored_partitions()
 
     def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> DataFrame:
         """Replace the partitions among ``rows``, each in one step, and empty the rest of those in ``also``.
 
         Returns the rows as read from the new files, which also keep any columns beyond the schema.
         """
-        self._partitioned_table()
-        last = max((int(earlier.rpartition("/")[2]) for earlier in self._rewrites()), default=0)
-        folder = f"{self._folder()}/_rewrites/{last + 1:08d}"
-        new_rows = self._as_stored(rows)
-        new_rows.write.partitionBy(self._column).parquet(folder)
-        for value in set(also).difference(files.partition_values(self.spark, folder, self._column)):
-            files.touch(self.spark, f"{folder}/{self._column}={value}/_EMPTY")
-        self._point_at(folder)
-        files.touch(self.spark, f"{folder}/_APPLIED")
-        written = self.spark.read.schema(new_rows.schema).parquet(folder)
-        return written.select(*(F.col(name.upper()).alias(name) for name in rows.columns))
+        folder, written = self._write_aside(rows, also)
+        self._apply(folder)
+        return written
+
+    def replace_together(self, rows: DataFrame, also: Collection[str], expected: int) -> None:
+        """Like ``replace_partitions``, but for all of them or none, and only if ``expected`` rows were written.
+
+        If the job stops between two partitions, the next use of the table goes on with the others first.
+        """
+        folder, written = self._write_aside(rows, also)
+        if (count := written.count()) != expected:
+            raise PublishError(f"Wrote {count} rows for {self.name} instead of {expected}")
+        files.touch(self.spark, f"{folder}/_DECIDED")
+        self._apply(folder)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``, and read no others."""
@@ -96,8 +104,8 @@ class CatalogTable:
 
     def retired_folders(self) -> list[str]:
         """The partition folders that the table no longer uses. They can go once no query or writer is running."""
-        in_use = {self._folder(self._partition(value)) for value in self.partitions()}
-        parents = [self._folder(), *self._rewrites()]
+        in_use = {self._location_of(self._partition(value)) for value in self.partitions()}
+        parents = [self.folder, *self._rewrites()]
         found = [
             f"{parent}/{self._column}={value}"
             for parent in parents
@@ -109,14 +117,32 @@ class CatalogTable:
     def _column(self) -> str:
         return self.partition_name.upper()
 
+    @property
+    def _sort_order(self) -> list[str]:
+        return [self._column, *map(str.upper, self.order)]
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """Sorted slices give a small partition one file, and share a large one among many tasks."""
         placed = rows.withColumn(self.partition_name, self.partition_value())
-        return in_key_order(placed.toDF(*map(str.upper, placed.columns)), self._column, *map(str.upper, self.order))
+        return placed.toDF(*map(str.upper, placed.columns))
+
+    def _write_aside(self, rows: DataFrame, also: Collection[str]) -> tuple[str, DataFrame]:
+        """Sorted slices give a small partition one file, and share a large one among many tasks."""
+        self._partitioned_table()
+        last = max((int(earlier.rpartition("/")[2]) for earlier in self._rewrites()), default=0)
+        folder = f"{self.folder}/_rewrites/{last + 1:08d}"
+        new_rows = in_key_order(self._as_stored(rows), *self._sort_order)
+        new_rows.write.partitionBy(self._column).parquet(folder)
+        for value in set(also).difference(files.partition_values(self.spark, folder, self._column)):
+            files.touch(self.spark, f"{folder}/{self._column}={value}/_EMPTY")
+        written = self.spark.read.schema(new_rows.schema).parquet(folder)
+        return folder, written.select(*(F.col(name.upper()).alias(name) for name in rows.columns))
 
     def _table(self) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name):
             self._create()
+        for folder in self._rewrites()[-1:]:
+            if not files.exists(self.spark, f"{folder}/_APPLIED") and files.exists(self.spark, f"{folder}/_DECIDED"):
+                self._apply(folder)
         return self.spark.table(self.name)
 
     def _partitioned_table(self) -> DataFrame:
@@ -135,13 +161,17 @@ class CatalogTable:
         had_files = self.location and files.exists(self.spark, self.location)
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({self._column}) {place}")
         if had_files:
-            self.recover_appends()
+            self._add_stored_partitions()
             for folder in self._rewrites():
                 if files.exists(self.spark, f"{folder}/_APPLIED"):
                     self._point_at(folder)
 
+    def _apply(self, folder: str) -> None:
+        self._point_at(folder)
+        files.touch(self.spark, f"{folder}/_APPLIED")
+
     def _point_at(self, folder: str) -> None:
-        known = set(self.partitions())
+        known = set(self._known_partitions())
         added = []
         for value in files.partition_values(self.spark, folder, self._column):
             partition = self._partition(value)
@@ -154,17 +184,26 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _known_partitions(self) -> list[str]:
+        return sorted(row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+
+    def _add_stored_partitions(self) -> None:
+        stored = set(files.partition_values(self.spark, self.folder, self._column))
+        if unknown := stored.difference(self._known_partitions()):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(map(self._partition, unknown))}")
+            self.spark.catalog.refreshTable(self.name)
+
     def _partition(self, value: str) -> str:
         return f"PARTITION ({self._column} = {_quoted(value)})"
 
-    def _folder(self, partition: str = "") -> str:
+    def _location_of(self, partition: str = "") -> str:
         """Where the catalog has the table, or one partition of it."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
         return files.qualified(self.spark, next(row.data_type for row in details if row.col_name == "Location"))
 
     def _rewrites(self) -> list[str]:
         """The folders of all rewrites so far, oldest first."""
-        parent = f"{self._folder()}/_rewrites"
+        parent = f"{self.folder}/_rewrites"
         return [f"{parent}/{name}" for name in files.child_names(self.spark, parent) if name.isdecimal()]
 
 

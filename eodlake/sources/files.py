@@ -40,9 +40,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give the folder ``source`` the name ``target``, which must not be taken."""
-    system, handle = _resolve(spark, source)
-    if exists(spark, target) or not system.rename(handle, _resolve(spark, target)[1]):
+    """Give the file or folder ``source`` the name ``target``, which must not be taken."""
+    (system, handle), (_, goal) = _resolve(spark, source), _resolve(spark, target)
+    if system.exists(goal) or not (system.mkdirs(goal.getParent()) and system.rename(handle, goal)):
         raise OSError(f"Could not move {source} to {target}")
 
 

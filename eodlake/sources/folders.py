@@ -1,8 +1,10 @@
 """Plain Parquet folders: arriving files, reports and partitioned outputs."""
 
 import logging
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def folder_date(text: str) -> date | None:
+    """The date that a folder name spells as YYYY-MM-DD, or None for a stray name."""
+    try:
+        return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+    except ValueError:
+        return None
+
+
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """List a wide tree in two tasks per core, unless the session says otherwise. Spark would start one per folder."""

@@ -4,30 +4,52 @@ import io
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from http import HTTPStatus
+from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eodlake.functions.numbers import whole_volume
 from eodlake.operators.feed import PROVIDER_NAMES
 from eodlake.operators.ordering import full_width
 from eodlake.schemas import FEED, PRICES
+from eodlake.workspace import as_table
 
 # Takes a symbol, a start date, an exclusive end date and an interval. Returns the adjusted bars under the
 # provider's column names, with the date as a column or as the index, or None if it has none.
 Provider = Callable[[str, date, date, str], pd.DataFrame | None]
 
 _AMOUNTS = (*PRICES, "dividends", "stock_splits")
-_ANSWER = "ticker string, bar_interval string, date timestamp, volume string, " + ", ".join(
-    f"{name} double" for name in _AMOUNTS
+_ANSWER = pa.schema(
+    {
+        "ticker": pa.string(),
+        "bar_interval": pa.string(),
+        "date": pa.timestamp("us", "UTC"),
+        "volume": pa.string(),
+        **dict.fromkeys(_AMOUNTS, pa.float64()),
+        "further": pa.map_(pa.string(), pa.string()),
+        "reason": pa.string(),
+    }
 )
+# The answers by which a provider refuses one question, and not the caller or all questions for now.
+_REFUSALS = (HTTPStatus.BAD_REQUEST, HTTPStatus.GONE, HTTPStatus.REQUEST_URI_TOO_LONG, HTTPStatus.UNPROCESSABLE_ENTITY)
+_DAY = timedelta(days=1)
+
+
+class Fetched(NamedTuple):
+    """Feed rows with every column that the provider sent, and the (ticker, bar_interval, reason) that were skipped."""
+
+    bars: DataFrame
+    skipped: DataFrame
 
 
 @dataclass(frozen=True)
@@ -63,25 +85,44 @@ class CsvProvider:
         return pd.read_csv(io.BytesIO(body), dtype={"Volume": str}, float_precision="round_trip")
 
 
-def fetch_history(ranges: DataFrame, provider: Provider, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Fetch each of the ``ranges`` (ticker, bar_interval, start_date, end_date) on the executors, as feed rows.
+def fetch_history(ranges: DataFrame, provider: Provider, policy: FetchPolicy = FetchPolicy()) -> Fetched:
+    """Fetch each of the ``ranges`` (ticker, bar_interval, start_date, end_date) once, on the executors.
 
-    A range without data gives no rows. A provider that keeps failing fails the job, so that an outage is
-    not mistaken for a symbol without data. Every action on the result fetches again.
+    A range is one of UTC days. A provider may count by the exchange's days, so it is asked for one more at each end.
+    A range without data gives no rows, and one that is refused or answered unreadably is skipped with a reason.
+    A provider that keeps failing otherwise fails the job, so that an outage is not mistaken for a lack of data.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ticker, start, end, interval in zip(*batch.to_pydict().values(), strict=True):
-                answer = _ask(provider, policy, ticker, start, end, interval)
-                if answer is not None and not answer.empty:
-                    yield _as_batch(answer, ticker, start, end, interval)
+                wider = max(start, date.min + _DAY) - _DAY, min(end, date.max - _DAY) + _DAY
+                try:
+                    answer = _ask(provider, policy, ticker, *wider, interval)
+                    if answer is not None and not answer.empty:
+                        yield _as_batch(answer, ticker, start, end, interval)
+                except (HTTPError, ValueError, pa.ArrowException) as error:
+                    if isinstance(error, HTTPError) and error.code not in _REFUSALS:
+                        raise
+                    skipped = {"ticker": ticker, "bar_interval": interval, "reason": f"{type(error).__name__}: {error}"}
+                    yield pa.RecordBatch.from_pylist([skipped], _ANSWER)
 
     calls = ranges.select("ticker", "start_date", "end_date", "bar_interval")
     tasks = policy.tasks or full_width(ranges.sparkSession)
-    answers = calls.repartition(tasks, *calls.columns).mapInArrow(fetch, _ANSWER)
+    answers = calls.repartition(tasks, *calls.columns).mapInArrow(fetch, from_arrow_schema(_ANSWER))
+    answers = as_table(answers, "answers")
     volume = F.when(F.col("volume").isNotNull(), whole_volume(F.col("volume")))
-    return answers.withColumn("volume", volume).select(*FEED.names)
+    bars = answers.where(F.isnull("reason")).withColumn("volume", volume)
+    skipped = answers.where(F.isnotnull("reason")).select("ticker", "bar_interval", "reason")
+    return Fetched(bars.select(*FEED.names, *_further_columns(answers)), skipped)
+
+
+def _further_columns(answers: DataFrame) -> list[Column]:
+    """Unforeseen columns travel as text. Each becomes a number or a truth value if all its values are such."""
+    kinds = ("double", "boolean", "string")
+    fits = (F.bool_and(F.isnull("value") | F.col("value").try_cast(kind).isNotNull()) for kind in kinds)
+    found = answers.select(F.explode("further")).groupBy("key").agg(F.array(*fits)).collect()
+    return [F.col("further")[name].cast(kinds[fit.index(True)]).alias(name) for name, fit in sorted(found)]
 
 
 def _ask(provider: Provider, policy: FetchPolicy, *question: str | date) -> pd.DataFrame | None:
@@ -89,22 +130,33 @@ def _ask(provider: Provider, policy: FetchPolicy, *question: str | date) -> pd.D
     for failures in range(policy.attempts - 1):
         try:
             return provider(*question)
-        except OSError:
+        except (OSError, HTTPException) as error:
+            if isinstance(error, HTTPError) and error.code in _REFUSALS:
+                raise
             time.sleep(policy.backoff_seconds * 2**failures)
     return provider(*question)
 
 
 def _as_batch(answer: pd.DataFrame, ticker: str, start: date, end: date, interval: str) -> pa.RecordBatch:
     """Bars outside the range are left out, or two ranges of one symbol could both bring the same bar."""
-    served = {PROVIDER_NAMES.get(name, name): values for name, values in answer.items()}
+    served = {PROVIDER_NAMES.get(name, str(name)): values for name, values in answer.items()}
+    if "date" not in served and isinstance(answer.index, pd.RangeIndex):
+        raise ValueError("The answer has no dates")
     instants = pd.DatetimeIndex(pd.to_datetime(served.get("date", answer.index), utc=True, format="ISO8601"))
+    further = {name: _as_text(values).to_pylist() for name, values in served.items() if name not in FEED.names}
     blank = [None] * len(answer)
     columns = {
         "ticker": pa.repeat(ticker, len(answer)),
         "bar_interval": pa.repeat(interval, len(answer)),
         "date": pa.array(instants.as_unit("us")),
-        "volume": pa.array(served.get("volume", blank)).cast(pa.string()),
+        "volume": _as_text(served.get("volume", blank)),
         **{name: pa.array(served.get(name, blank)).cast(pa.float64()) for name in _AMOUNTS},
+        "further": [dict(zip(further, row)) for row in zip(*further.values())] or blank,
+        "reason": blank,
     }
     asked = (instants >= pd.Timestamp(start, tz="UTC")) & (instants < pd.Timestamp(end, tz="UTC"))
-    return pa.record_batch(columns).filter(asked)
+    return pa.record_batch(columns, schema=_ANSWER).filter(asked)
+
+
+def _as_text(values: pd.Series | list) -> pa.Array:
+    return pa.array(values).cast(pa.string())

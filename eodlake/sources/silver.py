@@ -1,9 +1,7 @@
 """The silver tier: one Parquet partition of daily bars per load date."""
 
 import logging
-import re
-from collections.abc import Collection
-from contextlib import suppress
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,20 +10,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eodlake.errors import LakeError, NoDataError
+from eodlake.errors import LakeError, NoDataError, ValidationError
 from eodlake.operators.checks import column_error
 from eodlake.operators.curation import load_dates
 from eodlake.operators.ordering import in_key_order
-from eodlake.schemas import BAR_KEY, SILVER
+from eodlake.schemas import BAR_KEY, REQUIRED_COLUMNS, SILVER
 from eodlake.sources import files
-from eodlake.sources.folders import no_rows, partition_writer
+from eodlake.sources.folders import folder_date, no_rows, partition_writer
+from eodlake.sources.footers import lacking_columns, with_common_columns
 
 log = logging.getLogger(__name__)
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary, load_date date"
+
 
 @dataclass(frozen=True)
 class Silver:
-    """The silver tier under ``bucket/prefix``. It is fed either by batch jobs or by one stream.
+    """The silver tier under ``bucket/prefix``. Batch jobs and streams can take turns at it, one writer at a time.
 
     A write leaves the marker ``_started/load_date=D`` before it touches a partition, and ``_SUCCESS`` inside
     the partition afterwards. On an object store, where moving a folder takes many steps, a partition with
@@ -45,8 +46,7 @@ class Silver:
 
         ``loads`` defaults to those among ``bars``, and must include them. A load without bars ends up empty.
         """
-        if self._has_stream_log():
-            raise LakeError(f"{self.root} is fed by a stream, and its readers would not see a batch write")
+        self._finish_exchange()
         loads = load_dates(bars) if loads is None else loads
         for load_date in loads:
             files.touch(self.spark, f"{self.root}/_started/load_date={load_date}")
@@ -59,22 +59,57 @@ class Silver:
         for load_date in loads:
             files.touch(self.spark, f"{self._folder(load_date)}/_SUCCESS")
 
-    def read(self, schema: StructType = SILVER) -> DataFrame:
-        """The bars of all loads."""
-        return self._scan(self._listed(), schema).select(*schema.names)
+    def append_once(self, label: str, bars: Callable[[], DataFrame]) -> None:
+        """Add the rows that ``bars`` returns, exactly once for each ``label`` however often this is called.
+
+        They are written aside and then moved in, file by file. Once they are all written, a repeated call only
+        moves what is left, so it does not matter what has become of the files that were moved before.
+        """
+        self._finish_exchange()
+        staged = f"{self.root}/_appends/{label}"
+        if not files.exists(self.spark, f"{staged}/_WRITTEN"):
+            bars().select(*SILVER.names).write.mode("overwrite").partitionBy("load_date").parquet(staged)
+            files.touch(self.spark, f"{staged}/_WRITTEN")
+        for load_date in files.partition_values(self.spark, staged, "load_date"):
+            for name in files.child_names(self.spark, f"{staged}/load_date={load_date}"):
+                if not files.exists(self.spark, target := f"{self._folder(load_date)}/{name}"):
+                    files.move(self.spark, f"{staged}/load_date={load_date}/{name}", target)
+
+    def rewrite(
+        self, load_date: date, change: Callable[[DataFrame], DataFrame] | None = None, max_files: int | None = None
+    ) -> None:
+        """Store a partition's rows anew, ordered by ticker and date, after a ``change`` if one is given.
+
+        The new folder is written aside and then exchanged with the old, which is kept among the ``retired_folders``.
+        A partition that lacks a required column is refused, as the copy would hide that.
+        """
+        rows = self.read_as_stored(load_date)
+        if error := column_error(rows):
+            raise ValidationError(f"{error} (load of {load_date})")
+        rows = change(rows) if change else rows
+        folder, name = f"{self.root}/_rewrites/{max(self._rewrites(), default=0) + 1}", f"load_date={load_date}"
+        ordered = in_key_order(rows.select(*REQUIRED_COLUMNS), *BAR_KEY, partitions=max_files)
+        ordered.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/new/{name}")
+        files.touch(self.spark, f"{folder}/new/{name}/_SUCCESS")
+        files.move(self.spark, self._folder(load_date), f"{folder}/old/{name}")
+        self._finish_exchange()
+
+    def read(self, schema: StructType = SILVER, loads: Collection[date] | None = None) -> DataFrame:
+        """The bars of all loads, or of some ``loads`` without listing the files of the others."""
+        listed = [load_date for load_date in self._listed() if loads is None or load_date in loads]
+        return self._scan(listed, schema).select(*schema.names)
 
     def read_finished(self) -> DataFrame:
-        """The bars of all finished loads. A load whose files lack a required column is reported and left out."""
-        complete = []
-        for load_date in self.finished_loads():
-            if error := column_error(self._scan([load_date])):
-                log.warning("Rejected the load of %s: %s", load_date, error)
-            else:
-                complete.append(load_date)
+        """The bars of all finished loads. A load in which a file lacks a required column is reported and left out."""
+        complete = self.finished_loads()
+        for load_date, missing in lacking_columns(self._scan(complete, SILVER)).collect():
+            if missing:
+                log.warning("Rejected the load of %s: Missing columns: %s", load_date, missing)
+                complete.remove(load_date)
         return self._scan(complete, SILVER).select(*SILVER.names)
 
     def read_as_stored(self, load_date: date | None = None) -> DataFrame:
-        """One load, by default the latest, with the columns that its files really have.
+        """One load, by default the latest, with only those required columns that all of its files really have.
 
         Under a declared schema a missing column would read as nulls and slip past the column check.
         """
@@ -84,39 +119,50 @@ class Silver:
             raise NoDataError(f"No curated partitions found under {self.root} for {load_date or 'any load date'}")
         if not self._is_finished(load_date):
             raise LakeError(f"The load of {load_date} may be half-written; curate it again")
-        return self._scan([load_date])
+        return with_common_columns(self._scan([load_date]))
 
     def finished_loads(self) -> list[date]:
         """The load dates whose partitions are whole, oldest first, from the listing alone."""
         return [load_date for load_date in self._listed() if self._is_finished(load_date)]
 
+    def partition_sizes(self) -> DataFrame:
+        """(load_date, files, bytes) of each finished load that has data files, from the listing alone."""
+        listing = self._scan(self.finished_loads(), StructType.fromDDL(_LISTING), "binaryFile")
+        return listing.groupBy("load_date").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def retired_folders(self) -> list[str]:
+        """The folders that rewrites have put out of use. They can go once no query or writer is running."""
+        self._finish_exchange()
+        return [f"{self.root}/_rewrites/{number}" for number in sorted(self._rewrites())]
+
+    def _finish_exchange(self) -> None:
+        """Move the last rewrite's new folder in if the old one is out. Whoever comes first after a stop does this."""
+        folder = f"{self.root}/_rewrites/{max(self._rewrites(), default=0)}"
+        for name in files.child_names(self.spark, f"{folder}/new"):
+            if files.exists(self.spark, f"{folder}/old/{name}"):
+                files.move(self.spark, f"{folder}/new/{name}", f"{self.root}/{name}")
+
+    def _rewrites(self) -> list[int]:
+        return list(map(int, files.child_names(self.spark, f"{self.root}/_rewrites")))
+
     def _is_finished(self, load_date: date) -> bool:
         started = files.exists(self.spark, f"{self.root}/_started/load_date={load_date}")
         return not started or files.exists(self.spark, f"{self._folder(load_date)}/_SUCCESS")
 
-    def _has_stream_log(self) -> bool:
-        return files.exists(self.spark, f"{self.root}/_spark_metadata")
-
-    def _scan(self, loads: list[date], schema: StructType | None = None) -> DataFrame:
-        """Only a scan from the root consults a stream's log of committed files. Any other avoids stray folders."""
+    def _scan(self, loads: list[date], schema: StructType | None = None, file_format: str = "parquet") -> DataFrame:
+        """The partitions are named one by one, which avoids stray folders."""
         if not loads:
             return no_rows(self.spark, schema or SILVER)
-        paths = [self.root] if self._has_stream_log() else [self._folder(load_date) for load_date in loads]
         try:
-            rows = self.spark.read.load(paths, format="parquet", schema=schema, basePath=self.root)
+            return self.spark.read.load(list(map(self._folder, loads)), file_format, schema, basePath=self.root)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return no_rows(self.spark, SILVER)
-        return rows.where(F.col("load_date").isin(loads))
 
-    def _folder(self, load_date: date) -> str:
+    def _folder(self, load_date: date | str) -> str:
         return f"{self.root}/load_date={load_date}"
 
     def _listed(self) -> list[date]:
-        found = []
-        for text in files.partition_values(self.spark, self.root, "load_date"):
-            if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
-                with suppress(ValueError):
-                    found.append(date.fromisoformat(text))
-        return found
+        self._finish_exchange()
+        return list(filter(None, map(folder_date, files.partition_values(self.spark, self.root, "load_date"))))

@@ -23,6 +23,8 @@ DECLARED_SCHEMAS = {
     ),
     "trading_days": "date date",
 }
+# The files of these tables may differ in their columns, so none of them can stand for the others.
+_CHANGING_COLUMNS = ("price_feed", "silver_bars")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,7 +34,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``name``, with its declared schema if it has one."""
-    return spark.read.load(table_path(data_dir, name), format="parquet", schema=DECLARED_SCHEMAS.get(name))
+    path, schema = table_path(data_dir, name), DECLARED_SCHEMAS.get(name)
+    return spark.read.load(path, "parquet", schema, mergeSchema=name in _CHANGING_COLUMNS)
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The gold tier: the append-only warehouse table, and the tables kept beside it."""
 
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from eodlake.functions.dates import load_day_partition
-from eodlake.schemas import BAR_KEY, GOLD, SILVER, schema_of
+from eodlake.operators.selection import greatest_rows
+from eodlake.schemas import BAR_KEY, GOLD, SILVER, VERSION_ORDER, schema_of
 from eodlake.sources.catalog import CatalogTable
 
 
@@ -38,10 +40,30 @@ class Warehouse(CatalogTable):
         return load_day_partition()
 
 
-class KeyedBars(CatalogTable):
-    """One row per ticker and date. Partitions by month keep a merge of recent bars away from older history."""
+class FoldedTable(CatalogTable, ABC):
+    """One row per value of ``order``, stored as appended changes that ``read`` folds together.
+
+    A change costs only its own rows, and appending it twice does no harm.
+    """
+
+    @abstractmethod
+    def folded(self, changes: DataFrame) -> DataFrame:
+        """One row per key. Folding some of the changes first must not alter the result."""
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.folded(super().read(partitions))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that this would at least halve, so that it never writes more than was appended."""
+        sizes = super().read().groupBy(self.partition_value().alias("partition"))
+        bloated = sizes.agg((F.count("*") / F.approx_count_distinct(F.xxhash64(*self.order))).alias("versions"))
+        if partitions := [row.partition for row in bloated.where(F.col("versions") >= 2).collect()]:
+            self.replace_partitions(self.read(partitions))
+
+
+class MonthlyBars(CatalogTable):
+    """Bars in partitions by month, which keep a change of recent bars away from older history."""
 
-    schema = SILVER
     partition_name = "bar_month"
     order = BAR_KEY
 
@@ -49,7 +71,16 @@ class KeyedBars(CatalogTable):
         return F.trunc("date", "month").cast("string")
 
 
-class CurrentBars(KeyedBars):
+class KeyedBars(FoldedTable, MonthlyBars):
+    """The greatest silver row of every ticker and date."""
+
+    schema = SILVER
+
+    def folded(self, changes: DataFrame) -> DataFrame:
+        return greatest_rows(changes, BAR_KEY, ["load_date", *VERSION_ORDER])
+
+
+class CurrentBars(MonthlyBars):
     """The current version of every bar, with the ``action`` by which it got there."""
 
     schema = schema_of(GOLD, action=StringType())
@@ -76,16 +107,20 @@ class JdbcWarehouse:
     """The warehouse table in an external database, written over at most ``connections`` at once.
 
     Every task commits on its own, so a failed append can leave a part of its rows in the table.
+    Spark always quotes column names. They are therefore spelled as the database would store unquoted ones: in
+    upper case as the SQL standard has it, or with ``lower_case`` as PostgreSQL does.
     """
 
     url: str = field(repr=False)
     name: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    lower_case: bool = False
 
     def append(self, rows: DataFrame) -> int:
         """Add bars with the gold columns, and return how many were written."""
         written = Observation()
-        counted = warehouse_columns(rows).repartition(self.connections).observe(written, F.count("*").alias("rows"))
+        named = rows.select(*GOLD.names) if self.lower_case else warehouse_columns(rows)
+        counted = named.repartition(self.connections).observe(written, F.count("*").alias("rows"))
         counted.write.jdbc(self.url, self.name, mode="append", properties=dict(self.properties))
         return written.get["rows"]

@@ -2,5 +2,6 @@
 
 Rows may arrive late by any margin, so no job drops rows behind a watermark. What a job has to remember
 about single bars lies in partitioned tables, of which a batch reads only its own partitions, and not in a
-state store that would have to hold the whole lake. Every batch can be repeated without effect.
+state store that would have to hold the whole lake. A batch shuffles and writes in proportion to what it
+brings, not to what is stored, and every batch can be repeated without effect.
 """

@@ -1,24 +1,47 @@
 """From bronze to silver as the files land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
 from eodlake.functions.dates import load_day_partition
-from eodlake.operators.curation import as_silver
-from eodlake.operators.joins import lookup
+from eodlake.operators.curation import as_silver, load_dates
+from eodlake.operators.joins import among, lookup
 from eodlake.operators.manifests import parsed_manifests, upload_claims
 from eodlake.schemas import SILVER, schema_of
 from eodlake.sources.silver import Silver
-from eodlake.streaming.runner import BatchFolder, StreamSettings
+from eodlake.streaming.runner import BatchFolder, StreamSettings, batch_label
 
 _CLAIM = ["load_ts", "ticker"]
+_FOLDER = ["ticker", "load_date"]
 
 
 def curate_arrivals(bronze: DataFrame, silver: Silver, settings: StreamSettings) -> StreamingQuery:
-    """Append every arriving bronze row to silver, exactly once by the file sink's log, and without a shuffle."""
-    return settings.writer(as_silver(bronze)).partitionBy("load_date").start(silver.root, format="parquet")
+    """Append every arriving bronze row to silver, exactly once and without shuffling it.
+
+    The rows of a bronze tree say which ``landing`` brought them. When a new landing brings a symbol that its load
+    already has, as after a same-day rerun, the symbol's earlier rows leave silver as they have left bronze.
+    """
+    schema = schema_of(ticker=StringType(), landing=StringType(), load_date=DateType())
+    landings = BatchFolder(silver.spark, f"{settings.checkpoint}/landings", schema, "load_date")
+
+    def with_room_made(batch: DataFrame, batch_id: int) -> DataFrame:
+        if "landing" in batch.columns:
+            loads = load_dates(batch)
+            new = landings.add_unseen(batch, schema.names, loads, batch_id)
+            without_them = partial(lookup, dimension=new, keys=_FOLDER, spread="date", how="left_anti")
+            for load_date in load_dates(among(silver.read(loads=loads), new, _FOLDER)):
+                silver.rewrite(load_date, without_them)
+        return as_silver(batch)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        silver.append_once(batch_label(batch, batch_id), partial(with_room_made, batch, batch_id))
+
+    needed = [name for name in bronze.columns if name in (*SILVER.names, "landing")]
+    return settings.for_each_batch(bronze.select(*needed), append)
 
 
 def release_committed(
@@ -28,24 +51,26 @@ def release_committed(
 
     A row that comes after its manifest is released at once. One that comes before is held, and released in
     the one batch in which its claim is new. Held rows and claims are kept beside the stream's checkpoint.
+    Held rows are read only if a claim is new, and the span of the new claims' runs lets the scan skip most files.
     """
     spark, text = silver.spark, StringType()
     claims = BatchFolder(spark, f"{settings.checkpoint}/claims", schema_of(load_ts=text, ticker=text, day=text), "day")
     held = BatchFolder(spark, f"{settings.checkpoint}/held", schema_of(SILVER, day=text), "day")
-    released = BatchFolder(spark, silver.root, SILVER, "load_date")
 
     def matching(bars: DataFrame, known: DataFrame, how: str) -> DataFrame:
         return lookup(bars, known.select(*_CLAIM), _CLAIM, spread="date", how=how).select(*held.schema.names)
 
     def release(batch: DataFrame, batch_id: int) -> None:
         days = [row.day for row in batch.select("day").distinct().collect()]
-        earlier, current = F.col("batch") < batch_id, F.col("batch") == batch_id
-        made = batch.where("is_claim").select(*claims.schema.names).distinct()
-        claims.write(made.join(claims.read(days).where(earlier), _CLAIM, "left_anti"), batch_id)
-
-        known, bars = claims.read(days), batch.where(F.isnull("is_claim"))
-        freed = matching(held.read(days).where(earlier), known.where(current), "left_semi")
-        released.write(matching(bars, known, "left_semi").union(freed), batch_id)
+        new = claims.add_unseen(batch.where("is_claim"), _CLAIM, days, batch_id)
+        bars = batch.where(F.isnull("is_claim"))
+        known = among(claims.read(days), bars, _CLAIM)
+        released = matching(bars, known, "left_semi")
+        new_days, first_run, last_run = new.agg(F.collect_set("day"), F.min("load_ts"), F.max("load_ts")).first()
+        if new_days:
+            waiting = (F.col("batch") < batch_id) & F.col("load_ts").between(first_run, last_run)
+            released = released.union(matching(held.read(new_days).where(waiting), new, "left_semi"))
+        silver.append_once(batch_label(batch, batch_id), lambda: released)
         held.write(matching(bars, known, "left_anti"), batch_id)
 
     listed = upload_claims(parsed_manifests(manifests)).withColumn("is_claim", F.lit(True))

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, TimestampType
 
 from eodlake.functions.dates import iso_instant, utc_day, utc_hour
-from eodlake.operators.checks import LOAD_KEY, key_counts, verdicts_from_counts
+from eodlake.functions.numbers import is_missing
+from eodlake.operators.checks import LOAD_KEY
 from eodlake.operators.curation import as_silver
 from eodlake.operators.manifests import parsed_manifests
 from eodlake.schemas import MANIFEST_OBJECT, schema_of
@@ -17,9 +18,9 @@ from eodlake.streaming.runner import BatchFolder, StreamSettings
 
 log = logging.getLogger(__name__)
 
-_KEY_COUNTS = schema_of(
-    load_date=DateType(), ticker=StringType(), date=DateType(), row_count=LongType(), null_closes=LongType()
-)
+_FAULTS = ("null_dates", "null_closes", "duplicate_rows")
+_KEYS = schema_of(load_date=DateType(), ticker=StringType(), date=DateType())
+_LOAD_TOTALS = schema_of(load_date=DateType(), **dict.fromkeys(("row_count", *_FAULTS), LongType()))
 _RUNS = schema_of(
     digest=StringType(), hour_start=TimestampType(), requested=LongType(), uploaded=LongType(), day=StringType()
 )
@@ -28,11 +29,7 @@ _RUNS = schema_of(
 class LoadVerdicts(CatalogTable):
     """What the publishing checks would say of each bronze load so far."""
 
-    schema = schema_of(
-        load_date=DateType(),
-        **dict.fromkeys(("row_count", "null_dates", "null_closes", "duplicate_rows"), LongType()),
-        passed=BooleanType(),
-    )
+    schema = schema_of(_LOAD_TOTALS, passed=BooleanType())
     partition_name = "load_date"
 
 
@@ -49,14 +46,26 @@ class HourlyRuns(CatalogTable):
 
 
 def judge_arrivals(bronze: DataFrame, table: LoadVerdicts, settings: StreamSettings) -> StreamingQuery:
-    """Keep the verdict on each load current. Counts per key are stored, so a duplicate shows however late it is."""
-    counts = BatchFolder(table.spark, f"{settings.checkpoint}/key_counts", _KEY_COUNTS, "load_date")
+    """Keep the verdict on each load current, by adding each batch's counts to stored totals.
+
+    A load's keys are stored too. Every row that brings no new key is a duplicate, however late it is.
+    """
+    keys = BatchFolder(table.spark, f"{settings.checkpoint}/keys", _KEYS, "load_date")
+    totals = BatchFolder(table.spark, f"{settings.checkpoint}/totals", _LOAD_TOTALS, "load_date")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        counts.write(key_counts(batch), batch_id)
-        totals = (F.sum(name).alias(name) for name in ("row_count", "null_closes"))
-        so_far = counts.read(table.partitions_of(batch)).groupBy(*LOAD_KEY).agg(*totals)
-        table.replace_partitions(verdicts_from_counts(so_far).select(*table.schema.names))
+        loads = table.partitions_of(batch)
+        of_rows = batch.groupBy("load_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("date")).alias("null_dates"),
+            F.count_if(is_missing("close")).alias("null_closes"),
+            F.count("*").alias("duplicate_rows"),
+        )
+        new_keys = keys.add_unseen(batch, LOAD_KEY, loads, batch_id)
+        of_keys = new_keys.groupBy("load_date").agg((-F.count("*")).alias("duplicate_rows"))
+        changes = of_rows.unionByName(of_keys, allowMissingColumns=True)
+        so_far = totals.add_to_totals(changes, ["load_date"], loads, batch_id)
+        table.replace_partitions(so_far.withColumn("passed", F.greatest(*_FAULTS) == 0).select(*table.schema.names))
 
     return settings.for_each_batch(as_silver(bronze).select(*LOAD_KEY, "close"), judge)
 
@@ -64,6 +73,7 @@ def judge_arrivals(bronze: DataFrame, table: LoadVerdicts, settings: StreamSetti
 def tally_manifests(objects: DataFrame, table: HourlyRuns, quarantine: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the hourly totals current, counting each body once, and set unreadable manifests aside."""
     runs = BatchFolder(table.spark, f"{settings.checkpoint}/runs", _RUNS, "day")
+    totals = BatchFolder(table.spark, f"{settings.checkpoint}/totals", schema_of(table.schema, day=StringType()), "day")
     rejects = BatchFolder(table.spark, quarantine, MANIFEST_OBJECT)
     readable = F.isnotnull("hour_start") & F.isnotnull("requested") & F.isnotnull("uploaded")
 
@@ -72,15 +82,16 @@ def tally_manifests(objects: DataFrame, table: HourlyRuns, quarantine: str, sett
             log.warning("Found %d unreadable manifests; see %s", unreadable, quarantine)
             rejects.write(batch.where(~readable), batch_id)
         counted = batch.where(readable).withColumns({"digest": F.sha2("body", 256), "day": table.partition_value()})
-        runs.write(counted, batch_id)
-        distinct_runs = runs.read(table.partitions_of(counted)).drop("batch").distinct()
-        hours = distinct_runs.groupBy("hour_start").agg(
+        days = table.partitions_of(counted)
+        new_runs = runs.add_unseen(counted, ["digest"], days, batch_id)
+        changes = new_runs.groupBy("day", "hour_start").agg(
             F.count("*").alias("runs"),
             F.sum("requested").alias("requested"),
             F.sum("uploaded").alias("uploaded"),
             F.count_if(F.col("uploaded") < F.col("requested")).alias("short_runs"),
         )
-        table.replace_partitions(hours)
+        hours = totals.add_to_totals(changes, ["day", "hour_start"], days, batch_id)
+        table.replace_partitions(hours.select(*table.schema.names))
 
     manifests = parsed_manifests(objects).select(
         *MANIFEST_OBJECT.names,

@@ -7,20 +7,23 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from eodlake.functions.numbers import is_positive
 from eodlake.operators.checks import with_defect
-from eodlake.operators.joins import absent_from
+from eodlake.operators.joins import absent_from, among
 from eodlake.operators.ordering import full_width
 from eodlake.operators.records import opened_payloads, payload_bars
 from eodlake.operators.selection import greatest_rows
-from eodlake.schemas import BAR_KEY, GOLD, VERSION_ORDER, schema_of
-from eodlake.sources.catalog import CatalogTable
-from eodlake.sources.warehouse import KeyedBars, Quarantine, Warehouse
+from eodlake.schemas import BAR_KEY, GOLD, schema_of
+from eodlake.sources.warehouse import FoldedTable, KeyedBars, Quarantine, Warehouse
 from eodlake.streaming.runner import BatchFolder, StreamSettings
 
 # A payload that was set aside whole has its text here; a single record has its place and its values.
 REJECTED_RECORD = schema_of(GOLD, payload_id=LongType(), pos=IntegerType(), payload=StringType(), reason=StringType())
 
+BATCHES_PER_COMPACTION = 32
 
-class Quotes(CatalogTable):
+_BAR_PARTS = ("date", "close", "load_ts")
+
+
+class Quotes(FoldedTable):
     """Each symbol's last two bars. Their load stamps are kept to judge later corrections by."""
 
     schema = schema_of(
@@ -40,6 +43,11 @@ class Quotes(CatalogTable):
     def partition_value(self) -> Column:
         return F.pmod(F.xxhash64("ticker"), F.lit(self.shards)).cast("string")
 
+    def folded(self, changes: DataFrame) -> DataFrame:
+        """Bars are never withdrawn, so one that has fallen out of the last two cannot matter again."""
+        bars = (F.struct(*(F.col(f"{bar}_{part}").alias(part) for part in _BAR_PARTS)) for bar in ("last", "previous"))
+        return _quotes_of(changes.select("ticker", F.inline(F.array(*bars))))
+
 
 def upsert_arrivals(silver: DataFrame, table: KeyedBars, quarantine: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the greatest row of every bar, in whatever order rows arrive, and set defective rows aside.
@@ -48,12 +56,9 @@ def upsert_arrivals(silver: DataFrame, table: KeyedBars, quarantine: str, settin
     """
     rejects = BatchFolder(table.spark, quarantine, Quarantine.schema)
 
-    def newest(current: DataFrame, arrived: DataFrame) -> DataFrame:
-        return greatest_rows(current.unionByName(arrived), BAR_KEY, ["load_date", *VERSION_ORDER])
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rejects.write(batch.where(F.isnotnull("reason")), batch_id)
-        table.merge(batch.where(F.isnull("reason")).drop("reason"), newest)
+        _add_changes(table, table.folded(batch.where(F.isnull("reason")).drop("reason")), batch_id)
 
     return settings.for_each_batch(with_defect(silver), upsert)
 
@@ -63,7 +68,8 @@ def publish_payloads(
 ) -> StreamingQuery:
     """Append the records of arriving hand-offs that the table lacks, and set broken payloads and records aside.
 
-    A record that was sent before lies in the partition of its own load day, so only these are searched.
+    A record that was sent before lies in the partition of its own load day, so only these are searched,
+    and only their rows with one of the batch's keys are compared in full.
     """
     rejects = BatchFolder(table.spark, quarantine, REJECTED_RECORD)
     table.recover_appends()
@@ -73,7 +79,8 @@ def publish_payloads(
         broken = batch.where(F.isnull("bars")).select("payload_id", "payload", F.col("status").alias("reason"))
         rejects.write(records.where(F.isnotnull("reason")).unionByName(broken, allowMissingColumns=True), batch_id)
         bars = records.where(F.isnull("reason")).select(*GOLD.names)
-        table.append(absent_from(bars.distinct(), table.read(table.partitions_of(bars)), GOLD.names))
+        sent_before = among(table.read(table.partitions_of(bars)), bars, [*BAR_KEY, "load_ts"])
+        table.append(absent_from(bars.distinct(), sent_before, GOLD.names))
 
     # A batch is often a single small file that takes long to parse, so its payloads go to all cores first.
     spread = payloads.repartition(full_width(table.spark), "payload_id")
@@ -83,22 +90,23 @@ def publish_payloads(
 def follow_quotes(gold: DataFrame, table: Quotes, settings: StreamSettings) -> StreamingQuery:
     """Keep each symbol's last close and daily change current, through late bars and corrections of either day."""
     usable = gold.where(is_positive("close")).select(*BAR_KEY, "close", "load_ts")
-    return settings.for_each_batch(usable, lambda batch, _: table.merge(batch, _updated_quotes))
+    return settings.for_each_batch(usable, lambda batch, batch_id: _add_changes(table, _quotes_of(batch), batch_id))
+
+
+def _add_changes(table: FoldedTable, changes: DataFrame, batch_id: int) -> None:
+    table.append(changes)
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()
 
 
-def _updated_quotes(quotes: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Bars are never withdrawn, so one that has fallen out of the last two cannot matter again."""
-    parts = ("date", "close", "load_ts")
-    known = arrived
-    for bar in ("last", "previous"):
-        known = known.union(quotes.select("ticker", *(f"{bar}_{part}" for part in parts)))
-    bars = greatest_rows(known.where(F.isnotnull("date")), BAR_KEY, ["load_ts", "close"])
+def _quotes_of(rows: DataFrame) -> DataFrame:
+    bars = greatest_rows(rows.where(F.isnotnull("date")), BAR_KEY, ["load_ts", "close"])
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
     return (
-        bars.withColumns({f"previous_{part}": F.lead(part).over(newest_first) for part in parts})
+        bars.withColumns({f"previous_{part}": F.lead(part).over(newest_first) for part in _BAR_PARTS})
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") == 1)
         .withColumn("day_change", F.col("close") / F.col("previous_close") - 1)
-        .withColumnsRenamed({part: f"last_{part}" for part in parts})
+        .withColumnsRenamed({part: f"last_{part}" for part in _BAR_PARTS})
         .select(*Quotes.schema.names)
     )

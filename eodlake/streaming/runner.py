@@ -1,13 +1,15 @@
 """Starting streams, and writing their batches so that a repeated batch replaces itself."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from eodlake.operators.joins import absent_from, among
 from eodlake.schemas import schema_of
 from eodlake.sources import files
 from eodlake.sources.folders import no_rows, partition_writer
@@ -42,6 +44,11 @@ class StreamSettings:
         return self.writer(rows).outputMode(output_mode).foreachBatch(with_cache).start()
 
 
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """A name for the batch being handled that is the same after a restart, and differs between streams."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+
 @dataclass(frozen=True)
 class BatchFolder:
     """Parquet with a folder per batch, inside the folders of the column ``partition`` if there is one."""
@@ -57,10 +64,36 @@ class BatchFolder:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
         partition_writer(numbered, *outer, "batch").parquet(self.root)
 
-    def read(self, partitions: Collection[str]) -> DataFrame:
+    def read(self, partitions: Collection[str | date]) -> DataFrame:
         """The rows of some partitions with their ``batch``, without listing the files of the others."""
-        wanted = [f"{self.root}/{self.partition}={value}" for value in partitions]
+        return self._scan([self._folder(value) for value in partitions])
+
+    def add_unseen(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str | date], batch_id: int
+    ) -> DataFrame:
+        """Store and return the distinct ``rows`` whose keys no earlier batch had in these ``partitions``."""
+        earlier = self.read(partitions).where(F.col("batch") < batch_id)
+        self.write(absent_from(rows.select(*self.schema.names).distinct(), among(earlier, rows, keys), keys), batch_id)
+        return self._scan([f"{self._folder(value)}/batch={batch_id}" for value in partitions])
+
+    def add_to_totals(
+        self, changes: DataFrame, keys: Sequence[str], partitions: Collection[str | date], batch_id: int
+    ) -> DataFrame:
+        """Store and return the sums, by ``keys``, of ``changes`` and the last totals of these ``partitions``."""
+        latest = []
+        for folder in map(self._folder, partitions):
+            numbers = map(int, files.partition_values(self.spark, folder, "batch"))
+            latest.append(f"{folder}/batch={max((number for number in numbers if number < batch_id), default=-1)}")
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.schema.names if name not in keys)
+        both = self._scan(latest).unionByName(changes, allowMissingColumns=True)
+        self.write(both.groupBy(*keys).agg(*sums), batch_id)
+        return self._scan([f"{self._folder(value)}/batch={batch_id}" for value in partitions])
+
+    def _folder(self, value: str | date) -> str:
+        return f"{self.root}/{self.partition}={value}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = schema_of(self.schema, batch=LongType())
-        if found := [path for path in wanted if files.exists(self.spark, path)]:
+        if found := [folder for folder in folders if files.exists(self.spark, folder)]:
             return self.spark.read.schema(schema).option("basePath", self.root).parquet(*found).select(*schema.names)
         return no_rows(self.spark, schema)

@@ -41,6 +41,13 @@ def test_lookup_spreads_a_hot_key(skewed):
     assert largest_partition(lookup(skewed, skewed.groupBy("key").count(), ["key"], spread="id")) < 700
 
 
+def test_lookup_salts_only_the_hot_keys(spark, skewed, capsys):
+    names = spark.range(50).select(F.col("id").cast("int").alias("key"))
+    assert lookup(skewed, names, ["key"], spread="id").count() == 2000
+    lookup(skewed.where("key > 0"), names, ["key"], spread="id").explain()
+    assert "_salt" not in capsys.readouterr().out
+
+
 def test_sorting_splits_even_identical_rows(skewed):
     ordered = in_key_order(skewed.select("key"), "key")
     keys = [row.key for row in ordered.collect()]

@@ -2,13 +2,16 @@
 
 import json
 import shlex
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eodlake.cli import main
 from eodlake.schemas import RECORD
 from eodlake.sources.warehouse import Warehouse
-from tests.builders import bar, day, instant, stamp, values, write_file
+from tests.builders import arrow_table, bar, day, instant, stamp, values, write_file
 
 
 @pytest.fixture
@@ -47,6 +50,8 @@ def test_the_life_of_a_lake(command, new_table, tmp_path):
     command(f"curate-stream {lake} --curated-prefix live --checkpoint {tmp_path}/progress")
     assert command(f"validate {lake} --curated-prefix live") == "The 2 rows of the load of 2024-01-21 passed"
     assert "LOAD_DAY=2024-01-20" in command(f"retired {table}")
+    assert command(f"reload-drifted {table} {feed}") == "Reloaded 0 symbols"
+    assert command(f"compact-silver {lake}") == "Rewrote 0 partitions"
     command(f"export {lake} --out {tmp_path}/export")
     assert len(list((tmp_path / "export").glob("load_date=*"))) == 2
 
@@ -94,3 +99,42 @@ def test_hand_offs_a_queue_and_an_incremental_ingest(spark, command, bronze, new
     assert bronze.read().count() == 1
     command(f"ingest-queue {lake} --requests {tmp_path}/queue --default-symbols {tmp_path}/defaults")
     assert bronze.read(day(9)).count() == 3
+
+
+def test_a_run_without_arguments_takes_the_stored_list_and_keeps_every_column(command, bronze, tmp_path):
+    served = arrow_table("price_feed", [bar(ticker, -4000) for ticker in ("AAA", "BBB")])
+    pq.write_table(served.append_column("Capital Gains", [[0.25, 0.5]]), tmp_path / "feed")
+    write_file(tmp_path / "defaults", "default_symbols", [{"pos": 1, "ticker": "bbb"}])
+    lake = f"--bucket {bronze.bucket}"
+    command(f"ingest {lake} --feed {tmp_path}/feed", code=1)
+
+    assert command(f"store-defaults {lake} --symbols {tmp_path}/defaults") == "Stored 1 default symbols"
+    for clock in (f"--at {stamp(20)}", ""):
+        assert command(f"ingest {lake} --feed {tmp_path}/feed {clock}").startswith("Uploaded 1 of 1")
+    assert command(f"expire {lake}") == "Expired 1 files"
+    assert "ticker=BBB/load_date=2024-01-20" in command(f"retired {lake}")
+    assert values(bronze.read(), "ticker", "capital_gains") == {("BBB", 0.5): 1}
+
+
+def test_a_hand_off_run_that_loads_nothing_writes_its_receipts_and_fails(spark, command, new_table, tmp_path):
+    write_file(tmp_path / "payloads", "handoff_payloads", [{"payload_id": 1, "payload": "[]"}])
+    places = f"--table {new_table(Warehouse).name} --payloads {tmp_path}/payloads --out {tmp_path}/receipts"
+    command(f"load-payloads {places}", code=1)
+    assert values(spark.read.parquet(f"{tmp_path}/receipts"), "status") == {"no_rows": 1}
+
+
+def test_connection_settings_come_from_a_file(spark, command, silver, tmp_path, monkeypatch):
+    handed_over = {}
+
+    def to_folder(writer, url, name, mode, properties):
+        handed_over.update(properties)
+        writer.parquet(str(tmp_path / "received"))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", to_folder)
+    # These credentials are made up for the test.
+    (tmp_path / "settings").write_text("# the loader\nuser = loader\n\npassword=not=real\n")
+    write_file(Path(silver.root, f"load_date={day(20)}"), "silver_bars", [bar("A", 1)])
+    database = f"--table prices --jdbc-url jdbc:none --jdbc-properties {tmp_path}/settings --jdbc-lower-case"
+    assert command(f"publish --bucket {silver.bucket} {database}") == "Published 1 rows"
+    assert handed_over == {"user": "loader", "password": "not=real"}
+    assert spark.read.parquet(str(tmp_path / "received")).columns[:3] == ["ticker", "date", "open"]

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError, NoDataError, ValidationError
 from eodlake.plans.curate import curate_load, curate_missing_loads, curate_stored_load
+from eodlake.plans.maintenance import compact_silver
+from eodlake.plans.publish import publish_load
 from eodlake.plans.validate import validate_load, validate_loads
+from eodlake.queries.curation import validate_latest_load
+from eodlake.queries.steps import check_required_columns
+from eodlake.queries.upkeep import silver_file_compaction
 from eodlake.schemas import REQUIRED_COLUMNS, SILVER
 from eodlake.sources import files
-from tests.builders import bar, data_files, day, failing_at, table, values, write_file
+from eodlake.sources.warehouse import Warehouse
+from tests.builders import arrow_table, bar, data_files, day, failing_at, stop, table, values, write_file
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -127,3 +134,59 @@ def test_a_passing_load_gets_its_final_columns_and_types(spark, volume, expected
     bars = validate_load(table(spark, "silver_bars", [bar("A", 1)]).withColumns(stored)).bars
     assert bars.schema.simpleString() == SILVER.simpleString()
     assert values(bars, "date", "volume") == {(day(4), expected): 1}
+
+
+@pytest.mark.parametrize("short_file", ["a.parquet", "z.parquet"])
+def test_one_short_file_rejects_its_load_and_no_other(spark, silver, new_table, tmp_path, short_file):
+    flat = tmp_path / "silver_bars.parquet"
+    stored = {
+        (20, "m.parquet"): arrow_table("silver_bars", [bar("A", 1)]),
+        (21, "n.parquet"): arrow_table("silver_bars", [bar("A", 1, 21)]),
+        (21, short_file): arrow_table("silver_bars", [bar("B", 1, 21)]).drop_columns(["open", "volume"]),
+    }
+    for (load, name), rows in stored.items():
+        for folder in (flat, Path(partition(silver, load))):
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows, folder / name)
+
+    warehouse = new_table(Warehouse)
+    with pytest.raises(ValidationError, match=r"Missing columns: \['open', 'volume'\]"):
+        publish_load(silver.read_as_stored(), warehouse)
+    assert not data_files(warehouse.location)
+    assert values(silver.read_finished(), "load_date") == {day(20): 1}
+    assert [validate_latest_load(spark, str(tmp_path), load).count() for load in (None, day(20))] == [0, 1]
+    verdicts = values(check_required_columns(spark, str(tmp_path)), "load_date", "missing", "passed")
+    assert set(verdicts) == {(day(20), "", True), (day(21), "open,volume", False)}
+
+
+def test_a_date_that_cannot_be_read_rejects_the_load(spark):
+    load = table(spark, "silver_bars", [bar("A", 1)]).withColumn("date", F.lit("junk"))
+    assert validate_load(load).error == "Nulls in date: 1"
+
+
+def test_file_compaction_keeps_every_row(spark, lake):
+    found = silver_file_compaction(spark, lake)
+    assert_matches_sql(found.select(*SILVER.names), lake, "FROM silver_bars")
+    loads = sorted(values(found, "load_date", "files_before", "files_after").items())
+    assert all(before == after <= 2 for (_, before, after), _ in loads[:1])
+    assert all(before == min(rows, 16) and (after == 1 or rows == 2) for (_, before, after), rows in loads[1:])
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_stopped_file_compaction_loses_and_doubles_nothing(raw, silver, monkeypatch, moves_before_the_stop):
+    curate_load(raw, silver, day(20))
+    for ticker in "DBCAEF":
+        write_file(Path(partition(silver, 21)), "silver_bars", [bar(ticker, number, 21) for number in (2, 1, 1)])
+    compact, rows = data_files(partition(silver, 20)), values(silver.read(), *SILVER.names)
+    moves = iter([files.move] * moves_before_the_stop + [stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", lambda *arguments: next(moves)(*arguments))
+        compact_silver(silver)
+    assert values(silver.read(), *SILVER.names) == rows
+
+    assert values(compact_silver(silver), "files_after") == {1: 2}
+    (stored,) = (pq.ParquetFile(path).read() for path in data_files(partition(silver, 21)))
+    assert tuple(stored.column_names) == REQUIRED_COLUMNS
+    keys = [(row["ticker"], row["date"]) for row in stored.to_pylist()]
+    assert keys == [(ticker, day(number)) for ticker in "ABCDEF" for number in (1, 1, 2)]
+    assert data_files(partition(silver, 20)) == compact

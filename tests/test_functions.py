@@ -15,6 +15,9 @@ from eodlake.functions.json_values import parse_document
 from eodlake.functions.markup import decode_entities, first_table_columns
 from eodlake.functions.numbers import whole_volume
 from eodlake.functions.text import symbol_list
+from eodlake.operators.manifests import parsed_manifests
+from eodlake.operators.records import opened_payloads
+from tests.builders import table, values
 
 few_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -127,6 +130,8 @@ def test_entities_are_decoded_once(check):
         "&Ccaron;&apos;&#128512;",
         "AT&T; &",
         "&#0;&#xD800;",
+        "&#150;&#x80;&#129;",
+        "&nbspAB A&ampB &notit; &notin;",
     ]
     check(
         decode_entities,
@@ -165,8 +170,18 @@ def test_many_unclosed_tags_take_linear_time(check):
 def test_json_is_read_strictly(check):
     valid = {'[{"a": 1}]': 1, " [ ]\n": 0, '[{"a": 1, "a": 2}, {"b": {"a": []}}]': 2}
     trailing = ['[{"a": 1}] x', '[{"a": 1}]]', '[{"a": 1}]]}', "[],[]", "[][]"]
+    trailing += ['[{"a": 1}]],"x":[1', '[{"a": 1}]],"closed":true} junk', '[],[]],"values":[[]']
     broken = [
         "", '{"a": 1}', "[1]", '[""]', '[{"a": NaN}]', "[{'a': 1}]", '[{"a": 01}]', '[{"a": 1},]', '[{"a": 1}, {"a"'
     ]
     cases = valid | dict.fromkeys(trailing + broken)
     check(lambda text: F.array_size(parse_document(text, "array<struct<a:variant>>")), cases)
+
+
+def test_a_repeated_key_inside_a_value_is_valid_and_a_tail_is_not(spark):
+    record = '{"date":0,"ticker":"A","open":1,"high":1,"low":1,"close":1,"volume":{"a":1,"a":2},"load_ts":""}'
+    payloads = table(spark, "handoff_payloads", [{"payload": f"[{record}]{tail}"} for tail in ("", '],"x":[1')])
+    opened = opened_payloads(payloads).withColumn("volume", F.col("bars")[0].volume)
+    assert values(opened, "status", "volume") == {("loaded", 0): 1, ("unreadable", None): 1}
+    bodies = [{"body": '{"load_ts":"t","uploaded":[]}' + tail} for tail in ("", '],"x":[1')]
+    assert values(parsed_manifests(table(spark, "load_manifests", bodies)), "load_ts") == {"t": 1, None: 1}

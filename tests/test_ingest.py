@@ -10,13 +10,17 @@ from urllib.error import HTTPError
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError
-from eodlake.operators import requests
-from eodlake.operators.manifests import paged_manifest
-from eodlake.operators.requests import IngestRun, symbols_from_text
+from eodlake.operators.requests import IngestRun, requested_symbols, symbols_from_table, symbols_from_text
 from eodlake.plans import ingest as jobs
+from eodlake.plans.curate import curate_stored_load
+from eodlake.queries import ingest as queries
+from eodlake.schemas import BRONZE, SILVER
+from eodlake.sources import bronze as tier
 from eodlake.sources import provider as remote
+from eodlake.sources.folders import partition_writer
 from eodlake.sources.provider import CsvProvider, FetchPolicy
 from tests.builders import arrow_table, bar, data_files, day, failing_at, instant, stamp, table, values
 
@@ -44,6 +48,10 @@ def request(request_id, hour, tickers, start, end):
     return {"request_id": request_id, "run_ts": instant(20, hour), "tickers": tickers, **dates}
 
 
+def defaults_of(spark, *tickers):
+    return table(spark, "default_symbols", [{"pos": pos, "ticker": ticker} for pos, ticker in enumerate(tickers)])
+
+
 def test_a_run_lands_its_range_warns_of_the_rest_and_writes_a_manifest(spark, bronze, feed, caplog):
     capitalised = feed.withColumnsRenamed({"date": "Date", "close": "Close", "stock_splits": "Stock Splits"})
     result = jobs.ingest(bronze, capitalised, symbols_from_text(spark, "bbb, ZZZ,0050,BBB"), RUN)
@@ -106,12 +114,13 @@ def test_new_bars_land_once_however_often_the_job_runs(spark, bronze, feed):
     for _ in range(2):
         jobs.ingest_new_bars(bronze, feed, gold, replace(RUN, start=day(1), end=day(20)))
     assert values(bronze.read(), "ticker") == {"AAA": 2, "0050": 6}
-    assert [found["uploaded"] for found in stored_manifests(bronze)] == [["0050", "AAA"]]
+    listed = values(bronze.manifest_symbols(day(20)), "pos", "ticker", "uploaded")
+    assert sorted(listed.elements()) == [(1, "0050", True), (2, "AAA", True), (3, "BBB", False)]
 
 
 def test_a_queue_stores_only_the_last_manifest_of_a_day(spark, bronze, feed):
     queue = table(spark, "ingest_requests", [request(1, 9, "AAA,BBB", 10, 12), request(2, 6, None, 2, 5)])
-    jobs.ingest_queue(bronze, feed, queue, "AAA")
+    jobs.ingest_queue(bronze, feed, queue, defaults_of(spark, "AAA"))
     assert values(bronze.read(), "ticker", "load_ts") == {("AAA", stamp(20)): 3}
     assert [(found["load_ts"], found["uploaded"]) for found in stored_manifests(bronze)] == [(stamp(20, 9), [])]
 
@@ -132,24 +141,97 @@ def test_bronze_reads_files_in_the_provider_spelling(bronze):
     folder.mkdir(parents=True)
     renamed = landed.rename_columns({"dividends": "Dividends", "stock_splits": "Stock Splits"})
     pq.write_table(renamed, folder / "0050.parquet", coerce_timestamps="ms")
-    assert values(bronze.read(), "ticker", "load_date", "dividends", "stock_splits") == {("0050", day(20), 0.5, 2.0): 1}
+    for stored in (bronze.read(), bronze.read(day(20))):
+        assert values(stored, "ticker", "load_date", "dividends", "stock_splits") == {("0050", day(20), 0.5, 2.0): 1}
+
+
+@pytest.mark.parametrize("count", [3, 200_000])
+def test_a_symbol_table_of_any_size_gets_a_header_and_all_its_symbols_in_order(spark, bronze, feed, count):
+    names = spark.range(count).selectExpr("if(id = 0, 'BBB', format_string('A%06d', id)) AS ticker")
+    jobs.ingest(bronze, feed, symbols_from_table(names), RUN)
+    (header,) = stored_manifests(bronze)
+    assert list(header) == ["start_date", "end_date", "interval", "bucket", "prefix", "load_ts", "symbol_table"]
+    assert bronze.manifest_symbols(day(20)).toArrow().sort_by("pos").to_pydict() == {
+        "pos": list(range(1, count + 1)),
+        "ticker": [*(f"A{number:06}" for number in range(1, count)), "BBB"],
+        "uploaded": [False] * (count - 1) + [True],
+    }
+
+
+def test_a_long_default_list_is_cleaned_and_keeps_its_order(spark):
+    defaults = spark.range(200_001).selectExpr("-5 * id AS pos", "concat(' s', id % 200000) AS ticker")
+    queue = table(spark, "ingest_requests", [request(1, 6, "", 2, 5), request(2, 6, "b,a", 2, 5)])
+    found = requested_symbols(queue, defaults).orderBy("request_id", "pos").select("pos", "ticker").toArrow()
+    assert found["pos"].to_pylist() == [*range(1, 200_001), 1, 2]
+    assert found["ticker"].to_pylist() == ["S0", *(f"S{number}" for number in range(199_999, 0, -1)), "B", "A"]
+
+
+def test_new_folders_are_landed_by_the_executors_from_one_scan_of_the_feed(spark, bronze, feed, monkeypatch, capsys):
+    passed_on = []
+
+    def watched(rows, *columns):
+        if "ticker" in columns:
+            rows.explain()
+            assert capsys.readouterr().out.count("LocalTableScan") == 1
+            passed_on.append(set(values(rows, "ticker")))
+        return partition_writer(rows, *columns)
+
+    monkeypatch.setattr(tier, "partition_writer", watched)
+    for tickers, run in (("AAA,BBB", replace(RUN, instant=instant(19, 6))), ("AAA", RUN), ("AAA,BBB", RERUN)):
+        jobs.ingest(bronze, feed, symbols_from_text(spark, tickers), run)
+    assert passed_on == [set(), set(), {"AAA"}]
+    assert values(bronze.read(), "load_ts") == {stamp(19): 6, stamp(20, 9): 2}
+    assert values(bronze.manifest_symbols(day(20)), "pos", "ticker") == {(1, "AAA"): 1, (2, "BBB"): 1}
+
+
+def test_one_load_reads_like_the_whole_tree_whatever_its_tickers(spark, bronze):
+    rows = [bar(ticker, 2, open=None) for ticker in ("0050", "", "A/B", "%41", "^X", "É É", "a", "A")]
+    bronze.write(table(spark, "bronze_bars", [*rows, bar("A", 1, load=19)]))
+    expected = values(table(spark, "bronze_bars", rows), *BRONZE.names)
+    assert values(bronze.read(bronze.latest_load()), *BRONZE.names) == expected < values(bronze.read(), *BRONZE.names)
+
+
+def test_further_columns_are_kept_whatever_their_names_and_types(spark, bronze, silver, feed):
+    bronze.write_default_symbols(defaults_of(spark, " aaa", "AAA"))
+    jobs.ingest(bronze, feed, run=replace(RERUN, instant=instant(18)))
+    first = data_files(bronze.root)
+    odd = {"Gains (%)": F.lit(0.5), "load_ts": F.lit("theirs"), "further": F.lit(True)}
+    jobs.ingest(bronze, feed.withColumns(odd), run=replace(RERUN, instant=instant(19)))
+    jobs.ingest(bronze, feed.withColumn("gains.", F.lit("n/a")), run=RERUN)
+
+    assert first.items() < data_files(bronze.root).items()
+    assert set(values(bronze.read(), "load_date", "gains", "gains_2", "load_ts_2", "further")) == {
+        (day(18), None, None, None, None), (day(19), 0.5, None, "theirs", True), (day(20), None, "n/a", None, None)
+    }
+    curate_stored_load(bronze, silver, day(19))
+    assert silver.read_as_stored().columns == SILVER.names
+
+
+def test_the_resume_query_starts_from_all_of_bronze(spark, odd_lake, bronze, monkeypatch):
+    monkeypatch.setattr("eodlake.queries.context.new_bronze", lambda _: bronze)
+    queries.ingest_resume_after_stop(spark, odd_lake)
+    earlier, given = F.col("load_date") < bronze.latest_load(), spark.read.parquet(f"{odd_lake}/bronze_bars.parquet")
+    assert values(bronze.read().where(earlier), "ticker", "date") == values(given.where(earlier), "ticker", "date")
+
 
+def test_the_scraped_universe_counts_what_was_stored(spark, odd_lake, monkeypatch):
+    monkeypatch.setattr(tier.Bronze, "write", lambda *_: None)
+    assert set(values(queries.ingest_scraped_universe(spark, odd_lake), "bars")) == {0}
 
-@pytest.mark.parametrize("ordered", [True, False])
-def test_a_long_manifest_is_paged_and_complete(spark, ordered):
-    coverage = spark.range(1, 101).selectExpr("id AS pos", "hex(id) AS ticker", "id % 2 AS bars")
-    manifest = paged_manifest(coverage if ordered else coverage.drop("pos"), 100, RUN, page_symbols=30)
-    pages = manifest.orderBy("page").collect()
-    arrange = list if ordered else sorted
-    assert len(pages) == 4
-    assert arrange(ticker for page in pages for ticker in page.tickers) == arrange(f"{n:X}" for n in range(1, 101))
-    assert arrange(ticker for page in pages for ticker in page.uploaded) == arrange(f"{n:X}" for n in range(1, 101, 2))
 
+def test_daily_runs_land_each_eastern_bar_once_and_a_bad_symbol_stops_no_others(spark, bronze):
+    def tokyo(ticker, start, end, interval):
+        if ticker == "REFUSED":
+            raise HTTPError("https://prices.example/", 400, "Bad Request", None, None)
+        days = pd.date_range(start, end, tz="Asia/Tokyo", inclusive="left")
+        return pd.DataFrame({"Close": "broken" if ticker == "BROKEN" else days.day, "Repaired?": True}, days)
 
-def test_an_outsized_default_list_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(requests, "MAX_DEFAULT_SYMBOLS", 2)
-    with pytest.raises(LakeError, match="symbol table"):
-        requests.default_symbol_text(table(spark, "default_symbols", [{"pos": pos, "ticker": "A"} for pos in range(3)]))
+    for number in (2, 3):
+        run = IngestRun(instant(10 + number), day(number), day(number + 1))
+        jobs.ingest_from_provider(bronze, tokyo, symbols_from_text(spark, "refused,7203,broken"), run, AT_ONCE)
+    assert values(bronze.read(), "ticker", "close", "repaired") == {("7203", 3.0, True): 1, ("7203", 4.0, True): 1}
+    reasons = {row["ticker"]: row["reason"] for row in pq.read_table(f"{bronze.root}/_skipped").to_pylist()}
+    assert set(reasons) == {"REFUSED", "BROKEN"} and "400" in reasons["REFUSED"]
 
 
 def test_a_run_instant_needs_a_zone():
@@ -171,10 +253,10 @@ def test_a_provider_is_asked_once_per_merged_range_and_again_after_an_error(spar
         return None if ticker == "ZZZ" else pd.DataFrame({"Close": 1.5, "Volume": 2**53 + 1, "Stock Splits": 0}, index)
 
     queue = table(spark, "ingest_requests", [request(1, 6, "AAA,BBB,ZZZ", 2, 5), request(2, 9, "AAA", 4, 8)])
-    jobs.ingest_queue_from_provider(bronze, flaky, queue, "", AT_ONCE)
+    jobs.ingest_queue_from_provider(bronze, flaky, queue, defaults_of(spark), AT_ONCE)
 
     assert {path.name: path.read_text() for path in calls.iterdir()} == {
-        "AAA 2-8": ".", "BBB 2-5": "..", "ZZZ 2-5": "."
+        "AAA 1-9": ".", "BBB 1-6": "..", "ZZZ 1-6": "."
     }
     assert values(bronze.read(), "ticker", "open", "volume") == {
         ("AAA", None, 2**53 + 1): 4, ("BBB", None, 2**53 + 1): 3

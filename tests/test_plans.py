@@ -32,11 +32,13 @@ def plan(spark, odd_lake, explain):
     ("name", "shuffles"),
     [
         ("check_price_ranges", 0),
-        ("parse_symbol_requests", 0),
+        ("tokenize_symbols", 0),
+        ("check_nulls", 1),
+        ("parse_symbol_requests", 2),
         ("bronze_as_of_snapshot", 1),
         ("silver_column_profile", 1),
         ("tier_reconciliation", 2),
-        ("merge_fetch_ranges", 2),
+        ("merge_fetch_ranges", 4),
         ("daily_returns", 2),
         ("resample_bars", 2),
         ("moving_average_crossovers", 2),

@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from eodlake.plans.curate import curate_stored_load
+from eodlake.plans.maintenance import compact_silver
 from eodlake.plans.validate import validate_load
 from eodlake.queries import sql
 from eodlake.schemas import BRONZE, GOLD, MANIFEST_OBJECT, PAYLOAD, SILVER
@@ -15,7 +17,7 @@ from eodlake.streaming.curation import curate_arrivals, release_committed
 from eodlake.streaming.monitoring import HourlyRuns, LoadVerdicts, judge_arrivals, tally_manifests
 from eodlake.streaming.publishing import Quotes, follow_quotes, publish_payloads, upsert_arrivals
 from eodlake.streaming.runner import StreamSettings
-from tests.builders import bar, day, table, values, write_file
+from tests.builders import bar, data_files, day, stamp, table, values, write_file
 from tests.comparison import assert_matches_sql, run_sql
 
 DELIVERIES = 3
@@ -72,6 +74,28 @@ def test_a_bronze_tree_streams_into_a_silver_that_can_be_validated(spark, bronze
     }
 
 
+def test_a_rerun_replaces_its_symbols_in_a_streamed_silver(spark, bronze, silver, settings):
+    first = [bar("A", 1), bar("A", 2), bar("B", 1), bar("B", 1)]
+    for rows in (first, [bar("A", number, load_ts=stamp(20, 9)) for number in (2, 3)]):
+        bronze.write(table(spark, "bronze_bars", rows))
+        curate_arrivals(bronze.stream(), silver, settings).awaitTermination()
+    expected = {("A", day(2), stamp(20, 9)): 1, ("A", day(3), stamp(20, 9)): 1, ("B", day(1), stamp(20)): 2}
+    assert values(silver.read(), "ticker", "date", "load_ts") == expected
+    curate_stored_load(bronze, silver)
+    assert values(silver.read(), "ticker", "date", "load_ts") == expected
+
+
+def test_a_stream_goes_on_after_its_files_were_compacted(deliver, silver, settings, odd_lake):
+    def start(bars):
+        for load_date in silver.finished_loads()[:1]:
+            silver.rewrite(load_date, max_files=1)
+        return curate_arrivals(bars, silver, settings)
+
+    deliver(start, bronze_bars=BRONZE)
+    assert set(values(compact_silver(silver), "files_after")) <= {1, 2}
+    assert_matches_sql(silver.read(), odd_lake, sql.statement("stream_curate_bronze"))
+
+
 def test_bars_wait_for_their_manifest(deliver, silver, settings, odd_lake):
     deliver(
         lambda *streams: release_committed(*streams, silver, settings),
@@ -123,3 +147,13 @@ def test_quotes(deliver, new_table, settings, odd_lake):
     assert_matches_sql(
         quotes.read().drop("last_load_ts", "previous_load_ts"), odd_lake, sql.statement("stream_symbol_quotes")
     )
+
+
+def test_changes_are_compacted_only_where_that_halves_a_partition(spark, new_table):
+    current = new_table(KeyedBars)
+    for load in (20, 21, 22):
+        current.append(table(spark, "silver_bars", [bar("A", 1, load), bar("A", 20 + load, load)]))
+    current.compact()
+    assert [folder.rpartition("=")[2] for folder in current.retired_folders()] == ["2024-01-01"]
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(current.location)) == 6 + 1
+    assert values(current.read(), "load_date") == {day(20): 1, day(21): 1, day(22): 2}

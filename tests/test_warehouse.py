@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -16,12 +17,13 @@ from eodlake.operators.requests import IngestRun
 from eodlake.plans import handoff, maintenance, publish
 from eodlake.queries import sql
 from eodlake.queries.publishing import export_json_records
+from eodlake.queries.steps import json_records_export
 from eodlake.schemas import GOLD, RECORD, REQUIRED_COLUMNS
 from eodlake.sources.catalog import CatalogTable
 from eodlake.sources.json_export import JsonExport
 from eodlake.sources.warehouse import CurrentBars, JdbcWarehouse, LoadedBars, Quarantine, Warehouse
 from tests.builders import bar, data_files, day, instant, stamp, stop, table, values
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 WAREHOUSE_COLUMNS = ["TICKER", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME", "LOAD_TS"]
 
@@ -181,11 +183,39 @@ def test_retention_keeps_every_day_and_expires_nothing_the_second_time(spark, br
     kept = [
         bar("A", 1, 21), bar("A", 2, 21), bar("A", 2, 21), bar("A", 1, 22), bar("A", 2, 22, close=None), bar("B", None)
     ]
-    verdicts = maintenance.retain(table(spark, "bronze_bars", [bar("A", 1, 20), bar("A", None, 20), *kept]), bronze)
-    assert values(verdicts.where("expired"), "ticker", "load_date") == {("A", day(20)): 1}
+    bronze.write(table(spark, "bronze_bars", [bar("A", 1, 20), bar("A", None, 20), *kept]))
+    before = data_files(bronze.root)
+    assert values(maintenance.retain(bronze).where("expired"), "ticker", "load_date") == {("A", day(20)): 1}
     stored = bronze.read()
     assert values(stored, *stored.columns) == values(table(spark, "bronze_bars", kept), *stored.columns)
-    assert maintenance.retention_verdicts(stored).where("expired").isEmpty()
+    assert values(bronze.read(day(20)), "ticker") == {"B": 1} and before.items() <= data_files(bronze.root).items()
+    assert [path.split("/")[-2] for path in values(bronze.retired_files(), "path")] == ["load_date=2024-01-20"]
+    assert maintenance.retain(bronze).where("expired").isEmpty()
+
+
+def test_a_rollback_after_a_new_publish_takes_the_new_load(spark, warehouse):
+    assert [maintenance.roll_back(warehouse, load) for load in (None, day(11))] == [day(12), day(11)]
+    publish.publish_load(table(spark, "silver_bars", [bar("C", 4, 11)]), warehouse)
+    assert [maintenance.roll_back(warehouse) for _ in range(2)] == [day(11), day(11)]
+    assert values(warehouse.read(), "load_ts") == {stamp(10): 1, None: 1}
+
+
+def test_a_reload_that_stops_between_partitions_still_replaces_the_whole_history(spark, warehouse, monkeypatch):
+    served = [*(bar("A", number, close=2.5) for number in (0, 1, 3, 5)), bar("B", 1), bar("B", 2)]
+    feed, run = table(spark, "price_feed", served), IngestRun(instant(30, 6))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CatalogTable, "_point_at", stop)
+        maintenance.reload_drifted(warehouse, feed, run)
+    reloaded = {("A", day(1), stamp(30)): 1, ("A", day(3), stamp(30)): 1, ("B", day(1), None): 1}
+    assert values(warehouse.read(), "ticker", "date", "load_ts") == reloaded
+    assert maintenance.reload_drifted(warehouse, feed, run) == 0
+
+
+def test_every_silver_row_has_a_strict_json_record(spark, odd_lake):
+    texts = values(json_records_export(spark, odd_lake), "record").elements()
+    expected = run_sql(odd_lake, sql.expand("$record_values")).to_pylist()
+    found = Counter(tuple(json.loads(text, parse_constant=pytest.fail).items()) for text in texts)
+    assert found == Counter(tuple(record.items()) for record in expected)
 
 
 def test_exported_lines_are_strict_json_with_the_values_of_passing_loads(spark, lake):
