@@ -79,8 +79,8 @@ def turnover_rollup(gold: DataFrame, listings: DataFrame) -> DataFrame:
 
 def betas(gold: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Regress each symbol's returns on the equal-weighted market return of the same days."""
-    returns = returns_of(gold).withColumnRenamed("simple_return", "own")
-    # One row per day. Broadcasting it keeps the returns partitioned by symbol for the regression.
+    returns = materialize(returns_of(gold).select("ticker", "date", F.col("simple_return").alias("own")))
+    # One row per day. Broadcasting it keeps each symbol's returns together, so that only sums are shuffled.
     market = F.broadcast(returns.groupBy("date").agg(F.avg("own").alias("market")))
 
     def varies(name: str) -> Column:

@@ -111,13 +111,21 @@ def _pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
         correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x) / np.sqrt(spread_y)
         # Where returns barely vary on the shared days, the subtraction above has lost too many digits.
         doubtful = (spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y)
-        for row, column in np.argwhere(doubtful & (shared >= MIN_RETURNS)):
-            pair = np.stack([left[row], right[column]])
-            pair = pair[:, ~np.isnan(pair).any(axis=0)]
-            correlation[row, column] = np.corrcoef(pair - pair[:, :1])[0, 1]
+        doubtful &= shared >= MIN_RETURNS
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            correlation[row, doubtful[row]] = _centred_pearson(left[row], right[doubtful[row]])
     return shared, np.where(shared >= MIN_RETURNS, correlation.clip(-1, 1), np.nan)
 
 
+def _centred_pearson(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One row against several, each pair centred on its own shared days. A constant row becomes exactly 0."""
+    both = ~np.isnan(own) & ~np.isnan(others)
+    pairs = np.where(both, np.stack(np.broadcast_arrays(own, others)), np.nan)
+    pairs -= np.nanmin(pairs, axis=2, keepdims=True)
+    x, y = np.where(both, pairs - np.nanmean(pairs, axis=2, keepdims=True), 0)
+    return (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1)
+
+
 def _least_reachable(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the least node of its component."""
     least = np.arange(len(linked))

@@ -2,7 +2,7 @@
 
 Each symbol gets a sketch of bits, one per random hyperplane (Charikar, 2002). Two sketches differ in a share
 of bits that estimates the angle between the returns. Only symbols that agree on all bits of some band are
-compared, first by their whole sketches and then exactly.
+compared, first by a quarter of their sketches and then exactly.
 """
 
 import json
@@ -11,18 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.analytics.arrays import BLOCK_SYMBOLS, blocks, unit_vectors
 from eodlake.operators.bars import return_series
 from eodlake.operators.joins import lookup
 from eodlake.operators.ordering import full_width
-from eodlake.workspace import materialize
+from eodlake.workspace import as_table, materialize
 
 _WORDS = tuple(f"word_{number}" for number in range(8))
 _BITS = 64 * len(_WORDS)
+# The words of a sketch that go along into each of its bands.
+_SCREEN = _WORDS[:2]
 _SEED = 2016
 
 
@@ -33,12 +34,12 @@ def twin_pairs(
 
     About ``miss_rate`` of the pairs right at the threshold are missed, and far fewer of closer ones.
     """
-    series = materialize(return_series(gold))
+    series = as_table(return_series(gold), "series")
     symbols = series.count()
     flip_rate = math.acos(threshold) / math.pi
     sketches = materialize(series.mapInArrow(_sketch, ", ".join(["ticker string", *(f"{w} bigint" for w in _WORDS)])))
     candidates = _close_sketches(sketches, _band_masks(symbols, flip_rate, miss_rate), flip_rate, block)
-    return _cosines(candidates, series, symbols // block + 1).where(F.col("similarity") >= threshold)
+    return _cosines(materialize(candidates), series).where(F.col("similarity") >= threshold)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +68,9 @@ def _close_sketches(sketches: DataFrame, masks: list[list[int]], flip_rate: floa
     """The pairs that share a bucket and have close sketches. A crowded bucket is cut into tiles."""
     bands = F.posexplode(F.from_json(F.lit(json.dumps(masks)), "array<array<bigint>>")).alias("band", "mask")
     bucket = F.xxhash64("band", *(F.col(word).bitwiseAND(F.col("mask")[at]) for at, word in enumerate(_WORDS)))
-    entries = sketches.select("*", bands).withColumn("bucket", bucket).drop("mask")
+    entries = sketches.select("*", bands).select(
+        "ticker", "band", *_SCREEN, bucket.alias("bucket"), F.xxhash64(*_WORDS).alias("whole")
+    )
     crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks")).where(F.col("blocks") > 1)
     tiled = (
         lookup(entries, crowded, ["bucket"], spread="ticker", how="left")
@@ -77,40 +80,34 @@ def _close_sketches(sketches: DataFrame, masks: list[list[int]], flip_rate: floa
         .withColumn("tile", F.xxhash64("bucket", F.least("own", "partner"), F.greatest("own", "partner")))
         .repartition(full_width(sketches.sparkSession), "tile")
     )
-    flips = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _WORDS)
-    most_flips = _BITS * flip_rate + 5 * math.sqrt(_BITS * flip_rate * (1 - flip_rate))
+    flips = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _SCREEN)
+    expected_flips = 64 * len(_SCREEN) * flip_rate
+    most_flips = expected_flips + 5 * math.sqrt(expected_flips * (1 - flip_rate))
     # Equal sketches meet in every band, so the first band is enough for them.
-    fewest_flips = F.least("a.band", F.lit(1))
+    not_met_before = (F.col("a.band") == 0) | (F.col("a.whole") != F.col("b.whole"))
     return (
         tiled.alias("a")
         .join(tiled.alias("b").hint("merge"), "tile")
         .where((F.col("a.ticker") < F.col("b.ticker")) & (F.col("a.own") == F.col("b.partner")))
-        .where(flips.between(fewest_flips, most_flips))
+        .where((flips <= most_flips) & not_met_before)
         .select(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
         .distinct()
     )
 
 
-def _cosines(pairs: DataFrame, series: DataFrame, block_count: int) -> DataFrame:
-    """Add the exact ``similarity``. A series travels once per tile that needs it, not once per pair."""
-
-    def block_of(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(block_count))
-
-    tiled = materialize(pairs.withColumn("tile", block_of("ticker_a") * block_count + block_of("ticker_b")))
-    needed = tiled.select(F.col("tile").alias("needed_in"), F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"))
-    return (
-        tiled.groupBy("tile")
-        .cogroup(needed.distinct().join(series.hint("merge"), "ticker").groupBy("needed_in"))
-        .applyInArrow(_tile_cosines, "ticker_a string, ticker_b string, similarity double")
-    )
+def _cosines(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """Join each pair to its two series, and add the exact ``similarity``, for a block of pairs at a time."""
+    for side, other in ("ab", "ba"):
+        named = series.select(F.col("ticker").alias(f"ticker_{side}"), F.struct("days", "values").alias(side))
+        pairs = lookup(pairs, named, [f"ticker_{side}"], spread=f"ticker_{other}")
+    return pairs.mapInArrow(_pair_cosines, "ticker_a string, ticker_b string, similarity double")
 
 
-def _tile_cosines(pairs: pa.Table, series: pa.Table) -> pa.Table:
-    _, vectors = unit_vectors(series)
-    first, second = (pc.index_in(pairs[name], series["ticker"]).to_numpy() for name in ("ticker_a", "ticker_b"))
-    similarity = (vectors @ vectors.T)[first, second].clip(max=1.0)
-    return pairs.select(["ticker_a", "ticker_b"]).append_column("similarity", pa.array(similarity))
+def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in blocks(batches):
+        _, vectors = unit_vectors(pa.RecordBatch.from_struct_array(pa.concat_arrays([pairs["a"], pairs["b"]])))
+        similarity = np.einsum("ij,ij->i", *np.split(vectors, 2)).clip(max=1.0)
+        yield pairs.select(["ticker_a", "ticker_b"]).append_column("similarity", pa.array(similarity))
 
 
 def _as_words(bits: np.ndarray) -> np.ndarray:

@@ -13,10 +13,14 @@ STRETCH_PAGES = 10_000
 _NEWEST = ("fetched_at", "page_id")
 
 
+def members_by_index(pages: DataFrame) -> DataFrame:
+    """(url, ticker) for the members on each url's newest readable page."""
+    return greatest_rows(member_lists(pages), ["url"], _NEWEST).select("url", F.explode("members").alias("ticker"))
+
+
 def current_members(pages: DataFrame) -> DataFrame:
     """The tickers on each url's newest readable page, with the number of ``lists`` that name each."""
-    newest = greatest_rows(member_lists(pages), ["url"], _NEWEST)
-    return newest.select(F.explode("members").alias("ticker")).groupBy("ticker").agg(F.count("*").alias("lists"))
+    return members_by_index(pages).groupBy("ticker").agg(F.count("*").alias("lists"))
 
 
 def membership_spells(pages: DataFrame, stretch_pages: int = STRETCH_PAGES) -> DataFrame:

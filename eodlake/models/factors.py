@@ -13,7 +13,6 @@ from eodlake.workspace import materialize
 
 # Carrying spare directions makes the wanted ones converge in a few passes.
 _SPARE_DIRECTIONS = 45
-_MAX_PASSES = 25
 _SEED = 2016
 
 
@@ -45,7 +44,7 @@ def _leading_directions(
     newest = np.random.default_rng(_SEED).standard_normal((len(days), count + _SPARE_DIRECTIONS))
     basis = image = np.empty((len(days), 0))
     before = np.full(count, -np.inf)
-    for _ in range(_MAX_PASSES):
+    while True:
         block = np.linalg.qr(np.hstack([basis, newest])).Q[:, basis.shape[1] :]
         newest = _gram_times(series, days, block)
         basis, image = np.hstack([basis, block]), np.hstack([image, newest])

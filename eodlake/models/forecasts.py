@@ -1,6 +1,5 @@
 """Two market-wide models of a symbol's next bar: the direction of its move, and the size."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.operators.bars import by_date, current_bars, log_return, previous
-
-log = logging.getLogger(__name__)
+from eodlake.workspace import materialize
 
 SIGNS = 5
 
@@ -37,12 +35,13 @@ def forecast_direction(gold: DataFrame, held_out_from: date) -> Forecast:
     training is one aggregation, however many bars there are.
     """
     features = [f"sign_{back}" for back in range(1, SIGNS + 1)]
-    bars = (
+    bars = materialize(
         current_bars(gold)
         .withColumn("sign", F.signum(F.col("close") - previous("close")).cast("int"))
         .withColumns({name: previous("sign", back) for back, name in enumerate(features, start=1)})
         .where(F.isnotnull(features[-1]))
         .withColumns({"went_up": F.col("sign") == 1, "held_out": F.col("date") >= held_out_from})
+        .drop("close", "sign")
     )
     patterns = np.array(bars.groupBy("held_out", "went_up", *features).count().collect(), float).reshape(-1, SIGNS + 3)
     held_out, went_up, counts = patterns[:, 0] == 1, patterns[:, 1], patterns[:, -1]
@@ -54,7 +53,6 @@ def forecast_direction(gold: DataFrame, held_out_from: date) -> Forecast:
         if held_out.any():
             losses = np.logaddexp(0, (1 - 2 * went_up) * (design @ weights))
             loss = float(np.average(losses[held_out], weights=counts[held_out]))
-            log.info("Log loss on %d held-out bars: %.6f", counts[held_out].sum(), loss)
     probability = (1 / (1 + F.exp(-_linear(weights, features)))).alias("probability_up")
     scored = bars.where(F.col("held_out") & F.lit(len(weights) > 0)).select("ticker", "date", "went_up", probability)
     return Forecast(weights.tolist(), loss, scored)
@@ -63,30 +61,25 @@ def forecast_direction(gold: DataFrame, held_out_from: date) -> Forecast:
 def forecast_volatility(gold: DataFrame, held_out_from: date) -> Forecast:
     """Fit a bar's absolute log move to the mean moves of the day, week and month before, and score the later bars.
 
-    The sums of products of these columns give both the least-squares fit and its held-out squared error.
-    That error is the line's; raising a negative forecast to 0 can only lower it.
+    The sums of products of these columns give the least-squares fit. A negative forecast is raised to 0, and the
+    held-out loss is the mean squared error of the forecasts as they are returned.
     """
     means = {f"mean_{bars}": F.avg("actual").over(by_date().rowsBetween(-bars, -1)) for bars in HORIZONS}
-    bars = (
+    bars = materialize(
         current_bars(gold)
         .withColumn("actual", F.abs(log_return()))
         .withColumns({**means, "oldest": previous("actual", max(HORIZONS))})
         .where(F.isnotnull("oldest"))
         .withColumn("held_out", F.col("date") >= held_out_from)
+        .drop("close", "oldest")
     )
     terms = [F.lit(1.0), *map(F.col, means), F.col("actual")]
     products = F.array(*(F.array(*(F.sum(left * right) for right in terms)) for left in terms))
-    sums = {held_out: np.array(matrix) for held_out, matrix in bars.groupBy("held_out").agg(products).collect()}
-
-    weights, loss = np.empty(0), None
-    if (training := sums.get(False)) is not None:
-        weights = np.linalg.lstsq(training[:-1, :-1], training[:-1, -1])[0]
-        if (later := sums.get(True)) is not None:
-            error = np.append(weights, -1)
-            loss = float(error @ later @ error / later[0, 0])
-            log.info("Mean squared error on %d held-out bars: %.3e", later[0, 0], loss)
+    count, sums = bars.where(~F.col("held_out")).agg(F.count("*"), products).first()
+    weights = np.linalg.lstsq(np.array(sums)[:-1, :-1], np.array(sums)[:-1, -1])[0] if count else np.empty(0)
     forecast = F.greatest(_linear(weights, list(means)), F.lit(0.0)).alias("forecast")
     scored = bars.where(F.col("held_out") & F.lit(len(weights) > 0)).select("ticker", "date", "actual", forecast)
+    loss = scored.agg(F.avg((F.col("forecast") - F.col("actual")) ** 2)).first()[0]
     return Forecast(weights.tolist(), loss, scored)
 
 
@@ -99,13 +92,12 @@ def _logistic_weights(design: np.ndarray, outcome: np.ndarray, counts: np.ndarra
     """Minimise the summed log loss plus half the squared weights, the intercept aside, by Newton's method."""
     ridge = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     weights = np.zeros(design.shape[1])
-    for _ in range(200):
+    while True:
         probability = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (counts * (probability - outcome)) + ridge @ weights
         step = np.linalg.solve((design.T * counts * probability * (1 - probability)) @ design + ridge, gradient)
         # A step that moves no pattern's log odds by more than 1 cannot overshoot.
         reach = np.abs(design @ step).max()
         weights -= step / max(reach, 1.0)
-        if reach < 1e-12:
-            break
-    return weights
+        if reach < 1e-8:
+            return weights

@@ -1,68 +1,83 @@
-"""A GARCH(1,1) model of each symbol's daily log returns (Bollerslev, 1986).
+"""A GARCH(1,1) model of each symbol's daily log returns, with Student-t shocks (Bollerslev, 1987).
 
-Tomorrow's variance is ``omega + alpha * shock² + beta * variance``, from today's shock and variance. The fit
-maximises the normal likelihood with the long-run variance fixed at the sample's, which leaves two
-parameters to search. Spark spreads the symbols over tasks, and a task searches for a block of them at once.
+Tomorrow's variance is ``omega + alpha * shock² + beta * variance``, from today's shock and variance. Under the heavy
+tails a split or a bad tick hardly moves the fit, while the forecast takes every shock at its full size. Spark
+spreads the symbols over tasks, and a task maximises the likelihood for a block of them at once.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import product
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.analytics.arrays import blocks, flat, lengths
 from eodlake.operators.bars import MIN_RETURNS, current_bars, log_return, packed
 from eodlake.operators.ordering import full_width
 
-# Unadjusted splits and bad ticks would dominate the likelihood, so no shock counts for more than this
-# many times the symbol's typical large move: the one that a tenth of its shocks exceed.
-_SHOCK_LIMIT = 5.0
-
-# The search is over (alpha + beta, alpha's share of it), where every point of the box is a stationary model.
-_BOX = np.array([0.999, 1.0])
-_STARTS = np.array(list(product((0.3, 0.7, 0.9, 0.97), (0.0, 0.05, 0.15, 0.4))))
-_MOVES = np.array(list(product((0, -1, 1), repeat=2)))
-_FIRST_STEP = 0.08
-_SEARCH_STEPS = 24
+# The search is over alpha + beta, alpha's share of that, the logarithm of the long-run variance, and the inverse of
+# the degrees of freedom. Every point of this box is a stationary model of finite variance that reacts to shocks.
+_LOWEST, _HIGHEST = np.array([0.2, 0.02, -6, 0.005]), np.array([0.999, 1, 6, 1 / 3])
+_STARTS = np.array(list(product((0.5, 0.9, 0.97), (0.05, 0.2), (-1, 0), (0.05, 0.2))))
+_PLANE = [move for move in product((0, -1, 1), repeat=2) if any(move)]
+_MOVES = np.array([(0, 0, 0, 0), *((*move, 0, 0) for move in _PLANE), *((0, 0, *move) for move in _PLANE)])
+_FIRST_STEPS = np.array([0.06, 0.06, 0.3, 0.06])
+# A search has converged once no step of down to this share of the first raises the log likelihood by this much.
+_FINEST_STEP, _LEAST_GAIN = 1 / 64, 0.002
 
 
 def fit_garch(gold: DataFrame) -> DataFrame:
     """The parameters of every symbol that has a return, and the ``next_variance`` after its ``last_date``.
 
-    A symbol with too few or constant returns is not ``fitted``, and keeps a constant variance.
+    A symbol with too few or constant returns is not ``fitted``. It keeps a constant variance and normal shocks,
+    and has neither ``degrees_of_freedom`` nor a ``log_likelihood``.
     """
     returns = current_bars(gold).repartition(full_width(gold.sparkSession), "ticker").withColumn("move", log_return())
     return packed(returns.where(F.isnotnull("move")), "move").mapInArrow(
         _fit_blocks,
-        "ticker string, last_date date, return_count bigint, fitted boolean, mean_return double,"
-        " omega double, alpha double, beta double, log_likelihood double, next_variance double",
+        "ticker string, last_date date, return_count bigint, fitted boolean, mean_return double, omega double,"
+        " alpha double, beta double, degrees_of_freedom double, log_likelihood double, next_variance double",
     )
 
 
 def with_value_at_risk(models: DataFrame, confidence: float = 0.99) -> DataFrame:
     """Add ``value_at_risk``: the share of a position that the next day's loss stays below at ``confidence``."""
-    worst = F.col("mean_return") + NormalDist().inv_cdf(1 - confidence) * F.sqrt("next_variance")
+    shock = _unit_t_quantile(1 - confidence, F.coalesce(1 / F.col("degrees_of_freedom"), F.lit(0.0)))
+    worst = F.col("mean_return") + shock * F.sqrt("next_variance")
     return models.withColumn("value_at_risk", F.greatest(-F.expm1(worst), F.lit(0.0)))
 
 
+def _unit_t_quantile(probability: float, tail: Column) -> Column:
+    """Of a t distribution with variance 1, as a series in its inverse degrees (Abramowitz and Stegun, 26.7.5)."""
+    z = NormalDist().inv_cdf(probability)
+    terms = (
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    )
+    return (z + sum(term * tail**power for power, term in enumerate(terms, start=1))) * F.sqrt(1 - 2 * tail)
+
+
 def _fit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unsorted in blocks(batches):
         block = unsorted.take(np.argsort(-lengths(unsorted)))
         counts = lengths(block).astype(np.int64)
         returns = np.full((len(counts), counts[0]), np.nan)
         returns[np.arange(counts[0]) < counts[:, None]] = flat(block, "values")
-        returns = _without_extremes(returns)
         mean, variance = np.nanmean(returns, axis=1), np.nanvar(returns, axis=1)
         fitted = (counts >= MIN_RETURNS) & (variance > 0)
-        scale = np.where(variance > 0, variance, 1.0)
-        shocks = (returns - mean[:, None]) ** 2 / scale[:, None]
-        best = _search(shocks, counts) * fitted[:, None, None]
-        loss, following = (values[:, 0] for values in _replay(shocks, counts, best))
-        persistence, share = best[:, 0].T
+        sizes = np.abs(returns - mean[:, None])
+        # The unit of the search: the variance of normal shocks of this mean size, which outliers inflate far less.
+        unit = np.where(fitted, np.pi / 2 * np.nanmean(sizes, axis=1) ** 2, 1.0)
+        shocks = sizes**2 / unit[:, None]
+        best = _search(shocks, counts, fitted)
+        likelihood, following = (values[:, 0] for values in _replay(shocks, counts, best[:, None]))
+        persistence, share, level, tail = best.T
         yield pa.record_batch(
             {
                 "ticker": block["ticker"],
@@ -70,43 +85,42 @@ def _fit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "return_count": counts,
                 "fitted": fitted,
                 "mean_return": mean,
-                "omega": variance * (1 - persistence),
-                "alpha": persistence * share,
-                "beta": persistence * (1 - share),
-                "log_likelihood": pa.array(-(loss + counts * np.log(2 * np.pi * scale)) / 2, mask=variance == 0),
-                "next_variance": variance * following,
+                "omega": np.where(fitted, unit * np.exp(level) * (1 - persistence), variance),
+                "alpha": fitted * persistence * share,
+                "beta": fitted * persistence * (1 - share),
+                "degrees_of_freedom": pa.array(1 / tail, mask=~fitted),
+                "log_likelihood": pa.array(likelihood - counts * np.log(unit) / 2, mask=~fitted),
+                "next_variance": np.where(fitted, unit * following, variance),
             }
         )
 
 
-def _without_extremes(returns: np.ndarray) -> np.ndarray:
-    centre = np.nanmedian(returns, axis=1, keepdims=True)
-    limit = _SHOCK_LIMIT * np.nanquantile(np.abs(returns - centre), 0.9, axis=1, keepdims=True)
-    return np.where(limit > 0, returns.clip(centre - limit, centre + limit), returns)
-
-
-def _search(shocks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _search(shocks: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """From the best start, move each symbol to its best neighbour, and halve its step where none is better."""
-    symbols = np.arange(len(counts))
-    trials, step = np.broadcast_to(_STARTS, (len(counts), *_STARTS.shape)), np.full(len(counts), _FIRST_STEP)
-    for _ in range(_SEARCH_STEPS):
-        choice = _replay(shocks, counts, trials)[0].argmin(axis=1)
-        best = trials[symbols, choice][:, None]
-        step = np.where(choice == 0, step / 2, step)
-        trials = (best + _MOVES * step[:, None, None]).clip(0, _BOX)
+    starts = np.broadcast_to(_STARTS, (len(counts), *_STARTS.shape))
+    best, step = _STARTS[_replay(shocks, counts, starts)[0].argmax(axis=1)], wanted.astype(float)
+    while len(searching := np.flatnonzero(step >= _FINEST_STEP)):
+        trials = (best[searching, None] + _MOVES * _FIRST_STEPS * step[searching, None, None]).clip(_LOWEST, _HIGHEST)
+        likelihood = _replay(shocks[searching], counts[searching], trials)[0]
+        best[searching] = trials[np.arange(len(searching)), likelihood.argmax(axis=1)]
+        step[searching] /= np.where(likelihood.max(axis=1) - likelihood[:, 0] >= _LEAST_GAIN, 1, 2)
     return best
 
 
 def _replay(shocks: np.ndarray, counts: np.ndarray, trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss and the final variance of each symbol's trial parameters, in units of its long-run variance.
+    """The log likelihood and the final variance of each symbol's trial parameters, given its squared ``shocks``.
 
     Symbols come longest first, so those that still have a shock on a given day are the leading rows.
     """
-    persistence, share = trials[..., 0], trials[..., 1]
-    omega, alpha, beta = 1 - persistence, persistence * share, persistence * (1 - share)
-    variance, loss = np.ones(omega.shape), np.zeros(omega.shape)
+    persistence, share, level, tail = np.moveaxis(trials, -1, 0)
+    variance, degrees = np.exp(level), 1 / tail
+    omega, alpha, beta = variance * (1 - persistence), persistence * share, persistence * (1 - share)
+    spreads, surprises, softening = np.zeros(omega.shape), np.zeros(omega.shape), degrees - 2
     for day, live in enumerate(np.searchsorted(-counts, -np.arange(counts[0]))):
         shock, today = shocks[:live, day, None], variance[:live]
-        loss[:live] += np.log(today) + shock / today
+        spreads[:live] += np.log(today)
+        surprises[:live] += np.log1p(shock / (softening[:live] * today))
         variance[:live] = omega[:live] + alpha[:live] * shock + beta[:live] * today
-    return loss, variance
+    log_gamma = np.vectorize(math.lgamma)
+    constant = log_gamma((degrees + 1) / 2) - log_gamma(degrees / 2) - np.log(np.pi * softening) / 2
+    return counts[:, None] * constant - (spreads + (degrees + 1) * surprises) / 2, variance

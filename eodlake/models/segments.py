@@ -1,6 +1,6 @@
 """Segments of symbols with similar return, volatility and liquidity, by k-means."""
 
-import logging
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,10 @@ from eodlake.operators.bars import MIN_RETURNS, current_bars, with_returns
 from eodlake.operators.ordering import with_position
 from eodlake.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 FEATURES = ("mean_return", "volatility", "liquidity")
 
 # Refining stops once fewer than this share of the symbols would move to another segment.
 _SETTLED_SHARE = 0.008
-_MAX_PASSES = 300
 
 
 def risk_segments(gold: DataFrame, segments: int = 5) -> DataFrame:
@@ -75,7 +72,7 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     moved = F.count_if(F.col("segment") != F.col("before")).alias("moved")
     totals = (_mean_point(), F.count("*").alias("size"), moved)
     before = centres
-    for done in range(_MAX_PASSES):
+    for done in count():
         assigned = points.withColumns({"segment": _nearest(centres), "before": _nearest(before)})
         groups = assigned.groupBy("segment").agg(*totals).collect()
         if done and sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.size for group in groups):
@@ -83,8 +80,6 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         before, centres = centres, centres.copy()
         for group in groups:
             centres[group.segment] = group.mean
-    log.warning("The segments had not settled after %d passes", _MAX_PASSES)
-    return centres
 
 
 def _mean_point() -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.analytics import indicators, market, peers, series, summaries, twins
+from eodlake.analytics import backtests, indicators, market, peers, series, summaries, twins
 from eodlake.sources.tables import read_documents, read_table
 
 
@@ -41,6 +41,11 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicators(read_table(spark, data_dir, "gold_prices"))
 
 
+def backtest_breakout_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of a breakout rule with a trailing stop, for six settings, net of costs."""
+    return backtests.breakout_trades(read_table(spark, data_dir, "gold_prices"))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and ten biggest losers."""
     return market.movers(read_table(spark, data_dir, "gold_prices"))

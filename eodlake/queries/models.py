@@ -1,29 +1,34 @@
 """Queries that learn a model from the warehouse and apply it."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eodlake.history.membership import members_by_index
 from eodlake.models.anomalies import AnomalyModel
 from eodlake.models.factors import risk_factors
-from eodlake.models.forecasts import forecast_direction, forecast_volatility
+from eodlake.models.forecasts import Forecast, forecast_direction, forecast_volatility
 from eodlake.models.garch import fit_garch, with_value_at_risk
+from eodlake.models.portfolios import least_variance_weights
 from eodlake.models.segments import risk_segments
 from eodlake.sources.folders import stored
-from eodlake.sources.tables import read_table
+from eodlake.sources.tables import read_documents, read_table
 from eodlake.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_FROM = date(2015, 9, 1)
 
 
 def next_day_direction(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """The probability that each held-out bar closes up, from the five moves before it."""
-    return forecast_direction(read_table(spark, data_dir, "gold_prices"), held_out_from).scored
+    return _reported(forecast_direction(read_table(spark, data_dir, "gold_prices"), held_out_from), "log loss")
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """The forecast and the actual size of each held-out bar's move."""
-    return forecast_volatility(read_table(spark, data_dir, "gold_prices"), held_out_from).scored
+    return _reported(forecast_volatility(read_table(spark, data_dir, "gold_prices"), held_out_from), "squared error")
 
 
 def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,15 @@ def bar_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal bars look like from the warehouse, and score every silver row against that."""
     model = AnomalyModel.fit(read_table(spark, data_dir, "gold_prices"))
     return model.score(read_table(spark, data_dir, "silver_bars"))
+
+
+def minimum_variance_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-only weights with the least variance over each index's current members."""
+    members = members_by_index(read_documents(spark, data_dir, "constituent_pages"))
+    return least_variance_weights(members, read_table(spark, data_dir, "gold_prices"))
+
+
+def _reported(model: Forecast, loss: str) -> DataFrame:
+    """The loss goes to the log, at a level that shows by default, and into the metadata of the forecast's column."""
+    log.warning("Mean %s on the held-out bars: %s", loss, model.held_out_loss)
+    return model.scored.withMetadata(model.scored.columns[-1], {"held_out_loss": model.held_out_loss})

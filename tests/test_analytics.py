@@ -138,3 +138,26 @@ def test_twins_at_the_threshold_and_in_a_crowd_of_copies(spark):
     apart = tickers[:300]
     found_apart = found.where(found.ticker_a.isin(apart) & found.ticker_b.isin(apart))
     assert checked_twin_count(found_apart, apart, vectors[:300]) > 80
+
+
+def trades_of(dates, closes, lookback, stop_pct):
+    entry = None
+    for place, close in enumerate(closes):
+        if entry is None:
+            entry = place if place >= lookback and close > max(closes[place - lookback : place]) else None
+        elif close * 100 < max(closes[entry : place + 1]) * (100 - stop_pct):
+            yield dates[entry], closes[entry], dates[place], close, False
+            entry = None
+    if entry is not None:
+        yield dates[entry], closes[entry], dates[-1], closes[-1], True
+
+
+def test_backtested_trades_equal_a_walk_through_each_history(spark, lake):
+    expected = [
+        (ticker, lookback, stop_pct, *trade, 0.999 * trade[3] / (1.001 * trade[1]) - 1)
+        for ticker, own in current_bars(lake).groupby("ticker")
+        for lookback in (20, 55)
+        for stop_pct in (5, 10, 20)
+        for trade in trades_of(list(own.date), list(own.close), lookback, stop_pct)
+    ]
+    assert sorted(map(tuple, analytics.backtest_breakout_rules(spark, lake).collect())) == sorted(expected)

@@ -10,10 +10,12 @@ from eodlake.models.anomalies import AnomalyModel
 from eodlake.models.factors import risk_factors
 from eodlake.models.forecasts import forecast_direction, forecast_volatility
 from eodlake.models.garch import fit_garch, with_value_at_risk
+from eodlake.models.portfolios import least_variance_weights
 from eodlake.models.segments import FEATURES, risk_segments
-from eodlake.queries import models
+from eodlake.queries import models, sql
 from eodlake.sources.tables import read_table
 from tests.builders import bar, day, table, values
+from tests.comparison import run_sql
 from tests.markets import current_bars, market_of, unit_return_vectors
 
 
@@ -61,7 +63,7 @@ def test_volatility_forecast_is_the_least_squares_fit(spark, lake):
     if len(bars):
         line = design[later] @ np.linalg.lstsq(design[~later], bars.move[~later])[0]
         assert list(scored.forecast) == pytest.approx(line.clip(min=0))
-        assert model.held_out_loss == pytest.approx(np.mean((line - bars.move[later]) ** 2))
+        assert model.held_out_loss == pytest.approx(np.mean((line.clip(min=0) - bars.move[later]) ** 2))
 
 
 def test_a_close_never_affects_its_own_or_an_earlier_forecast(spark):
@@ -142,6 +144,46 @@ def test_garch_recovers_known_parameters_and_forecasts_held_out_days(spark):
     )
 
 
+def test_a_deeper_fall_on_the_last_day_gives_a_higher_value_at_risk(spark):
+    calm = np.random.default_rng(5).normal(0, 0.01, 250)
+    gold = market_of(spark, {f"F{fall}": np.append(calm, -fall / 100) for fall in (10, 30, 60)})
+    found = with_value_at_risk(fit_garch(gold)).orderBy("ticker").toArrow()
+    assert (np.diff(found["next_variance"]) > 0).all() and (np.diff(found["value_at_risk"]) > 0.01).all()
+
+
+def test_a_forecast_reports_its_held_out_loss(spark, odd_lake, caplog):
+    loss = models.volatility_forecast(spark, odd_lake).schema["forecast"].metadata["held_out_loss"]
+    assert loss > 0 and f"held-out bars: {loss}" in caplog.text
+
+
+def test_portfolios_cover_each_index_and_no_shift_of_weight_lowers_their_variance(spark, lake):
+    newest = "FROM readable_pages QUALIFY row_number() OVER (PARTITION BY url ORDER BY (fetched_at, page_id) DESC) = 1"
+    members = run_sql(lake, sql.expand(f"WITH $page_rows FROM members JOIN ({newest}) USING (page_id)")).to_pandas()
+    returns = current_bars(lake).pivot(index="date", columns="ticker", values="simple_return").dropna(axis=1, thresh=60)
+    found = models.minimum_variance_portfolios(spark, lake).toArrow().to_pandas()
+    members = members[members.ticker.isin(returns.columns)]
+    assert sorted(zip(found.url, found.ticker)) == sorted(zip(members.url, members.ticker))
+    for _, index in found.groupby("url"):
+        own = returns[index.ticker].dropna(how="all")
+        covariance = own.where(own.notna(), own.mean(axis=1), axis=0).cov().to_numpy()
+        weights = index.weight.to_numpy()
+        variance = weights @ covariance @ weights
+        assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-12) and set(index.days) == {len(own)}
+        assert list(index.variance) == pytest.approx([variance] * len(index))
+        assert (covariance @ weights).min() >= 0.9999 * variance - 4e-13
+
+
+def test_a_portfolio_hedges_a_mirror_image_and_shares_between_twins(spark):
+    moves = np.random.default_rng(6).normal(0, 0.01, 80)
+    gold = market_of(spark, {"A": moves, "TWIN": moves, "MIRROR": -3 * moves, "FLAT": 0 * moves, "NEW": moves[:59]})
+    lists = {"hedge": ["A", "MIRROR", "NEW"], "twins": ["A", "TWIN"], "cash": ["A", "FLAT"]}
+    members = spark.createDataFrame([(url, ticker) for url in lists for ticker in lists[url]], ["url", "ticker"])
+    weights = {(row.url, row.ticker): row.weight for row in least_variance_weights(members, gold).collect()}
+    assert weights.pop(("twins", "A")) + weights.pop(("twins", "TWIN")) == pytest.approx(1)
+    expected = {("hedge", "A"): 0.75, ("hedge", "MIRROR"): 0.25, ("cash", "A"): 0, ("cash", "FLAT"): 1}
+    assert weights == pytest.approx(expected, abs=1e-6)
+
+
 def test_garch_gives_every_symbol_with_a_return_a_stationary_model(spark, lake):
     found = models.conditional_volatility_models(spark, lake).collect()
     counts = current_bars(lake).dropna(subset="simple_return").groupby("ticker").size()
