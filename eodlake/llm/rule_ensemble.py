@@ -17,12 +17,13 @@ from eodlake.llm.rows import hash_sample
 from eodlake.llm.rule_fitting import Rule, holds, lasso_logistic, log_odds, tree_rules
 from eodlake.llm.texts import id_and_text, or_empty
 
-# Each statistic is the ratio of two SQL expressions over the columns of ``with_measures``.
+# Each statistic is the ratio of two SQL expressions over the columns of ``with_measures``. Variety is taken
+# in logarithms, as the plain share of distinct words falls with the length of even the best text.
 STATISTICS = {
     "log_words": ("ln(1 + n_words)", "1"),
     "word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
-    "distinct_word_share": ("size(array_distinct(words))", "n_words"),
+    "word_variety": ("1 + ln(1 + size(array_distinct(words)))", "1 + ln(1 + n_words)"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": (r"regexp_count(text, r'\p{Lu}')", "word_chars"),
