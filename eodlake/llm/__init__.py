@@ -1,5 +1,8 @@
 """Operators that turn raw text into training data for language models.
 
-They read ``doc_id`` and ``text`` unless they say otherwise, and ignore all other columns, whatever their names.
+They read ``doc_id`` and ``text`` unless they say otherwise. All other columns, whatever their names, are ignored by
+the operators that report, and handed on unchanged by those that filter. A text is processed whole however long it is,
+and a table without rows gives a result without rows. Each operator says what it makes of nulls, ties and repeats.
+
 Nothing else in the library depends on this package.
 """

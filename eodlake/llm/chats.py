@@ -7,7 +7,7 @@ The input has one row per message: (conv_id, turn, role, text). Conversations ar
 texts of their messages, however their turns are numbered. A row without a conv_id is in no conversation. A repeated
 row counts once. A null turn counts as 0, a null role as ``unknown`` and a null text as empty. Messages that share a
 turn are ordered by the MD5 of role and text. All work is done in parts of ``part_turns`` turn numbers, so even an
-endless conversation is spread over many tasks.
+endless conversation is spread over many tasks. Long texts are kept whole, and no rows give no conversations.
 """
 
 from dataclasses import dataclass

@@ -41,7 +41,8 @@ class BenchmarkIndex:
     def leaks(self, docs: DataFrame) -> DataFrame:
         """Every (doc_id, item_id, shared_shingles, item_shingles, containment) that reaches the threshold.
 
-        A repeated row of either table counts once. Null ids are reported as null. A null or empty text holds no item.
+        A repeated row of either table counts once. Null ids are reported as null. A null or empty text holds no item,
+        a long one is searched whole, and no rows give no rows. An item exactly at the threshold leaks.
         """
         pairs = side_lookup(self._contained(docs), self.members, "item", spread="key")
         return pairs.select("key.doc_id", "item_id", "shared_shingles", "item_shingles", "containment")

@@ -37,7 +37,7 @@ class LanguageIdentifier:
 
         The score is the softmax of the windows' mean class scores, weighted by their bytes. A tie goes to the
         language that sorts first. A text that is null or has no letter is ``und`` with score 0, as are all
-        texts if no language was learned.
+        texts if no language was learned. A long text counts with all its windows, and no rows give no rows.
         """
         return docs.select("doc_id", self._prediction().alias("prediction")).select("doc_id", "prediction.*")
 

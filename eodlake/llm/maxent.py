@@ -57,7 +57,8 @@ class MaxentModel:
         """For every row: doc_id, n_tokens, n_known (seen in training), base_score and score.
 
         Both scores are log10 probabilities of the whole text, the first by the smoothed counts alone. A null or empty
-        text is just the end token. Rows with a repeated or null id are scored one by one.
+        text is just the end token. Rows with a repeated or null id are scored one by one, long texts whole, and no
+        rows give no rows.
         """
         texts = as_table(self._scored_by_head(docs).withColumn("row", F.monotonically_increasing_id()), "lm-scores")
         rare = texts.select("row", F.explode("rare").alias("word"))
@@ -120,7 +121,8 @@ def fit_maxent(
 
     The rows are dealt into ``mixing_steps`` shares. In each step, tasks of at least ``task_tokens`` tokens run
     stochastic gradient descent from the common weights on their part of a share, and their changes are averaged.
-    There are ``2 ** hash_bits`` rows of weights. Without any rows, all shared outputs are equally likely.
+    There are ``2 ** hash_bits`` rows of weights. Words with equal counts rank by their spelling. Without any rows,
+    all shared outputs are equally likely.
     """
     texts, context = id_and_text(docs), docs.sparkSession.sparkContext
     counts = as_table(_token_counts(texts), "token-counts")

@@ -63,6 +63,7 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, settings: PackingSetti
     padded to the capacity unless their count is a power of two. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id. Every row is packed, also a repeated one or one with a null id.
+    A long text fills as many sequences as it needs, and no rows give no sequences.
     A task takes its rows in sorted order, so one that is run again gives the same sequences.
     """
 

@@ -78,6 +78,7 @@ def screen(docs: DataFrame, estimates: list[RuleEstimate]) -> DataFrame:
     """For every row: doc_id, the ``REPORTED_MEASURES``, base_failed, kept, and rejected_by (null if kept).
 
     A null or empty text has no words and fails the base rule. Rows with a repeated or null id are judged one by one.
+    A long text is measured whole, and no rows give no rows. Rules that rank alike run in the order of their names.
     """
     results = {name: F.col(name) for name in REPORTED_MEASURES} | {"rejected_by": first_failed_rule(estimates)}
     judged, failed = with_results(with_measures(id_and_text(docs)), "doc_id", results), F.col("rejected_by")

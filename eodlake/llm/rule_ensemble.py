@@ -42,7 +42,11 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def scores(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, score) for every row, repeated ones and null ids included. A null text scores as an empty one."""
+        """(doc_id, score) for every row, if there are any, repeated ones and null ids included.
+
+        A null text scores as an empty one, and a long one by all its words. A value that ties with a threshold is
+        not above it.
+        """
         return with_results(_with_statistics(id_and_text(docs)), "doc_id", {"score": self._compiled()})
 
     def accepted_rows(self, docs: DataFrame, min_score: float) -> DataFrame:

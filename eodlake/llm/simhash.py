@@ -39,8 +39,9 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. A bit is set if more than half of the XXH64
     hashes of the text's shingles have it, after lower-casing A-Z. A text with fewer words than a shingle is one
-    shingle, and null, empty and blank texts have fingerprint 0. Repeated rows are each returned. A row with a null
-    id links like any other, and its ``component_id`` is null only if its whole group has no id.
+    shingle, and null, empty and blank texts have fingerprint 0. A tied vote gives bit 0, a long text counts with all
+    its shingles, and no rows give no rows. Repeated rows are each returned. A row with a null id links like any
+    other, and its ``component_id`` is null only if its whole group has no id.
     """
     prints = as_table(fingerprints(docs, shingle_words), "fingerprints")
     grouped = lookup(prints, _leaders(prints, max_distance, cell_keys), ["fingerprint"], spread="key")

@@ -22,7 +22,7 @@ _TEXTS_AT_ONCE, _STEMS_AT_ONCE = 256, 64
 # The small letters of the Latin, Greek and Cyrillic scripts.
 _LETTERS = "".join(letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) == "Ll")
 _MARKS = string.punctuation.replace("'", "")
-_PROBE = f" It's  One\ttest,\r\n\nof 12 ÉTÉ wörds ́ (and\x0bmore)...\x0c{_LETTERS}{_MARKS}"
+_PROBE = f" It's  One\ttest,\r\n\nof 12 ÉTÉ wörds \u0301 (and\x0bmore)...\x0c{_LETTERS}{_MARKS}"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -28,7 +28,7 @@ def rows():
 
 @pytest.mark.parametrize("file", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_whole_text_with_and_without_the_word_cache(spark, file):
-    draw, letters = random.Random(2), "aZ'sé́Σ1.<|> \t\n\x0b\x1c\x85 　😀"
+    draw, letters = random.Random(2), "aZ'sé\u0301Σ1.<|> \t\n\x0b\x1c\x85\u00a0\u3000😀"
     texts = [*(text or "" for _, text in odd_rows()), *("".join(draw.choices(letters, k=40)) for _ in range(300))]
     encoder, expected = TextEncoder(spark, tokenizer_path(file), 1), token_ids(texts, 1, file)
     for _ in range(2):

@@ -31,7 +31,7 @@ def labels_of(spark, rows):
 
 
 def test_measures_equal_a_plain_count(spark):
-    draw, pieces = random.Random(1), ["a", "b", "B", "<é>", "😀", " ", " ", "\n", "\r\n", "\t", " "]
+    draw, pieces = random.Random(1), ["a", "b", "B", "<é>", "😀", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     rows = [*((n, "".join(draw.choices(pieces, k=draw.randrange(400)))) for n in range(200)), *odd_rows()]
     half = " ".join(f"w{number}" for number in range(26))
     rows += [(300, "a a a a"), (301, f"{half} {'r ' * 26}"), (302, f"{half} {'r ' * 27}")]
@@ -55,7 +55,7 @@ def test_each_rule_rejects_its_own_kind_of_text_and_clean_texts_stay(spark):
         "cut_off_lines": "...\n".join(words),
         "shouting": clean.upper(),
         "mostly_digits": " ".join(map(str, range(1000, 1100))),
-        "broken_encoding": clean.replace("k", "�"),
+        "broken_encoding": clean.replace("k", "\ufffd"),
         "placeholder_text": f"{clean} Lorem ipsum dolor sit amet",
     }
     docs = documents(spark, list(enumerate(kinds.values())))
