@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the documents that the one before it kept. Null, empty and repeated rows are handled as its operator
-says. The folder of tables supplies the labelled examples and the benchmark.
+A stage takes the documents that the one before it kept, and reads each text whole. The filters hand on all columns,
+whatever their names, and no rows give no rows. Rows with null or repeated ids are judged by their own texts. The
+folder of tables supplies the labelled examples and the benchmark.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,27 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or that resemble none of the corpus's languages."""
+    """Drop the texts that are null, have no letters, or resemble none of the languages named in ``lang``."""
     return queries.language_identifier(docs).identified_rows(docs, MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rule ensemble takes for junk."""
+    """Drop the documents that the rule ensemble takes for junk. A null text is scored as an empty one."""
     return queries.quality_classifier(spark, sf_dir).accepted_rows(docs, queries.MIN_QUALITY_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep one row with the least id of each group of exact and near copies. Null and empty texts are one group."""
     return without_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     return queries.benchmark_index(spark, sf_dir).clean_rows(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens, and return where each piece lies."""
+    """Pack the documents into sequences of 4096 tokens, and return where each piece lies. No text is one end id."""
     return queries.packing_plan(docs)
 
 
