@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 # A table of up to this size is worth broadcasting where the other way is to shuffle far more than it selects.
 SIDE_TABLE_BYTES = 16 << 20
 
+# Salts fall on partitions by hash, so it takes several for each to spread a key evenly.
+_SALTS_PER_PARTITION = 8
+# The sketch that finds hot keys takes only so many.
+_MOST_HOT_KEYS = 250_000
+
 
 def lookup(
     facts: DataFrame,
@@ -67,7 +72,8 @@ def _fits_broadcast(rows: DataFrame, allowance: int) -> bool:
 
 def _salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The values of ``key`` that fill more than one partition, and so are fewer than there are partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_HOT_KEYS)
     commonest = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(max(4 * partitions, 1000)))
     total, counts = rows.agg(F.count("*"), commonest).first()
-    return {value: math.ceil(2 * count * partitions / total) for value, count in counts if count * partitions > total}
+    fills = {value: count * partitions / total for value, count in counts}
+    return {value: math.ceil(_SALTS_PER_PARTITION * filled) for value, filled in fills.items() if filled > 1}

@@ -12,6 +12,7 @@ from eodlake.operators.graph import connected_components, follow_chains
 from eodlake.operators.joins import absent_from, lookup
 from eodlake.operators.ordering import in_key_order, with_neighbour, with_neighbour_by_window
 from eodlake.operators.selection import flag_greatest
+from eodlake.sources.task_files import resolve, visible_children, whole_file
 from eodlake.workspace import new_folder, shared_folder
 from tests.builders import values
 
@@ -109,6 +110,17 @@ def test_components_of_a_long_path_a_star_and_stray_edges(spark):
     )
 
 
+def test_a_task_that_is_lost_while_writing_leaves_no_visible_file(tmp_path):
+    system, folder = resolve(f"file:{tmp_path}/50% of it")
+    with pytest.raises(InterruptedError), whole_file(system, f"{folder}/part") as stream:
+        stream.write(b"half")
+        raise InterruptedError
+    assert visible_children(system, folder) == []
+    with whole_file(system, f"{folder}/part") as stream:
+        stream.write(b"whole")
+    assert (tmp_path / "50% of it" / "part").read_bytes() == b"whole"
+
+
 def test_working_folders_lie_in_the_configured_storage(spark):
     assert new_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
