@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from eodlake.llm.texts import or_empty
 from eodlake.operators.joins import SIDE_TABLE_BYTES, lookup
 
+# Both fields may be null, as in a stored key. A join would otherwise cast the key, and shuffle its rows again.
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
@@ -20,9 +23,7 @@ def hash_sample(rows: DataFrame, max_rows: int, *by: str) -> DataFrame:
 
 def document_key() -> Column:
     """``key``: the id and a hash of the text. It tells documents apart and joins even if ids are null or repeated."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash")
-    ).alias("key")
+    return F.struct("doc_id", F.xxhash64(or_empty("text"))).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm import golay
-from eodlake.llm.rows import document_key, keyed_rows
+from eodlake.llm.rows import KEY_TYPE, document_key, keyed_rows
 from eodlake.llm.texts import bounds_of, bytes_and_bounds, or_empty, places_in_runs, small_batches, word_lists
 from eodlake.operators.graph import connected_components
 from eodlake.operators.joins import lookup
@@ -54,7 +54,7 @@ def without_near_duplicates(
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``: one with the least id."""
     prints = as_table(fingerprints(docs, shingle_words), "fingerprints")
     leaders = _leaders(prints, max_distance, cell_keys).where("leads").select(F.col("leader").alias("key"))
-    return keyed_rows(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    return keyed_rows(docs).dropDuplicates(["key"]).join(leaders, "key").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "fingerprint": _simhashes(batch["text"], shingle_words)})
 
     texts = docs.select(document_key(), or_empty("text").alias("text"))
-    return texts.mapInArrow(hash_texts, "key struct<doc_id: bigint, text_hash: bigint>, fingerprint bigint")
+    return texts.mapInArrow(hash_texts, f"key {KEY_TYPE}, fingerprint bigint")
 
 
 def close_links(distinct: DataFrame, max_distance: int, cell_keys: int = CELL_KEYS) -> DataFrame:

@@ -67,10 +67,13 @@ def test_fingerprints_and_groups(spark, corpus):
     assert values(found, *found.columns) == Counter((row[0], own, least[group]) for row, own, group in corpus)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+@pytest.mark.usefixtures("like_a_cluster")
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, corpus, capsys):
     docs, group_of = documents(spark, [row for row, _, _ in corpus]), {row: group for row, _, group in corpus}
     kept = without_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    kept.explain()
+    above_texts = capsys.readouterr().out.partition("RoundRobinPartitioning")[0]
+    assert kept.columns == docs.columns and above_texts.count("Exchange hashpartitioning") == 1
     assert Counter((group_of[row[:2]], row.doc_id) for row in kept.collect()) == Counter(least_ids(corpus).items())
 
 
