@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from eodlake.llm.texts import bytes_and_bounds, word_lists
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 
 _LONGEST_CACHED_WORD = 40
 _TEXTS_AT_ONCE, _STEMS_AT_ONCE = 256, 64
