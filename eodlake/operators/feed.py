@@ -11,7 +11,7 @@ from eodlake.functions.dates import cut_to_millis, utc_day, utc_midnight
 from eodlake.operators.joins import lookup
 from eodlake.operators.requests import DAILY, SERIES_KEY, IngestRun
 from eodlake.schemas import BRONZE, FEED
-from eodlake.workspace import materialize
+from eodlake.workspace import as_table
 
 # The provider's column names, and the names under which they are stored.
 PROVIDER_NAMES = {
@@ -106,11 +106,11 @@ def range_coverage(wanted: DataFrame, feed: DataFrame) -> DataFrame:
     A popular symbol has both many requests and many bars, so the two are never paired. A range's count is
     the difference between the series' running totals at its two ends.
     """
-    totals = materialize(_running_totals(wanted, standardized(feed)))
+    totals = as_table(_running_totals(wanted, standardized(feed)), "running-totals")
     joined = wanted
     for end in ("start", "end"):
         at_end = totals.withColumnsRenamed({"day": f"{end}_date", "totals": end})
-        joined = joined.join(at_end, [*SERIES_KEY, f"{end}_date"])
+        joined = lookup(joined, at_end, [*SERIES_KEY, f"{end}_date"], spread="request_id")
     bars = F.greatest(F.col("end.bars_before") - F.col("start.bars_before"), F.lit(0))
     return joined.select(
         *wanted.columns,
