@@ -1,6 +1,8 @@
 """A batch shuffles and writes what it brings, however much the stream has stored. All inputs are made up."""
 
 import json
+from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
@@ -43,25 +45,46 @@ def row_of(name, number):
     return documents.get(name, bar(ticker, 1))
 
 
-def rows_moved(spark, stream):
-    """The rows that all jobs of one run of a stream have shuffled and written."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
-    stages = map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+@contextmanager
+def rows_moved(spark, folder):
+    """Counts, from an event log in ``folder``, the rows that each run of a stream has shuffled and written."""
+    jvm, context, by_run = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield by_run
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(log)
+        log.stop()
+    run_of_stage = {}
+    with (folder / "events").open() as lines:
+        for event in map(json.loads, lines):
+            if event["Event"] == "SparkListenerJobStart":
+                run_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("spark.jobGroup.id"))
+            elif task := event.get("Task Metrics"):
+                shuffled = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                by_run[run_of_stage.get(event["Stage ID"])] += shuffled + task["Output Metrics"]["Records Written"]
+
+
+def run_batch(spark, job, target, folder, numbers):
+    """Deliver one row per number, let the stream work them off, and return the id of that run."""
+    inputs, _, has_quarantine = JOBS[job]
+    for name in inputs:
+        write_file(folder / name, name, [row_of(name, number) for number in numbers])
+    sources = (arrivals(spark, str(folder / name), SCHEMAS[name]) for name in inputs)
+    stream = job(*sources, target, *[f"{folder}/quarantine"] * has_quarantine, StreamSettings(f"{folder}/checkpoint"))
+    stream.awaitTermination()
+    return str(stream.runId)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_small_batch_after_a_large_one_moves_few_rows(spark, new_table, silver, tmp_path, job):
-    inputs, kind, has_quarantine = JOBS[job]
-    places = [new_table(kind) if kind else silver, *[str(tmp_path / "quarantine")] * has_quarantine]
-    moved = []
-    for numbers in (range(STORED_ROWS), range(STORED_ROWS - 2, STORED_ROWS + BATCH_ROWS)):
-        for name in inputs:
-            write_file(tmp_path / name, name, [row_of(name, number) for number in numbers])
-        streams = (arrivals(spark, str(tmp_path / name), SCHEMAS[name]) for name in inputs)
-        stream = job(*streams, *places, StreamSettings(str(tmp_path / "checkpoint")))
-        stream.awaitTermination()
-        moved.append(rows_moved(spark, stream))
-    assert moved[0] >= STORED_ROWS and BATCH_ROWS <= moved[1] < 20 * BATCH_ROWS
+def test_a_small_batch_moves_few_rows_after_a_large_one(spark, new_table, silver, tmp_path, job):
+    target = new_table(kind) if (kind := JOBS[job][1]) else silver
+    with rows_moved(spark, tmp_path) as moved:
+        large = run_batch(spark, job, target, tmp_path, range(STORED_ROWS))
+        small = run_batch(spark, job, target, tmp_path, range(STORED_ROWS - 2, STORED_ROWS + BATCH_ROWS))
+    assert moved[large] >= STORED_ROWS and BATCH_ROWS <= moved[small] < 20 * BATCH_ROWS
