@@ -65,7 +65,7 @@ def test_each_rule_rejects_its_own_kind_of_text_and_clean_texts_stay(spark):
 
 def test_rules_run_in_order_of_rejections_per_cost_and_stop_at_the_first_failure(spark):
     docs = documents(spark, [(number, prose(number, 60)) for number in range(100)])
-    slow = "aggregate(sequence(doc_id, 40000), 0, (hashed, step) -> hash(hashed, step)) <> 7 AND doc_id < 80"
+    slow = "aggregate(sequence(doc_id, 200000), 0, (hashed, step) -> hash(hashed, step)) <> 7 AND doc_id < 80"
     estimates = estimate_rules(docs, {"a_slow": slow, "b_rare": "doc_id < 0", "c_common": "doc_id < 60"})
     assert [round(rule.rejected_share, 1) for rule in estimates] == [0.8, 0.0, 0.6]
     assert values(screen(docs, estimates), "rejected_by") == {"c_common": 60, "a_slow": 20, None: 20}
