@@ -85,12 +85,11 @@ class Bronze:
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The bars as they land, in batches of up to ``max_files`` files.
 
-        A rerun's files arrive as new ones. ``landing`` tells them apart: it is the same for the files of one write.
+        Each row names its ``file``. A rerun's files arrive as new ones, and those that they replace are then gone.
         """
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
         reader = self.spark.readStream.schema(self._as_stored()).options(ignoreMissingFiles=True, **limit)
-        landing = F.regexp_replace("_metadata.file_name", r"\Apart-\d+-([0-9a-f-]{36}).*", "$1")
-        return _restored(reader.parquet(self.root).withColumn("landing", landing))
+        return _restored(reader.parquet(self.root).withColumn("file", F.col("_metadata.file_path")))
 
     def expire(self, folders: DataFrame) -> None:
         """Take the present rows of ``folders`` (ticker, load_date) out of the tier. No file is changed or removed."""

@@ -6,10 +6,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError
 from eodlake.sources import files
@@ -35,6 +37,17 @@ def visible_children(system: FileSystem, folder: str) -> list[FileInfo]:
     return [child for child in children if not child.base_name.startswith((".", "_"))]
 
 
+def file_exists(uri: Column | str) -> Column:
+    """Whether there is still a file at ``uri``, which is spelled as a scan's ``_metadata.file_path`` spells it."""
+
+    @F.arrow_udf("boolean")
+    def exists(uris: pa.Array) -> pa.Array:
+        places = (resolve(unquote(text)) for text in uris.to_pylist())
+        return pa.array([system.get_file_info(path).type == FileType.File for system, path in places], pa.bool_())
+
+    return exists.asNondeterministic()(uri)
+
+
 @contextmanager
 def whole_file(system: FileSystem, path: str) -> Iterator[BinaryIO]:
     """Write under a hidden name, and take the real one when done. A task that is lost leaves nothing visible."""

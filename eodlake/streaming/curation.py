@@ -9,10 +9,11 @@ from pyspark.sql.types import DateType, StringType
 
 from eodlake.functions.dates import load_day_partition
 from eodlake.operators.curation import as_silver, load_dates
-from eodlake.operators.joins import among, lookup
+from eodlake.operators.joins import absent_from, among, lookup
 from eodlake.operators.manifests import parsed_manifests, upload_claims
 from eodlake.schemas import SILVER, schema_of
 from eodlake.sources.silver import Silver
+from eodlake.sources.task_files import file_exists
 from eodlake.streaming.runner import BatchFolder, StreamSettings, batch_label
 
 _CLAIM = ["load_ts", "ticker"]
@@ -22,25 +23,27 @@ _FOLDER = ["ticker", "load_date"]
 def curate_arrivals(bronze: DataFrame, silver: Silver, settings: StreamSettings) -> StreamingQuery:
     """Append every arriving bronze row to silver, exactly once and without shuffling it.
 
-    The rows of a bronze tree say which ``landing`` brought them. When a new landing brings a symbol that its load
-    already has, as after a same-day rerun, the symbol's earlier rows leave silver as they have left bronze.
+    The rows of a bronze tree name their ``file``. When a file arrives in a folder whose earlier files are all gone,
+    as after a same-day rerun, the symbol's earlier rows leave that load of silver as they have left bronze.
     """
-    schema = schema_of(ticker=StringType(), landing=StringType(), load_date=DateType())
-    landings = BatchFolder(silver.spark, f"{settings.checkpoint}/landings", schema, "load_date")
+    schema = schema_of(ticker=StringType(), file=StringType(), load_date=DateType())
+    seen = BatchFolder(silver.spark, f"{settings.checkpoint}/files", schema, "load_date")
 
     def with_room_made(batch: DataFrame, batch_id: int) -> DataFrame:
-        if "landing" in batch.columns:
+        if "file" in batch.columns:
             loads = load_dates(batch)
-            new = landings.add_unseen(batch, schema.names, loads, batch_id)
-            without_them = partial(lookup, dimension=new, keys=_FOLDER, spread="date", how="left_anti")
-            for load_date in load_dates(among(silver.read(loads=loads), new, _FOLDER)):
+            arrived = seen.add_unseen(batch, ["file"], loads, batch_id)
+            earlier = among(seen.read(loads).where(F.col("batch") < batch_id), arrived, _FOLDER)
+            begun_anew = absent_from(arrived, earlier.where(file_exists("file")), _FOLDER)
+            without_them = partial(lookup, dimension=begun_anew, keys=_FOLDER, spread="date", how="left_anti")
+            for load_date in load_dates(among(silver.read(loads=loads), begun_anew, _FOLDER)):
                 silver.rewrite(load_date, without_them)
         return as_silver(batch)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         silver.append_once(batch_label(batch, batch_id), partial(with_room_made, batch, batch_id))
 
-    needed = [name for name in bronze.columns if name in (*SILVER.names, "landing")]
+    needed = [name for name in bronze.columns if name in (*SILVER.names, "file")]
     return settings.for_each_batch(bronze.select(*needed), append)
 
 

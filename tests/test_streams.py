@@ -84,6 +84,10 @@ def test_a_rerun_replaces_its_symbols_in_a_streamed_silver(spark, bronze, silver
     curate_stored_load(bronze, silver)
     assert values(silver.read(), "ticker", "date", "load_ts") == expected
 
+    write_file(Path(bronze.root, "ticker=B", f"load_date={day(20)}"), "bronze_bars", [bar("B", 1)])
+    curate_arrivals(bronze.stream(), silver, settings).awaitTermination()
+    assert values(silver.read(), "ticker") == {"A": 2, "B": 3}
+
 
 def test_a_stream_goes_on_after_its_files_were_compacted(deliver, silver, settings, odd_lake):
     def start(bars):
