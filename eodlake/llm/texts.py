@@ -65,3 +65,4 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for rows in byte_slices(batch["text"]):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
