@@ -42,7 +42,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, short, unusual and very long texts, a repeated row, a repeated id and null ids."""
     texts = [
         None, "", " \t\r\n\x0b\x0c", "x", "One two THREE", "12 34 !?", "</S> <|endoftext|> it's",
-        "ÉÀ İß Σς e\u0301 a\u00a0b c\x1fd\x85e \x00 😀😀", "same " * 300, "y" * 20_000, prose(901, 30_000),
+        "ÉÀ İß Σς e\u0301 a\u00a0b\u2003c\x1fd\x85e \x00 😀😀", "same " * 300, "y" * 20_000, prose(901, 30_000),
     ]
     again = first_id + 50, prose(902, 70)
     return [*enumerate(texts, first_id), again, again, (again[0], prose(903, 60)), (None, prose(904, 65)), (None, None)]
