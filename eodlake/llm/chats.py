@@ -39,7 +39,7 @@ def maximal_conversations(turns: DataFrame, *, part_turns: int = PART_TURNS) ->
 
     Of equal conversations the one with the least id stands for all ``n_copies``.
     """
-    return _maximal(_prefix_hashes(_messages(turns, part_turns)))
+    return _maximal(_message_hashes(_messages(turns, part_turns)))
 
 
 def format_chats(
@@ -51,11 +51,12 @@ def format_chats(
     ``trained_spans`` lists as (start, end), in code points from 0, each trained message with its closing mark.
     """
     messages = _messages(turns, part_turns)
-    prefixes = _prefix_hashes(messages)
-    kept_parts = prefixes.select(*_PART).distinct().join(_maximal(prefixes), "conv_id")
-    in_order = F.array_sort(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = messages.groupBy(*_PART).agg(in_order.alias("messages")).join(kept_parts, _PART)
-    return parts.select(*_PART, "n_turns", "n_copies", *_rendered(F.col("messages"), template))
+    hashes = _message_hashes(messages)
+    kept_parts = hashes.select(*_PART).distinct().join(_maximal(hashes), "conv_id")
+    parts = messages.groupBy(*_PART).agg(F.collect_set("message").alias("messages")).join(kept_parts, _PART)
+    placed = F.transform("messages", lambda message: F.struct(_place(message), message.alias("message")))
+    in_order = parts.withColumn("messages", F.sort_array(placed).message)
+    return in_order.select(*_PART, "n_turns", "n_copies", *_rendered(F.col("messages"), template))
 
 
 def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
@@ -64,42 +65,60 @@ def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.call_function("div", turn, F.lit(part_turns)).alias("part"),
-        turn.alias("turn"),
-        F.unhex(F.md5(F.concat(F.length(role), F.lit(":"), role, text))).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias("message"),
     )
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
-    """Per message, its ``position`` and the two halves of the hash of its conversation up to there.
+def _place(message: Column) -> Column:
+    """(turn, digest), by which the messages of a conversation are ordered and told apart."""
+    digest = F.unhex(F.md5(F.concat(F.length(message.role), F.lit(":"), message.role, message.text)))
+    return F.struct(message.turn.alias("turn"), digest.alias("digest"))
 
-    The hash rolls by adding a hash of each message together with its position, so it can be summed part by part.
-    """
-    digests = as_table(messages.select(*_PART, "turn", "digest").distinct(), "message-digests")
-    numbered = _with_running_sums(digests, {"position": F.lit(1)})
-    terms = {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)") for half in _HASH}
-    return as_table(_with_running_sums(numbered, terms).select(*_PART, "position", *_HASH), "prefix-hashes")
 
+def _message_hashes(messages: DataFrame) -> DataFrame:
+    """Per message, the number of messages ``before`` it, and the two halves of a hash of it at that position.
 
-def _with_running_sums(messages: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    """One window runs within each part, and another over a conversation's one row of totals per part."""
-    so_far = Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = messages.groupBy(*_PART).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    carried = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms))
-    joined = messages.join(totals.select(*_PART, carried.alias("carried")), _PART)
-    sums = {name: F.sum(term).over(so_far) + F.col("carried")[name] for name, term in terms.items()}
-    return joined.withColumns(sums).drop("carried")
+    The rolling hash of a prefix is the exclusive or of these hashes, so it can be gathered part by part.
+    """
+    in_order = F.sort_array(F.collect_set(_place(F.col("message")))).digest
+    parts = messages.groupBy(*_PART).agg(in_order.alias("digests"))
+    firsts = parts.select(*_PART, _over_earlier(F.sum(F.size("digests")), ["conv_id"], "part").alias("first"))
+    numbered = parts.join(firsts, _PART).select(*_PART, "first", F.posexplode_outer("digests").alias("at", "digest"))
+    before = F.col("first") + F.col("at")
+    halves = (F.xxhash64(F.lit(half), before, "digest").alias(half) for half in _HASH)
+    return as_table(numbered.select(*_PART, before.alias("before"), *halves), "message-hashes")
 
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
+def _maximal(hashes: DataFrame) -> DataFrame:
     """Both sides of the anti-join have one row per hash, however many conversations open alike."""
-    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_HASH)).alias("end")).select("conv_id", "end.*")
-    continued = prefixes.join(ends, ["conv_id", "position"], "left_anti").select("position", *_HASH).distinct()
-    distinct = ends.groupBy("position", *_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = distinct.join(continued, ["position", *_HASH], "left_anti")
-    return maximal.select("conv_id", F.col("position").alias("n_turns"), "n_copies")
+    whole = hashes.groupBy("conv_id").agg(F.count("*").alias("n_turns"), *_rolled_up())
+    distinct = whole.groupBy("n_turns", *_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    maximal = distinct.join(_proper_prefixes(hashes), ["n_turns", *_HASH], "left_anti")
+    return maximal.select("conv_id", "n_turns", "n_copies")
+
+
+def _proper_prefixes(hashes: DataFrame) -> DataFrame:
+    """The length and hash of what comes before each message.
+
+    One window runs within each part, and another over a conversation's one row of totals per part.
+    """
+    totals = hashes.groupBy(*_PART).agg(*_rolled_up())
+    of_earlier_parts = F.struct(*(_over_earlier(F.bit_xor(half), ["conv_id"], "part").alias(half) for half in _HASH))
+    carried = hashes.join(totals.select(*_PART, of_earlier_parts.alias("carried")), _PART)
+    halves = (
+        _over_earlier(F.bit_xor(half), _PART, "before").bitwiseXOR(F.col("carried")[half]).alias(half) for half in _HASH
+    )
+    return carried.select(F.col("before").alias("n_turns"), *halves).distinct()
+
+
+def _rolled_up() -> list[Column]:
+    return [F.bit_xor(half).alias(half) for half in _HASH]
+
+
+def _over_earlier(total: Column, group: list[str], order: str) -> Column:
+    """The aggregate ``total`` of the earlier rows of the group, and 0 for its first row."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(total.over(earlier), F.lit(0))
 
 
 def _rendered(messages: Column, template: ChatTemplate) -> tuple[Column, Column]:
