@@ -60,11 +60,12 @@ def format_chats(
 
 
 def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Spark must see that ``part`` is never null, or a self-join filters one side only and reads the texts twice."""
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), or_empty("text")
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.call_function("div", turn, F.lit(part_turns)).alias("part"),
+        F.coalesce(F.call_function("div", turn, F.lit(part_turns)), F.lit(0)).alias("part"),
         F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias("message"),
     )
 
