@@ -30,7 +30,7 @@ def lookup(
     Otherwise one pass over the facts' keys finds those that would overfill a shuffle partition. Only
     these are salted, by the ``spread`` column, each into as many parts as its share of the rows asks for.
     """
-    if _fits_broadcast(dimension, broadcast_bytes):
+    if fits_broadcast(dimension, broadcast_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
     hot = _salts_of_hot_keys(facts, key)
@@ -59,12 +59,15 @@ def among(stored: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     identity = F.struct(*keys).alias("_identity")
     rows, wanted = stored.select("*", identity), few.select(identity).distinct()
-    wanted = F.broadcast(wanted) if _fits_broadcast(wanted, SIDE_TABLE_BYTES) else wanted
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted, SIDE_TABLE_BYTES) else wanted
     return rows.join(wanted, "_identity", "left_semi").drop("_identity")
 
 
-def _fits_broadcast(rows: DataFrame, allowance: int) -> bool:
-    """Spark's estimate starts from the sizes of the files read. A negative threshold forbids broadcasts."""
+def fits_broadcast(rows: DataFrame, allowance: int) -> bool:
+    """Whether ``rows`` are within the session's broadcast threshold, or within ``allowance`` bytes.
+
+    Spark's estimate starts from the sizes of the files read. Under a negative threshold nothing fits.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return threshold >= 0 and estimate <= max(threshold, allowance)
