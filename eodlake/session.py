@@ -12,6 +12,12 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so date filters skip row groups in bronze.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job or a stream's batch is dozens of short queries. These keep their generated code, load its classes directly,
+    # and spare each column a record of its Python call site and each replanning a long description.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
