@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.llm.rows import document_key, keyed_rows, side_lookup
+from eodlake.llm.rows import document_key, keyed_rows
+from eodlake.llm.side_tables import side_lookup
 from eodlake.llm.texts import or_empty
 from eodlake.workspace import as_table
 

@@ -1,10 +1,9 @@
-"""Choosing rows: folds, bounded samples, and filters by what an operator has found."""
+"""Choosing rows: folds, bounded samples, and the keys by which an operator's findings filter them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm.texts import or_empty
-from eodlake.operators.joins import SIDE_TABLE_BYTES, lookup
 
 # Both fields may be null, as in a stored key. A join would otherwise cast the key, and shuffle its rows again.
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -29,8 +28,3 @@ def document_key() -> Column:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """(key, row), where ``row`` holds all columns out of the reach of working names."""
     return docs.select(document_key(), F.struct("*").alias("row"))
-
-
-def side_lookup(rows: DataFrame, side: DataFrame, key: str, *, spread: str, how: str = "inner") -> DataFrame:
-    """Join wide or very many ``rows`` to a stored table, by broadcast if it is small and with salting if not."""
-    return lookup(rows, side, [key], spread=spread, how=how, broadcast_bytes=SIDE_TABLE_BYTES)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eodlake.llm.rows import hash_sample, side_lookup
+from eodlake.llm.rows import hash_sample
+from eodlake.llm.side_tables import side_lookup
 from eodlake.llm.texts import SLICE_BYTES, or_empty
 from eodlake.llm.warc_format import Frame, WarcError, dictionary_frame, digest, frames, parse_record, record_bytes
 from eodlake.operators.joins import lookup
