@@ -143,7 +143,7 @@ def retain(bronze: Bronze) -> DataFrame:
 
     Kept files are not touched. Readers no longer see the others, and ``Bronze.retired_files`` lists them.
     """
-    verdicts = materialize(retention_verdicts(bronze.read()))
+    verdicts = materialize(retention_verdicts(bronze.read(columns=[*BAR_KEY, "close", "load_date"])))
     bronze.expire(verdicts.where("expired"))
     return verdicts
 

@@ -9,7 +9,7 @@ from urllib.parse import quote, unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from eodlake.errors import NoDataError
 from eodlake.operators.feed import unused_name
@@ -21,6 +21,8 @@ from eodlake.workspace import as_table
 
 # Twice a century of daily bars.
 SINGLE_FILE_ROWS = 50_000
+# Spark's own scan keeps an entry for each file in one process, so larger trees are listed and read by the executors.
+INDEXED_FILES = 1_000
 
 _FOLDERS = ("ticker", "load_date")
 # A rerun that lands in an expired folder has another stamp, and so is not expired with it.
@@ -65,15 +67,17 @@ class Bronze:
         partition_writer(others, *_FOLDERS).parquet(self.root)
 
     def read(self, load_date: date | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-        """The bars that have not expired, of all loads or of one, whose files are then found by the executors.
+        """The bars that have not expired, of all loads or of one.
 
+        Name the load and the ``columns`` here: beyond ``INDEXED_FILES`` files, later filters do not shorten the read.
         The schema is declared because inference would turn the folder name 0050 into the number 50.
         """
         schema = StructType([field for field in self.schema() if columns is None or field.name in {*columns, *_EXPIRY}])
-        if load_date is None:
+        if load_date is None and not symbol_folders.has_more_files(self.spark, self._address, INDEXED_FILES):
             rows = _restored(self._scan("parquet", self._as_stored(), self.root, self.root))
         else:
-            rows = symbol_folders.read_load(self.spark, self._address, load_date, schema)
+            folders = symbol_folders.load_folders(self.spark, self._address, load_date)
+            rows = symbol_folders.read_folders(folders, self._address, schema)
         if files.exists(self.spark, self._expiry_list):
             rows = lookup(rows, self._expired(), _EXPIRY, spread="date", how="left_anti")
         return rows.select(*(columns or schema.names))
@@ -93,14 +97,13 @@ class Bronze:
 
     def expire(self, folders: DataFrame) -> None:
         """Take the present rows of ``folders`` (ticker, load_date) out of the tier. No file is changed or removed."""
-        runs = self.read().select(*_EXPIRY).distinct().join(folders, list(_FOLDERS), "left_semi")
-        runs.write.mode("append").parquet(self._expiry_list)
+        runs = self._files_in(folders).join(self._expired(), list(_EXPIRY), "left_anti")
+        runs.select(*_EXPIRY).distinct().write.mode("append").parquet(self._expiry_list)
 
     def retired_files(self) -> DataFrame:
         """The ``path`` of every file that has expired and is still there."""
-        stored = self._scan("parquet", self._as_stored(), self.root, self.root).withColumn("path", F.input_file_name())
-        runs = _restored(stored).select(*_EXPIRY, "path").distinct()
-        return runs.join(self._expired(), list(_EXPIRY), "left_semi").select("path").distinct()
+        expired = self._expired()
+        return self._files_in(expired).join(expired, list(_EXPIRY), "left_semi").select("path").distinct()
 
     def write_manifests(self, manifests: DataFrame, symbols: DataFrame | None = None) -> None:
         """Store each load date's manifest as JSON, in place of any earlier one.
@@ -158,6 +161,14 @@ class Bronze:
         schema = StructType([BRONZE[name] for name in _EXPIRY])
         return self._scan("parquet", schema, self._expiry_list, self._expiry_list)
 
+    def _files_in(self, folders: DataFrame) -> DataFrame:
+        """The (ticker, load_date, load_ts, path) of the runs in ``folders``. No other files are opened."""
+        named = symbol_folders.load_folders(self.spark, self._address).join(folders, list(_FOLDERS), "left_semi")
+        schema = StructType([BRONZE[name] for name in _EXPIRY]).add(symbol_folders.FILE_COLUMN, StringType())
+        runs = symbol_folders.read_folders(named, self._address, schema).distinct()
+        # Hadoop leaves the slashes of an empty host out of an address.
+        return runs.select(*_EXPIRY, F.regexp_replace(symbol_folders.FILE_COLUMN, "^file:/+", "file:///").alias("path"))
+
     def _default_lists(self) -> list[int]:
         return list(map(int, files.partition_values(self.spark, f"{self.root}/_default_symbols", "list")))
 

@@ -7,27 +7,35 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import date
-from itertools import chain, groupby, pairwise
+from functools import lru_cache
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eodlake.operators.feed import stored_name
 from eodlake.operators.ordering import full_width
+from eodlake.sources.batches import gathered
 from eodlake.sources.folders import folder_date
 from eodlake.sources.task_files import resolve, visible_children, whole_file
 
 # What Spark calls the folder of an empty value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# The column in which a read gives each row's file as a URI, if it is asked for.
+FILE_COLUMN = "_file"
+
 _NEEDS_NO_ESCAPE = r"\A[A-Za-z0-9._-]+\z"
+_PLAIN_IN_URI = "/:@!$&'()*+,;="
+_LOAD_FOLDER = pa.schema({"ticker": pa.string(), "load_date": pa.date32(), "folder": pa.string()})
 
 
 def land_new_folders(bars: DataFrame, root: str) -> DataFrame:
@@ -58,21 +66,56 @@ def land_new_folders(bars: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_load(spark: SparkSession, root: str, load_date: date, schema: StructType) -> DataFrame:
-    """The rows of one load, with the columns of ``schema``; null where a file lacks one."""
+def load_folders(spark: SparkSession, root: str, load_date: date | None = None) -> DataFrame:
+    """The (ticker, load_date, folder) of all loads, or where each symbol's folder of one load would lie."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = resolve(root)
+        for symbol in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
+            ticker = unquote(re.sub(f"^ticker=({EMPTY_VALUE}$)?", "", symbol))
+            loads = {f"load_date={load_date}": load_date} if load_date else _loads(system, f"{base}/{symbol}")
+            found = [{"ticker": ticker, "load_date": day, "folder": f"{symbol}/{name}"} for name, day in loads.items()]
+            yield pa.RecordBatch.from_pylist(found, _LOAD_FOLDER)
+
+    symbols = _symbol_folders(spark, root)
+    return symbols.mapInArrow(lambda batches: gathered(search(batches)), from_arrow_schema(_LOAD_FOLDER))
+
+
+def read_folders(folders: DataFrame, root: str, schema: StructType) -> DataFrame:
+    """The rows in some ``load_folders``, with the columns of ``schema``; null where a file lacks one."""
     wanted = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = resolve(root)
-        for folder in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
-            from_path = {"ticker": unquote(re.sub(f"^ticker=({EMPTY_VALUE}$)?", "", folder)), "load_date": load_date}
-            for file in visible_children(system, f"{base}/{folder}/load_date={load_date}"):
-                with pq.ParquetFile(file.path, filesystem=system, coerce_int96_timestamp_unit="us") as stored:
-                    names = [name for name in stored.schema_arrow.names if stored_name(name) in wanted.names]
-                    for rows in stored.iter_batches(columns=names, use_threads=False):
-                        yield _conformed(rows, from_path, wanted)
+        kinds = dict(zip(wanted.names, wanted.types))
+        in_files = tuple(name for name in kinds if name not in ("ticker", "load_date", FILE_COLUMN))
+        for ticker, load_date, folder in chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches):
+            for file in visible_children(system, f"{base}/{folder}"):
+                from_path = {"ticker": ticker, "load_date": load_date}
+                if FILE_COLUMN in kinds:
+                    from_path[FILE_COLUMN] = quote(f"{root}/{folder}/{file.base_name}", safe=_PLAIN_IN_URI)
+                with system.open_input_file(file.path) as source:
+                    stored = pq.ParquetFile(source, coerce_int96_timestamp_unit="us", pre_buffer=False)
+                    names = _names_in_file(tuple(stored.schema_arrow.names), in_files)
+                    for rows in stored.iter_batches(columns=list(names.values()), use_threads=False):
+                        yield pa.RecordBatch.from_arrays(list(_conformed(rows, names, from_path, kinds)), schema=wanted)
+
+    dealt = folders.select(*_LOAD_FOLDER.names).repartition(full_width(folders.sparkSession), "folder")
+    return dealt.mapInArrow(lambda batches: gathered(read(batches)), schema)
+
+
+def has_more_files(spark: SparkSession, root: str, count: int) -> bool:
+    """Whether the symbols have more than ``count`` files in all. The search ends at the first file beyond."""
 
-    return _symbol_folders(spark, root).mapInArrow(read, schema)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = resolve(root)
+        for _ in batches:
+            symbols = (child.path for child in visible_children(system, base) if child.base_name.startswith("ticker="))
+            folders = (f"{symbol}/{load}" for symbol in symbols for load in _loads(system, symbol))
+            found = chain.from_iterable(visible_children(system, folder) for folder in folders)
+            yield pa.record_batch({"more": [next(islice(found, count, None), None) is not None]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(search, "more boolean").collect()[0].more
 
 
 def latest_load(spark: SparkSession, root: str) -> date | None:
@@ -100,6 +143,13 @@ def _symbol_folders(spark: SparkSession, root: str) -> DataFrame:
     return folders.where(F.col("folder").startswith("ticker=")).repartition(full_width(spark), "folder")
 
 
+def _loads(system: FileSystem, symbol_folder: str) -> dict[str, date | None]:
+    """The names of a symbol's load folders with their dates, less any stray ones."""
+    names = (child.base_name for child in visible_children(system, symbol_folder))
+    days = {name: folder_date(name.removeprefix("load_date=")) for name in names if name.startswith("load_date=")}
+    return {name: day for name, day in days.items() if day or name == f"load_date={EMPTY_VALUE}"}
+
+
 def _folder_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, pa.RecordBatch]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["_folder"])
@@ -107,8 +157,19 @@ def _folder_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None
             yield folder, batch[first:end]
 
 
-def _conformed(rows: pa.RecordBatch, constants: dict[str, object], wanted: pa.Schema) -> pa.RecordBatch:
-    found = dict(zip(map(stored_name, rows.column_names), rows.columns))
-    found |= {name: pa.repeat(value, len(rows)) for name, value in constants.items()}
-    absent = pa.nulls(len(rows))
-    return pa.record_batch([found.get(field.name, absent).cast(field.type) for field in wanted], schema=wanted)
+@lru_cache(maxsize=256)
+def _names_in_file(held: tuple[str, ...], wanted: tuple[str, ...]) -> dict[str, str]:
+    """How a file with the columns ``held`` spells each wanted one that it has. An exact match comes first."""
+    spellings = {spell(name): name for spell in (stored_name, str.lower, str) for name in held}
+    return {name: spellings[name] for name in wanted if name in spellings}
+
+
+def _conformed(
+    rows: pa.RecordBatch, names: dict[str, str], constants: dict[str, object], kinds: dict[str, pa.DataType]
+) -> Iterator[pa.Array]:
+    for name, kind in kinds.items():
+        if name in names:
+            values = rows[names[name]]
+            yield values if values.type == kind else values.cast(kind)
+        else:
+            yield pa.repeat(pa.scalar(constants.get(name), kind), len(rows))
