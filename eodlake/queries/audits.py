@@ -14,7 +14,7 @@ def bronze_load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw bars as a bronze tree, and list what each of its folders holds."""
     bronze = new_bronze(spark)
     restore_bronze(bronze, read_table(spark, data_dir, "bronze_bars"))
-    return loads.bronze_inventory(bronze.read())
+    return loads.bronze_inventory(bronze.read(columns=["ticker", "date", "load_ts", "load_date"]))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eodlake.plans.maintenance import retain
+from eodlake.queries import find_queries
 from eodlake.sources import bronze as tier
-from tests.builders import bar, data_files, day, table, values
+from tests.builders import bar, data_files, day, stamp, table, values, write_file
 
 
 @pytest.fixture
@@ -49,3 +50,14 @@ def test_retention_of_a_wide_tree_needs_no_file_index(spark, bronze, indexed):
     replaced = {f"file://{path}" for path in before if "=2024-01-20" in path and "ticker=B" not in path}
     assert set(map(unquote, values(bronze.retired_files(), "path"))) == replaced
     assert retain(bronze).where("expired").isEmpty() and not indexed
+
+
+def test_the_inventory_of_a_wide_tree_needs_no_file_index(spark, tmp_path, indexed):
+    rows = [bar("0050", 1), bar("0050", 1), bar("0050", 3), bar("0050", 4, 21), bar("B.L", None)]
+    write_file(tmp_path / "bronze_bars.parquet", "bronze_bars", rows)
+    assert sorted(map(tuple, find_queries()["bronze_load_inventory"](spark, str(tmp_path)).collect())) == [
+        ("0050", day(20), 3, 2, day(1), day(3), stamp(20), False),
+        ("0050", day(21), 1, 1, day(4), day(4), stamp(21), True),
+        ("B.L", day(20), 1, 0, None, None, stamp(20), False),
+    ]
+    assert not indexed
