@@ -12,6 +12,7 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from eodlake.functions.numbers import whole_volume
 from eodlake.operators.feed import PROVIDER_NAMES
 from eodlake.operators.ordering import full_width
+from eodlake.operators.requests import SERIES_KEY
 from eodlake.schemas import FEED, PRICES
+from eodlake.sources.batches import gathered
 from eodlake.workspace import as_table
 
 # Takes a symbol, a start date, an exclusive end date and an interval. Returns the adjusted bars under the
@@ -91,6 +94,7 @@ def fetch_history(ranges: DataFrame, provider: Provider, policy: FetchPolicy = F
     A range is one of UTC days. A provider may count by the exchange's days, so it is asked for one more at each end.
     A range without data gives no rows, and one that is refused or answered unreadably is skipped with a reason.
     A provider that keeps failing otherwise fails the job, so that an outage is not mistaken for a lack of data.
+    One task asks for the ranges of a series in turn, so that its bars are stored together.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +113,9 @@ def fetch_history(ranges: DataFrame, provider: Provider, policy: FetchPolicy = F
 
     calls = ranges.select("ticker", "start_date", "end_date", "bar_interval")
     tasks = policy.tasks or full_width(ranges.sparkSession)
-    answers = calls.repartition(tasks, *calls.columns).mapInArrow(fetch, from_arrow_schema(_ANSWER))
+    # Spark would drop a shuffle by the plain key if the ranges already lie by it, in however few tasks.
+    calls = calls.repartition(tasks, F.xxhash64(*SERIES_KEY)).sortWithinPartitions(*SERIES_KEY, "start_date")
+    answers = calls.mapInArrow(lambda batches: gathered(fetch(batches)), from_arrow_schema(_ANSWER))
     answers = as_table(answers, "answers")
     volume = F.when(F.col("volume").isNotNull(), whole_volume(F.col("volume")))
     bars = answers.where(F.isnull("reason")).withColumn("volume", volume)
@@ -142,21 +148,35 @@ def _as_batch(answer: pd.DataFrame, ticker: str, start: date, end: date, interva
     served = {PROVIDER_NAMES.get(name, str(name)): values for name, values in answer.items()}
     if "date" not in served and isinstance(answer.index, pd.RangeIndex):
         raise ValueError("The answer has no dates")
-    instants = pd.DatetimeIndex(pd.to_datetime(served.get("date", answer.index), utc=True, format="ISO8601"))
-    further = {name: _as_text(values).to_pylist() for name, values in served.items() if name not in FEED.names}
-    blank = [None] * len(answer)
+    instants, rows = _as_instants(served.get("date", answer.index)), len(answer)
     columns = {
-        "ticker": pa.repeat(ticker, len(answer)),
-        "bar_interval": pa.repeat(interval, len(answer)),
-        "date": pa.array(instants.as_unit("us")),
-        "volume": _as_text(served.get("volume", blank)),
-        **{name: pa.array(served.get(name, blank)).cast(pa.float64()) for name in _AMOUNTS},
-        "further": [dict(zip(further, row)) for row in zip(*further.values())] or blank,
-        "reason": blank,
+        "ticker": pa.repeat(pa.scalar(ticker, pa.string()), rows),
+        "bar_interval": pa.repeat(pa.scalar(interval, pa.string()), rows),
+        "date": pa.array(instants, _ANSWER.field("date").type),
+        **{name: _as_amounts(served[name]) for name in _AMOUNTS if name in served},
     }
-    asked = (instants >= pd.Timestamp(start, tz="UTC")) & (instants < pd.Timestamp(end, tz="UTC"))
-    return pa.record_batch(columns, schema=_ANSWER).filter(asked)
+    if "volume" in served:
+        columns["volume"] = _as_text(served["volume"])
+    if further := {name: _as_text(values).to_pylist() for name, values in served.items() if name not in FEED.names}:
+        entries = [dict(zip(further, row)) for row in zip(*further.values())]
+        columns["further"] = pa.array(entries, _ANSWER.field("further").type)
+    arrays = [columns[field.name] if field.name in columns else pa.nulls(rows, field.type) for field in _ANSWER]
+    asked = (instants >= np.datetime64(start)) & (instants < np.datetime64(end))
+    return pa.RecordBatch.from_arrays(arrays, schema=_ANSWER).filter(pa.array(asked, pa.bool_()))
 
 
-def _as_text(values: pd.Series | list) -> pa.Array:
+def _as_instants(values: pd.Series | pd.Index) -> np.ndarray:
+    """Microseconds in UTC, which is also the zone of any that name none."""
+    if not isinstance(values, pd.DatetimeIndex):
+        values = pd.DatetimeIndex(pd.to_datetime(values, utc=True, format="ISO8601", cache=False))
+    return values.as_unit("us").values
+
+
+def _as_amounts(values: pd.Series) -> pa.Array:
+    if values.dtype == np.float64:
+        return pa.array(values.values, pa.float64(), from_pandas=True)
+    return pa.array(values).cast(pa.float64())
+
+
+def _as_text(values: pd.Series) -> pa.Array:
     return pa.array(values).cast(pa.string())

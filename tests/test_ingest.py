@@ -10,10 +10,17 @@ from urllib.error import HTTPError
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eodlake.errors import LakeError
-from eodlake.operators.requests import IngestRun, requested_symbols, symbols_from_table, symbols_from_text
+from eodlake.operators.requests import (
+    IngestRun,
+    merged_ranges,
+    requested_symbols,
+    symbols_from_table,
+    symbols_from_text,
+)
 from eodlake.plans import ingest as jobs
 from eodlake.plans.curate import curate_stored_load
 from eodlake.queries import ingest as queries
@@ -281,3 +288,15 @@ def test_a_symbol_that_the_provider_does_not_know_has_no_data(monkeypatch):
 
     monkeypatch.setattr(remote, "urlopen", not_found)
     assert CsvProvider("https://prices.example/{ticker}")("ZZZ", day(1), day(2), "1d") is None
+
+
+def test_one_task_fetches_all_ranges_of_a_series_and_all_tasks_take_part(spark):
+    def provider(ticker, start, end, interval):
+        days = pd.date_range(start, end).insert(0, pd.NaT)
+        return pd.DataFrame({"Close": float(TaskContext.get().partitionId()), "Open": float("nan")}, days)
+
+    rows = [(f"S{symbol}", "1d", day(start), day(start + 2)) for symbol in range(40) for start in (1, 5, 9)]
+    ranges = spark.createDataFrame(rows, "ticker string, bar_interval string, start_date date, end_date date")
+    bars = remote.fetch_history(merged_ranges(ranges), provider, FetchPolicy(tasks=4)).bars
+    assert list(values(bars, "ticker", "close").values()) == [6] * 40
+    assert set(values(bars, "close", "open")) == {(task, None) for task in range(4)}
