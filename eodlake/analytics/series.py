@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from eodlake.functions.dates import period_starts
 from eodlake.functions.numbers import finite_or_null
 from eodlake.operators.bars import by_date, current_bars, log_return, previous, so_far, with_returns
+from eodlake.operators.ordering import full_width
 from eodlake.operators.trading_calendar import open_days
 
 TRADING_DAYS_PER_YEAR = 252
+# The sorts of the rolling figures hold five copies of a bar at once, so this many rows take a few hundred MB.
+ROLLING_ROWS_PER_TASK = 400_000
 
 
 def return_history(gold: DataFrame) -> DataFrame:
@@ -83,11 +86,16 @@ def crossovers(gold: DataFrame) -> DataFrame:
 
 
 def rolling_risk(gold: DataFrame, returns: int = 20) -> DataFrame:
-    """The annualised volatility of the last ``returns`` returns, and the highest and lowest close of 52 weeks."""
+    """The annualised volatility of the last ``returns`` returns, and the highest and lowest close of 52 weeks.
+
+    The tasks are sized by a count of the rows. Adaptive execution goes by compressed bytes, and would overfill them.
+    """
+    tasks = max(full_width(gold.sparkSession), math.ceil(gold.count() / ROLLING_ROWS_PER_TASK))
     recent = by_date().rowsBetween(1 - returns, 0)
     volatility = F.stddev_samp("simple_return").over(recent) * math.sqrt(TRADING_DAYS_PER_YEAR)
     enough = F.row_number().over(by_date()) > returns
-    bars = with_returns(current_bars(gold)).withColumn("volatility", F.when(enough, volatility))
+    bars = current_bars(gold).repartition(tasks, "ticker")
+    bars = with_returns(bars).withColumn("volatility", F.when(enough, volatility))
     return _with_extremes(bars.drop("simple_return"), 52 * 7 + 1, "high_52w", "low_52w")
 
 

@@ -5,10 +5,11 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eodlake.analytics.market import breadth
 from eodlake.analytics.peers import closest_peers, peer_clusters
-from eodlake.analytics.series import resampled, return_history
+from eodlake.analytics.series import resampled, return_history, rolling_risk
 from eodlake.analytics.twins import twin_pairs
 from eodlake.audits.reconciliation import feed_drift
 from eodlake.history.actions import readjusted_history
@@ -161,3 +162,12 @@ def test_backtested_trades_equal_a_walk_through_each_history(spark, lake):
         for trade in trades_of(list(own.date), list(own.close), lookback, stop_pct)
     ]
     assert sorted(map(tuple, analytics.backtest_breakout_rules(spark, lake).collect())) == sorted(expected)
+
+
+def test_more_bars_make_more_rolling_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("eodlake.analytics.series.ROLLING_ROWS_PER_TASK", 60, raising=False)
+    closes = {1: 9.0, 365: 5.0, 366: 7.0}
+    rows = [bar(f"S{symbol}", number, close=close) for symbol in range(600) for number, close in closes.items()]
+    risk = rolling_risk(table(spark, "gold_prices", rows))
+    assert max(values(risk.withColumn("task", F.spark_partition_id()), "task").values()) <= 120
+    assert values(risk, "close", "high_52w", "low_52w") == {(9, 9, 9): 600, (5, 9, 5): 600, (7, 7, 5): 600}
