@@ -129,8 +129,9 @@ def _fetch(bronze: Bronze, ranges: DataFrame, provider: Provider, policy: FetchP
 
 
 def _plan_queue(feed: DataFrame, requests: DataFrame, defaults: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requested symbols are stored, as counting their bars takes up to four passes over them."""
     runs = runnable_requests(requests)
-    coverage = range_coverage(requested_symbols(runs, defaults).drop("from_default"), feed)
+    coverage = range_coverage(as_table(requested_symbols(runs, defaults).drop("from_default"), "requested"), feed)
     return runs, materialize(coverage.drop("first_date", "last_date", "served"))
 
 

@@ -6,10 +6,11 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
+from eodlake.operators.feed import range_coverage
 from eodlake.plans.maintenance import retain
 from eodlake.queries import find_queries
 from eodlake.sources import bronze as tier
-from tests.builders import bar, data_files, day, stamp, table, values, write_file
+from tests.builders import bar, data_files, day, instant, stamp, table, values, write_file
 
 
 @pytest.fixture
@@ -61,3 +62,19 @@ def test_the_inventory_of_a_wide_tree_needs_no_file_index(spark, tmp_path, index
         ("B.L", day(20), 1, 0, None, None, stamp(20), False),
     ]
     assert not indexed
+
+
+def test_a_queue_is_split_once_and_read_back_without_a_file_index(spark, tmp_path, indexed, monkeypatch, capsys):
+    def watched(wanted, feed):
+        wanted.explain()
+        return range_coverage(wanted, feed)
+
+    monkeypatch.setattr("eodlake.plans.ingest.range_coverage", watched)
+    request = {"request_id": 1, "run_ts": instant(20), "tickers": "a, b,0050", "end_date": str(day(3))}
+    feed = [bar(ticker, number) for ticker in ("A", "B", "C", "0050") for number in (1, 2, 3)]
+    for name, rows in {"price_feed": feed, "ingest_requests": [request], "default_symbols": []}.items():
+        write_file(tmp_path / f"{name}.parquet", name, rows)
+
+    assert values(find_queries()["ingest_bronze_loads"](spark, str(tmp_path)), "ticker") == {"A": 2, "B": 2, "0050": 2}
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "split(" not in plan and not indexed
