Land bronze files with less CPU in ingest_resume_after_stop

Symptom: ingest_resume_after_stop took 1360 CPU seconds a GB on 0.04 GB, 1067 of them in Python.
Evidence: The stage that lands 58,763 small files took 42 of 58 task seconds. It went back and forth between the Parquet encoder and the file system for each file, and built and matched a folder path for each row.
Fix: The bronze writer names a folder once, encodes a bounded group of files and then stores them, each still by its own rename. Only the date column keeps Parquet statistics.
Effect: at 1 GB of input CPU 779 -> 644 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4263 -> 2976 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 277 -> 170 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 826 -> 843 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -33,7 +33,11 @@ EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The column in which a read gives each row's file as a URI, if it is asked for.
 FILE_COLUMN = "_file"
 
-_NEEDS_NO_ESCAPE = r"\A[A-Za-z0-9._-]+\z"
+# New files are stored in groups, each of which ends at this many files or rows.
+_GROUP_FILES = 128
+_GROUP_ROWS = 5_000
+
+_NEEDS_NO_ESCAPE = re.compile(r"ticker=[A-Za-z0-9._-]+/load_date=\d{4}-\d\d-\d\d")
 _PLAIN_IN_URI = "/:@!$&'()*+,;="
 _LOAD_FOLDER = pa.schema({"ticker": pa.string(), "load_date": pa.date32(), "folder": pa.string()})
 
@@ -45,23 +49,27 @@ def land_new_folders(bars: DataFrame, root: str) -> DataFrame:
     on as well. The files are written when the result is computed. A task that runs again writes the same files again.
     """
     name, columns = f"part-00000-{uuid.uuid4()}.parquet", bars.drop("_piece").columns
+    in_files = [column for column in columns if column not in ("ticker", "load_date")]
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = resolve(root)
+        group, group_rows = {}, 0
         for folder, runs in groupby(_folder_runs(batches), itemgetter(0)):
-            rows = (run.select(columns) for _, run in runs)
             if folder is None or any(held.base_name != name for held in visible_children(system, f"{base}/{folder}")):
-                yield from rows
+                yield from (run.select(columns) for _, run in runs)
                 continue
-            with whole_file(system, f"{base}/{folder}/{name}") as stream:
-                content = pa.Table.from_batches(rows).drop_columns(["ticker", "load_date"])
-                pq.write_table(content, stream, store_schema=False, use_dictionary=["load_ts"])
+            content = pa.Table.from_batches(run.select(in_files) for _, run in runs)
+            group[f"{base}/{folder}/{name}"] = content
+            group_rows += len(content)
+            if len(group) >= _GROUP_FILES or group_rows >= _GROUP_ROWS:
+                _store(system, group)
+                group, group_rows = {}, 0
+        _store(system, group)
 
-    path = F.concat(F.lit("ticker="), "ticker", F.lit("/load_date="), F.col("load_date").cast("string"))
     return (
         bars.repartition(full_width(bars.sparkSession), "ticker", "load_date", "_piece")
         .sortWithinPartitions("ticker", "load_date", "date")
-        .select(*columns, F.when(F.isnull("_piece") & F.col("ticker").rlike(_NEEDS_NO_ESCAPE), path).alias("_folder"))
+        .select(*columns, F.isnull("_piece").alias("_whole"))
         .mapInArrow(land, bars.drop("_piece").schema.toNullable())
     )
 
@@ -151,10 +159,30 @@ def _loads(system: FileSystem, symbol_folder: str) -> dict[str, date | None]:
 
 
 def _folder_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, pa.RecordBatch]]:
+    """Cut sorted batches where the folder changes. One that is in pieces or needs escaping is given as None."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["_folder"])
-        for folder, (first, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            yield folder, batch[first:end]
+        ends = {end for key in ("ticker", "load_date") for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+        cuts = [0, *sorted(ends)]
+        firsts = batch.select(["ticker", "load_date", "_whole"]).take(pa.array(cuts[:-1], pa.int64()))
+        tickers, days = (firsts[key].cast(pa.string()).to_pylist() for key in ("ticker", "load_date"))
+        for ticker, day, whole, (first, end) in zip(tickers, days, firsts["_whole"].to_pylist(), pairwise(cuts)):
+            folder = f"ticker={ticker or ''}/load_date={day or ''}"
+            yield (folder if whole and _NEEDS_NO_ESCAPE.fullmatch(folder) else None), batch[first:end]
+
+
+def _store(system: FileSystem, contents: dict[str, pa.Table]) -> None:
+    """Encode all files, then store all. For small files, going back and forth between the two takes far more CPU."""
+    encoded = {path: _as_parquet(content) for path, content in contents.items()}
+    for path, file in encoded.items():
+        with whole_file(system, path, buffer_bytes=None) as stream:
+            stream.write(file)
+
+
+def _as_parquet(content: pa.Table) -> pa.Buffer:
+    """Only ``date`` gets statistics, as no scan of bronze skips files by another stored column."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(content, sink, store_schema=False, use_dictionary=["load_ts"], write_statistics=["date"])
+    return sink.getvalue()
 
 
 @lru_cache(maxsize=256)

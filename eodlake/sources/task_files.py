@@ -49,12 +49,12 @@ def file_exists(uri: Column | str) -> Column:
 
 
 @contextmanager
-def whole_file(system: FileSystem, path: str) -> Iterator[BinaryIO]:
+def whole_file(system: FileSystem, path: str, buffer_bytes: int | None = _BUFFER_BYTES) -> Iterator[BinaryIO]:
     """Write under a hidden name, and take the real one when done. A task that is lost leaves nothing visible."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+    with system.open_output_stream(draft, compression=None, buffer_size=buffer_bytes) as stream:
         yield stream
     system.move(draft, path)
 
