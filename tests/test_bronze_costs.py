@@ -4,8 +4,10 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from eodlake.plans.maintenance import retention_verdicts
 from eodlake.schemas import BRONZE
 from eodlake.sources import symbol_folders
 from tests.builders import bar, data_files, day, instant, table, values
@@ -13,6 +15,34 @@ from tests.builders import bar, data_files, day, instant, table, values
 NAN = float("nan")
 
 
+@pytest.fixture
+def shuffled(configure):
+    """Computes a table, and returns the number of rows that each of its shuffles has written."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def counts(node):
+        children = node.children()
+        below = [count for place in range(children.size()) for count in counts(children.apply(place))]
+        if node.nodeName() != "Exchange":
+            return below
+        return [*below, node.metrics().apply("shuffleRecordsWritten").value()]
+
+    def of(rows):
+        fresh = rows.select("*")
+        fresh.collect()
+        return counts(fresh._jdf.queryExecution().executedPlan())
+
+    return of
+
+
+@pytest.fixture
+def six_files(spark, bronze):
+    """Two symbols, each loaded three times with the same 200 days."""
+    rows = [bar(ticker, number, load) for ticker in "AB" for load in (201, 202, 203) for number in range(1, 201)]
+    bronze.write(table(spark, "bronze_bars", rows))
+    return bronze.read()
+
+
 def test_landing_builds_no_path_for_each_row(spark, bronze, capsys):
     bars = table(spark, "bronze_bars", [bar("A", 1)]).withColumn("_piece", F.lit(None).cast("bigint"))
     symbol_folders.land_new_folders(bars, bronze.root).explain()
@@ -54,3 +84,33 @@ def test_odd_rows_land_as_they_are(spark, bronze):
     bronze.write(bars)
     assert Counter(map(repr, bronze.read().collect())) == Counter(map(repr, bars.fillna("", "ticker").collect()))
     assert values(bronze.read(day(20)), "ticker")["A"] == 4
+
+
+def test_retention_shuffles_files_and_not_their_days(six_files, shuffled):
+    verdicts = retention_verdicts(six_files)
+    assert max(shuffled(verdicts)) == 6
+    assert values(verdicts, "row_count", "uncovered_days", "expired") == {(200, 0, True): 4, (200, 200, False): 2}
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_retention_of_repeats_and_missing_values_over_several_years(spark):
+    rows = [bar("A", number, 20) for number in (-400, 0, 0, 1, 2, None, None)]
+    rows += [bar("A", 0, 21), bar("A", 0, 21, close=None), bar("A", 1, 21, close=NAN), bar("A", 2, 21, close=None)]
+    rows += [bar("A", -400, 22), bar("A", 2, 22), bar("A", 2, load_date=None), bar("A", None, 19)]
+    rows += [bar(None, 1, 20, close=None), bar(None, 1, 21), bar("", None, 20), bar("", None, load_date=None)]
+    bars = table(spark, "bronze_bars", rows).repartition(3)
+
+    assert Counter(map(tuple, retention_verdicts(bars).collect())) == Counter(
+        [
+            ("A", day(19), 1, 0, True),
+            ("A", day(20), 7, 1, False),
+            ("A", day(21), 4, 2, False),
+            ("A", day(22), 2, 2, False),
+            ("A", None, 1, 1, False),
+            (None, day(20), 1, 0, True),
+            (None, day(21), 1, 1, False),
+            ("", day(20), 1, 0, False),
+            ("", None, 1, 0, None),
+        ]
+    )
+    assert retention_verdicts(bars.limit(0)).isEmpty()
