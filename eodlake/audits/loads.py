Count a folder's days in one shuffle in bronze_load_inventory

Symptom: bronze_load_inventory wrote 78 MB of shuffle and read 80 MB for 14 MB of input.
Evidence: The distinct count of days took two shuffles of 26 and 14 MB. The first held 1,025,982 rows, one per folder and day, each with all the other totals. Another 35 MB write the tree.
Fix: A folder's days are gathered into a set before the shuffle, and their count, first and last come from that set. The calendar bounds its size. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 713 s, shuffle 0.92 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4616 -> 4442 s, shuffle 6.00 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 291 -> 327 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 915 -> 694 s, shuffle 0.92 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -29,15 +29,15 @@ def bronze_inventory(bronze: DataFrame) -> DataFrame:
     """What each (ticker, load_date) of bronze holds, and whether it belongs to the latest load.
 
     The totals are stored before the latest load is looked up, so that the many small files are opened once.
+    A folder's days are a set, which the calendar bounds. A distinct count would shuffle a row for each of them.
     """
+    days = F.collect_set(utc_day("date"))
     totals = materialize(
-        bronze.withColumn("day", utc_day("date"))
-        .groupBy("ticker", "load_date")
-        .agg(
+        bronze.groupBy("ticker", "load_date").agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("day").alias("day_count"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
+            F.size(days).cast("bigint").alias("day_count"),
+            F.array_min(days).alias("first_date"),
+            F.array_max(days).alias("last_date"),
             F.max("load_ts").alias("load_ts"),
         )
     )

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eodlake.audits import loads
 from eodlake.plans.maintenance import retention_verdicts
 from eodlake.schemas import BRONZE
 from eodlake.sources import symbol_folders
-from tests.builders import bar, data_files, day, instant, table, values
+from tests.builders import bar, data_files, day, instant, stamp, table, values
 
 NAN = float("nan")
 
@@ -114,3 +115,35 @@ def test_retention_of_repeats_and_missing_values_over_several_years(spark):
         ]
     )
     assert retention_verdicts(bars.limit(0)).isEmpty()
+
+
+def test_the_inventory_shuffles_one_row_for_each_file(six_files, shuffled, monkeypatch):
+    counts = []
+
+    def watched(totals):
+        counts.extend(shuffled(totals))
+        return totals
+
+    monkeypatch.setattr(loads, "materialize", watched)
+    assert values(loads.bronze_inventory(six_files), "day_count", "is_latest") == {(200, False): 4, (200, True): 2}
+    assert counts == [6]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_inventory_of_repeats_and_missing_values(spark):
+    rows = [bar("A", number) for number in (-400, 1, 1, None)] + [bar("A", 1, date=instant(1, 23), load_ts=None)]
+    rows += [bar("A", 2, date=instant(2, 0), load_ts=stamp(20, 9)), bar("A", None, 21, load_ts=None)]
+    rows += [bar(None, 3), bar(None, 3), bar("", 4, load_date=None)]
+    bars = table(spark, "bronze_bars", rows).repartition(3)
+
+    inventory = loads.bronze_inventory(bars)
+    assert dict(inventory.dtypes)["day_count"] == "bigint"
+    assert Counter(map(tuple, inventory.collect())) == Counter(
+        [
+            ("A", day(20), 6, 3, day(-400), day(2), stamp(20, 9), False),
+            ("A", day(21), 1, 0, None, None, None, True),
+            (None, day(20), 2, 1, day(3), day(3), stamp(20), False),
+            ("", None, 1, 1, day(4), day(4), stamp(20), None),
+        ]
+    )
+    assert loads.bronze_inventory(bars.limit(0)).isEmpty()
